@@ -1,5 +1,7 @@
 """Compare Spark's results with DuckDB's."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -26,8 +28,22 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_matches_sql(frame: DataFrame, query: Query, data_dir: str) -> None:
-    assert_same_table(frame.toArrow(), duck(data_dir).sql(plain_sql(query)).to_arrow_table())
+def texts_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """`rows_of` with all values as text, which shows a decimal's scale."""
+    return rows_of(frame.select(*(frame[c].cast("string") for c in columns or frame.columns)))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_matches_sql(frame: DataFrame, query: Query, data_dir: str) -> int:
+    """Check a result against the query's plain SQL, and return its number of rows."""
+    expected = duck(data_dir).sql(plain_sql(query)).to_arrow_table()
+    assert_same_table(frame.toArrow(), expected)
+    return expected.num_rows
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

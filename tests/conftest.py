@@ -1,14 +1,18 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
+from tests.samples import roughened_copy
 from tillwind.session import build_session
 from tillwind.sources.paths import SharedPath, unique_name
+from tillwind.sources.tables import Table
 from tillwind.sources.warehouse import Warehouse
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
@@ -44,6 +48,11 @@ def sample_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def rough_data(sample_data, tmp_path_factory) -> str:
+    return roughened_copy(sample_data, tmp_path_factory.mktemp("rough"))
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> SharedPath:
     return SharedPath.of(spark, tmp_path)
@@ -52,3 +61,23 @@ def folder(spark, tmp_path) -> SharedPath:
 @pytest.fixture
 def warehouse(folder) -> Warehouse:
     return Warehouse(folder / "warehouse", f"test_{unique_name()}_")
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """`with crash(n):` expects a failure, made up here, in place of the n-th table switch."""
+
+    @contextmanager
+    def at_switch(number: int):
+        switch, calls = Table._switch, count(1)
+
+        def failing(table, state):
+            if next(calls) == number:
+                raise OSError("made-up crash")
+            switch(table, state)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+            patch.setattr(Table, "_switch", failing)
+            yield
+
+    return at_switch

@@ -152,11 +152,8 @@ def _refresh(args: Args) -> DataFrame:
 
 def _schedule(args: Args) -> None:
     """Refresh the summary at intervals. Ctrl-C suspends it; running this again resumes."""
-    refresh = SummaryRefresh(_modelled(args), _focus(args))
-    try:
-        refresh.resume(args.every).awaitTermination()
-    finally:
-        refresh.suspend()
+    with SummaryRefresh(_modelled(args), _focus(args)).scheduled(args.every) as schedule:
+        schedule.awaitTermination()
 
 
 def _history(args: Args) -> DataFrame:

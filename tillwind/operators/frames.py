@@ -14,6 +14,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to fan out. Left to itself, Spark would go by their size now."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared checkpoint folder and read them back.
 

@@ -1,0 +1,53 @@
+"""Frequent upserts into a table that is too large to rewrite each time."""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+
+from tillwind.operators.skew import last_per_key
+from tillwind.sources.paths import SharedPath
+from tillwind.sources.tables import Batch, Table, TableSpec
+
+# Once a day, at one batch every five minutes.
+FOLD_EVERY = 288
+
+_SETTLED, _RECENT = ["settled"], ["recent"]
+
+
+class UpsertTable:
+    """For keys that are touched at random, where a merge would rewrite nearly every partition.
+
+    A batch only appends its rows. Readers lay those over the settled rows, and every `fold_every`
+    batches they are folded in for good.
+    """
+
+    def __init__(self, parent: SharedPath, spec: TableSpec, key: str, fold_every: int = FOLD_EVERY):
+        layered = replace(
+            spec,
+            ddl=f"{spec.ddl}, version bigint, is_deleted boolean",
+            partition_by="IF(version IS NULL, 'settled', 'recent')",
+            defaults={**spec.defaults, "version": "NULL", "is_deleted": "false"},
+        )
+        self._table = Table(parent, layered)
+        self._columns = spec.columns
+        self._key = key
+        self._fold_every = fold_every
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows. Their keys may be null or repeated."""
+        self._table.overwrite(rows)
+
+    def upsert(self, rows: DataFrame, batch: Batch) -> None:
+        """Let each key's row with the highest `version` take the place of all rows with that key.
+
+        If it is marked `is_deleted`, none is left. Versions must rise from batch to batch.
+        """
+        self._table.append(rows, batch)
+        if (batch.number + 1) % self._fold_every == 0:
+            self.overwrite(self.read())
+
+    def read(self) -> DataFrame:
+        recent = self._table.read(_RECENT)
+        untouched = self._table.read(_SETTLED).join(recent, self._key, "left_anti")
+        latest = last_per_key(recent, self._key, ["version"]).where("NOT is_deleted")
+        return latest.unionByName(untouched).select(self._columns)

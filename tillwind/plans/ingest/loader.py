@@ -1,13 +1,15 @@
 """Load CSV records into a typed table, setting bad ones aside and noting each file's outcome."""
 
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwind.sources.csv_records import parse_records
 from tillwind.sources.stage import Stage
-from tillwind.sources.tables import Batch, Table, TableSpec
+from tillwind.sources.tables import Batch, Draft, Table, TableSpec
 from tillwind.sources.warehouse import Warehouse
 from tillwind.streaming.consumers import MicroBatchJob
 
@@ -23,6 +25,7 @@ LOAD_HISTORY = TableSpec(
 )
 
 _REJECTED = "rejected"
+_ONE_LOAD = "1"
 
 
 class BadRecordsError(ValueError):
@@ -51,15 +54,39 @@ class Loader:
         self.reset()
         self.load(stage.records(self.spec))
 
-    def load(
-        self, records: DataFrame, strict: bool = False, run_no: int = 1, batch: Batch | None = None
-    ) -> None:
-        """Append the good records, repeats included, and quarantine the bad ones.
+    def load(self, records: DataFrame, run_no: int = 1, batch: Batch | None = None) -> None:
+        """Append the good records, repeats included, and quarantine the bad ones."""
+        loads, verdicts = self._draft(records, _ONE_LOAD, batch)
+        for draft in loads.values():
+            draft.pop(_REJECTED, None)
+            self.table.publish(draft, batch=batch)
+        self._note(verdicts, F.lit(False), run_no, batch)
 
-        With `strict`, one bad record raises `BadRecordsError` and leaves the table as it was. The
-        text is parsed only once: good and bad records go into the same draft, which is then judged.
+    def load_strictly(self, records: DataFrame, load_key: str = _ONE_LOAD, run_no: int = 1) -> None:
+        """Append each load whole, or not at all if it has a bad record.
+
+        A load is the records with one value of `load_key`, a SQL expression over `staged_at`.
+        Raises `BadRecordsError` if any load failed, once the clean ones are in.
         """
-        draft = self.table.draft(
+        loads, verdicts = self._draft(records, load_key)
+        failed = [name for name, draft in loads.items() if _REJECTED in draft]
+        for name in loads.keys() - failed:
+            self.table.publish(loads[name])
+        self._note(verdicts, F.expr(f"string({load_key})").isin(failed), run_no)
+        if failed:
+            raise BadRecordsError(
+                f"{len(failed)} of {len(loads)} loads failed; see {self.quarantine.catalog_name}"
+            )
+
+    def _draft(
+        self, records: DataFrame, load_key: str, batch: Batch | None = None
+    ) -> tuple[dict[str, Draft], DataFrame]:
+        """Each load's draft, and the verdict on each record. Bad records are quarantined.
+
+        Good and bad records are written by the same job, so the text is parsed only once.
+        """
+        partition = f"IF(reason IS NULL, {self.spec.partition}, '{_REJECTED}')"
+        written = self.table.draft_as_is(
             parse_records(records, self.spec).selectExpr(
                 *self.spec.columns,
                 "file_path",
@@ -67,30 +94,39 @@ class Loader:
                 "reason",
                 "column_name",
                 "IF(reason IS NULL, NULL, record_text) AS record_text",
-                f"IF(reason IS NULL, {self.spec.partition}, '{_REJECTED}') AS part",
+                f"concat(string({load_key}), '_', {partition}) AS part",
             )
         )
-        verdicts = QUARANTINE.scan(self.table.spark, self.table.paths(draft.values()))
-        has_rejects = draft.pop(_REJECTED, None) is not None
-        failed = strict and has_rejects
-        if has_rejects:
-            self.quarantine.append(verdicts.where("reason IS NOT NULL"), batch)
-        if not failed and not self.table.has_applied(batch):
-            self.table.publish(draft, batch=batch)
-        self.history.append(self._file_outcomes(verdicts, run_no, failed), batch)
-        if failed:
-            raise BadRecordsError(f"nothing loaded; see {self.quarantine.catalog_name}")
-
-    def _file_outcomes(self, verdicts: DataFrame, run_no: int, failed: bool) -> DataFrame:
-        return verdicts.groupBy("file_path").agg(
-            F.lit(self.spec.name).alias("table_name"),
-            F.min("staged_at").alias("staged_at"),
-            F.lit(run_no).alias("run_no"),
-            F.lit("failed" if failed else "loaded").alias("status"),
-            F.count("*").alias("records"),
-            F.expr("0" if failed else "count_if(reason IS NULL)").alias("rows_loaded"),
-            F.count("reason").alias("rows_rejected"),
+        loads = defaultdict(dict)
+        for part, folder in written.items():
+            load, _, name = part.rpartition("_")
+            loads[load][name] = folder
+        if rejected := [draft[_REJECTED] for draft in loads.values() if _REJECTED in draft]:
+            self.quarantine.append(self._verdicts(rejected), batch)
+        return loads, self._verdicts(written.values())
+
+    def _verdicts(self, folders: Iterable[str]) -> DataFrame:
+        return QUARANTINE.scan(self.table.spark, self.table.paths(folders))
+
+    def _note(
+        self, verdicts: DataFrame, failed: Column, run_no: int, batch: Batch | None = None
+    ) -> None:
+        outcomes = (
+            verdicts.groupBy("file_path", failed.alias("failed"))
+            .agg(
+                F.expr("min(staged_at) AS staged_at"),
+                F.expr("count(*) AS records"),
+                F.expr("count(reason) AS rows_rejected"),
+            )
+            .selectExpr(
+                "*",
+                f"'{self.spec.name}' AS table_name",
+                f"{run_no} AS run_no",
+                "IF(failed, 'failed', 'loaded') AS status",
+                "IF(failed, 0, records - rows_rejected) AS rows_loaded",
+            )
         )
+        self.history.append(outcomes, batch)
 
 
 class NewFiles(MicroBatchJob):

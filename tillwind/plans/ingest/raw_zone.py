@@ -17,7 +17,7 @@ from tillwind.sources.csv_records import bad_records
 from tillwind.sources.datasets import read_table
 from tillwind.sources.schemas import ORDER_DETAIL, ORDER_HEADER, RAW_TABLES
 from tillwind.sources.stage import Delivery, Stage, belongs_to
-from tillwind.sources.tables import TableSpec
+from tillwind.sources.tables import TableSpec, by_utc_day
 from tillwind.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,12 +57,10 @@ def load_days_strictly(
     def load_days(spec: TableSpec) -> DataFrame:
         loader = Loader(warehouse, spec)
         loader.reset()
-        records = stage.records(spec)
-        for day in stage.arrival_dates(spec):
-            try:
-                loader.load(records.where(utc_date("staged_at") == day), strict=True)
-            except BadRecordsError as error:
-                log.info("%s of %s: %s", spec.name, day, error)
+        try:
+            loader.load_strictly(stage.records(spec), load_key=by_utc_day("staged_at"))
+        except BadRecordsError as error:
+            log.info("%s: %s", spec.name, error)
         return loader.history.read()
 
     return (

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwind.operators.frames import materialize, stack
+from tillwind.operators.frames import materialize, spread, stack
 from tillwind.operators.ranks import top_per_group
 from tillwind.plans.menu.baskets import baskets_of, co_occurrences
 from tillwind.plans.parameters import TRAINING_END
@@ -49,7 +49,7 @@ def recommend(tried: DataFrame, count: int = 5) -> DataFrame:
     """
     tried = materialize(tried)
     model = materialize(affinities(tried))
-    history = tried.repartition("customer_id").selectExpr(
+    history = spread(tried, "customer_id").selectExpr(
         "customer_id", "explode(array_append(items, NULL)) AS item"
     )
     untried = (

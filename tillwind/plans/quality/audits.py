@@ -1,7 +1,5 @@
 """Measure what missing and repeated keys do to the joins of the models."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +7,10 @@ from tillwind.functions.aggregates import total
 from tillwind.functions.dates import month_label
 from tillwind.operators.frames import stack
 from tillwind.operators.skew import join_summary
+from tillwind.plans.quality.cleaning import repeated_keys
 from tillwind.plans.summary.city_days import CITY_DAY, sum_by_city_day
 from tillwind.plans.weather.views import daily_weather
+from tillwind.session import side_by_side
 from tillwind.sources.datasets import read_table, read_tables
 
 # The keys that the joins rely on, although no table enforces them.
@@ -45,21 +45,25 @@ _ORDER_PROBLEM = """
     END"""
 
 
-def key_integrity(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row that counts a table's null keys, repeated keys, and keys whose rows disagree."""
+def key_integrity(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row that counts a table's null keys, repeated keys, and keys whose rows disagree.
+
+    Only the keys are shuffled at first; whole rows follow just for the keys that repeat.
+    """
     is_whole = " AND ".join(f"{column} IS NOT NULL" for column in key)
-    return (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*key)
-        .agg(F.sum("copies").alias("key_rows"), F.count("*").alias("versions"))
-        .selectExpr(
-            "zeroifnull(sum(key_rows)) AS total_rows",
-            f"zeroifnull(sum(IF({is_whole}, 0, key_rows))) AS null_key_rows",
-            f"count_if({is_whole}) AS distinct_keys",
-            f"count_if({is_whole} AND key_rows > 1) AS repeated_keys",
-            f"count_if({is_whole} AND versions > 1) AS conflicting_keys",
-        )
+    repeats = (
+        rows.join(repeated_keys(rows, key), key, "left_semi")
+        .groupBy(rows.columns)
+        .count()
+        .groupBy(key)
+        .agg(F.expr("sum(count) - 1 AS surplus"), F.expr("count(*) > 1 AS is_conflict"))
+    )
+    return stack([rows.selectExpr(f"{is_whole} AS is_whole"), repeats.drop(*key)]).selectExpr(
+        "count(is_whole) AS total_rows",
+        "count_if(NOT is_whole) AS null_key_rows",
+        "count_if(is_whole) - zeroifnull(sum(surplus)) AS distinct_keys",
+        "count(surplus) AS repeated_keys",
+        "count_if(is_conflict) AS conflicting_keys",
     )
 
 
@@ -150,12 +154,12 @@ def weather_join_effects(headers: DataFrame, trucks: DataFrame, readings: DataFr
 
 def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, repeats and conflicts in the assumed keys of all ten source tables."""
-    return stack(
-        key_integrity(read_table(spark, data_dir, name), key).selectExpr(
-            f"'{name}' AS table_name", "*"
-        )
-        for name, key in ASSUMED_KEYS.items()
-    )
+
+    def check(name: str) -> DataFrame:
+        counts = key_integrity(read_table(spark, data_dir, name), ASSUMED_KEYS[name])
+        return counts.selectExpr(f"'{name}' AS table_name", "*")
+
+    return stack(side_by_side(spark, check, ASSUMED_KEYS))
 
 
 def dropped_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:

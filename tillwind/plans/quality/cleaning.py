@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwind.functions.dates import seconds_between, whole_second
+from tillwind.operators.frames import materialize, stack
 from tillwind.operators.skew import join_summary
 from tillwind.sources.datasets import read_table
 from tillwind.sources.paths import scratch_folder
@@ -29,16 +30,24 @@ _TEXT_FIELDS = {
 }
 
 
+def repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The non-null keys with more than one row, stored so that Spark broadcasts them if few."""
+    return materialize(rows.select(key).dropna().groupBy(key).count().where("count > 1").select(key))
+
+
 def distinct_lines(details: DataFrame) -> DataFrame:
-    """Each distinct line with its `copies`; `id_conflict` marks ids that other lines claim too."""
-    lines = details.groupBy(ORDER_DETAIL.columns).agg(F.count("*").alias("copies"))
-    conflicts = (
-        lines.groupBy("order_detail_id")
-        .agg(F.expr("count(*) > 1 AS id_conflict"))
-        .where("id_conflict")
-    )
-    flagged = join_summary(lines, conflicts, ["order_detail_id"], "left")
-    return flagged.fillna({"id_conflict": False})
+    """Each distinct line with its `copies`; `id_conflict` marks ids that other lines claim too.
+
+    A line whose id comes once, as nearly all do, passes through without being compared.
+    """
+    key = ["order_detail_id"]
+    repeated = repeated_keys(details, key)
+    single = details.dropna(subset=key).join(repeated, key, "left_anti")
+    suspects = details.join(repeated, key, "left_semi").unionByName(details.where(F.isnull(*key)))
+    lines = suspects.groupBy(details.columns).agg(F.count("*").alias("copies"))
+    versions = lines.groupBy(key).agg(F.expr("count(*) > 1 AS id_conflict"))
+    flagged = join_summary(lines, versions, key, "left")
+    return stack([flagged, single]).fillna({"copies": 1, "id_conflict": False})
 
 
 def typed_text_fields(headers: DataFrame) -> DataFrame:

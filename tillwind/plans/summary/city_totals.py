@@ -77,22 +77,30 @@ def true_sales(
     headers: DataFrame, lines: DataFrame, changes: DataFrame, trucks: DataFrame
 ) -> DataFrame:
     """Sales per city-day once every insert, update and delete is applied to both tables."""
-    orders = _surviving(headers, changes, ORDER_HEADER).withColumnRenamed("copies", "orders")
-    sold = orders.join(_surviving(lines, changes, ORDER_DETAIL), "order_id")
-    sales = sum_by_city_day(sold, trucks, daily_sales="price * (orders * copies)")
+    orders = _weighted(headers, changes, ORDER_HEADER).withColumnRenamed("weight", "order_weight")
+    sold = orders.join(_weighted(lines, changes, ORDER_DETAIL), "order_id")
+    sales = sum_by_city_day(sold, trucks, daily_sales="price * (order_weight * weight)")
     return sales.where(IS_KNOWN_CITY_DAY)
 
 
-def _surviving(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each distinct row that is left after the changes, with its number of `copies`."""
+def _weighted(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows whose `weight`s add up to the table after its changes.
+
+    A delete weighs -1, but one that finds no equal row must be given back. Only orders that have a
+    delete are compared column by column for that.
+    """
     own_changes = changes.where(F.col("source_table") == spec.name)
-    return (
-        stored.selectExpr(*spec.columns, "1 AS weight")
-        .union(own_changes.selectExpr(*spec.columns, WEIGHT))
+    rows = stored.selectExpr(*spec.columns, "1 AS weight").union(
+        own_changes.selectExpr(*spec.columns, WEIGHT)
+    )
+    with_deletes = materialize(own_changes.where("change_action = 'DELETE'").select("order_id"))
+    given_back = (
+        rows.join(with_deletes, "order_id", "left_semi")
         .groupBy(spec.columns)
-        .agg(F.sum("weight").alias("copies"))
-        .where("copies > 0")
+        .agg(F.expr("-sum(weight) AS weight"))
+        .where("weight > 0")
     )
+    return rows.unionByName(given_back)
 
 
 def find_drift(table: Table, truth: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import tempfile
 from bisect import bisect_left
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Any
 from uuid import uuid4
@@ -23,30 +23,30 @@ def unique_name() -> str:
 
 @dataclass(frozen=True)
 class SharedPath:
-    """A file or folder on any file system that Spark can read."""
+    """A file or folder on any file system that Spark can read. Start from `SharedPath.of`."""
 
     spark: SparkSession
     uri: str
+    _fs: Any = field(repr=False, compare=False)
+    _path_class: Any = field(repr=False, compare=False)
 
     @classmethod
     def of(cls, spark: SparkSession, path: object) -> SharedPath:
         """Resolve a user's path, which may be relative or lack a scheme."""
-        given = cls(spark, str(path))
-        return cls(spark, given._fs.makeQualified(given._path).toString().rstrip("/"))
+        path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = path_class(str(path))
+        fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        return cls(spark, fs.makeQualified(given).toString().rstrip("/"), fs, path_class)
 
     def __str__(self) -> str:
         return self.uri
 
     def __truediv__(self, name: object) -> SharedPath:
-        return SharedPath(self.spark, f"{self.uri}/{name}")
+        return replace(self, uri=f"{self.uri}/{name}")
 
     @cached_property
     def _path(self) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
-
-    @cached_property
-    def _fs(self) -> Any:
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._path_class(self.uri)
 
     @property
     def url_encoded(self) -> str:
@@ -133,7 +133,7 @@ def checkpoint_folder(spark: SparkSession) -> SharedPath:
         if shared is None and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tillwind-"))
-    return SharedPath(spark, context.getCheckpointDir())
+    return SharedPath.of(spark, context.getCheckpointDir())
 
 
 def scratch_folder(spark: SparkSession) -> SharedPath:

@@ -5,19 +5,22 @@ come cut at record ends into `NAME`, `NAME.part-00001`, `NAME.part-00002`, ...,
 one file `NAME`.
 """
 
-from collections.abc import Iterable
-from datetime import date, datetime
+import re
+from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwind.functions.dates import utc_date
-from tillwind.sources.csv_records import RECORD_PATTERN
-from tillwind.sources.paths import SharedPath, scratch_folder, unique_name
+from tillwind.sources.csv_records import FIELD_PATTERN, RECORD_PATTERN
+from tillwind.sources.paths import SharedPath, scratch_folder
 from tillwind.sources.tables import TableSpec
 
 RECORDS_PER_PART = 250_000
 
+# Other paths could lead out of the stage, be hidden from Spark or be taken for compressed files.
+_PLAIN_PATH = re.compile(r"(?:[a-z0-9][\w-]{0,99}/)+[a-z0-9][\w-]{0,99}\.csv", re.ASCII)
+
 _NO_RECORDS = TableSpec(
     "records",
     "file_path string, staged_at timestamp, record_text string, file_split struct<start:bigint>",
@@ -39,16 +42,28 @@ def _spans_lines(spec: TableSpec) -> bool:
     return "variant" in spec.types.values()
 
 
+def _next_record_pattern(spec: TableSpec) -> str:
+    """Matches one record of a file. A stray quote spoils only the lines up to the next whole one."""
+    end = r"(?:\n|\z)"
+    whole = f"{FIELD_PATTERN}(?:,{FIELD_PATTERN}){{{len(spec.columns) - 1}}}{end}"
+    spoiled = rf"[^\n]*+(?:\n(?!{whole}|\z)[^\n]*+)*+"
+    return rf"(?!\z)({RECORD_PATTERN}|{spoiled}){end}"
+
+
 def _text_options(spec: TableSpec) -> dict:
     return {"recursiveFileLookup": True, "wholetext": _spans_lines(spec), "lineSep": "\n"}
 
 
 class Stage:
-    """Reads staged files as records: `file_path`, `staged_at`, `record_text` and `file_split`."""
+    """Reads staged files as records: `file_path`, `staged_at`, `record_text` and `file_split`.
 
-    def __init__(self, root: SharedPath):
+    `true_paths` gives the paths by which to report files that had to be stored under another.
+    """
+
+    def __init__(self, root: SharedPath, true_paths: Mapping[str, str] | None = None):
         self.spark = root.spark
         self.root = root
+        self._true_paths = dict(true_paths or {})
 
     def records(self, spec: TableSpec) -> DataFrame:
         """The records of all of a dataset's files."""
@@ -57,15 +72,6 @@ class Stage:
             return _NO_RECORDS.empty(self.spark)
         return self._as_records(self.spark.read.text(str(folder), **_text_options(spec)), spec)
 
-    def arrival_dates(self, spec: TableSpec) -> list[date]:
-        """The UTC dates on which the dataset's files arrived. No file is opened."""
-        folder = self.root / prefix_of(spec)
-        if not folder.exists():
-            return []
-        files = self.spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
-        dates = files.select(utc_date("modificationTime")).distinct().collect()
-        return sorted(row[0] for row in dates)
-
     def ordered_records(self, spec: TableSpec) -> DataFrame:
         """`records` with a `record_no` that sorts each file's records in their written order."""
         position = F.struct("file_split", F.monotonically_increasing_id().alias("row"))
@@ -82,30 +88,30 @@ class Stage:
     def _as_records(self, text: DataFrame, spec: TableSpec) -> DataFrame:
         record = F.col("value")
         if _spans_lines(spec):
-            # Where no well-formed record starts, one line is taken, so that a stray quote cannot
-            # swallow the rest of the file.
-            pattern = rf"(?!\z)({RECORD_PATTERN}|[^\n]*+)(?:\n|\z)"
-            record = F.explode(F.regexp_extract_all(record, F.lit(pattern)))
+            record = F.explode(F.regexp_extract_all(record, F.lit(_next_record_pattern(spec))))
         root = self.root.url_encoded + "/"
-        url = F.col("_metadata.file_path")
-        return (
-            text.select(
-                F.substr(url, F.instr(url, root) + len(root)).alias("url"),
-                F.col("_metadata.file_modification_time").alias("staged_at"),
-                F.struct("_metadata.file_name", "_metadata.file_block_start").alias("file_split"),
-                record.alias("record_text"),
-            )
+        records = (
+            text.select(record.alias("record_text"), "_metadata.*", F.lit(root).alias("root"))
+            .selectExpr("*", "substr(file_path, instr(file_path, root) + length(root)) AS url")
             .selectExpr(
                 "*", "IF(contains(url, '%'), url_decode(replace(url, '+', '%2B')), url) AS path"
             )
             .selectExpr(
                 """IF(contains(path, '.part-'), regexp_replace(path, '[.]part-[0-9]+$', ''), path)
                 AS file_path""",
-                "staged_at",
+                "file_modification_time AS staged_at",
                 "record_text",
-                "file_split",
+                "struct(file_name, file_block_start) AS file_split",
             )
         )
+        return records.replace(self._true_paths, subset=["file_path"])
+
+
+def _stored_path(file_path: str, digest: str) -> str:
+    if _PLAIN_PATH.fullmatch(file_path):
+        return file_path
+    zone, table, _ = file_path.split("/", 2)
+    return f"{zone}/{table}/{digest}.txt"
 
 
 class Delivery:
@@ -118,8 +124,7 @@ class Delivery:
     def __init__(
         self, records: DataFrame, specs: Iterable[TableSpec], part_size: int = RECORDS_PER_PART
     ):
-        self.stage = Stage(scratch_folder(records.sparkSession))
-        self._unpacked = self.stage.root / f"_{unique_name()}"
+        self._unpacked = scratch_folder(records.sparkSession)
         wanted = " OR ".join(f"startswith(file_path, '{prefix_of(spec)}')" for spec in specs)
         parts = records.where(wanted).selectExpr(
             "*",
@@ -141,6 +146,9 @@ class Delivery:
             .select("file_path", F.md5("file_path").alias("file"), "part", arrival.alias("millis"))
             .collect()
         )
+        stored = {_stored_path(part.file_path, part.file): part.file_path for part in self._waiting}
+        renamed = {name: file_path for name, file_path in stored.items() if name != file_path}
+        self.stage = Stage(scratch_folder(records.sparkSession), renamed)
 
     def land(self, before: datetime | None = None) -> Stage:
         """Let the files arrive that were staged before an instant, or all that are left."""
@@ -148,11 +156,9 @@ class Delivery:
         due = [part for part in self._waiting if part.millis < limit]
         self._waiting = [part for part in self._waiting if part.millis >= limit]
         for file_path, file, part, millis in due:
-            if any(name[:1] in ("", ".", "_") for name in file_path.split("/")):
-                raise ValueError(f"{file_path!r} would be hidden in the stage or lie outside it")
             folder = self._unpacked / f"file={file}/part={part}"
-            (written,) = folder.children()
-            (folder / written).set_modified(millis)
-            name = f"{file_path}.part-{part:05d}" if part else file_path
-            (folder / written).move_to(self.stage.root / name)
+            (written,) = (folder / name for name in folder.children())
+            written.set_modified(millis)
+            suffix = f".part-{part:05d}" if part else ""
+            written.move_to(self.stage.root / (_stored_path(file_path, file) + suffix))
         return self.stage

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +94,10 @@ class Batch(NamedTuple):
     number: int
 
 
+# The folder that one write filled for each partition.
+Draft = dict[str, str]
+
+
 class Table:
     """The table `spec`, stored under `parent`, and known to SQL as `catalog_name` if it has one."""
 
@@ -119,6 +124,9 @@ class Table:
         """The table, or some partitions of it, as published now; later changes do not show."""
         return self.spec.scan(self.spark, self.paths(self._folders(partitions)))
 
+    def partitions(self) -> list[str]:
+        return list(self._state()["folders"])
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` belong to."""
         return [row[0] for row in rows.selectExpr(self.spec.partition).distinct().collect()]
@@ -134,14 +142,14 @@ class Table:
         """Add rows, unless `batch` has been applied before. Returns the paths that hold them."""
         if self.has_applied(batch):
             return []
-        draft = self.draft(self._placed(rows))
+        draft = self.draft(rows)
         self.publish(draft, batch=batch)
         return self.paths(draft.values())
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows, unless `batch` has been applied before. `rows` may read the table."""
         if not self.has_applied(batch):
-            self.publish(self.draft(self._placed(rows)), self._state()["folders"], batch)
+            self.publish(self.draft(rows), self.partitions(), batch)
 
     def overwrite_partitions(
         self, rows: DataFrame, partitions: Collection[str], batch: Batch | None = None
@@ -149,19 +157,23 @@ class Table:
         """Like `overwrite`, but only `partitions` give way; other files are not touched."""
         if not self.has_applied(batch):
             in_few_files = self._placed(rows).hint("rebalance", "part")
-            self.publish(self.draft(in_few_files), partitions, batch)
+            self.publish(self.draft_as_is(in_few_files), partitions, batch)
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write rows where readers do not see them yet."""
+        return self.draft_as_is(self._placed(rows))
 
-    def draft(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows out of readers' sight, split by their `part` column: partition -> folder."""
+    def draft_as_is(self, rows: DataFrame) -> Draft:
+        """`draft` for rows that bring their own `part`, and maybe columns that readers ignore."""
         name = unique_name()
         rows.write.partitionBy("part").parquet(str(self.folder / name))
         written = (self.folder / name).children()
         return {child.removeprefix("part="): f"{name}/{child}" for child in written}
 
-    def publish(
-        self, draft: Mapping[str, str], replacing: Iterable[str] = (), batch: Batch | None = None
-    ) -> None:
+    def publish(self, draft: Draft, replacing: Iterable[str] = (), batch: Batch | None = None) -> None:
         """In one step retire the partitions `replacing`, add the draft and record the batch."""
+        if self.has_applied(batch):
+            return
         state = self._state()
         for partition in replacing:
             state["folders"].pop(partition, None)
@@ -185,10 +197,13 @@ class Table:
 
     def register(self) -> None:
         """Make the catalog entry show what is published."""
-        if not self.exists():
+        self._register(self._pointer.get())
+
+    def _register(self, state: dict | None) -> None:
+        if state is None:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name}")
             return
-        folders = self._folders() or ["empty"]
+        folders = list(chain.from_iterable(state["folders"].values())) or ["empty"]
         pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
         link_table(self.catalog_name, self.spec, self.folder / pattern)
 
@@ -206,7 +221,7 @@ class Table:
     def _switch(self, state: dict | None) -> None:
         self._pointer.set(state)
         if self.catalog_name:
-            self.register()
+            self._register(state)
 
 
 def link_table(name: str, spec: TableSpec, location: SharedPath) -> None:

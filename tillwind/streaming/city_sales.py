@@ -17,7 +17,7 @@ from tillwind.sources.datasets import read_table, stream_table
 from tillwind.sources.paths import SharedPath, scratch_folder
 from tillwind.sources.tables import Batch, Table, TableSpec, by_month
 from tillwind.streaming.consumers import MicroBatchJob
-from tillwind.streaming.feed import IS_HEADER, ChangeFeed, split_at
+from tillwind.streaming.feed import IS_HEADER, ChangeFeed
 from tillwind.streaming.pairing import PAIRING_COLUMNS, Arrivals
 
 CITY_SALES = TableSpec(
@@ -90,8 +90,7 @@ def stream_city_sales_resume(
     """The same totals from a job that stops at `suspended_at` and is started anew for the rest."""
     feed = ChangeFeed(scratch_folder(spark))
     trucks = partial(read_table, spark, data_dir, "truck")
-    for changes in split_at(read_table(spark, data_dir, "order_changes"), suspended_at):
-        feed.publish(changes)
+    for _ in feed.publish_in_steps(read_table(spark, data_dir, "order_changes"), suspended_at):
         job = CitySales(feed.stream(), trucks, feed.folder / "city_sales")
         job.refresh_now()
     return job.result()

@@ -1,6 +1,8 @@
 """What all streaming jobs share: a checkpoint, and ways to run once, run on a schedule and stop."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +19,8 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the metrics would cost a lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job's output waits for a watermark, so a batch without data has nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -65,6 +69,14 @@ class Consumer:
         for query in running_under(self.folder):
             query.stop()
 
+    @contextmanager
+    def scheduled(self, interval: str = REFRESH_INTERVAL) -> Iterator[StreamingQuery]:
+        """`resume` for the length of the block."""
+        try:
+            yield self.resume(interval)
+        finally:
+            self.suspend()
+
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         with default_settings(self.folder.spark, _STREAM_SETTINGS):
             return self._writer.trigger(**trigger).start()

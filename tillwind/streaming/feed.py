@@ -30,15 +30,6 @@ def new_lines(changes: DataFrame) -> DataFrame:
     return changes.where(f"{IS_LINE} AND {IS_NEW}")
 
 
-def split_at(changes: DataFrame, *instants: datetime) -> Iterator[DataFrame]:
-    """The changes ingested before, between and after ascending instants."""
-    for instant in instants:
-        is_earlier = F.col("ingested_at") < instant
-        yield changes.where(is_earlier)
-        changes = changes.where(~is_earlier)
-    yield changes
-
-
 class ChangeFeed:
     """Changes arrive in deliveries numbered 1, 2, 3, ..., each of which appears all at once."""
 
@@ -58,6 +49,22 @@ class ChangeFeed:
         _DELIVERED.conform(changes.withColumn("delivery", F.lit(number))).write.parquet(str(draft))
         draft.move_to(self._deliveries / number)
 
+    def publish_in_steps(self, changes: DataFrame, *breaks: datetime) -> Iterator[None]:
+        """Work through recorded changes, publishing those up to the next break at each step.
+
+        The last step publishes the rest. The changes are read once, however many steps there are.
+        """
+        first = self.last_delivery() + 1
+        number = sum(((F.col("ingested_at") >= at).cast("int") for at in breaks), F.lit(first))
+        drafts = self.folder / "drafts" / unique_name()
+        numbered = _DELIVERED.conform(changes.withColumn("delivery", number))
+        numbered.selectExpr("*", "delivery AS step").write.partitionBy("step").parquet(str(drafts))
+        for step in range(first, first + len(breaks) + 1):
+            draft = drafts / f"step={step}"
+            draft.make_folder()
+            draft.move_to(self._deliveries / step)
+            yield
+
     def read(self, after: int = 0) -> DataFrame:
         """The changes of the deliveries after this one. Reading consumes nothing."""
         numbers = range(after + 1, self.last_delivery() + 1)

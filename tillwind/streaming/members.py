@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwind.functions.aggregates import distinct_ascending
-from tillwind.operators.merge import adding, merge_into
+from tillwind.operators.merge import adding, merge
+from tillwind.operators.upserts import UpsertTable
 from tillwind.sources.datasets import read_table, stream_table
 from tillwind.sources.paths import SharedPath, scratch_folder
-from tillwind.sources.tables import Batch, Table, TableSpec, by_id_block
+from tillwind.sources.tables import Batch, TableSpec
 from tillwind.streaming.consumers import MicroBatchJob
 from tillwind.streaming.feed import new_headers
 
@@ -18,7 +19,6 @@ MEMBER_METRICS = TableSpec(
     "member_metrics",
     """customer_id bigint, orders bigint, total_sales decimal(38,4), last_order_ts timestamp_ntz,
     visited_location_ids_array array<double>""",
-    partition_by=by_id_block("customer_id"),
 )
 
 _COMBINE = {
@@ -36,13 +36,15 @@ class MemberMetrics(MicroBatchJob):
         columns = ["customer_id", "order_ts", "order_total", "location_id"]
         super().__init__(new_headers(changes).select(columns), folder)
         self._cards = cards
-        self.table = Table(folder, MEMBER_METRICS)
+        self.table = UpsertTable(folder, MEMBER_METRICS, "customer_id")
 
     def backfill(self, headers: DataFrame) -> None:
         self.table.overwrite(self._metrics(headers))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        merge_into(self.table, self._metrics(rows), ["customer_id"], _COMBINE, batch)
+        touched = self.table.read().join(rows, "customer_id", "left_semi")
+        updated = merge(touched, self._metrics(rows), ["customer_id"], _COMBINE)
+        self.table.upsert(updated.withColumn("version", F.lit(batch.number)), batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

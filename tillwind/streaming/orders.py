@@ -1,20 +1,18 @@
 """Streams that deliver orders and order lines to tables of their own."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwind.operators.frames import cached
-from tillwind.operators.merge import upsert
-from tillwind.operators.skew import first_per_key, last_per_key
+from tillwind.operators.skew import first_per_key
+from tillwind.operators.upserts import UpsertTable
 from tillwind.plans.parameters import SUSPENDED_AT
 from tillwind.sources.datasets import read_table, stream_table
 from tillwind.sources.paths import SharedPath, scratch_folder
 from tillwind.sources.schemas import ORDER_DETAIL, ORDER_HEADER
 from tillwind.sources.tables import Batch, Table, TableSpec, by_id_block
 from tillwind.streaming.consumers import Landing, MicroBatchJob
-from tillwind.streaming.feed import IS_HEADER, IS_LINE, ChangeFeed, new_headers, new_lines, split_at
+from tillwind.streaming.feed import IS_HEADER, IS_LINE, ChangeFeed, new_headers, new_lines
 
 FIRST_ARRIVALS = TableSpec(
     "first_arrivals",
@@ -23,11 +21,10 @@ FIRST_ARRIVALS = TableSpec(
     partition_by=by_id_block("order_id"),
 )
 
-LINE_REPLICA = replace(
-    ORDER_DETAIL,
-    name="order_line_replica",
-    ddl=f"{ORDER_DETAIL.ddl}, last_change_id bigint, is_deleted boolean",
-    defaults={"last_change_id": "NULL", "is_deleted": "false"},
+LINE_REPLICA = TableSpec(
+    "order_line_replica",
+    f"{ORDER_DETAIL.ddl}, last_change_id bigint",
+    defaults={"last_change_id": "NULL"},
 )
 
 
@@ -69,32 +66,26 @@ class FirstArrivals(MicroBatchJob):
 
 
 class LineReplica(MicroBatchJob):
-    """Keeps a copy of the order lines in which the highest `change_id` decides each line.
-
-    A deleted line stays as a hidden marker, so an older change that comes late cannot revive it.
-    """
+    """Keeps a copy of the order lines in which the highest `change_id` decides each line."""
 
     def __init__(self, changes: DataFrame, folder: SharedPath):
         versions = changes.where(f"{IS_LINE} AND order_detail_id IS NOT NULL").selectExpr(
             *ORDER_DETAIL.columns,
             "change_id AS last_change_id",
+            "change_id AS version",
             "change_action = 'DELETE' AS is_deleted",
         )
         super().__init__(versions, folder)
-        self.table = Table(folder, LINE_REPLICA)
+        self.table = UpsertTable(folder, LINE_REPLICA, "order_detail_id")
 
     def backfill(self, lines: DataFrame) -> None:
         self.table.overwrite(lines)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        touched = self.table.partitions_of(rows)
-        stored = self.table.read(touched)
-        versions = rows.unionByName(stored.where("last_change_id IS NOT NULL"))
-        with cached(last_per_key(versions, "order_detail_id", ["last_change_id"])) as latest:
-            self.table.overwrite_partitions(upsert(stored, latest, "order_detail_id"), touched, batch)
+        self.table.upsert(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().where("NOT is_deleted").drop("is_deleted")
+        return self.table.read()
 
 
 def stream_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +136,7 @@ def stream_cancellations(
         .where(f"{IS_HEADER} AND change_action = 'DELETE' AND NOT is_update")
         .select("change_id", "ingested_at", "order_id", "order_total")
     )
-    for changes in split_at(read_table(spark, data_dir, "order_changes"), suspended_at):
-        feed.publish(changes)
+    for _ in feed.publish_in_steps(read_table(spark, data_dir, "order_changes"), suspended_at):
         job = Landing(cancelled, feed.folder / "cancellations")
         job.refresh_now()
     return job.result()

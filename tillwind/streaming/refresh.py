@@ -13,9 +13,12 @@ from tillwind.sources.datasets import read_table
 from tillwind.sources.paths import SharedPath, scratch_folder
 from tillwind.sources.tables import Batch, Table, TableSpec, by_utc_day
 from tillwind.streaming.consumers import MicroBatchJob
-from tillwind.streaming.feed import IS_HEADER, IS_LINE, ChangeFeed, split_at
+from tillwind.streaming.feed import IS_HEADER, IS_LINE, ChangeFeed
 from tillwind.streaming.pairing import PAIRING_COLUMNS, Arrivals
 
+# Recorded changes are all there already, so there is nothing to wait five minutes for.
+_QUICK_INTERVAL = "100 milliseconds"
+
 RUN_LOG = TableSpec(
     "run_log",
     """run_no bigint, state string, started_at timestamp, completed_at timestamp,
@@ -52,10 +55,17 @@ class SalesRefresh(MicroBatchJob):
             raise
         self._log.append(_log_entry(rows, batch, started_at), batch)
 
+    def position(self) -> int:
+        """The last delivery that a successful run consumed, or 0."""
+        for day in sorted(self._log.partitions(), key=int, reverse=True):
+            done = self._log.read([day]).where("state = 'succeeded'")
+            if delivery := done.agg(F.max("last_delivery")).first()[0]:
+                return delivery
+        return 0
+
     def pending(self) -> DataFrame:
         """The changes that have arrived since the last successful run. Asking consumes nothing."""
-        done = self._log.read().where("state = 'succeeded'")
-        return self.feed.read(after=done.agg(F.max("last_delivery")).first()[0] or 0)
+        return self.feed.read(after=self.position())
 
     def has_pending(self) -> bool:
         return not self.pending().isEmpty()
@@ -70,7 +80,9 @@ class SalesRefresh(MicroBatchJob):
 
     def history(self, within: timedelta = timedelta(hours=1), count: int = 5) -> DataFrame:
         """The latest runs that started in the recent past, newest first, failed ones included."""
-        recent = self._log.read().where(F.col("started_at") >= datetime.now(timezone.utc) - within)
+        since = datetime.now(timezone.utc) - within
+        days = [day for day in self._log.partitions() if int(day) >= since.timestamp() // 86400]
+        recent = self._log.read(days).where(F.col("started_at") >= since)
         return recent.orderBy(F.desc("started_at")).limit(count)
 
 
@@ -115,13 +127,11 @@ def new_sales_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.table.read()
 
 
-def scheduled_intake(spark: SparkSession, data_dir: str, interval: str = "1 second") -> DataFrame:
+def scheduled_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a background schedule takes in until it has caught up. Idle ticks leave no entry."""
     refresh = NewSales(feed_of(spark, data_dir))
-    try:
-        refresh.resume(interval).processAllAvailable()
-    finally:
-        refresh.suspend()
+    with refresh.scheduled(_QUICK_INTERVAL) as schedule:
+        schedule.processAllAvailable()
     return refresh.history().select("run_no", "state", "header_changes", "detail_changes")
 
 
@@ -139,15 +149,15 @@ def stream_backlog(
     They are: just opened; the changes up to `refreshed_at` have arrived; asked again; refreshed;
     the other changes have arrived.
     """
-    before, after = split_at(read_table(spark, data_dir, "order_changes"), refreshed_at)
     feed = ChangeFeed(scratch_folder(spark))
+    arrivals = feed.publish_in_steps(read_table(spark, data_dir, "order_changes"), refreshed_at)
     refresh = NewSales(feed)
     backlogs = [refresh.backlog()]
-    feed.publish(before)
+    next(arrivals)
     backlogs += [refresh.backlog(), refresh.backlog()]
     refresh.refresh_now()
     backlogs.append(refresh.backlog())
-    feed.publish(after)
+    next(arrivals)
     backlogs.append(refresh.backlog())
     return stack(rows.selectExpr(f"{step} AS step", "*") for step, rows in enumerate(backlogs, 1))
 
@@ -162,9 +172,8 @@ def stream_run_history(
     """
     feed = ChangeFeed(scratch_folder(spark))
     refresh = NewSales(feed)
-    for changes in split_at(read_table(spark, data_dir, "order_changes"), *refreshes):
-        feed.publish(changes)
-        refresh.refresh_now()
-    refresh.suspend()
+    with refresh.scheduled(_QUICK_INTERVAL) as schedule:
+        for _ in feed.publish_in_steps(read_table(spark, data_dir, "order_changes"), *refreshes):
+            schedule.processAllAvailable()
     latest = refresh.history().drop("started_at", "completed_at")
     return latest.withColumn("is_active", F.lit(refresh.is_active))

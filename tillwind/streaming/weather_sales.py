@@ -15,7 +15,7 @@ from tillwind.plans.weather.views import refresh_lookups
 from tillwind.sources.datasets import read_table
 from tillwind.sources.tables import Batch
 from tillwind.sources.warehouse import Warehouse
-from tillwind.streaming.feed import OrderStreams, split_at
+from tillwind.streaming.feed import OrderStreams
 from tillwind.streaming.refresh import SalesRefresh
 
 
@@ -61,7 +61,6 @@ def weather_sales_incremental(
     warehouse = modelled_warehouse(spark, data_dir)
     stored.backfill(warehouse, focus, BACKFILL_CLOCK)
     feed = OrderStreams(warehouse).open()
-    for changes in split_at(read_table(spark, data_dir, "order_changes"), *restarts):
-        feed.publish(changes)
+    for _ in feed.publish_in_steps(read_table(spark, data_dir, "order_changes"), *restarts):
         SummaryRefresh(warehouse, focus, REFRESH_CLOCK).refresh_now()
     return stored.read_summary(warehouse)
