@@ -29,6 +29,15 @@ def join_summary(
     )
 
 
+def apart_from_join(rows: DataFrame, key: str) -> DataFrame:
+    """Make a grouping by a join's integer key shuffle for itself, after partial aggregation.
+
+    It would otherwise lean on the join's partitioning, and Spark does not split a hot key of a join
+    whose partitioning is needed.
+    """
+    return rows.withColumn(key, F.col(key) + 0)
+
+
 def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Each key's row that sorts first by the `order` columns."""
     pick = F.min_by(F.struct(*rows.columns), F.struct(*order))

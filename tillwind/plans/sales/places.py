@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwind.functions.aggregates import total
 from tillwind.functions.dates import date_spine, month_label, month_start
 from tillwind.operators.frames import materialize, stack
+from tillwind.operators.skew import apart_from_join
 from tillwind.plans.orders.views import harmonized_orders
 from tillwind.plans.parameters import FOCUS, Focus
 
@@ -37,7 +38,8 @@ def roll_up(lines: DataFrame) -> DataFrame:
     every line twelve times, so lines are reduced to orders, and each count gets a pass of its own.
     """
     orders = materialize(
-        lines.withColumn("month", month_start("order_ts"))
+        apart_from_join(lines, "order_id")
+        .withColumn("month", month_start("order_ts"))
         .groupBy(*_HIERARCHY, "order_id", "customer_id")
         .agg(F.count("*").alias("lines"), F.sum("price").alias("sales"))
     )

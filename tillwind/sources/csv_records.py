@@ -25,20 +25,17 @@ _NOTATION = {
     "timestamp_ntz": f"{DAY_PATTERN} {TIME_PATTERN}",
 }
 
-# Most records have no quotes and only need splitting. Wrong quoting gives null.
+# Most records have no quotes and only need splitting. Wrong quoting gives null. Unquoting in one
+# loop rather than column by column keeps the generated code small enough for the JVM to compile.
 _FIELDS = rf"""
-    CASE WHEN NOT contains(record_text, '"') THEN split(record_text, ',')
-         WHEN record_text RLIKE r'\A{RECORD_PATTERN}\z'
-         THEN regexp_extract_all(record_text || ',', r'({FIELD_PATTERN}),')
-    END"""
-
-
-def _unquoted(field: str) -> str:
-    return rf"""
-        CASE WHEN startswith({field}, '"')
-             THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-             WHEN {field} NOT IN ('', r'\N') THEN {field}
-        END"""
+    transform(
+        CASE WHEN NOT contains(record_text, '"') THEN split(record_text, ',')
+             WHEN record_text RLIKE r'\A{RECORD_PATTERN}\z'
+             THEN regexp_extract_all(record_text || ',', r'({FIELD_PATTERN}),')
+        END,
+        f -> CASE WHEN startswith(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"')
+                  WHEN f NOT IN ('', r'\N') THEN f
+             END)"""
 
 
 def _typed(text: str, kind: str) -> str:
@@ -70,7 +67,7 @@ def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     and otherwise 'bad_value', with the leftmost offending column in `column_name`.
     """
     kept = records.columns
-    texts = [f"{_unquoted(f'get(fields, {i})')} AS text_{c}" for i, c in enumerate(spec.columns)]
+    texts = [f"get(fields, {i}) AS text_{c}" for i, c in enumerate(spec.columns)]
     values = [f"{_typed(f'text_{c}', kind)} AS {c}" for c, kind in spec.types.items()]
     first_misfit = " ".join(
         f"WHEN {_misfit(c, spec)} THEN '{c}'"

@@ -21,6 +21,8 @@ RECORDS_PER_PART = 250_000
 # Other paths could lead out of the stage, be hidden from Spark or be taken for compressed files.
 _PLAIN_PATH = re.compile(r"(?:[a-z0-9][\w-]{0,99}/)+[a-z0-9][\w-]{0,99}\.csv", re.ASCII)
 
+_FILE_ID = "xxhash64(file_path) AS file"
+
 _NO_RECORDS = TableSpec(
     "records",
     "file_path string, staged_at timestamp, record_text string, file_split struct<start:bigint>",
@@ -107,11 +109,11 @@ class Stage:
         return records.replace(self._true_paths, subset=["file_path"])
 
 
-def _stored_path(file_path: str, digest: str) -> str:
+def _stored_path(file_path: str, file_id: int) -> str:
     if _PLAIN_PATH.fullmatch(file_path):
         return file_path
     zone, table, _ = file_path.split("/", 2)
-    return f"{zone}/{table}/{digest}.txt"
+    return f"{zone}/{table}/file{file_id}.txt"
 
 
 class Delivery:
@@ -127,9 +129,7 @@ class Delivery:
         self._unpacked = scratch_folder(records.sparkSession)
         wanted = " OR ".join(f"startswith(file_path, '{prefix_of(spec)}')" for spec in specs)
         parts = records.where(wanted).selectExpr(
-            "*",
-            "coalesce(md5(file_path), '') AS file",
-            f"greatest(record_no - 1, 0) div {part_size} AS part",
+            "*", _FILE_ID, f"greatest(record_no - 1, 0) div {part_size} AS part"
         )
         (
             parts.repartition("file", "part")
@@ -143,7 +143,7 @@ class Delivery:
         self._waiting = (
             parts.groupBy("file_path", "part")
             .agg(F.min("staged_at").alias("first_record"))
-            .select("file_path", F.md5("file_path").alias("file"), "part", arrival.alias("millis"))
+            .select("file_path", F.expr(_FILE_ID), "part", arrival.alias("millis"))
             .collect()
         )
         stored = {_stored_path(part.file_path, part.file): part.file_path for part in self._waiting}
