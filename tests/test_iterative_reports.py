@@ -23,7 +23,8 @@ def nearly(row: tuple) -> tuple:
 
 
 def test_identity_clusters(spark, rough_data):
-    query = "SELECT customer_id, e_mail, phone_number FROM customer_loyalty WHERE customer_id NOTNULL"
+    query = """SELECT customer_id, e_mail, phone_number FROM customer_loyalty
+               WHERE customer_id NOTNULL"""
     first_holder, links = {}, []
     for card, e_mail, phone in duck(rough_data).sql(query).fetchall():
         contacts = [(e_mail or "").strip(" ").encode().lower(), re.sub("[^0-9]", "", phone or "")]
@@ -48,12 +49,13 @@ def test_which_contacts_link_cards():
         (None, "é@post.example", "9991"),
     ]
     cards = frame("customer_id bigint, e_mail string, phone_number string", *contacts)
-    assert [row[1:] for row in rows_of(cluster_cards(cards))] == [(1, 3)] * 3 + [(4, 1), (5, 1), (6, 1)]
+    clusters = [row[1:] for row in rows_of(cluster_cards(cards))]
+    assert clusters == [(1, 3)] * 3 + [(4, 1), (5, 1), (6, 1)]
 
 
 def test_spot_ranks(spark, rough_data):
     sql = duck(rough_data).sql
-    ids = sql("SELECT DISTINCT location_id FROM truck_location WHERE location_id NOTNULL").fetchall()
+    ids = sql("SELECT DISTINCT location_id FROM truck_location WHERE location_id NOTNULL")
     visits = sql(
         """SELECT customer_id, location_id::BIGINT
            FROM order_header SEMI JOIN truck_location USING (location_id)
@@ -61,7 +63,7 @@ def test_spot_ranks(spark, rough_data):
     ).fetchall()
     moves = [(a, b) for (one, a), (other, b) in pairwise(visits) if one == other and a != b]
     sources, targets = map(Counter, zip(*moves))
-    scores = pagerank_scores([spot for (spot,) in ids], Counter(moves))
+    scores = pagerank_scores([spot for (spot,) in ids.fetchall()], Counter(moves))
     assert rows_of(spots.location_flow_rank(spark, rough_data)) == [
         (spot, targets[spot], sources[spot], pytest.approx(score, rel=1e-9))
         for spot, score in sorted(scores.items())
@@ -86,7 +88,8 @@ def test_truck_and_spot_effects(spark, rough_data):
     effects = {"location": 0.0}
     for _ in range(10):
         for kind, other in [("truck", "location"), ("location", "truck")]:
-            effects[kind] = (rows.total - mean - effects[other]).groupby(rows[kind]).transform("mean")
+            residuals = rows.total - mean - effects[other]
+            effects[kind] = residuals.groupby(rows[kind]).transform("mean")
     expected = [
         (kind, key, len(own), own.total.mean(), mean + effects[kind][own.index[0]])
         for kind in ("location", "truck")
@@ -156,7 +159,12 @@ def test_fits_that_are_not_unique_and_sales_that_do_not_vary():
 
 @pytest.mark.parametrize(
     "query",
-    [frequent_item_sets, member_identity_clusters, spots.location_flow_rank, spots.truck_location_effects],
+    [
+        frequent_item_sets,
+        member_identity_clusters,
+        spots.location_flow_rank,
+        spots.truck_location_effects,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, data_folder(tmp_path)).collect() == []

@@ -33,13 +33,15 @@ def squared_error(predicted, actual) -> float:
 def test_sales_forecast_beats_the_city_mean(spark, rough_data):
     days = duck(rough_data).sql(plain_sql(city_daily_series)).filter("has_weather").df()
     baselines = days[days.date < "2022-02-01"].groupby(CITY).daily_sales.mean().rename("mean")
-    later = days[days.date >= "2022-02-01"].join(baselines, CITY, "inner").sort_values([*CITY, "date"])
+    later = days[days.date >= "2022-02-01"].join(baselines, CITY, "inner")
+    later = later.sort_values([*CITY, "date"])
     found = forecasts.city_sales_forecast(spark, rough_data).orderBy(*CITY, "date").toPandas()
     actual = found.actual_sales.astype(float)
     assert list(actual) == pytest.approx(list(later.daily_sales))
     assert list(found.baseline_sales) == pytest.approx(list(later["mean"]))
     assert found.predicted_sales.between(0, 1e9).all()
-    assert squared_error(found.predicted_sales, actual) < squared_error(found.baseline_sales, actual)
+    baseline_error = squared_error(found.baseline_sales, actual)
+    assert squared_error(found.predicted_sales, actual) < baseline_error
 
 
 def test_sales_forecast_ignores_later_sales(spark, small_data):
@@ -121,9 +123,8 @@ def test_recommendations_beat_the_best_sellers(spark, rough_data):
 
 
 def test_unrelated_items_fill_up_the_list_and_no_more_than_exist():
-    tried = frame(
-        "customer_id bigint, items array<bigint>", (1, [1]), (2, [1, 2]), (3, [3]), (4, [3]), (5, [4])
-    )
+    baskets = [[1], [1, 2], [3], [3], [4]]
+    tried = frame("customer_id bigint, items array<bigint>", *enumerate(baskets, 1))
     found = rows_of(recommend(tried).where("customer_id = 1"), "position", "menu_item_id")
     assert found == [(1, 2), (2, 3), (3, 4)]
 
@@ -135,7 +136,7 @@ def test_too_little_to_learn_from(spark, tmp_path, model):
         tmp_path,
         **ONE_CITY,
         customer_loyalty=[{"customer_id": 1}, {}],
-        order_header=[header(1, "2022-01-30 10:00:00", customer_id=1), header(2), header(None, None)],
+        order_header=[header(1, "2022-01-30 10:00:00", customer_id=1), header(2), {}],
         order_detail=[line(1), line(None)],
         history_day=[reading(day) for day in ("2022-01-30", "2022-01-31", "2022-02-01", None)],
     )

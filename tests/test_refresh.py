@@ -4,6 +4,7 @@ import time
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows_of, texts_of
 from tests.samples import ONE_CITY, change, data_folder, header, line, reading, source
@@ -96,9 +97,12 @@ def test_only_new_rows_count_and_the_total_is_rounded_once(shop, refresh):
     )
     refresh.refresh_now()
     assert summary(shop) == [("2022-02-01", "30.01", NEW), ("2022-02-02", "0.00", OLD)]
+    assert rows_of(refresh.history(), "run_no", "lines_skipped") == [(1, 0), (2, 1)]
 
 
-@pytest.mark.parametrize("failing_write, states", [(2, ["succeeded", "failed"]), (3, ["succeeded"])])
+@pytest.mark.parametrize(
+    "failing_write, states", [(2, ["succeeded", "failed"]), (3, ["succeeded"])]
+)
 def test_a_crash_before_or_after_the_merge_adds_once(shop, refresh, crash, failing_write, states):
     send(refresh, change(1, header(7)), change(2, line(7, "5")))
     with crash(failing_write):
@@ -135,7 +139,7 @@ def test_without_a_clock_rows_are_stamped_with_the_current_time(shop):
     assert stored.read_summary(shop).where(is_recent).count() == 2
 
 
-@pytest.mark.parametrize("failing_write", [2, 3, 4])
+@pytest.mark.parametrize("failing_write", [1, 2])
 def test_an_interrupted_copy_is_finished_exactly_once(shop, crash, failing_write):
     with crash(failing_write):
         copy_orders(shop, 1, 1000)
@@ -149,3 +153,17 @@ def test_an_interrupted_purge_loses_nothing(shop, crash):
     with crash(1):
         purge_from(shop, 3)
     assert rows_of(purge_from(shop, 3), "rows_kept") == [(2,), (2,)]
+
+
+def test_updates_and_deletes_reach_the_table_and_its_stream(shop):
+    writer = OrderWriter(shop)
+    writer.update(writer.lines, F.col("order_id") == 1, {"price": F.col("price") * 2})
+    writer.delete(writer.lines, F.col("order_id") == 404)
+    writer.delete(writer.lines, F.col("order_id") == 2)
+    assert rows_of(shop.read("raw_pos.order_detail"), "order_id", "price") == [(1, 20), (3, 10)]
+    changes = OrderStreams(shop).current().read().orderBy("change_id").collect()
+    assert [(c.load_id, c.change_action, c.is_update, c.order_id, c.price) for c in changes] == [
+        (1, "DELETE", True, 1, 10),
+        (1, "INSERT", True, 1, 20),
+        (2, "DELETE", False, 2, 10),
+    ]

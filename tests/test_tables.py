@@ -86,7 +86,7 @@ def test_delete_keeps_nulls_and_removes_an_emptied_partition(table):
     table.append(frame(DDL, (JANUARY, None), (JANUARY, 9)))
     delete_where(table, F.col("amount") >= 10)
     assert rows_of(table.read()) == [(JANUARY, None), (JANUARY, 9)]
-    assert table.partitions() == [str(JANUARY)]
+    assert table.partitions() == {str(JANUARY)}
 
 
 @pytest.mark.parametrize("fold_every", [1, 2, 100])

@@ -70,8 +70,7 @@ def _warehouse(args: Args) -> Warehouse:
     """Open the warehouse and show its stored tables in this session's catalog."""
     warehouse = Warehouse(_path(args, args.warehouse), args.prefix)
     for table in (*map(warehouse.raw_table, RAW_TABLES), warehouse.table(stored.SUMMARY)):
-        if table.exists():
-            table.register()
+        table.register()
     return warehouse
 
 
@@ -110,6 +109,7 @@ def _flow(args: Args) -> DataFrame:
     """Go from staged files to raw tables, views, the summary and the chart's series."""
     warehouse = _warehouse(args).link(args.weather, *VENDOR_SOURCES)
     stage = Stage(_path(args, args.stage))
+    OrderStreams(warehouse).open()
     return dashboard.run_batch_flow(stage, warehouse, _focus(args), args.clock)
 
 

@@ -32,7 +32,7 @@ def inch_to_millimeter(column: str) -> Column:
 
 
 def register_conversions(warehouse: Warehouse) -> None:
-    """Create both as SQL functions in the analytics zone. Spark inlines them where they are used."""
+    """Create both as SQL functions in the analytics zone. Spark inlines their calls."""
     for name, formula in _FORMULAS.items():
         warehouse.sql(
             f"CREATE OR REPLACE FUNCTION {{analytics}}.{name}(amount {MEASURE_TYPE}) "

@@ -15,7 +15,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to fan out. Left to itself, Spark would go by their size now."""
+    """Partition rows that are about to fan out. Spark would go by their present size."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, *keys)
 

@@ -85,6 +85,6 @@ def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
 def delete_where(table: Table, condition: Column) -> None:
     """Delete the rows for which `condition` is true. Where it is null, the row stays."""
-    if touched := table.partitions_of(table.read().where(condition)):
-        kept = table.read(touched).where(~condition.eqNullSafe(True))
-        table.overwrite_partitions(kept, touched)
+    if touched := table.folders_with(condition):
+        kept = table.read_folders(touched).where(~condition.eqNullSafe(True))
+        table.publish(table.draft(kept), retiring=touched)

@@ -45,8 +45,10 @@ def _solve_with_joins(nodes: DataFrame, edges: DataFrame, damping: float, steps:
     masses = base = nodes.withColumn("mass", F.lit(1.0))
     for _ in range(steps):
         received = shares.join(masses, "node").selectExpr("target AS node", "share * mass AS mass")
-        masses = materialize(stack([base, received]).groupBy("node").agg(F.sum("mass").alias("mass")))
-    return masses.select("node", (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score"))
+        summed = stack([base, received]).groupBy("node").agg(F.sum("mass").alias("mass"))
+        masses = materialize(summed)
+    all_mass = masses.agg(F.sum("mass")).scalar()
+    return masses.select("node", (F.col("mass") / all_mass).alias("score"))
 
 
 def _solve_with_arrays(nodes: DataFrame, edges: DataFrame, damping: float, steps: int) -> DataFrame:

@@ -23,7 +23,7 @@ def with_quantile_scores(rows: DataFrame, measures: Mapping[str, str], levels: i
     needed, so `rows` are read twice and never sorted; pass a stored frame.
     """
     values = {name: f"CAST({measure} AS {_VALUE_TYPE})" for name, measure in measures.items()}
-    starts = _score_starts(rows.selectExpr(*(f"{v} AS {name}" for name, v in values.items())), levels)
+    starts = _score_starts(rows.selectExpr(*values.values()).toDF(*values), levels)
 
     def score(name: str) -> str:
         reached = (

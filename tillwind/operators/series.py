@@ -13,7 +13,7 @@ def in_date_order(keys: Sequence[str]) -> WindowSpec:
 
 
 def carry_forward(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Repeat each row on the missing days up to its key's next row; `is_filled` marks the copies."""
+    """Repeat each row on the missing days up to its key's next row; `is_filled` marks copies."""
     last_day = F.coalesce(F.date_sub(F.lead("date").over(in_date_order(keys)), 1), "date")
     return (
         series.withColumn("last_day", last_day)

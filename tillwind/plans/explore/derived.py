@@ -46,9 +46,8 @@ def prices_in_cents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kitchen_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line as the text of a kitchen ticket; null if any part of it is missing."""
-    return read_table(spark, data_dir, "order_detail").selectExpr(
-        "order_detail_id", "concat('Order ', order_id, ': ', quantity, ' x ', menu_item_id) AS ticket"
-    )
+    ticket = "concat('Order ', order_id, ': ', quantity, ' x ', menu_item_id) AS ticket"
+    return read_table(spark, data_dir, "order_detail").selectExpr("order_detail_id", ticket)
 
 
 def household_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

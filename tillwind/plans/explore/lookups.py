@@ -12,7 +12,8 @@ from tillwind.sources.datasets import read_table, read_tables
 def member_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of loyalty members, with the member's home town."""
     headers, cards = read_tables(spark, data_dir, "order_header", "customer_loyalty")
-    return headers.join(cards, "customer_id").select("order_id", "order_total", "customer_id", "city")
+    orders = headers.join(cards, "customer_id")
+    return orders.select("order_id", "order_total", "customer_id", "city")
 
 
 def receipt_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,12 +24,13 @@ def receipt_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def franchisee_sales_by_spot(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each franchisee sold of each item category at each named spot."""
-    lines, headers, trucks, menu, owners, spots = read_tables(
-        spark, data_dir, "order_detail", "order_header", "truck", "menu", "franchise", "truck_location"
-    )
-    orders = headers.join(trucks, "truck_id").join(owners, "franchise_id").join(spots, "location_id")
+    lines, headers, menu = read_tables(spark, data_dir, "order_detail", "order_header", "menu")
+    trucks, owners, spots = read_tables(spark, data_dir, "truck", "franchise", "truck_location")
     return (
-        orders.join(lines.join(menu, "menu_item_id"), "order_id")
+        headers.join(trucks, "truck_id")
+        .join(owners, "franchise_id")
+        .join(spots, "location_id")
+        .join(lines.join(menu, "menu_item_id"), "order_id")
         .groupBy("franchise_id", "last_name", "location", "item_category")
         .agg(total("price").alias("sales"))
     )

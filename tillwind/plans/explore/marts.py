@@ -69,7 +69,10 @@ def brand_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales of each truck brand, as a third view on top of the two order-line views."""
     warehouse = order_warehouse(spark, data_dir)
     publish_dated_order_lines(warehouse)
-    query = "SELECT date, truck_brand_name, sum(price) AS sales FROM {analytics}.orders_v GROUP BY ALL"
+    query = """
+        SELECT date, truck_brand_name, sum(price) AS sales
+        FROM {analytics}.orders_v
+        GROUP BY ALL"""
     warehouse.publish_view("analytics.brand_sales_v", "Daily sales of each truck brand", query)
     return warehouse.read("analytics.brand_sales_v")
 

@@ -23,7 +23,7 @@ from tillwind.plans.impact.city_series import (
 from tillwind.plans.parameters import STORM_WIND_MPH, TRAINING_END
 from tillwind.sources.datasets import read_tables
 
-# A missing measure counts as an ordinary day. All are bounded, so no reading can blow up a forecast.
+# A missing measure counts as an ordinary day. All are bounded against faulty readings.
 DAY_FEATURES = [
     "least(greatest(wind - 20, 0), 30) / 10",
     f"IF(wind >= {STORM_WIND_MPH}, 1, 0)",

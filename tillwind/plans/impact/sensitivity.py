@@ -23,7 +23,7 @@ def _correlation(x: str, y: str) -> str:
 
 
 def correlations(series: DataFrame) -> DataFrame:
-    """The correlation of each city's sales with each measure, over the days on which it is known."""
+    """The correlation of each city's sales with each measure, over the days it is known."""
     return (
         series.unpivot([*CITY, "daily_sales"], WEATHER_MEASURES, "measure", "value")
         .withColumn("sales", F.expr("IF(value IS NULL, NULL, daily_sales)"))

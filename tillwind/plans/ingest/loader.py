@@ -1,7 +1,6 @@
 """Load CSV records into a typed table, setting bad ones aside and noting each file's outcome."""
 
 from collections import defaultdict
-from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -58,8 +57,8 @@ class Loader:
         """Append the good records, repeats included, and quarantine the bad ones."""
         loads, verdicts = self._draft(records, _ONE_LOAD, batch)
         for draft in loads.values():
-            draft.pop(_REJECTED, None)
-            self.table.publish(draft, batch=batch)
+            good = {folder: part for folder, part in draft.items() if part != _REJECTED}
+            self.table.publish(good, batch=batch)
         self._note(verdicts, F.lit(False), run_no, batch)
 
     def load_strictly(self, records: DataFrame, load_key: str = _ONE_LOAD, run_no: int = 1) -> None:
@@ -69,7 +68,7 @@ class Loader:
         Raises `BadRecordsError` if any load failed, once the clean ones are in.
         """
         loads, verdicts = self._draft(records, load_key)
-        failed = [name for name, draft in loads.items() if _REJECTED in draft]
+        failed = [name for name, draft in loads.items() if _REJECTED in draft.values()]
         for name in loads.keys() - failed:
             self.table.publish(loads[name])
         self._note(verdicts, F.expr(f"string({load_key})").isin(failed), run_no)
@@ -85,7 +84,7 @@ class Loader:
 
         Good and bad records are written by the same job, so the text is parsed only once.
         """
-        partition = f"IF(reason IS NULL, {self.spec.partition}, '{_REJECTED}')"
+        destination = f"IF(reason IS NULL, {self.spec.partition}, '{_REJECTED}')"
         written = self.table.draft_as_is(
             parse_records(records, self.spec).selectExpr(
                 *self.spec.columns,
@@ -94,19 +93,16 @@ class Loader:
                 "reason",
                 "column_name",
                 "IF(reason IS NULL, NULL, record_text) AS record_text",
-                f"concat(string({load_key}), '_', {partition}) AS part",
+                f"concat(string({load_key}), '_', {destination}) AS part",
             )
         )
         loads = defaultdict(dict)
-        for part, folder in written.items():
-            load, _, name = part.rpartition("_")
-            loads[load][name] = folder
-        if rejected := [draft[_REJECTED] for draft in loads.values() if _REJECTED in draft]:
-            self.quarantine.append(self._verdicts(rejected), batch)
-        return loads, self._verdicts(written.values())
-
-    def _verdicts(self, folders: Iterable[str]) -> DataFrame:
-        return QUARANTINE.scan(self.table.spark, self.table.paths(folders))
+        for folder, part in written.items():
+            load, _, partition = part.rpartition("_")
+            loads[load][folder] = partition
+        if rejected := [folder for folder, part in written.items() if part.endswith(_REJECTED)]:
+            self.quarantine.append(self.table.read_folders(rejected, QUARANTINE), batch)
+        return loads, self.table.read_folders(written, QUARANTINE)
 
     def _note(
         self, verdicts: DataFrame, failed: Column, run_no: int, batch: Batch | None = None

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwind.operators.changes import changes_between
 from tillwind.operators.frames import materialize
 from tillwind.operators.merge import upsert
 from tillwind.operators.skew import last_per_key
@@ -43,3 +44,9 @@ def member_upsert_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = upsert_members(warehouse, records)
     members = warehouse.read("raw_customer.customer_loyalty").drop("file_path")
     return members.join(outcomes, "customer_id", "left").fillna({"outcome": "unchanged"})
+
+
+def member_changes_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What upserting the staged records really changes, as inserts and deletes of member rows."""
+    before = read_table(spark, data_dir, "customer_loyalty")
+    return changes_between(before, member_upsert_from_stage(spark, data_dir), "customer_id")

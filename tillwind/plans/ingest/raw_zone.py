@@ -91,10 +91,9 @@ def load_new_files(
 
 def find_rejects(records: DataFrame) -> DataFrame:
     """Every bad record of a `stage_records` table, and what is wrong with it."""
-    return stack(
-        bad_records(records.where(belongs_to(spec)), spec).withColumn("table_name", F.lit(spec.name))
-        for spec in RAW_TABLES
-    ).select("file_path", "record_no", "table_name", "reason", "column_name", "record_text")
+    rejects = stack(bad_records(records.where(belongs_to(spec)), spec) for spec in RAW_TABLES)
+    table = F.expr("split_part(file_path, '/', 2) AS table_name")
+    return rejects.select("file_path", "record_no", table, "reason", "column_name", "record_text")
 
 
 def ingest_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:

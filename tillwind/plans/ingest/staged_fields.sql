@@ -35,7 +35,8 @@ split AS (
                  WHEN x NOT IN ('', '\N') THEN x END
             FOR x IN regexp_extract_all(record_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS f,
            len(f) <> width
-               OR NOT regexp_full_match(record_text || ',', '(("([^"]|"")*"|[^",]*),)+') AS malformed
+               OR NOT regexp_full_match(record_text || ',', '(("([^"]|"")*"|[^",]*),)+')
+                   AS malformed
     FROM stage_records JOIN layouts ON starts_with(file_path, zone || '/' || table_name || '/')
 ),
 misfits AS (
@@ -57,5 +58,6 @@ misfits AS (
     GROUP BY ALL
 )
 SELECT *,
-       CASE WHEN malformed THEN 'malformed' WHEN column_name IS NOT NULL THEN 'bad_value' END AS reason
+       CASE WHEN malformed THEN 'malformed' WHEN column_name IS NOT NULL THEN 'bad_value' END
+           AS reason
 FROM split LEFT JOIN misfits USING (file_path, record_no)

@@ -9,12 +9,14 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwind.operators.frames import cached, materialize
+from tillwind.operators.frames import cached, materialize, spread
 from tillwind.sources.datasets import read_table
 
 MIN_SUPPORT_PER_MILLE = 1
 MIN_SUPPORT_ORDERS = 10
 
+_STRETCH = 32
+
 
 def baskets_of(rows: DataFrame, owner: str) -> DataFrame:
     """The ascending set of `items` of each owner, such as an order or a member."""
@@ -29,10 +31,15 @@ def co_occurrences(kinds: DataFrame) -> DataFrame:
     """How many baskets hold `item_a` and `item_b`, for `item_a <= item_b`, as `together`.
 
     `kinds` has each distinct basket once, with its `count`. Pairs are thus formed per kind of
-    basket and never per order, and each task adds them up before anything is shuffled.
+    basket, never per order, and each task adds them up before anything is shuffled. A wide basket
+    is shared out: each task gets a stretch of its items to pair with the ones that follow.
     """
+    stretches = kinds.selectExpr(
+        "*", f"explode(sequence(1, size(items), {_STRETCH})) AS start"
+    ).selectExpr("count", "slice(items, start, size(items)) AS items")
     return (
-        kinds.selectExpr("items", "count", "posexplode(items) AS (position, item_a)")
+        spread(stretches, "items")
+        .selectExpr("*", f"posexplode(slice(items, 1, {_STRETCH})) AS (position, item_a)")
         .selectExpr("item_a", "count", "explode(slice(items, position + 1, size(items))) AS item_b")
         .groupBy("item_a", "item_b")
         .agg(F.sum("count").alias("together"))
@@ -69,7 +76,7 @@ def item_sets(
     baskets = materialize(baskets_of(details, "order_id").select("items"))
     all_orders = baskets.count()
     needed = max(math.ceil(all_orders * per_mille / 1000), min_orders)
-    # FP-growth rounds its threshold up, so half an order less asks for exactly `needed`.
+    # FP-growth takes the ceiling of its threshold, so half an order less asks for just `needed`.
     support = min((needed - 0.5) / max(all_orders, 1), 1.0)
     with cached(baskets):
         frequent = FPGrowth(minSupport=support).fit(baskets).freqItemsets

@@ -1,6 +1,7 @@
 WITH entries AS (
     SELECT menu_item_id,
-           unnest(json_extract(try_cast(menu_item_health_metrics_obj AS JSON), '$.recipe[*]')) AS entry
+           unnest(json_extract(try_cast(menu_item_health_metrics_obj AS JSON), '$.recipe[*]'))
+               AS entry
     FROM menu
 )
 SELECT truck_id, date_trunc('week', order_ts)::DATE AS week_start,

@@ -94,6 +94,7 @@ def mix_by_temperature(
     band = f"int(floor(temperature / {TEMPERATURE_BAND_F})) * {TEMPERATURE_BAND_F} AS band_f"
     bands = city_weather(history).where("temperature IS NOT NULL").selectExpr(*CITY, "date", band)
     sums = [total(name).alias(name) for name in ("lines", "quantity", "sales")]
+    band_lines = F.sum("lines").over(Window.partitionBy("band_f"))
     return (
         details.selectExpr("order_id", "menu_item_id", "1 AS lines", "quantity", "price AS sales")
         .join(headers.selectExpr("order_id", "truck_id", "to_date(order_ts) AS date"), "order_id")
@@ -104,7 +105,7 @@ def mix_by_temperature(
         .join(bands, [*CITY, "date"])
         .groupBy("band_f", "item_subcategory")
         .agg(*sums)
-        .withColumn("line_share", F.col("lines") / F.sum("lines").over(Window.partitionBy("band_f")))
+        .withColumn("line_share", F.col("lines") / band_lines)
     )
 
 

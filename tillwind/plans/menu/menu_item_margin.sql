@@ -7,4 +7,5 @@ WITH items AS (
     WHERE menu_item_id IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, sales - quantity * unit_cost AS margin, margin / nullif(sales, 0) AS margin_rate FROM items
+SELECT *, sales - quantity * unit_cost AS margin, margin / nullif(sales, 0) AS margin_rate
+FROM items

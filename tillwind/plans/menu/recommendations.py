@@ -29,7 +29,7 @@ def affinities(tried: DataFrame) -> DataFrame:
 
     Rows without a known item hold plain popularity. The menu bounds the size of this model.
     """
-    pairs = materialize(co_occurrences(tried.withColumn("count", F.lit(1))))
+    pairs = materialize(co_occurrences(tried.groupBy("items").count()))
     mirrored = pairs.where("item_a < item_b").toDF("item_b", "item_a", "together")
     buyers = F.max("together").over(Window.partitionBy("item_a"))
     conditional = stack([pairs, mirrored]).withColumn("affinity", F.col("together") / buyers)

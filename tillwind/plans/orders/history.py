@@ -33,7 +33,8 @@ def header_versions(headers: DataFrame, changes: DataFrame) -> DataFrame:
     first_changes = header_changes.groupBy("order_id").agg(
         F.min_by("ingested_at", "change_id").alias("valid_to")
     )
-    stored = join_summary(headers.where("order_id IS NOT NULL"), first_changes, ["order_id"], "left")
+    keyed = headers.where("order_id IS NOT NULL")
+    stored = join_summary(keyed, first_changes, ["order_id"], "left")
 
     # Walking the changes backwards makes the previous row the next change.
     backwards = header_changes.selectExpr("*", "~change_id AS countdown")

@@ -56,10 +56,11 @@ def orders_to_copy(headers: DataFrame, count: int, offset: int) -> DataFrame:
     """The lowest order ids below `offset` whose shifted id is still free."""
     ids = headers.select("order_id")
     lowest = ids.agg(F.min("order_id")).scalar()
-    copied = ids.select(F.try_subtract("order_id", F.lit(offset)).alias("original"))
+    copied = ids.select(F.try_subtract("order_id", F.lit(offset)).alias("order_id"))
     return (
         ids.where(F.col("order_id") < offset)
-        .subtract(copied.where(F.col("original") >= lowest))
+        .distinct()
+        .join(copied.where(F.col("order_id") >= lowest), "order_id", "left_anti")
         .orderBy("order_id")
         .limit(count)
     )
@@ -71,6 +72,7 @@ def purge_from(warehouse: Warehouse, threshold: int) -> DataFrame:
     A line goes by its own id, not its order's. Returns an audit of both tables as read back.
     """
     OrderStreams(warehouse).drop()
+    OrderWriter(warehouse).recover()
     warehouse.table(SUMMARY).drop()
 
     def purge(spec: TableSpec) -> DataFrame:

@@ -1,15 +1,17 @@
-"""Insert orders so that headers, lines and the change streams always end up agreeing."""
+"""Change the order tables so that headers, lines and the change streams always end up agreeing."""
 
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwind.operators.frames import stack
+from tillwind.sources.paths import Pointer
 from tillwind.sources.schemas import ORDER_CHANGES, ORDER_DETAIL, ORDER_HEADER
-from tillwind.sources.tables import Batch, Table
+from tillwind.sources.tables import Batch, Draft, Table
 from tillwind.sources.warehouse import Warehouse
-from tillwind.streaming.feed import IS_HEADER, IS_LINE, OrderStreams
+from tillwind.streaming.feed import ChangeFeed, OrderStreams
 
 _WRITER = "order_writer"
 
@@ -19,67 +21,99 @@ class Orders(NamedTuple):
     lines: DataFrame
 
 
+class _Edit(NamedTuple):
+    table_name: str
+    draft: Draft
+    retiring: Sequence[str] = ()
+
+
 class OrderWriter:
-    """Appends to a warehouse's two order tables and, while they are open, to its streams.
+    """Writes to a warehouse's order tables and, while they are open, records that on its streams.
 
-    Those are three writes. The rows therefore go to an outbox first, and an insert that was cut
-    short is finished from there by `recover`.
+    All rows are written out of sight first, and a note is made of what is to be published. If the
+    publishing is cut short, `recover`, or the next write, finishes it.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._spark = warehouse.spark
         self.headers = warehouse.raw_table(ORDER_HEADER)
         self.lines = warehouse.raw_table(ORDER_DETAIL)
-        self._outbox = Table(warehouse.root / "outbox", ORDER_CHANGES)
+        self._tables = {table.spec.name: table for table in (self.headers, self.lines)}
         self._streams = OrderStreams(warehouse)
+        self._unfinished = Pointer(warehouse.root / "_unfinished_write")
 
     def insert(self, orders: Orders) -> Orders:
         """Append headers and lines as one load, and return them as read back."""
         self.recover()
-        last_change, last_load = self._last_ids()
-        rows = stack(
-            [
-                ORDER_HEADER.conform(orders.headers).withColumn("source_table", F.lit("order_header")),
-                ORDER_DETAIL.conform(orders.lines).withColumn("source_table", F.lit("order_detail")),
-            ]
+        headers, lines = self.headers.draft(orders.headers), self.lines.draft(orders.lines)
+        written = Orders(self.headers.read_folders(headers), self.lines.read_folders(lines))
+        # Lines go first: no model shows them until their header is there.
+        self._commit(
+            [_Edit(ORDER_DETAIL.name, lines), _Edit(ORDER_HEADER.name, headers)],
+            _as_changes(self.headers, written.headers, "INSERT"),
+            _as_changes(self.lines, written.lines, "INSERT"),
         )
-        self._outbox.overwrite(
-            rows.selectExpr(
-                "*",
-                f"{last_change + 1} + monotonically_increasing_id() AS change_id",
-                f"{last_load + 1} AS load_id",
-                "current_timestamp() AS ingested_at",
-                "'INSERT' AS change_action",
-                "false AS is_update",
-            )
+        return written
+
+    def update(self, table: Table, condition: Column, values: Mapping[str, Column]) -> None:
+        """Set columns in the rows of `headers` or `lines` for which `condition` is true."""
+        touched, matching, others = self._split(table, condition)
+        updated = table.draft(matching.withColumns(dict(values)))
+        self._commit(
+            [_Edit(table.spec.name, table.draft(others) | updated, touched)],
+            _as_changes(table, matching, "DELETE", is_update=True),
+            _as_changes(table, table.read_folders(updated), "INSERT", is_update=True),
         )
-        return self._deliver(last_load + 1, is_in_feed=False)
+
+    def delete(self, table: Table, condition: Column) -> None:
+        """Delete the rows of `headers` or `lines` for which `condition` is true."""
+        touched, matching, others = self._split(table, condition)
+        edit = _Edit(table.spec.name, table.draft(others), touched)
+        self._commit([edit], _as_changes(table, matching, "DELETE"))
 
     def recover(self) -> None:
-        """Finish the insert that was cut short, if there is one."""
-        change = self._outbox.read().first() if self._outbox.exists() else None
-        if change is not None:
-            feed = self._streams.current()
-            same_change = ["change_id", "ingested_at"]
-            sent = feed and not feed.read().join(self._outbox.read(), same_change).isEmpty()
-            self._deliver(change.load_id, is_in_feed=bool(sent))
-
-    def _deliver(self, load_id: int, is_in_feed: bool) -> Orders:
-        changes, batch = self._outbox.read(), Batch(_WRITER, load_id)
-        # Lines go first: no model shows them until their header is there.
-        line_paths = self.lines.append(changes.where(IS_LINE), batch)
-        header_paths = self.headers.append(changes.where(IS_HEADER), batch)
-        if not is_in_feed and (feed := self._streams.current()):
-            feed.publish(changes)
-        self._outbox.drop()
-        return Orders(
-            ORDER_HEADER.scan(self._spark, header_paths), ORDER_DETAIL.scan(self._spark, line_paths)
+        """Finish the write that was cut short, if there is one."""
+        if write := self._unfinished.get():
+            for name, draft, retiring in write["edits"]:
+                self._tables[name].publish(draft, retiring, Batch(_WRITER, write["number"]))
+            if write["delivery"] and (feed := self._streams.current()):
+                feed.deliver(write["delivery"])
+            self._unfinished.set(None)
+
+    def _split(self, table: Table, condition: Column) -> tuple[list[str], DataFrame, DataFrame]:
+        """The folders with a matching row, their matching rows and their other rows."""
+        self.recover()
+        touched = table.folders_with(condition)
+        rows = table.read_folders(touched)
+        return touched, rows.where(condition), rows.where(~condition.eqNullSafe(True))
+
+    def _commit(self, edits: list[_Edit], *changes: DataFrame) -> None:
+        feed = self._streams.current()
+        self._unfinished.set(
+            {
+                "number": 1 + max(table.last_applied(_WRITER) for table in self._tables.values()),
+                "edits": edits,
+                "delivery": feed.draft(_as_next_load(feed, changes)) if feed else None,
+            }
         )
+        self.recover()
+
+
+def _as_changes(table: Table, rows: DataFrame, action: str, is_update: bool = False) -> DataFrame:
+    return rows.selectExpr(
+        "*",
+        f"'{table.spec.name}' AS source_table",
+        f"'{action}' AS change_action",
+        f"{is_update} AS is_update",
+    )
+
 
-    def _last_ids(self) -> tuple[int, int]:
-        """The highest `change_id` and `load_id` given out so far."""
-        last_change = last_load = None
-        if feed := self._streams.current():
-            last_change, last_load = feed.read().agg(F.max("change_id"), F.max("load_id")).first()
-        applied = (table.last_applied(_WRITER) for table in (self.headers, self.lines))
-        return last_change or 0, max(last_load or 0, *applied)
+def _as_next_load(feed: ChangeFeed, changes: Sequence[DataFrame]) -> DataFrame:
+    """Number changes, in the order given, above all that the feed has. The ids leave gaps."""
+    last_change, last_load = feed.last_ids()
+    return stack([ORDER_CHANGES.empty(feed.spark), *changes]).withColumns(
+        {
+            "change_id": F.monotonically_increasing_id() + (last_change + 1),
+            "load_id": F.lit(last_load + 1),
+            "ingested_at": F.current_timestamp(),
+        }
+    )

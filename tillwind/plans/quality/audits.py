@@ -80,7 +80,7 @@ def line_outcomes(
     def is_listed(key: str, table: DataFrame) -> Column:
         return F.col(key).isin(table.select(key).dropna()).eqNullSafe(True)
 
-    owned_trucks = trucks.select("truck_id", is_listed("franchise_id", franchises).alias("is_owned"))
+    owned_trucks = trucks.withColumn("is_owned", is_listed("franchise_id", franchises))
     reach = (
         headers.withColumn("is_placed", is_listed("location_id", locations))
         .join(owned_trucks, "truck_id", "left")

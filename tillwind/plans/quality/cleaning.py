@@ -32,7 +32,8 @@ _TEXT_FIELDS = {
 
 def repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """The non-null keys with more than one row, stored so that Spark broadcasts them if few."""
-    return materialize(rows.select(key).dropna().groupBy(key).count().where("count > 1").select(key))
+    counts = rows.select(key).dropna().groupBy(key).count()
+    return materialize(counts.where("count > 1").select(key))
 
 
 def distinct_lines(details: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def approx_customers_per_city_month(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's distinct customers over the trailing 7 and 28 days, from stored daily sketches."""
+    """Each city's distinct customers over the trailing 7 and 28 days, from stored sketches."""
     table = Table(scratch_folder(spark), CUSTOMER_SKETCHES)
     table.overwrite(daily_customer_sketches(*read_tables(spark, data_dir, "order_header", "truck")))
     return rolling_customers(table.read())

@@ -15,7 +15,9 @@ from tillwind.plans.parameters import FOCUS, Focus
 _HIERARCHY = ["country", "primary_city", "month"]
 
 
-def city_sales_by_day(lines: DataFrame, country: str, city: str, start: date, days: int) -> DataFrame:
+def city_sales_by_day(
+    lines: DataFrame, country: str, city: str, start: date, days: int
+) -> DataFrame:
     """A city's sales on each of `days` days, in order, with 0 where nothing sold."""
     sales = (
         lines.where((F.col("country") == country) & (F.col("primary_city") == city))

@@ -54,7 +54,9 @@ def _sold(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(lines.select("order_id", "price"), "order_id")
 
 
-def merge_sales(table: Table, sales: DataFrame, batch: Batch, clock: datetime | None = None) -> None:
+def merge_sales(
+    table: Table, sales: DataFrame, batch: Batch, clock: datetime | None = None
+) -> None:
     """Add a batch's sales to the city-days that a table has, and insert the others."""
     source = sales.withColumns({"outcome": F.lit("inserted"), "last_updated": wall_clock(clock)})
     merge_into(table, source, CITY_DAY, {"outcome": "'updated'", **adding("daily_sales")}, batch)
@@ -143,7 +145,7 @@ def summary_latest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_drift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a summary that heeds only inserts has drifted from the truth; those days are repaired."""
+    """The days on which a summary that heeds only inserts had drifted, and was repaired."""
     headers, lines, changes, trucks = read_tables(spark, data_dir, *_SOURCES)
     table = Table(scratch_folder(spark), CITY_TOTALS)
     inserts_only = line_sales(

@@ -6,7 +6,8 @@ trucks AS (
     FROM good WHERE table_name = 'truck'
 ),
 items AS (SELECT try_cast(f[5] AS BIGINT) AS menu_item_id FROM good WHERE table_name = 'menu'),
-owners AS (SELECT try_cast(f[1] AS BIGINT) AS franchise_id FROM good WHERE table_name = 'franchise'),
+owners AS (SELECT try_cast(f[1] AS BIGINT) AS franchise_id
+FROM good WHERE table_name = 'franchise'),
 spots AS (SELECT try_cast(f[1] AS DOUBLE) AS location_id FROM good WHERE table_name = 'location'),
 served AS (
     SELECT f[4] AS country, f[6] AS city_name, f[2] AS country_desc

@@ -46,7 +46,10 @@ def _stamped(days: DataFrame, clock: datetime | None) -> DataFrame:
 
 
 def backfill(warehouse: Warehouse, focus: Focus = FOCUS, clock: datetime | None = None) -> None:
-    """Replace the summary table with an empty one and insert one city's month."""
+    """Replace the summary table with an empty one and insert one city's month.
+
+    Orders that are pending on the streams are counted here too, so open the streams anew with it.
+    """
     days = warehouse.read(publish_weather_sales(warehouse, focus))
     table = warehouse.table(SUMMARY)
     table.create()

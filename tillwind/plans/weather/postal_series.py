@@ -35,7 +35,7 @@ def fill_temperatures(history: DataFrame) -> DataFrame:
 def monthly_outliers(history: DataFrame, z_limit: float = OUTLIER_Z_SCORE) -> DataFrame:
     """Values more than `z_limit` standard deviations from their code's mean of that month.
 
-    The sums are taken in whole tenths, so a value right at the limit is not tipped over by rounding.
+    The sums are taken in whole tenths, so that rounding cannot tip a value over the limit.
     """
     rows = history.where(_IS_KEYED).withColumn("month", month_start("date_valid_std"))
     peers = rows.groupBy(*_CODE, "month").agg(

@@ -110,7 +110,8 @@ def weather_metric_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.sql(
         """SELECT postal_code, country, date_valid_std,
                   avg_temperature_air_2m_f, tot_precipitation_in,
-                  {analytics}.fahrenheit_to_celsius(avg_temperature_air_2m_f) AS temperature_celsius,
+                  {analytics}.fahrenheit_to_celsius(avg_temperature_air_2m_f)
+                      AS temperature_celsius,
                   {analytics}.inch_to_millimeter(tot_precipitation_in) AS precipitation_millimeters
            FROM {weather}.history_day"""
     )

@@ -15,6 +15,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from tillwind.session import is_single_machine
+
 
 def unique_name() -> str:
     """A name that no other run uses; valid in paths and inside SQL identifiers."""
@@ -67,15 +69,16 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def last_number(self) -> int:
-        """The highest of the children named 1, 2, 3, ..., or 0; found without listing them all."""
+    def last_number(self, prefix: str = "") -> int:
+        """The highest of the children numbered 1, 2, 3, ..., or 0; found without listing them."""
+
+        def is_free(number: int) -> bool:
+            return not (self / f"{prefix}{number}").exists()
+
         beyond = 1
-        while (self / beyond).exists():
+        while not is_free(beyond):
             beyond *= 2
-        first_free = bisect_left(
-            range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not (self / n).exists()
-        )
-        return first_free - 1
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
 
     def move_to(self, target: SharedPath) -> None:
         """Rename to `target`, which must not exist yet."""
@@ -123,16 +126,16 @@ class Pointer:
 
 
 def checkpoint_folder(spark: SparkSession) -> SharedPath:
-    """The session's folder under `spark.checkpoint.dir`.
+    """The shared folder that the cluster names in `spark.checkpoint.dir`.
 
     Only a single-machine session may leave that unset, and is then given a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tillwind-"))
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return SharedPath.of(spark, shared)
+    if not is_single_machine(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwind-"))
     return SharedPath.of(spark, context.getCheckpointDir())
 
 

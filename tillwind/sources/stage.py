@@ -45,7 +45,7 @@ def _spans_lines(spec: TableSpec) -> bool:
 
 
 def _next_record_pattern(spec: TableSpec) -> str:
-    """Matches one record of a file. A stray quote spoils only the lines up to the next whole one."""
+    """Matches a file's next record. A stray quote spoils only the lines up to a whole one."""
     end = r"(?:\n|\z)"
     whole = f"{FIELD_PATTERN}(?:,{FIELD_PATTERN}){{{len(spec.columns) - 1}}}{end}"
     spoiled = rf"[^\n]*+(?:\n(?!{whole}|\z)[^\n]*+)*+"

@@ -11,16 +11,16 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import chain
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwind.sources.paths import Pointer, SharedPath, unique_name
 
-ID_BLOCK_WIDTH = 2**20
-ID_BLOCKS = 1024
+ID_BLOCK_WIDTH = 2**24
+ID_BLOCKS = 64
 
 
 def by_month(column: str) -> str:
@@ -34,10 +34,7 @@ def by_utc_day(column: str) -> str:
 
 
 def by_id_block(column: str) -> str:
-    """Partition so that neighbouring ids lie together, with a bounded number of partitions.
-
-    Changes mostly touch recent ids, so they rewrite few partitions however large the table is.
-    """
+    """Partition so that neighbouring ids lie together, yet scattered ids make few partitions."""
     return f"pmod({column} div {ID_BLOCK_WIDTH}, {ID_BLOCKS})"
 
 
@@ -82,9 +79,11 @@ class TableSpec:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {c}" for c, kind in self.types.items())
         return spark.sql(f"SELECT {nulls} WHERE false")
 
-    def scan(self, spark: SparkSession, paths: Collection[str]) -> DataFrame:
+    def scan(self, spark: SparkSession, paths: Collection[str], **options: str) -> DataFrame:
         """These columns of the Parquet files under `paths`, of which there may be none."""
-        return spark.read.schema(self.ddl).parquet(*paths) if paths else self.empty(spark)
+        if not paths:
+            return self.empty(spark)
+        return spark.read.schema(self.ddl).options(**options).parquet(*paths)
 
 
 class Batch(NamedTuple):
@@ -94,7 +93,7 @@ class Batch(NamedTuple):
     number: int
 
 
-# The folder that one write filled for each partition.
+# The folders that one write filled, each with the name of its partition.
 Draft = dict[str, str]
 
 
@@ -112,7 +111,8 @@ class Table:
         return self._pointer.get() is not None
 
     def create(self) -> None:
-        """Start empty, in place of whatever the table held."""
+        """Start empty, in place of whatever rows and columns the table had."""
+        self._show_in_catalog(None)
         self._switch({"folders": {}, "applied": {}})
 
     def drop(self) -> None:
@@ -120,17 +120,37 @@ class Table:
         if self.exists():
             self._switch(None)
 
+    def register(self) -> None:
+        """Show the table, if there is one, in this session's catalog."""
+        if state := self._pointer.get():
+            self._show_in_catalog(state)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some partitions of it, as published now; later changes do not show."""
-        return self.spec.scan(self.spark, self.paths(self._folders(partitions)))
+        return self.read_folders(self._folders(partitions))
 
-    def partitions(self) -> list[str]:
-        return list(self._state()["folders"])
+    def read_folders(self, folders: Iterable[str], spec: TableSpec | None = None) -> DataFrame:
+        """The rows of some folders, published or not, with the table's columns or `spec`'s."""
+        return (spec or self.spec).scan(self.spark, [str(self.folder / f) for f in folders])
+
+    def partitions(self) -> set[str]:
+        return set(self._state()["folders"].values())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` belong to."""
         return [row[0] for row in rows.selectExpr(self.spec.partition).distinct().collect()]
 
+    def folders_with(self, condition: Column) -> list[str]:
+        """The published folders that hold a row for which `condition` is true."""
+        folder = "regexp_extract(input_file_name(), '([^/]+/[^/]+)/[^/]+$')"
+        found = self.read().where(condition).selectExpr(folder).distinct()
+        return [unquote(row[0]) for row in found.collect()]
+
+    def unused_folders(self) -> list[str]:
+        """Retired and never-published folders, which may go once no job reads or writes them."""
+        written = {folder for name in self.folder.children() for folder in self._list_draft(name)}
+        return [str(self.folder / folder) for folder in sorted(written - set(self._folders()))]
+
     def last_applied(self, writer: str) -> int:
         """The number of the writer's last batch, or -1."""
         return self._state()["applied"].get(writer, -1)
@@ -138,18 +158,18 @@ class Table:
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self.last_applied(batch.writer)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> list[str]:
-        """Add rows, unless `batch` has been applied before. Returns the paths that hold them."""
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> Draft:
+        """Add rows, unless `batch` has been applied before. Returns the folders that it added."""
         if self.has_applied(batch):
-            return []
+            return {}
         draft = self.draft(rows)
         self.publish(draft, batch=batch)
-        return self.paths(draft.values())
+        return draft
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows, unless `batch` has been applied before. `rows` may read the table."""
         if not self.has_applied(batch):
-            self.publish(self.draft(rows), self.partitions(), batch)
+            self.publish(self.draft(rows), self._folders(), batch)
 
     def overwrite_partitions(
         self, rows: DataFrame, partitions: Collection[str], batch: Batch | None = None
@@ -157,7 +177,7 @@ class Table:
         """Like `overwrite`, but only `partitions` give way; other files are not touched."""
         if not self.has_applied(batch):
             in_few_files = self._placed(rows).hint("rebalance", "part")
-            self.publish(self.draft_as_is(in_few_files), partitions, batch)
+            self.publish(self.draft_as_is(in_few_files), self._folders(partitions), batch)
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows where readers do not see them yet."""
@@ -167,61 +187,49 @@ class Table:
         """`draft` for rows that bring their own `part`, and maybe columns that readers ignore."""
         name = unique_name()
         rows.write.partitionBy("part").parquet(str(self.folder / name))
-        written = (self.folder / name).children()
-        return {child.removeprefix("part="): f"{name}/{child}" for child in written}
+        return self._list_draft(name)
 
-    def publish(self, draft: Draft, replacing: Iterable[str] = (), batch: Batch | None = None) -> None:
-        """In one step retire the partitions `replacing`, add the draft and record the batch."""
+    def publish(
+        self, draft: Draft, retiring: Iterable[str] = (), batch: Batch | None = None
+    ) -> None:
+        """In one step add a draft, retire the folders that it replaces and record the batch."""
         if self.has_applied(batch):
             return
         state = self._state()
-        for partition in replacing:
-            state["folders"].pop(partition, None)
-        for partition, folder in draft.items():
-            state["folders"].setdefault(partition, []).append(folder)
+        for folder in retiring:
+            del state["folders"][folder]
+        state["folders"].update(draft)
         if batch:
             state["applied"][batch.writer] = batch.number
         self._switch(state)
 
-    def paths(self, folders: Iterable[str]) -> list[str]:
-        return [str(self.folder / folder) for folder in folders]
-
-    def unused_folders(self) -> list[str]:
-        """Retired and never-published folders, which may go once no job reads or writes them."""
-        written = {
-            f"{name}/{child}"
-            for name in self.folder.children()
-            for child in (self.folder / name).children()
-        }
-        return self.paths(sorted(written.difference(self._folders())))
-
-    def register(self) -> None:
-        """Make the catalog entry show what is published."""
-        self._register(self._pointer.get())
-
-    def _register(self, state: dict | None) -> None:
-        if state is None:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name}")
-            return
-        folders = list(chain.from_iterable(state["folders"].values())) or ["empty"]
-        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        link_table(self.catalog_name, self.spec, self.folder / pattern)
-
     def _placed(self, rows: DataFrame) -> DataFrame:
         return self.spec.conform(rows).selectExpr("*", f"{self.spec.partition} AS part")
 
+    def _list_draft(self, name: str) -> Draft:
+        children = (self.folder / name).children()
+        return {f"{name}/{child}": unquote(child.removeprefix("part=")) for child in children}
+
     def _state(self) -> dict:
         return self._pointer.get() or {"folders": {}, "applied": {}}
 
     def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        published = self._state()["folders"]
-        wanted = published if partitions is None else set(partitions)
-        return [folder for partition in wanted for folder in published.get(partition, [])]
+        published = self._state()["folders"].items()
+        return [folder for folder, part in published if partitions is None or part in partitions]
 
     def _switch(self, state: dict | None) -> None:
         self._pointer.set(state)
-        if self.catalog_name:
-            self._register(state)
+        self._show_in_catalog(state)
+
+    def _show_in_catalog(self, state: dict | None) -> None:
+        if self.catalog_name is None:
+            return
+        if state is None:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name}")
+            return
+        folders = list(state["folders"]) or ["empty"]
+        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+        link_table(self.catalog_name, self.spec, self.folder / pattern)
 
 
 def link_table(name: str, spec: TableSpec, location: SharedPath) -> None:

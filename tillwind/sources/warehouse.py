@@ -81,8 +81,7 @@ class Warehouse:
     def refresh(self, *specs: TableSpec) -> None:
         """Catch up with what other sessions have written to these source tables."""
         for table in map(self.raw_table, specs):
-            if table.exists():
-                table.register()
+            table.register()
             self.spark.catalog.refreshTable(table.catalog_name)
 
     def sql(self, statement: str, **args: object) -> DataFrame:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwind.session import default_settings
+from tillwind.session import default_settings, is_single_machine
 from tillwind.sources.paths import SharedPath
 from tillwind.sources.tables import Batch
 
@@ -78,7 +78,11 @@ class Consumer:
             self.suspend()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        with default_settings(self.folder.spark, _STREAM_SETTINGS):
+        spark, settings = self.folder.spark, dict(_STREAM_SETTINGS)
+        if is_single_machine(spark):
+            # Each partition has state stores of its own, and Spark's 200 are too many for that.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with default_settings(spark, settings):
             return self._writer.trigger(**trigger).start()
 
 

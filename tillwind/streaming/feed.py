@@ -36,43 +36,59 @@ class ChangeFeed:
     def __init__(self, folder: SharedPath):
         self.spark = folder.spark
         self.folder = folder
+        self._drafts = folder / "drafts"
         self._deliveries = folder / "deliveries"
         self._deliveries.make_folder()
 
     def last_delivery(self) -> int:
-        return self._deliveries.last_number()
+        return self._deliveries.last_number("delivery=")
+
+    def last_ids(self) -> tuple[int, int]:
+        """The highest `change_id` and `load_id` of the latest delivery that has any, or zeros."""
+        for number in range(self.last_delivery(), 0, -1):
+            ids = self.read(after=number - 1).agg(F.max("change_id"), F.max("load_id")).first()
+            if ids[0] is not None:
+                return tuple(ids)
+        return 0, 0
 
     def publish(self, changes: DataFrame) -> None:
         """Add rows shaped like `order_changes` as the next delivery."""
-        number = self.last_delivery() + 1
-        draft = self.folder / "drafts" / unique_name()
-        _DELIVERED.conform(changes.withColumn("delivery", F.lit(number))).write.parquet(str(draft))
-        draft.move_to(self._deliveries / number)
+        self.deliver(self.draft(changes))
 
     def publish_in_steps(self, changes: DataFrame, *breaks: datetime) -> Iterator[None]:
         """Work through recorded changes, publishing those up to the next break at each step.
 
         The last step publishes the rest. The changes are read once, however many steps there are.
         """
-        first = self.last_delivery() + 1
-        number = sum(((F.col("ingested_at") >= at).cast("int") for at in breaks), F.lit(first))
-        drafts = self.folder / "drafts" / unique_name()
-        numbered = _DELIVERED.conform(changes.withColumn("delivery", number))
-        numbered.selectExpr("*", "delivery AS step").write.partitionBy("step").parquet(str(drafts))
-        for step in range(first, first + len(breaks) + 1):
-            draft = drafts / f"step={step}"
-            draft.make_folder()
-            draft.move_to(self._deliveries / step)
+        name = unique_name()
+        breaks_passed = sum(((F.col("ingested_at") >= at).cast("int") for at in breaks), F.lit(0))
+        steps = ORDER_CHANGES.conform(changes).withColumn("step", breaks_passed)
+        steps.write.partitionBy("step").parquet(str(self._drafts / name))
+        for step in range(len(breaks) + 1):
+            self.deliver(f"{name}/step={step}")
             yield
 
+    def draft(self, changes: DataFrame) -> str:
+        """Write changes where no consumer sees them yet. Returns a name for `deliver`."""
+        name = unique_name()
+        ORDER_CHANGES.conform(changes).write.parquet(str(self._drafts / name))
+        return name
+
+    def deliver(self, draft: str) -> None:
+        """Make a draft the next delivery, unless it has become one already."""
+        if (self._drafts / draft).exists():
+            (self._drafts / draft).move_to(self._delivery(self.last_delivery() + 1))
+
     def read(self, after: int = 0) -> DataFrame:
         """The changes of the deliveries after this one. Reading consumes nothing."""
-        numbers = range(after + 1, self.last_delivery() + 1)
-        return _DELIVERED.scan(self.spark, [str(self._deliveries / number) for number in numbers])
+        paths = [str(self._delivery(n)) for n in range(after + 1, self.last_delivery() + 1)]
+        return _DELIVERED.scan(self.spark, paths, basePath=str(self._deliveries))
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(_DELIVERED.ddl)
-        return reader.parquet(str(self._deliveries), recursiveFileLookup=True)
+        return self.spark.readStream.schema(_DELIVERED.ddl).parquet(str(self._deliveries))
+
+    def _delivery(self, number: int) -> SharedPath:
+        return self._deliveries / f"delivery={number}"
 
 
 class OrderStreams:

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwind.operators.skew import first_per_key
 from tillwind.operators.upserts import UpsertTable
@@ -57,7 +58,9 @@ class FirstArrivals(MicroBatchJob):
         self.table = Table(folder, FIRST_ARRIVALS)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        seen = self.table.read(self.table.partitions_of(rows))
+        reach = (f"collect_set({FIRST_ARRIVALS.partition})", "min(order_id)", "max(order_id)")
+        blocks, lowest, highest = rows.selectExpr(*reach).first()
+        seen = self.table.read(blocks).where(F.col("order_id").between(lowest, highest))
         first = first_per_key(rows, "order_id", ["ingested_at", "change_id"])
         self.table.append(first.join(seen, "order_id", "left_anti"), batch)
 

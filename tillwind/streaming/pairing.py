@@ -120,7 +120,7 @@ class Arrivals:
     def admit(self, new_rows: DataFrame, batch: Batch) -> Nearby:
         """Store a batch's new headers and lines, and look up those that they could match."""
         draft = self._table.draft(new_rows.withColumn("batch_no", F.lit(batch.number)))
-        days = {str(int(day) + shift) for day in draft for shift in (-1, 0, 1)}
+        days = {str(int(day) + shift) for day in draft.values() for shift in (-1, 0, 1)}
         earlier = self._table.read(days).where(f"batch_no < {batch.number}")
         self._table.publish(draft, batch=batch)
         return Nearby(days, earlier)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwind.operators.frames import stack
 from tillwind.plans.parameters import DAILY_REFRESHES, REFRESHED_AT
 from tillwind.sources.datasets import read_table
-from tillwind.sources.paths import SharedPath, scratch_folder
+from tillwind.sources.paths import scratch_folder
 from tillwind.sources.tables import Batch, Table, TableSpec, by_utc_day
 from tillwind.streaming.consumers import MicroBatchJob
 from tillwind.streaming.feed import IS_HEADER, IS_LINE, ChangeFeed
@@ -23,12 +23,14 @@ RUN_LOG = TableSpec(
     "run_log",
     """run_no bigint, state string, started_at timestamp, completed_at timestamp,
     header_changes bigint, detail_changes bigint, last_ingested_at timestamp,
-    last_delivery bigint, error string""",
+    last_delivery bigint, lines_skipped bigint, error string""",
     partition_by=by_utc_day("started_at"),
+    defaults={"lines_skipped": "NULL", "error": "NULL"},
 )
 
 NEW_SALES = TableSpec(
-    "new_sales", "truck_id bigint, order_ts timestamp_ntz, price decimal(38,4), matched_at timestamp"
+    "new_sales",
+    "truck_id bigint, order_ts timestamp_ntz, price decimal(38,4), matched_at timestamp",
 )
 
 
@@ -43,17 +45,18 @@ class SalesRefresh(MicroBatchJob):
         self._log = Table(folder, RUN_LOG)
 
     @abstractmethod
-    def consume(self, sales: DataFrame, batch: Batch) -> None:
-        """Take in the `paired_sales` of one run."""
+    def consume(self, sales: DataFrame, batch: Batch) -> int:
+        """Take in the `paired_sales` of one run. Returns how many lines had to be skipped."""
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         started_at = datetime.now(timezone.utc)
         try:
-            self.consume(self._arrivals.completed_sales(rows, batch), batch)
+            skipped = self.consume(self._arrivals.completed_sales(rows, batch), batch)
         except Exception as error:
-            self._log.append(_log_entry(rows, batch, started_at, error))
+            self._log.append(_log_entry(rows, batch, started_at, state="failed", error=str(error)))
             raise
-        self._log.append(_log_entry(rows, batch, started_at), batch)
+        entry = _log_entry(rows, batch, started_at, state="succeeded", lines_skipped=skipped)
+        self._log.append(entry, batch)
 
     def position(self) -> int:
         """The last delivery that a successful run consumed, or 0."""
@@ -86,20 +89,15 @@ class SalesRefresh(MicroBatchJob):
         return recent.orderBy(F.desc("started_at")).limit(count)
 
 
-def _log_entry(
-    changes: DataFrame, batch: Batch, started_at: datetime, error: Exception | None = None
-) -> DataFrame:
-    return changes.agg(
-        F.lit(batch.number + 1).alias("run_no"),
-        F.lit("succeeded" if error is None else "failed").alias("state"),
-        F.lit(started_at).alias("started_at"),
-        F.lit(datetime.now(timezone.utc)).alias("completed_at"),
-        F.expr(f"count_if({IS_HEADER}) AS header_changes"),
-        F.expr(f"count_if({IS_LINE}) AS detail_changes"),
-        F.max("ingested_at").alias("last_ingested_at"),
-        F.max("delivery").alias("last_delivery"),
-        F.lit(None if error is None else f"{type(error).__name__}: {error}").alias("error"),
-    )
+def _log_entry(rows: DataFrame, batch: Batch, started_at: datetime, **facts: object) -> DataFrame:
+    facts |= {"started_at": started_at, "completed_at": datetime.now(timezone.utc)}
+    return rows.selectExpr(
+        f"{batch.number + 1} AS run_no",
+        f"count_if({IS_HEADER}) AS header_changes",
+        f"count_if({IS_LINE}) AS detail_changes",
+        "max(ingested_at) AS last_ingested_at",
+        "max(delivery) AS last_delivery",
+    ).withColumns({name: F.lit(value) for name, value in facts.items()})
 
 
 class NewSales(SalesRefresh):
@@ -109,8 +107,9 @@ class NewSales(SalesRefresh):
         super().__init__(feed, "new_sales_refresh")
         self.table = Table(self.folder, NEW_SALES)
 
-    def consume(self, sales: DataFrame, batch: Batch) -> None:
+    def consume(self, sales: DataFrame, batch: Batch) -> int:
         self.table.append(sales, batch)
+        return 0
 
 
 def feed_of(spark: SparkSession, data_dir: str) -> ChangeFeed:

@@ -12,5 +12,6 @@ consumed AS (
 SELECT run_at, count(*) FILTER (source_table = 'order_header') AS header_changes,
        count(*) FILTER (source_table = 'order_detail') AS detail_changes,
        count(*) FILTER (source_table = 'order_detail' AND is_new AND is_paired) AS lines_paired,
-       count(*) FILTER (source_table = 'order_detail' AND is_new AND NOT is_paired) AS lines_unpaired
+       count(*) FILTER (source_table = 'order_detail' AND is_new
+           AND NOT is_paired) AS lines_unpaired
 FROM consumed GROUP BY ALL

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwind.functions.aggregates import total
 from tillwind.operators.frames import cached
 from tillwind.plans.parameters import BACKFILL_CLOCK, FOCUS, REFRESH_CLOCK, REFRESHED_AT, Focus
 from tillwind.plans.summary import stored
@@ -23,8 +24,8 @@ class SummaryRefresh(SalesRefresh):
     """Adds the sales on a warehouse's open streams to its summary table.
 
     It differs from the backfill on purpose. A new line needs only a known truck to count, any month
-    is taken, and a day without new sales is left alone. Sales on a day that has no weather yet are
-    not counted until the next backfill.
+    is taken, and a day without new sales is left alone. Lines on a day that has no weather yet are
+    skipped, which the run log shows and the next backfill makes good.
     """
 
     def __init__(self, warehouse: Warehouse, focus: Focus = FOCUS, clock: datetime | None = None):
@@ -36,16 +37,18 @@ class SummaryRefresh(SalesRefresh):
         self._focus = focus
         self._clock = clock
 
-    def consume(self, sales: DataFrame, batch: Batch) -> None:
-        warehouse = self._warehouse
+    def consume(self, sales: DataFrame, batch: Batch) -> int:
+        warehouse, focus = self._warehouse, self._focus
         refresh_lookups(warehouse)
-        trucks = warehouse.read("raw_pos.truck").where(F.col("country") == self._focus.country)
-        with cached(sum_by_city_day(sales, trucks, sales="price")) as new_sales:
+        trucks = warehouse.read("raw_pos.truck").where(F.col("country") == focus.country)
+        with cached(sum_by_city_day(sales, trucks, lines="1", sales="price")) as new_sales:
             start, end = new_sales.selectExpr("min(date)", "max(date) + 1").first()
-            if start is not None:
-                days = focus_weather(warehouse, self._focus, start, end).join(new_sales, CITY_DAY)
-                days = days.selectExpr("*", "sales * readings AS daily_sales")
-                stored.add_sales(warehouse, days, self._clock, batch)
+            weather = focus_weather(warehouse, focus, start, end)
+            with cached(new_sales.join(weather, CITY_DAY, "left")) as days:
+                counted = days.selectExpr("*", "sales * readings AS daily_sales")
+                stored.add_sales(warehouse, counted.where("readings > 0"), self._clock, batch)
+                skipped = days.where(F.isnull("readings") & (F.col("city_name") == focus.city))
+                return skipped.agg(total("lines")).first()[0]
 
 
 def weather_sales_incremental(
@@ -62,5 +65,8 @@ def weather_sales_incremental(
     stored.backfill(warehouse, focus, BACKFILL_CLOCK)
     feed = OrderStreams(warehouse).open()
     for _ in feed.publish_in_steps(read_table(spark, data_dir, "order_changes"), *restarts):
-        SummaryRefresh(warehouse, focus, REFRESH_CLOCK).refresh_now()
+        refresh = SummaryRefresh(warehouse, focus, REFRESH_CLOCK)
+        refresh.refresh_now()
+    if refresh.has_pending():
+        raise RuntimeError("the refresh ended without draining both streams")
     return stored.read_summary(warehouse)
