@@ -13,7 +13,7 @@ from tests.samples import data_folder, frame, header, line, source
 from tillwind.plans.impact.city_series import CITY, WEATHER_MEASURES, city_daily_series
 from tillwind.plans.impact.sensitivity import correlations, regressions, weather_sales_regression
 from tillwind.plans.loyalty.identity import cluster_cards, member_identity_clusters
-from tillwind.plans.menu.baskets import frequent_item_sets, item_sets
+from tillwind.plans.menu.baskets import frequent_item_sets, item_pairs, item_sets
 from tillwind.plans.sales import spots
 from tillwind.queries import plain_sql
 
@@ -124,6 +124,14 @@ def test_a_set_right_at_the_threshold_counts():
     assert rows_of(found, "item_ids") == [([1, 2],), ([1, 2, 3],), ([1, 3],), ([2, 3],)]
 
 
+def test_a_basket_wider_than_one_task_takes_gives_each_pair_once():
+    lines = [line(1, menu_item_id=item) for item in range(70)] + [line(2, menu_item_id=0)]
+    pairs = item_pairs(source("order_detail", *lines))
+    assert rows_of(pairs, "item_a", "item_b", "pair_orders") == [
+        (a, b, 1) for a, b in combinations(range(70), 2)
+    ]
+
+
 def test_regressions(spark, rough_data):
     days = duck(rough_data).sql(plain_sql(city_daily_series)).df().dropna(subset=WEATHER_MEASURES)
     expected = []

@@ -48,6 +48,21 @@ def test_a_table_can_be_overwritten_from_itself_without_disturbing_readers(table
     assert len(table.unused_folders()) == 2
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
+    spark.range(3).write.saveAsTable(warehouse.name("analytics.takings"))
+    with pytest.raises(ValueError, match="someone else's"):
+        warehouse.table(SPEC).create()
+    assert warehouse.read("analytics.takings").count() == 3
+
+
+def test_compaction_keeps_the_rows_and_the_applied_batches(table):
+    table.append(frame(DDL, (JANUARY, 1)), Batch("till", 0))
+    before = rows_of(table.read())
+    table.compact(table.partitions())
+    assert rows_of(table.read()) == before and len(table.read().inputFiles()) == 2
+    assert table.has_applied(Batch("till", 0))
+
+
 def test_a_failed_write_changes_nothing(table):
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         table.overwrite(table.read().withColumn("amount", F.col("day").cast("string")))

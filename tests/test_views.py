@@ -1,5 +1,6 @@
 """The published models, on rows whose answers are worked out by hand."""
 
+import re
 from datetime import date
 
 import pytest
@@ -157,3 +158,4 @@ def test_the_city_report_reads_only_its_month_and_columns(spark, small_data):
     assert "EqualTo(country,Germany)" in pushed
     assert "struct<order_id:bigint,menu_item_id:bigint,price:decimal(38,4)>" in read
     assert "e_mail" not in read
+    assert re.search(r"Condition.*menu_item_id.*order_id#\w+ >= .*Subquery", plan)

@@ -1,5 +1,7 @@
 """The order-line model and the loyalty metrics, as views in the harmonized and analytics zones."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwind.sources.warehouse import Warehouse
@@ -83,6 +85,20 @@ def publish_order_lines(warehouse: Warehouse) -> None:
     warehouse.publish_view(ORDER_LINES, comment, _ORDER_LINES_QUERY)
 
 
+def ordered_between(start: date, end: date) -> str:
+    """The condition, for `Warehouse.sql`, that an order line is from `start` up to before `end`.
+
+    Stored lines have no time of their own, so the period alone would not spare reading all of them.
+    Bounding them by the period's lowest and highest order id changes no result, but lets the scan
+    skip other periods' files wherever ids rise with time.
+    """
+    period = f"order_ts >= DATE '{start}' AND order_ts < DATE '{end}'"
+    headers = f"FROM {{raw_pos}}.order_header WHERE {period}"
+    return f"""{period}
+        AND order_id >= (SELECT min(order_id) {headers})
+        AND order_id <= (SELECT max(order_id) {headers})"""
+
+
 def publish_dated_order_lines(warehouse: Warehouse) -> None:
     """Publish the order lines for analysts, led by their order date."""
     query = f"SELECT to_date(order_ts) AS date, * FROM {warehouse.name(ORDER_LINES)}"

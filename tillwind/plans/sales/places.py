@@ -9,24 +9,31 @@ from tillwind.functions.aggregates import total
 from tillwind.functions.dates import date_spine, month_label, month_start
 from tillwind.operators.frames import materialize, stack
 from tillwind.operators.skew import apart_from_join
-from tillwind.plans.orders.views import harmonized_orders
+from tillwind.plans.orders.views import (
+    ORDER_LINES,
+    harmonized_orders,
+    order_warehouse,
+    ordered_between,
+)
 from tillwind.plans.parameters import FOCUS, Focus
+from tillwind.sources.warehouse import Warehouse
 
 _HIERARCHY = ["country", "primary_city", "month"]
 
 
 def city_sales_by_day(
-    lines: DataFrame, country: str, city: str, start: date, days: int
+    warehouse: Warehouse, country: str, city: str, start: date, days: int
 ) -> DataFrame:
     """A city's sales on each of `days` days, in order, with 0 where nothing sold."""
+    period = ordered_between(start, start + timedelta(days))
     sales = (
-        lines.where((F.col("country") == country) & (F.col("primary_city") == city))
-        .where((F.col("order_ts") >= start) & (F.col("order_ts") < start + timedelta(days)))
+        warehouse.sql(f"SELECT * FROM {warehouse.name(ORDER_LINES)} WHERE {period}")
+        .where((F.col("country") == country) & (F.col("primary_city") == city))
         .groupBy(F.to_date("order_ts").alias("date"))
         .agg(F.sum("price").alias("sales"))
     )
     return (
-        date_spine(lines.sparkSession, start, days)
+        date_spine(warehouse.spark, start, days)
         .join(sales, "date", "left")
         .select("date", F.zeroifnull("sales").alias("daily_sales"))
         .orderBy("date")
@@ -64,7 +71,7 @@ def daily_sales_gap_filled(spark: SparkSession, data_dir: str, focus: Focus = FO
     """One city's sales on every day of a month, with 0 where nothing sold."""
     country, city, month = focus
     days = (month.end - month.start).days
-    return city_sales_by_day(harmonized_orders(spark, data_dir), country, city, month.start, days)
+    return city_sales_by_day(order_warehouse(spark, data_dir), country, city, month.start, days)
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

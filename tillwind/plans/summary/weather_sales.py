@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwind.functions.dates import Month
 from tillwind.functions.units import register_conversions
-from tillwind.plans.orders.views import ORDER_SOURCES, publish_order_lines
+from tillwind.plans.orders.views import ORDER_SOURCES, ordered_between, publish_order_lines
 from tillwind.plans.parameters import FOCUS, Focus
 from tillwind.plans.summary.city_days import CITY_DAY
 from tillwind.plans.weather.views import weather_warehouse
@@ -77,7 +77,7 @@ def publish_weather_sales(
     By default `daily_sales` counts each sale once per reading of its day, as a plain join of lines
     to readings does and as existing reports expect. `count_sales_once` gives the true sales.
     """
-    sold_in_focus = """country = :country AND order_ts >= :start AND order_ts < :end
+    sold_in_focus = f"""country = :country AND {ordered_between(focus.month.start, focus.month.end)}
         AND primary_city IN (SELECT city_name FROM weather)"""
     query = f"""
         WITH weather AS ({_weather_by_city_day(_IN_FOCUS)}),
@@ -102,12 +102,10 @@ def publish_weather_sales(
 def build_all_cities(warehouse: Warehouse, month: Month | None = None) -> Table:
     """Store every served city's days, each sale counted once: all months, or one of them anew."""
     table = warehouse.table(ALL_CITIES)
-
-    def in_period(column: str) -> str:
-        return month.holds(column) if month else f"{column} IS NOT NULL"
-
-    weather = warehouse.sql(_weather_by_city_day(in_period("date_valid_std")))
-    sales = warehouse.sql(_sales_by_city_day(in_period("order_ts")))
+    read = month.holds("date_valid_std") if month else "date_valid_std IS NOT NULL"
+    sold = ordered_between(month.start, month.end) if month else "order_ts IS NOT NULL"
+    weather = warehouse.sql(_weather_by_city_day(read))
+    sales = warehouse.sql(_sales_by_city_day(sold))
     days = weather.join(sales, CITY_DAY, "left").withColumn("daily_sales", F.zeroifnull("sales"))
     if month:
         table.overwrite_partitions(days, [str(month.start)])

@@ -179,6 +179,14 @@ class Table:
             in_few_files = self._placed(rows).hint("rebalance", "part")
             self.publish(self.draft_as_is(in_few_files), self._folders(partitions), batch)
 
+    def drop_partitions(self, partitions: Collection[str]) -> None:
+        if partitions:
+            self.publish({}, self._folders(partitions))
+
+    def compact(self, partitions: Collection[str]) -> None:
+        """Put the many small folders that appends leave in a partition into one."""
+        self.overwrite_partitions(self.read(partitions), partitions)
+
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows where readers do not see them yet."""
         return self.draft_as_is(self._placed(rows))
@@ -225,7 +233,7 @@ class Table:
         if self.catalog_name is None:
             return
         if state is None:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name}")
+            unlink_table(self.spark, self.catalog_name)
             return
         folders = list(state["folders"]) or ["empty"]
         pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
@@ -243,3 +251,11 @@ def link_table(name: str, spec: TableSpec, location: SharedPath) -> None:
     else:
         statement = f"CREATE TABLE {name} ({columns}) USING parquet LOCATION :location"
     location.spark.sql(statement, {"location": str(location)})
+
+
+def unlink_table(spark: SparkSession, name: str) -> None:
+    """Take an external table out of the catalog, if it is there."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is someone else's: dropping it could delete its files")
+        spark.sql(f"DROP TABLE {name}")

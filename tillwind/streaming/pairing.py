@@ -20,6 +20,7 @@ MAX_GAP = "make_interval(0, 0, 0, 0, 24)"
 # How far out of commit order the feed may deliver.
 FEED_DISORDER = "24 hours"
 SALTS = 4
+ARRIVAL_DAYS_KEPT = 4
 
 # What `Arrivals` needs of a change. Spark cannot prune columns inside a micro-batch.
 PAIRING_COLUMNS = [
@@ -108,10 +109,10 @@ class Nearby(NamedTuple):
 
 
 class Arrivals:
-    """Remembers new headers and lines by day, for jobs that pair them inside a micro-batch.
+    """Remembers the last days' new headers and lines, for jobs that pair inside a micro-batch.
 
     Such a job sees the raw changes as well as the pairs, so it can log what it consumed and report
-    what is still waiting. Its joins are adaptive, and no watermark can turn a row away.
+    what is still waiting. Its joins are batch joins, in which Spark splits a hot order by itself.
     """
 
     def __init__(self, folder: SharedPath):
@@ -123,6 +124,9 @@ class Arrivals:
         days = {str(int(day) + shift) for day in draft.values() for shift in (-1, 0, 1)}
         earlier = self._table.read(days).where(f"batch_no < {batch.number}")
         self._table.publish(draft, batch=batch)
+        if draft:
+            oldest = min(map(int, draft.values())) - ARRIVAL_DAYS_KEPT
+            self._table.drop_partitions([d for d in self._table.partitions() if int(d) < oldest])
         return Nearby(days, earlier)
 
     def completed_sales(self, changes: DataFrame, batch: Batch) -> DataFrame:

@@ -18,6 +18,7 @@ from tillwind.streaming.pairing import PAIRING_COLUMNS, Arrivals
 
 # Recorded changes are all there already, so there is nothing to wait five minutes for.
 _QUICK_INTERVAL = "100 milliseconds"
+_RUNS_PER_COMPACTION = 100
 
 RUN_LOG = TableSpec(
     "run_log",
@@ -57,6 +58,8 @@ class SalesRefresh(MicroBatchJob):
             raise
         entry = _log_entry(rows, batch, started_at, state="succeeded", lines_skipped=skipped)
         self._log.append(entry, batch)
+        if (batch.number + 1) % _RUNS_PER_COMPACTION == 0:
+            self._log.compact(sorted(self._log.partitions(), key=int)[-2:])
 
     def position(self) -> int:
         """The last delivery that a successful run consumed, or 0."""
