@@ -3,10 +3,12 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwind.functions.dates import Month
 from tillwind.plans.ingest import raw_zone
@@ -21,7 +23,7 @@ from tillwind.session import build_session
 from tillwind.sources.paths import SharedPath
 from tillwind.sources.schemas import CUSTOMER_LOYALTY, RAW_TABLES
 from tillwind.sources.stage import Stage
-from tillwind.sources.warehouse import Warehouse
+from tillwind.sources.warehouse import NotSetUpError, Warehouse
 from tillwind.streaming.consumers import REFRESH_INTERVAL
 from tillwind.streaming.feed import OrderStreams
 from tillwind.streaming.weather_sales import SummaryRefresh
@@ -53,13 +55,20 @@ _OPTIONS = {
     "--offset": {"type": int, "required": True, "help": "must lie above all real ids"},
     "--threshold": {"type": int, "required": True, "help": "must lie above all real ids"},
     "--master": {"help": "Spark master, if not started through spark-submit"},
+    "--spark-log-level": {"default": "ERROR"},
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
     "--rows": {"type": int, "default": 40, "help": "how many rows to show"},
 }
 
 
+def _session(args: Args) -> SparkSession:
+    spark = build_session(args.master)
+    spark.sparkContext.setLogLevel(args.spark_log_level)
+    return spark
+
+
 def _path(args: Args, path: str) -> SharedPath:
-    return SharedPath.of(build_session(args.master), path)
+    return SharedPath.of(_session(args), path)
 
 
 def _focus(args: Args) -> Focus:
@@ -91,7 +100,7 @@ def _run(args: Args) -> DataFrame:
     query = all_queries().get(args.name)
     if query is None:
         raise SystemExit(f"no query is named {args.name}; see `python -m tillwind list`")
-    return query(build_session(args.master), args.data)
+    return query(_session(args), args.data)
 
 
 def _ingest(args: Args) -> DataFrame:
@@ -153,7 +162,11 @@ def _refresh(args: Args) -> DataFrame:
 def _schedule(args: Args) -> None:
     """Refresh the summary at intervals. Ctrl-C suspends it; running this again resumes."""
     with SummaryRefresh(_modelled(args), _focus(args)).scheduled(args.every) as schedule:
-        schedule.awaitTermination()
+        with suppress(KeyboardInterrupt):
+            # Waiting inside the JVM would leave Ctrl-C no way to stop the query in good order.
+            while schedule.isActive:
+                time.sleep(1)
+            schedule.awaitTermination()
 
 
 def _history(args: Args) -> DataFrame:
@@ -199,13 +212,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
-        for option in (*options, "--master", "--output", "--rows"):
+        for option in (*options, "--master", "--spark-log-level", "--output", "--rows"):
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillwind").setLevel(logging.INFO)
-    result = args.handler(args)
+    try:
+        result = args.handler(args)
+    except NotSetUpError as error:
+        raise SystemExit(f"{error}; run `flow` or `backfill` first") from error
     if result is None:
         return
     if args.output:

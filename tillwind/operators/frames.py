@@ -6,8 +6,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from tillwind.session import default_settings
 from tillwind.sources.paths import scratch_folder
 
+# Without this, a cached aggregate of ten rows keeps all of the session's shuffle partitions.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -34,7 +38,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions need, for the length of the block."""
-    rows.persist()
+    with default_settings(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

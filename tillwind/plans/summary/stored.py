@@ -16,7 +16,7 @@ from tillwind.plans.summary.weather_sales import (
     publish_weather_sales,
 )
 from tillwind.sources.tables import Batch, TableSpec, by_month
-from tillwind.sources.warehouse import Warehouse
+from tillwind.sources.warehouse import NotSetUpError, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ def add_sales(
     """Merge city-days in: their sales are added, and their weather and stamp replace the old."""
     table = warehouse.table(SUMMARY)
     if not table.exists():
-        raise LookupError(f"{table.catalog_name} has been dropped or was never backfilled")
+        raise NotSetUpError(f"{table.catalog_name} has been dropped or was never backfilled")
     source = days.withColumns({name: F.expr(sql) for name, sql in _rounded("daily_sales").items()})
     exact_total = """(target.daily_sales + target.sales_remainder
         + source.daily_sales + source.sales_remainder)"""

@@ -16,6 +16,10 @@ from tillwind.sources.tables import Table, TableSpec, link_table
 ZONES = ("raw_pos", "raw_customer", "harmonized", "analytics", "weather")
 
 
+class NotSetUpError(LookupError):
+    """A job needs a table or stream that the warehouse does not have."""
+
+
 def identifier(text: str) -> str:
     """Turn a name such as a city's into something the catalog accepts inside an object name."""
     words = re.sub(r"\W+", "_", text.strip().lower())

@@ -57,7 +57,7 @@ class SalesRefresh(MicroBatchJob):
             self._log.append(_log_entry(rows, batch, started_at, state="failed", error=str(error)))
             raise
         entry = _log_entry(rows, batch, started_at, state="succeeded", lines_skipped=skipped)
-        self._log.append(entry, batch)
+        self._log.append(entry.where("last_delivery IS NOT NULL"), batch)
         if (batch.number + 1) % _RUNS_PER_COMPACTION == 0:
             self._log.compact(sorted(self._log.partitions(), key=int)[-2:])
 

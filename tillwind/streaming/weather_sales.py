@@ -15,7 +15,7 @@ from tillwind.plans.summary.weather_sales import focus_weather, modelled_warehou
 from tillwind.plans.weather.views import refresh_lookups
 from tillwind.sources.datasets import read_table
 from tillwind.sources.tables import Batch
-from tillwind.sources.warehouse import Warehouse
+from tillwind.sources.warehouse import NotSetUpError, Warehouse
 from tillwind.streaming.feed import OrderStreams
 from tillwind.streaming.refresh import SalesRefresh
 
@@ -31,7 +31,7 @@ class SummaryRefresh(SalesRefresh):
     def __init__(self, warehouse: Warehouse, focus: Focus = FOCUS, clock: datetime | None = None):
         feed = OrderStreams(warehouse).current()
         if feed is None:
-            raise LookupError(f"no order streams are open in {warehouse.root}")
+            raise NotSetUpError(f"no order streams are open in {warehouse.root}")
         super().__init__(feed, "summary_refresh")
         self._warehouse = warehouse
         self._focus = focus
