@@ -22,7 +22,7 @@ def test_drift_is_repaired_and_a_delete_without_its_row_takes_nothing(folder):
     table.overwrite(city_totals.line_sales(headers, lines, trucks))
     january = table.read(["2022-01-01"]).inputFiles()
 
-    truth = city_totals.true_sales(headers, lines, changes, trucks)
+    truth = city_totals.sales_both_ways(headers, lines, changes, trucks)
     drift = city_totals.repair_drift(table, truth)
     assert rows_of(drift, "stored_sales", "true_sales", "drift") == [(15, 5, 10)]
     assert city_totals.find_drift(table, truth).isEmpty()

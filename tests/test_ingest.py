@@ -11,8 +11,9 @@ from tests.samples import FEED_START, source, write_stage
 from tillwind.plans.ingest.loader import BadRecordsError, Loader
 from tillwind.plans.ingest.members import upsert_members
 from tillwind.plans.ingest.raw_zone import load_new_files, load_raw_zone
+from tillwind.sources.deliveries import Delivery
 from tillwind.sources.schemas import CUSTOMER_LOYALTY, MENU, MENU_JSON, ORDER_DETAIL
-from tillwind.sources.stage import Delivery, Stage
+from tillwind.sources.stage import Stage
 
 LINES = "raw_pos/order_detail/"
 
@@ -22,13 +23,19 @@ def lines_file(*ids: object) -> str:
 
 
 @pytest.fixture
-def stage(folder) -> Stage:
-    return Stage(folder / "the stage")
+def stage_dir(tmp_path) -> Path:
+    (tmp_path / "the stage").mkdir()
+    return tmp_path / "the stage"
 
 
 @pytest.fixture
-def stage_dir(tmp_path) -> Path:
-    return tmp_path / "the stage"
+def stage(folder, stage_dir) -> Stage:
+    return Stage(folder / stage_dir.name)
+
+
+def test_a_missing_folder_is_not_an_empty_stage(folder):
+    with pytest.raises(FileNotFoundError):
+        Stage(folder / "mistyped")
 
 
 def test_reloading_replaces_the_table_and_accounts_for_every_record(stage, stage_dir, warehouse):
@@ -105,6 +112,13 @@ def test_files_of_a_bulk_load_are_not_new(stage, stage_dir, warehouse):
     assert rows_of(warehouse.read("raw_pos.order_detail"), "order_detail_id") == [(1,), (2,)]
 
 
+def test_a_part_that_lands_after_its_file_was_loaded_is_loaded_too(stage, stage_dir, warehouse):
+    for name, line_id in {"a.csv": 1, "a.csv.part-00001": 2}.items():
+        write_stage(stage_dir, {LINES + name: lines_file(line_id)})
+        load_new_files(stage, warehouse, [ORDER_DETAIL])
+    assert rows_of(warehouse.read("raw_pos.order_detail"), "order_detail_id") == [(1,), (2,)]
+
+
 def test_unpacked_files_keep_their_paths_order_and_arrival():
     paths = [LINES + name for name in ("a/plain.csv", "../../out.csv", "_hidden", "a:b.csv.gz")]
     records = [

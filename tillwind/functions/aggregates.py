@@ -10,8 +10,8 @@ def total(values: Column | str) -> Column:
 
 
 def mean(values: Column | str) -> Column:
-    """The unrounded mean as a double; Spark's `avg` cuts a decimal mean after four more digits."""
-    return F.try_divide(F.sum(values).cast("double"), F.count(values))
+    """The mean as a double. Spark's `avg` would cut a measure's mean after four more decimals."""
+    return F.try_divide(F.sum(values), F.count(values)).cast("double")
 
 
 def distinct_ascending(values: Column | str) -> Column:

@@ -23,6 +23,9 @@ LOAD_HISTORY = TableSpec(
     records bigint, rows_loaded bigint, rows_rejected bigint""",
 )
 
+# The `run_no` of loads that take all files. Runs that take only new files count from 1.
+BULK_RUN = 0
+
 _REJECTED = "rejected"
 _ONE_LOAD = "1"
 
@@ -53,7 +56,7 @@ class Loader:
         self.reset()
         self.load(stage.records(self.spec))
 
-    def load(self, records: DataFrame, run_no: int = 1, batch: Batch | None = None) -> None:
+    def load(self, records: DataFrame, run_no: int = BULK_RUN, batch: Batch | None = None) -> None:
         """Append the good records, repeats included, and quarantine the bad ones."""
         loads, verdicts = self._draft(records, _ONE_LOAD, batch)
         for draft in loads.values():
@@ -61,7 +64,7 @@ class Loader:
             self.table.publish(good, batch=batch)
         self._note(verdicts, F.lit(False), run_no, batch)
 
-    def load_strictly(self, records: DataFrame, load_key: str = _ONE_LOAD, run_no: int = 1) -> None:
+    def load_strictly(self, records: DataFrame, load_key: str = _ONE_LOAD) -> None:
         """Append each load whole, or not at all if it has a bad record.
 
         A load is the records with one value of `load_key`, a SQL expression over `staged_at`.
@@ -71,7 +74,7 @@ class Loader:
         failed = [name for name, draft in loads.items() if _REJECTED in draft.values()]
         for name in loads.keys() - failed:
             self.table.publish(loads[name])
-        self._note(verdicts, F.expr(f"string({load_key})").isin(failed), run_no)
+        self._note(verdicts, F.expr(f"string({load_key})").isin(failed), BULK_RUN)
         if failed:
             raise BadRecordsError(
                 f"{len(failed)} of {len(loads)} loads failed; see {self.quarantine.catalog_name}"
@@ -134,7 +137,7 @@ class NewFiles(MicroBatchJob):
         self._run_no = run_no
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        # The checkpoint knows the files of this stream; the history also knows those of bulk loads.
-        loaded = self._loader.history.read().where("status = 'loaded'")
+        # The checkpoint knows the files of this stream, but not those of bulk loads.
+        loaded = self._loader.history.read().where(f"run_no = {BULK_RUN} AND status = 'loaded'")
         new_records = rows.join(loaded, "file_path", "left_anti")
         self._loader.load(new_records, run_no=self._run_no, batch=batch)

@@ -15,8 +15,9 @@ from tillwind.plans.parameters import LOADER_STOPPED_AT
 from tillwind.session import side_by_side
 from tillwind.sources.csv_records import bad_records
 from tillwind.sources.datasets import read_table
+from tillwind.sources.deliveries import Delivery
 from tillwind.sources.schemas import ORDER_DETAIL, ORDER_HEADER, RAW_TABLES
-from tillwind.sources.stage import Delivery, Stage, belongs_to
+from tillwind.sources.stage import Stage, belongs_to
 from tillwind.sources.tables import TableSpec, by_utc_day
 from tillwind.sources.warehouse import Warehouse
 

@@ -54,6 +54,13 @@ def preview_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_line_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged order lines, and say of each file how many records it had and gave."""
+    loader = Loader(Warehouse.scratch(spark), ORDER_DETAIL)
+    loader.load(unpack_stage(spark, data_dir, ORDER_DETAIL).records(ORDER_DETAIL))
+    return loader.history.read().select("file_path", "records", "rows_loaded", "rows_rejected")
+
+
 def top_up_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored order lines with the staged ones loaded on top."""
     loader = Loader(Warehouse.scratch(spark).copy_in(data_dir, "order_detail"), ORDER_DETAIL)

@@ -70,7 +70,10 @@ def rolling_customers(sketches: DataFrame, spans: Sequence[int] = (7, 28)) -> Da
 
 
 def order_value_quantiles(headers: DataFrame) -> DataFrame:
-    """The estimated median and high end of each truck's order totals."""
+    """The estimated median and high end of each truck's order totals.
+
+    Each estimate is one of the totals, exactly so for those of up to 15 digits.
+    """
     estimates = F.percentile_approx("order_total", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         headers.where("truck_id IS NOT NULL AND order_total IS NOT NULL")

@@ -24,7 +24,7 @@ from tillwind.sources.datasets import read_tables
 from tillwind.sources.paths import scratch_folder
 from tillwind.sources.schemas import ORDER_DETAIL, ORDER_HEADER
 from tillwind.sources.tables import Batch, Table, TableSpec, by_month
-from tillwind.streaming.feed import new_headers, new_lines
+from tillwind.streaming.feed import IS_NEW, new_headers, new_lines
 from tillwind.streaming.pairing import paired_sales
 
 CITY_TOTALS = TableSpec(
@@ -76,25 +76,32 @@ def recently_changed(changes: DataFrame, trucks: DataFrame, count: int = 10) ->
     return latest.select("position", *days.columns)
 
 
-def true_sales(
+def sales_both_ways(
     headers: DataFrame, lines: DataFrame, changes: DataFrame, trucks: DataFrame
 ) -> DataFrame:
-    """Sales per city-day once every insert, update and delete is applied to both tables."""
-    orders = _weighted(headers, changes, ORDER_HEADER).withColumnRenamed("weight", "order_weight")
-    sold = orders.join(_weighted(lines, changes, ORDER_DETAIL), "order_id")
-    sales = sum_by_city_day(sold, trucks, daily_sales="price * (order_weight * weight)")
-    return sales.where(IS_KNOWN_CITY_DAY)
+    """Each city-day's `insert_only_sales`, and its `true_sales` after updates and deletes too.
+
+    Rows carry a weight for each way of counting, so one join of the order tables serves both.
+    """
+    orders = _weighted(headers, changes, ORDER_HEADER).alias("header")
+    sold = orders.join(_weighted(lines, changes, ORDER_DETAIL).alias("line"), "order_id")
+    return sum_by_city_day(
+        sold,
+        trucks,
+        insert_only_sales="IF(header.is_original AND line.is_original, price, NULL)",
+        true_sales="price * (header.weight * line.weight)",
+    ).where(IS_KNOWN_CITY_DAY)
 
 
 def _weighted(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows whose `weight`s add up to the table after its changes.
 
     A delete weighs -1, but one that finds no equal row must be given back. Only orders that have a
-    delete are compared column by column for that.
+    delete are compared column by column for that. `is_original` marks stored and new rows.
     """
     own_changes = changes.where(F.col("source_table") == spec.name)
-    rows = stored.selectExpr(*spec.columns, "1 AS weight").union(
-        own_changes.selectExpr(*spec.columns, WEIGHT)
+    rows = stored.selectExpr(*spec.columns, "1 AS weight", "true AS is_original").union(
+        own_changes.selectExpr(*spec.columns, WEIGHT, IS_NEW)
     )
     with_deletes = materialize(own_changes.where("change_action = 'DELETE'").select("order_id"))
     given_back = (
@@ -103,14 +110,14 @@ def _weighted(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFra
         .agg(F.expr("-sum(weight) AS weight"))
         .where("weight > 0")
     )
-    return rows.unionByName(given_back)
+    return stack([rows, given_back])
 
 
 def find_drift(table: Table, truth: DataFrame) -> DataFrame:
     """The city-days on which stored and true sales differ. A missing day counts as 0."""
     both = [
         table.read().withColumnRenamed("daily_sales", "stored_sales"),
-        truth.withColumnRenamed("daily_sales", "true_sales"),
+        truth.select(*CITY_DAY, "true_sales"),
     ]
     return (
         stack(both)
@@ -146,10 +153,7 @@ def summary_latest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_drift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a summary that heeds only inserts had drifted, and was repaired."""
-    headers, lines, changes, trucks = read_tables(spark, data_dir, *_SOURCES)
+    sales = materialize(sales_both_ways(*read_tables(spark, data_dir, *_SOURCES)))
     table = Table(scratch_folder(spark), CITY_TOTALS)
-    inserts_only = line_sales(
-        stack([headers, new_headers(changes)]), stack([lines, new_lines(changes)]), trucks
-    )
-    table.overwrite(inserts_only.where(IS_KNOWN_CITY_DAY))
-    return repair_drift(table, true_sales(headers, lines, changes, trucks))
+    table.overwrite(sales.withColumnRenamed("insert_only_sales", "daily_sales"))
+    return repair_drift(table, sales)

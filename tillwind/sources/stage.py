@@ -5,24 +5,15 @@ come cut at record ends into `NAME`, `NAME.part-00001`, `NAME.part-00002`, ...,
 one file `NAME`.
 """
 
-import re
-from collections.abc import Iterable, Mapping
-from datetime import datetime
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwind.sources.csv_records import FIELD_PATTERN, RECORD_PATTERN
-from tillwind.sources.paths import SharedPath, scratch_folder
+from tillwind.sources.paths import SharedPath
 from tillwind.sources.tables import TableSpec
 
-RECORDS_PER_PART = 250_000
-
-# Other paths could lead out of the stage, be hidden from Spark or be taken for compressed files.
-_PLAIN_PATH = re.compile(r"(?:[a-z0-9][\w-]{0,99}/)+[a-z0-9][\w-]{0,99}\.csv", re.ASCII)
-
-_FILE_ID = "xxhash64(file_path) AS file"
-
 _NO_RECORDS = TableSpec(
     "records",
     "file_path string, staged_at timestamp, record_text string, file_split struct<start:bigint>",
@@ -63,6 +54,9 @@ class Stage:
     """
 
     def __init__(self, root: SharedPath, true_paths: Mapping[str, str] | None = None):
+        if not root.exists():
+            # Taking a mistyped folder for an empty stage would let a reload empty the tables.
+            raise FileNotFoundError(f"there is no stage at {root}")
         self.spark = root.spark
         self.root = root
         self._true_paths = dict(true_paths or {})
@@ -107,58 +101,3 @@ class Stage:
             )
         )
         return records.replace(self._true_paths, subset=["file_path"])
-
-
-def _stored_path(file_path: str, file_id: int) -> str:
-    if _PLAIN_PATH.fullmatch(file_path):
-        return file_path
-    zone, table, _ = file_path.split("/", 2)
-    return f"{zone}/{table}/file{file_id}.txt"
-
-
-class Delivery:
-    """Unpacks a `stage_records` table into the files of a new stage.
-
-    Spark writes the files out of sight, one task per part, and `land` renames them into place, so
-    a loader never meets half a file.
-    """
-
-    def __init__(
-        self, records: DataFrame, specs: Iterable[TableSpec], part_size: int = RECORDS_PER_PART
-    ):
-        self._unpacked = scratch_folder(records.sparkSession)
-        wanted = " OR ".join(f"startswith(file_path, '{prefix_of(spec)}')" for spec in specs)
-        parts = records.where(wanted).selectExpr(
-            "*", _FILE_ID, f"greatest(record_no - 1, 0) div {part_size} AS part"
-        )
-        (
-            parts.repartition("file", "part")
-            .sortWithinPartitions("file", "part", "record_no")
-            .select("file", "part", "record_text")
-            .write.partitionBy("file", "part")
-            .option("maxRecordsPerFile", 0)
-            .text(str(self._unpacked), compression="none", lineSep="\n")
-        )
-        arrival = F.unix_millis(F.min("first_record").over(Window.partitionBy("file_path")))
-        self._waiting = (
-            parts.groupBy("file_path", "part")
-            .agg(F.min("staged_at").alias("first_record"))
-            .select("file_path", F.expr(_FILE_ID), "part", arrival.alias("millis"))
-            .collect()
-        )
-        stored = {_stored_path(part.file_path, part.file): part.file_path for part in self._waiting}
-        renamed = {name: file_path for name, file_path in stored.items() if name != file_path}
-        self.stage = Stage(scratch_folder(records.sparkSession), renamed)
-
-    def land(self, before: datetime | None = None) -> Stage:
-        """Let the files arrive that were staged before an instant, or all that are left."""
-        limit = before.timestamp() * 1000 if before else float("inf")
-        due = [part for part in self._waiting if part.millis < limit]
-        self._waiting = [part for part in self._waiting if part.millis >= limit]
-        for file_path, file, part, millis in due:
-            folder = self._unpacked / f"file={file}/part={part}"
-            (written,) = (folder / name for name in folder.children())
-            written.set_modified(millis)
-            suffix = f".part-{part:05d}" if part else ""
-            written.move_to(self.stage.root / (_stored_path(file_path, file) + suffix))
-        return self.stage
