@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwind.sources.warehouse import Warehouse
 
 ORDER_LINES = "harmonized.orders_v"
+ORDER_SALES = "harmonized.order_sales_v"
 DATED_ORDER_LINES = "analytics.orders_v"
 LOYALTY_METRICS = "harmonized.customer_loyalty_metrics_v"
 ANALYSTS_LOYALTY_METRICS = "analytics.customer_loyalty_metrics_v"
@@ -31,29 +32,42 @@ _LINE_COLUMNS = """
 
 # Orders get their truck, spot and member before they meet their lines, so the largest table is
 # shuffled once and not again by customer. Small tables join one at a time: that way Spark knows
-# each one's size and broadcasts it while it is small. Both large joins come straight off shuffles,
+# each one's size and broadcasts it while it is small. The large joins come straight off shuffles,
 # which lets adaptive execution split the guests' null key or a busy card.
-_ORDER_LINES_QUERY = f"""
-    WITH owners AS (
+_ORDERS_AND_DISHES = """
+    owners AS (
         SELECT franchise_id, first_name AS franchisee_first_name, last_name AS franchisee_last_name
-        FROM {{raw_pos}}.franchise
+        FROM {raw_pos}.franchise
     ),
-    spots AS (SELECT location_id, double(location_id) AS spot_key FROM {{raw_pos}}.location),
+    spots AS (SELECT location_id, double(location_id) AS spot_key FROM {raw_pos}.location),
     members AS (
-        SELECT * EXCEPT (country), customer_id AS card_key FROM {{raw_customer}}.customer_loyalty
+        SELECT * EXCEPT (country), customer_id AS card_key FROM {raw_customer}.customer_loyalty
     ),
-    orders AS (
+    headers AS (
         SELECT * EXCEPT (location_id, customer_id), location_id AS spot_key, customer_id AS card_key
-        FROM {{raw_pos}}.order_header
+        FROM {raw_pos}.order_header
     ),
-    dishes AS (SELECT * FROM {{raw_pos}}.order_detail JOIN {{raw_pos}}.menu USING (menu_item_id))
-    SELECT {_LINE_COLUMNS}
-    FROM orders
-    JOIN {{raw_pos}}.truck USING (truck_id)
-    JOIN owners USING (franchise_id)
-    JOIN spots USING (spot_key)
-    LEFT JOIN members USING (card_key)
-    JOIN dishes USING (order_id)"""
+    orders AS (
+        SELECT * FROM headers
+        JOIN {raw_pos}.truck USING (truck_id)
+        JOIN owners USING (franchise_id)
+        JOIN spots USING (spot_key)
+        LEFT JOIN members USING (card_key)
+    ),
+    dishes AS (SELECT * FROM {raw_pos}.order_detail JOIN {raw_pos}.menu USING (menu_item_id))"""
+
+_ORDER_LINES_QUERY = f"""
+    WITH {_ORDERS_AND_DISHES}
+    SELECT {_LINE_COLUMNS} FROM orders JOIN dishes USING (order_id)"""
+
+# The hash in the join keeps a hot order splittable, as in `join_summary`.
+_ORDER_SALES_QUERY = f"""
+    WITH {_ORDERS_AND_DISHES},
+    bills AS (
+        SELECT order_id AS billed, count(*) AS lines, sum(price) AS sales FROM dishes GROUP BY ALL
+    )
+    SELECT order_id, order_ts, truck_id, primary_city, country, customer_id, lines, sales
+    FROM orders JOIN bills ON order_id = billed AND xxhash64(order_id) = xxhash64(billed)"""
 
 # Orders are summed before the join, so the busiest card is one row of it. Multiplying by `copies`
 # gives what joining first would: a member row that comes twice has its sales counted twice.
@@ -85,8 +99,17 @@ def publish_order_lines(warehouse: Warehouse) -> None:
     warehouse.publish_view(ORDER_LINES, comment, _ORDER_LINES_QUERY)
 
 
+def publish_order_sales(warehouse: Warehouse) -> None:
+    """Publish the order-line model summed per order, for reports that need no single lines.
+
+    Its totals are the same, but lines are added up before they are shuffled.
+    """
+    comment = "Orders with their city and member, and the number and price of their lines"
+    warehouse.publish_view(ORDER_SALES, comment, _ORDER_SALES_QUERY)
+
+
 def ordered_between(start: date, end: date) -> str:
-    """The condition, for `Warehouse.sql`, that an order line is from `start` up to before `end`.
+    """The condition, for `Warehouse.sql`, that an order is from `start` up to before `end`.
 
     Stored lines have no time of their own, so the period alone would not spare reading all of them.
     Bounding them by the period's lowest and highest order id changes no result, but lets the scan
@@ -114,9 +137,10 @@ def publish_loyalty_metrics(warehouse: Warehouse) -> None:
 
 
 def order_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse with the order-line view over a data folder."""
+    """A scratch warehouse with the order-line and order-sales views over a data folder."""
     warehouse = Warehouse.scratch(spark).link(data_dir, *ORDER_SOURCES)
     publish_order_lines(warehouse)
+    publish_order_sales(warehouse)
     return warehouse
 
 

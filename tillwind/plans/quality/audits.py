@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tillwind.functions.aggregates import total
 from tillwind.functions.dates import month_label
 from tillwind.operators.frames import stack
-from tillwind.operators.skew import join_summary
-from tillwind.plans.quality.cleaning import repeated_keys
+from tillwind.operators.skew import join_summary, repeated_keys
 from tillwind.plans.summary.city_days import CITY_DAY, sum_by_city_day
 from tillwind.plans.weather.views import daily_weather
 from tillwind.session import side_by_side

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwind.functions.dates import seconds_between, whole_second
-from tillwind.operators.frames import materialize, stack
-from tillwind.operators.skew import join_summary
+from tillwind.operators.frames import stack
+from tillwind.operators.skew import join_summary, repeated_keys
 from tillwind.sources.datasets import read_table
 from tillwind.sources.paths import scratch_folder
 from tillwind.sources.schemas import DAY_PATTERN, ORDER_DETAIL, SECOND_PATTERN
@@ -30,12 +30,6 @@ _TEXT_FIELDS = {
 }
 
 
-def repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The non-null keys with more than one row, stored so that Spark broadcasts them if few."""
-    counts = rows.select(key).dropna().groupBy(key).count()
-    return materialize(counts.where("count > 1").select(key))
-
-
 def distinct_lines(details: DataFrame) -> DataFrame:
     """Each distinct line with its `copies`; `id_conflict` marks ids that other lines claim too.
 

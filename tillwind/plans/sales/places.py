@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 from tillwind.functions.aggregates import total
 from tillwind.functions.dates import date_spine, month_label, month_start
 from tillwind.operators.frames import materialize, stack
-from tillwind.operators.skew import apart_from_join
-from tillwind.plans.orders.views import (
-    ORDER_LINES,
-    harmonized_orders,
-    order_warehouse,
-    ordered_between,
-)
+from tillwind.operators.skew import repeated_keys
+from tillwind.plans.orders.views import ORDER_SALES, order_warehouse, ordered_between
 from tillwind.plans.parameters import FOCUS, Focus
 from tillwind.sources.warehouse import Warehouse
 
@@ -27,10 +22,10 @@ def city_sales_by_day(
     """A city's sales on each of `days` days, in order, with 0 where nothing sold."""
     period = ordered_between(start, start + timedelta(days))
     sales = (
-        warehouse.sql(f"SELECT * FROM {warehouse.name(ORDER_LINES)} WHERE {period}")
+        warehouse.sql(f"SELECT * FROM {warehouse.name(ORDER_SALES)} WHERE {period}")
         .where((F.col("country") == country) & (F.col("primary_city") == city))
         .groupBy(F.to_date("order_ts").alias("date"))
-        .agg(F.sum("price").alias("sales"))
+        .agg(F.sum("sales").alias("sales"))
     )
     return (
         date_spine(warehouse.spark, start, days)
@@ -40,25 +35,27 @@ def city_sales_by_day(
     )
 
 
-def roll_up(lines: DataFrame) -> DataFrame:
+def roll_up(order_sales: DataFrame) -> DataFrame:
     """Totals by month in a city (level 3), city (2), country (1) and overall (0).
 
-    Orders and members are counted exactly at each level. Counting both in one rollup would copy
-    every line twelve times, so lines are reduced to orders, and each count gets a pass of its own.
+    Orders and members are counted exactly at each level. A plain rollup would copy every row twelve
+    times for that. Here rows are summed per member first, and each row counts as an order, less a
+    correction that only the few order ids with several rows take part in.
     """
     orders = materialize(
-        apart_from_join(lines, "order_id")
-        .withColumn("month", month_start("order_ts"))
-        .groupBy(*_HIERARCHY, "order_id", "customer_id")
-        .agg(F.count("*").alias("lines"), F.sum("price").alias("sales"))
+        order_sales.withColumn("month", month_start("order_ts")).select(
+            *_HIERARCHY, "order_id", "customer_id", "lines", "sales"
+        )
     )
     level = (len(_HIERARCHY) - F.bit_count(F.grouping_id())).alias("level")
-    sums = [F.sum("lines").alias("lines"), F.sum("sales").alias("sales")]
-    members = orders.select(*_HIERARCHY, "customer_id").distinct()
+    sums = [F.sum(name).alias(name) for name in ("lines", "orders", "sales")]
+    by_member = orders.withColumn("orders", F.lit(1)).groupBy(*_HIERARCHY, "customer_id").agg(*sums)
+    repeats = orders.join(repeated_keys(orders, ["order_id"]), "order_id", "left_semi")
+    members = F.count_distinct("customer_id").alias("members")
+    correction = (F.count_distinct("order_id") - F.count("*")).alias("orders")
     passes = [
-        orders.groupBy(_HIERARCHY).agg(*sums).rollup(_HIERARCHY).agg(level, *sums),
-        orders.rollup(_HIERARCHY).agg(level, F.count_distinct("order_id").alias("orders")),
-        members.rollup(_HIERARCHY).agg(level, F.count_distinct("customer_id").alias("members")),
+        by_member.rollup(_HIERARCHY).agg(level, *sums, members),
+        repeats.rollup(_HIERARCHY).agg(level, correction),
     ]
     return (
         stack(passes)
@@ -76,4 +73,4 @@ def daily_sales_gap_filled(spark: SparkSession, data_dir: str, focus: Focus = FO
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and orders by country, city and month, with subtotals and a grand total."""
-    return roll_up(harmonized_orders(spark, data_dir))
+    return roll_up(order_warehouse(spark, data_dir).read(ORDER_SALES))

@@ -12,7 +12,7 @@ from tillwind.operators.changes import WEIGHT
 from tillwind.operators.frames import materialize, stack
 from tillwind.operators.merge import adding, merge_into
 from tillwind.operators.ranks import top_per_group
-from tillwind.operators.skew import apart_from_join
+from tillwind.operators.skew import apart_from_join, join_summary
 from tillwind.plans.parameters import BACKFILL_CLOCK, REFRESH_CLOCK
 from tillwind.plans.summary.city_days import (
     CITY_DAY,
@@ -46,12 +46,8 @@ _SOURCES = ("order_header", "order_detail", "order_changes", "truck")
 
 def line_sales(headers: DataFrame, lines: DataFrame, trucks: DataFrame) -> DataFrame:
     """The summed price of order lines per city-day. A null date or place is a group of its own."""
-    return sum_by_city_day(_sold(headers, lines), trucks, daily_sales="price")
-
-
-def _sold(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    orders = headers.select("order_id", "truck_id", "order_ts")
-    return orders.join(lines.select("order_id", "price"), "order_id")
+    bills = lines.groupBy("order_id").agg(F.sum("price").alias("sales"))
+    return sum_by_city_day(join_summary(headers, bills, ["order_id"]), trucks, daily_sales="sales")
 
 
 def merge_sales(
@@ -83,13 +79,19 @@ def sales_both_ways(
 
     Rows carry a weight for each way of counting, so one join of the order tables serves both.
     """
-    orders = _weighted(headers, changes, ORDER_HEADER).alias("header")
-    sold = orders.join(_weighted(lines, changes, ORDER_DETAIL).alias("line"), "order_id")
+    bills = (
+        _weighted(lines, changes, ORDER_DETAIL)
+        .groupBy("order_id")
+        .agg(
+            F.expr("sum(IF(is_original, price, NULL)) AS as_inserted"),
+            F.expr("sum(price * weight) AS as_corrected"),
+        )
+    )
     return sum_by_city_day(
-        sold,
+        join_summary(_weighted(headers, changes, ORDER_HEADER), bills, ["order_id"]),
         trucks,
-        insert_only_sales="IF(header.is_original AND line.is_original, price, NULL)",
-        true_sales="price * (header.weight * line.weight)",
+        insert_only_sales="IF(is_original, as_inserted, NULL)",
+        true_sales="as_corrected * weight",
     ).where(IS_KNOWN_CITY_DAY)
 
 

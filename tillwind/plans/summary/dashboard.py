@@ -38,6 +38,7 @@ def publish_models(warehouse: Warehouse) -> None:
     """Register the conversions and publish the order, loyalty and weather views."""
     register_conversions(warehouse)
     order_views.publish_order_lines(warehouse)
+    order_views.publish_order_sales(warehouse)
     order_views.publish_dated_order_lines(warehouse)
     order_views.publish_loyalty_metrics(warehouse)
     weather_views.publish_daily_weather(warehouse)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwind.functions.dates import Month
 from tillwind.functions.units import register_conversions
-from tillwind.plans.orders.views import ORDER_SOURCES, ordered_between, publish_order_lines
+from tillwind.plans.orders.views import ORDER_SOURCES, ordered_between, publish_order_sales
 from tillwind.plans.parameters import FOCUS, Focus
 from tillwind.plans.summary.city_days import CITY_DAY
 from tillwind.plans.weather.views import weather_warehouse
@@ -57,8 +57,8 @@ def _weather_by_city_day(condition: str) -> str:
 def _sales_by_city_day(condition: str) -> str:
     return f"""
         SELECT to_date(order_ts) AS date, primary_city AS city_name, country AS country_desc,
-               sum(price) AS sales
-        FROM {{harmonized}}.orders_v
+               sum(sales) AS sales
+        FROM {{harmonized}}.order_sales_v
         WHERE {condition}
         GROUP BY ALL"""
 
@@ -115,9 +115,9 @@ def build_all_cities(warehouse: Warehouse, month: Month | None = None) -> Table:
 
 
 def modelled_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse over a data folder, with order lines, readings and unit conversions."""
+    """A scratch warehouse over a data folder, with order sales, readings and unit conversions."""
     warehouse = weather_warehouse(spark, data_dir).link(data_dir, *ORDER_SOURCES)
-    publish_order_lines(warehouse)
+    publish_order_sales(warehouse)
     register_conversions(warehouse)
     return warehouse
 
