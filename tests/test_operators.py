@@ -87,7 +87,8 @@ def test_snapshots_differ_by_their_net_changes():
     ]
 
 
-def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_key_is_split_between_two_groupings(spark, how):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -96,6 +97,6 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
     }
     rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
     with default_settings(spark, as_if_large):
-        joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+        joined = join_summary(rows, rows.groupBy("key").count(), ["key"], how).distinct()
         assert joined.toArrow().num_rows == 60_000
         assert "skew=true" in physical_plan(joined)

@@ -15,11 +15,11 @@ from tillwind.operators.frames import materialize, stack
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate by the same keys, such that Spark can split a hot key.
+    """Join rows to a summary or list of their keys, such that Spark can split a hot key.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
-    and an aggregate that is already partitioned by the keys gets none. Adding the keys' hash to the
-    join makes it take one. A small summary is still broadcast.
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and
+    no later step leans on the join's partitioning. A grouping by the same keys, before or after,
+    spoils that; adding the keys' hash to the join sets it apart. A small side is still broadcast.
     """
     hashed = F.xxhash64(*keys)
     return (
@@ -29,15 +29,6 @@ def join_summary(
     )
 
 
-def apart_from_join(rows: DataFrame, key: str) -> DataFrame:
-    """Make a grouping by a join's integer key shuffle for itself, after partial aggregation.
-
-    It would otherwise lean on the join's partitioning, and Spark does not split a hot key of a join
-    whose partitioning is needed.
-    """
-    return rows.withColumn(key, F.col(key) + 0)
-
-
 def repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """The non-null keys with more than one row, stored so that Spark broadcasts them if few."""
     counts = rows.select(key).dropna().groupBy(key).count()

@@ -51,7 +51,7 @@ def key_integrity(rows: DataFrame, key: list[str]) -> DataFrame:
     """
     is_whole = " AND ".join(f"{column} IS NOT NULL" for column in key)
     repeats = (
-        rows.join(repeated_keys(rows, key), key, "left_semi")
+        join_summary(rows, repeated_keys(rows, key), key, "left_semi")
         .groupBy(rows.columns)
         .count()
         .groupBy(key)

@@ -38,7 +38,8 @@ def distinct_lines(details: DataFrame) -> DataFrame:
     key = ["order_detail_id"]
     repeated = repeated_keys(details, key)
     single = details.dropna(subset=key).join(repeated, key, "left_anti")
-    suspects = details.join(repeated, key, "left_semi").unionByName(details.where(F.isnull(*key)))
+    without_id = details.where("order_detail_id IS NULL")
+    suspects = join_summary(details, repeated, key, "left_semi").unionByName(without_id)
     lines = suspects.groupBy(details.columns).agg(F.count("*").alias("copies"))
     versions = lines.groupBy(key).agg(F.expr("count(*) > 1 AS id_conflict"))
     flagged = join_summary(lines, versions, key, "left")

@@ -12,7 +12,7 @@ from tillwind.operators.changes import WEIGHT
 from tillwind.operators.frames import materialize, stack
 from tillwind.operators.merge import adding, merge_into
 from tillwind.operators.ranks import top_per_group
-from tillwind.operators.skew import apart_from_join, join_summary
+from tillwind.operators.skew import join_summary
 from tillwind.plans.parameters import BACKFILL_CLOCK, REFRESH_CLOCK
 from tillwind.plans.summary.city_days import (
     CITY_DAY,
@@ -107,7 +107,7 @@ def _weighted(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFra
     )
     with_deletes = materialize(own_changes.where("change_action = 'DELETE'").select("order_id"))
     given_back = (
-        apart_from_join(rows.join(with_deletes, "order_id", "left_semi"), "order_id")
+        join_summary(rows, with_deletes, ["order_id"], "left_semi")
         .groupBy(spec.columns)
         .agg(F.expr("-sum(weight) AS weight"))
         .where("weight > 0")
