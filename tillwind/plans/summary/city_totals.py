@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwind.functions.aggregates import total
@@ -11,7 +11,6 @@ from tillwind.functions.dates import wall_clock
 from tillwind.operators.changes import WEIGHT
 from tillwind.operators.frames import materialize, stack
 from tillwind.operators.merge import adding, merge_into
-from tillwind.operators.ranks import top_per_group
 from tillwind.operators.skew import join_summary
 from tillwind.plans.parameters import BACKFILL_CLOCK, REFRESH_CLOCK
 from tillwind.plans.summary.city_days import (
@@ -68,8 +67,9 @@ def recently_changed(changes: DataFrame, trucks: DataFrame, count: int = 10) ->
         .groupBy(CITY_DAY)
         .agg(total("price").alias("added_sales"), F.max("matched_at").alias("last_updated"))
     )
-    latest = top_per_group(days, [], count, F.desc("last_updated"), *map(F.asc, CITY_DAY))
-    return latest.select("position", *days.columns)
+    order = [F.desc("last_updated"), *CITY_DAY]
+    latest = days.orderBy(order).limit(count)
+    return latest.select(F.row_number().over(Window.orderBy(order)).alias("position"), "*")
 
 
 def sales_both_ways(
