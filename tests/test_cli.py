@@ -22,7 +22,7 @@ def test_purge_needs_a_threshold(tmp_path):
         main(["purge", "--warehouse", str(tmp_path)])
 
 
-def test_a_warehouse_from_first_load_to_purge(spark, small_data, tmp_path):
+def test_a_warehouse_from_first_load_to_purge(spark, small_data, tmp_path, crash):
     def run(*arguments: str):
         """Each command gets an empty part of the catalog, as it would in a session of its own."""
         name = unique_name()
@@ -33,6 +33,8 @@ def test_a_warehouse_from_first_load_to_purge(spark, small_data, tmp_path):
     stage = ("--stage", str(unpack_stage(spark, small_data, *RAW_TABLES).root))
     weather = ("--weather", small_data)
     assert run("ingest", *stage).count() == 8
+    with crash(20):
+        run("flow", *stage, *weather)
     assert_matches_sql(run("flow", *stage, *weather), stage_to_dashboard, small_data)
     assert run("backfill", *weather).count() == 5
 

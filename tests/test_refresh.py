@@ -132,6 +132,15 @@ def test_the_schedule_skips_idle_ticks_and_can_be_suspended(shop, refresh):
     assert summary(shop)[0] == ("2022-02-01", "40.00", NEW)
 
 
+def test_a_compacted_log_keeps_its_runs_and_the_position(refresh, monkeypatch):
+    monkeypatch.setattr("tillwind.streaming.refresh._RUNS_PER_COMPACTION", 2)
+    for change_id in (1, 2):
+        send(refresh, change(change_id, header(7), action="DELETE"))
+        refresh.refresh_now()
+    assert rows_of(refresh.history(), "run_no") == [(1,), (2,)]
+    assert refresh.position() == 2
+
+
 def test_without_a_clock_rows_are_stamped_with_the_current_time(shop):
     publish_models(shop)
     stored.backfill(shop)

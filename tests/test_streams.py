@@ -10,6 +10,7 @@ from tests.samples import FEED_START, ONE_CITY, change, data_folder, header, lin
 from tillwind.plans.weather.views import weather_warehouse
 from tillwind.sources.datasets import read_table
 from tillwind.sources.schemas import HISTORY_DAY
+from tillwind.sources.tables import Batch, Table
 from tillwind.streaming import city_sales, members, monitoring, orders, pairing, trucks, weather
 from tillwind.streaming.consumers import MicroBatchJob
 from tillwind.streaming.feed import ChangeFeed
@@ -97,6 +98,15 @@ def test_a_day_apart_still_pairs_although_the_clocks_change(deliver, job_class,
     assert rows_of(result, "order_id") == list(zip(expected))
 
 
+def test_old_arrivals_are_let_go_while_recent_ones_still_pair(folder):
+    arrivals = pairing.Arrivals(folder)
+    batches = [change(1, header(1)), change(2, header(2), 239), change(3, line(2, "5"), 241)]
+    for number, row in enumerate(batches):
+        sales = arrivals.completed_sales(source("order_changes", row), Batch("till", number))
+    assert rows_of(sales, "price") == [(5,)]
+    assert rows_of(Table(folder, pairing.ARRIVALS).read(), "order_id") == [(2,), (2,)]
+
+
 def test_a_late_order_joins_two_sessions(deliver):
     def at(change_id: int, time: str) -> dict:
         return change(change_id, header(change_id, f"2022-01-01 {time}"), hours=change_id * 24)
