@@ -10,7 +10,7 @@ from tests.compare import rows_of, texts_of
 from tests.samples import FEED_START, source, write_stage
 from tillwind.plans.ingest.loader import BadRecordsError, Loader
 from tillwind.plans.ingest.members import upsert_members
-from tillwind.plans.ingest.raw_zone import load_new_files, load_raw_zone
+from tillwind.plans.ingest.raw_zone import load_days_strictly, load_new_files, load_raw_zone
 from tillwind.sources.deliveries import Delivery
 from tillwind.sources.schemas import CUSTOMER_LOYALTY, MENU, MENU_JSON, ORDER_DETAIL
 from tillwind.sources.stage import Stage
@@ -75,6 +75,17 @@ def test_a_strict_load_with_a_bad_record_leaves_the_table_as_it_was(stage, stage
     assert rows_of(loader.table.read(), "order_detail_id") == [(1,)]
 
 
+def test_a_failed_day_is_loaded_once_its_file_is_mended(stage, stage_dir, warehouse):
+    write_stage(stage_dir, {LINES + "good.csv": lines_file(1), LINES + "bad.csv": lines_file("x")})
+    os.utime(stage_dir / LINES / "good.csv", (86400, 86400))
+    loads = load_days_strictly(stage, warehouse, [ORDER_DETAIL])
+    assert rows_of(loads, "status", "rows_loaded") == [("failed", 0), ("loaded", 1)]
+    write_stage(stage_dir, {LINES + "bad.csv": lines_file(2, 3)})
+    loads = load_days_strictly(stage, warehouse, [ORDER_DETAIL])
+    assert rows_of(loads, "status", "rows_loaded") == [("loaded", 2)]
+    assert rows_of(warehouse.read("raw_pos.order_detail"), "order_detail_id") == [(1,), (2,), (3,)]
+
+
 def test_menu_records_span_lines_and_a_stray_quote_spoils_only_one(stage, stage_dir, warehouse):
     records = [
         '1,,,,,,,,,,"{\n ""kcal"": 5\n}"',

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of, texts_of
+from tests.compare import duck, rows_of, texts_of
 from tests.samples import ONE_CITY, change, data_folder, header, line, reading, source
 from tillwind.plans.orders.upkeep import copy_orders, purge_from
 from tillwind.plans.orders.writer import OrderWriter
@@ -14,6 +14,7 @@ from tillwind.plans.parameters import BACKFILL_CLOCK, REFRESH_CLOCK
 from tillwind.plans.summary import stored
 from tillwind.plans.summary.dashboard import publish_models
 from tillwind.streaming.feed import OrderStreams
+from tillwind.streaming.refresh import stream_run_history
 from tillwind.streaming.weather_sales import SummaryRefresh
 
 OLD, NEW = str(BACKFILL_CLOCK), str(REFRESH_CLOCK)
@@ -141,6 +142,17 @@ def test_a_compacted_log_keeps_its_runs_and_the_position(refresh, monkeypatch):
     assert refresh.position() == 2
 
 
+def test_the_history_lists_the_five_latest_of_six_runs(spark, small_data):
+    runs = stream_run_history(spark, small_data).collect()
+    daily = duck(small_data).sql(
+        """SELECT count(*), epoch_us(ingested_at) // 86400000000 AS day FROM order_changes
+           GROUP BY day ORDER BY day DESC LIMIT 5"""
+    )
+    assert [run.run_no for run in runs] == [6, 5, 4, 3, 2]
+    assert [r.header_changes + r.detail_changes for r in runs] == [n for n, _ in daily.fetchall()]
+    assert {(run.state, run.is_active) for run in runs} == {("succeeded", False)}
+
+
 def test_without_a_clock_rows_are_stamped_with_the_current_time(shop):
     publish_models(shop)
     stored.backfill(shop)

@@ -44,7 +44,11 @@ _OPTIONS = {
     "--weather": {"required": True, "help": "folder of the weather vendor's two tables"},
     "--changes": {"required": True, "help": "Parquet files shaped like order_changes"},
     "--prefix": {"default": "", "help": "put before the zones' names in the catalog"},
-    "--mode": {"choices": list(_LOADS), "default": "replace"},
+    "--mode": {
+        "choices": list(_LOADS),
+        "default": "replace",
+        "help": "reload everything, add only days without a bad record, or add all new files",
+    },
     "--country": {"default": FOCUS.country},
     "--city": {"default": FOCUS.city},
     "--month": {"type": Month.parse, "default": FOCUS.month, "help": "as in 2022-02"},
@@ -136,7 +140,7 @@ def _all_cities(args: Args) -> DataFrame:
 
 
 def _publish_changes(args: Args) -> DataFrame:
-    """Add changes that were captured elsewhere to the order streams."""
+    """Add changes that were captured elsewhere to the streams. The raw tables are not touched."""
     refresh = SummaryRefresh(_warehouse(args))
     refresh.feed.publish(refresh.feed.spark.read.parquet(args.changes))
     return refresh.backlog()

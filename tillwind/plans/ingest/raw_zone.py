@@ -50,19 +50,23 @@ def load_raw_zone(
 def load_days_strictly(
     stage: Stage, warehouse: Warehouse, specs: Sequence[TableSpec] = RAW_TABLES
 ) -> DataFrame:
-    """Rebuild the raw tables from strict loads, one per dataset and day of arrival.
+    """Append the files that are not loaded yet, as one strict load per dataset and day of arrival.
 
-    A load with a bad record adds nothing and does not stop the others. One row per load.
+    A load with a bad record adds nothing and does not stop the others; the next call tries it
+    again. Returns a row per load of this call.
     """
 
     def load_days(spec: TableSpec) -> DataFrame:
         loader = Loader(warehouse, spec)
-        loader.reset()
+        if not loader.table.exists():
+            loader.reset()
+        earlier = loader.history.read()
+        records = stage.records(spec).join(earlier.where("status = 'loaded'"), "file_path", "anti")
         try:
-            loader.load_strictly(stage.records(spec), load_key=by_utc_day("staged_at"))
+            loader.load_strictly(records, load_key=by_utc_day("staged_at"))
         except BadRecordsError as error:
             log.info("%s: %s", spec.name, error)
-        return loader.history.read()
+        return loader.history.read().exceptAll(earlier)
 
     return (
         stack(side_by_side(warehouse.spark, load_days, specs))

@@ -54,6 +54,7 @@ def run_batch_flow(
     """
     load_raw_zone(stage, warehouse)
     publish_models(warehouse)
+    weather_views.publish_city_wind(warehouse, [focus.country], focus.city)
     stored.backfill(warehouse, focus, clock)
     return chart_series(stored.read_summary(warehouse), "date", "city_name")
 
