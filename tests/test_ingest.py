@@ -86,6 +86,15 @@ def test_a_failed_day_is_loaded_once_its_file_is_mended(stage, stage_dir, wareho
     assert rows_of(warehouse.read("raw_pos.order_detail"), "order_detail_id") == [(1,), (2,), (3,)]
 
 
+def test_a_strict_load_is_not_repeated_after_a_crash(stage, stage_dir, warehouse, crash):
+    Loader(warehouse, ORDER_DETAIL).reset()
+    write_stage(stage_dir, {LINES + "a.csv": lines_file(1)})
+    with crash(2):
+        load_days_strictly(stage, warehouse, [ORDER_DETAIL])
+    load_days_strictly(stage, warehouse, [ORDER_DETAIL])
+    assert rows_of(warehouse.read("raw_pos.order_detail"), "order_detail_id") == [(1,)]
+
+
 def test_menu_records_span_lines_and_a_stray_quote_spoils_only_one(stage, stage_dir, warehouse):
     records = [
         '1,,,,,,,,,,"{\n ""kcal"": 5\n}"',

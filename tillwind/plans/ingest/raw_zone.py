@@ -61,7 +61,10 @@ def load_days_strictly(
         if not loader.table.exists():
             loader.reset()
         earlier = loader.history.read()
-        records = stage.records(spec).join(earlier.where("status = 'loaded'"), "file_path", "anti")
+        # After a crash the table may hold a load that the history has not heard of.
+        loaded = stack([earlier.where("status = 'loaded'"), loader.table.read()])
+        loaded_files = loaded.select("file_path").distinct()
+        records = stage.records(spec).join(loaded_files, "file_path", "left_anti")
         try:
             loader.load_strictly(records, load_key=by_utc_day("staged_at"))
         except BadRecordsError as error:
