@@ -41,7 +41,8 @@ def keep_bitmaps(
     Line `n` stays if bit `n % 64` of `bitmap[n div 64]` is set. Words of all ones are left out.
     """
     lines = store(
-        docs.select(row_key().alias("key"), F.posexplode(_lines()).alias("position", "line"))
+        docs.select(row_key().alias("key"), _lines().alias("lines"))
+        .select("key", F.posexplode_outer("lines").alias("position", "line"))
         .select("key", "position", F.btrim("line", F.lit(WHITE_SPACE)).alias("line"))
         .where(F.length(F.left("line", F.lit(min_chars))) >= min_chars)
         .withColumn("line", F.translate("line", ascii_uppercase, ascii_lowercase))
