@@ -219,30 +219,34 @@ def _spellings(words: Words) -> tuple[pa.Array, np.ndarray]:
 
 
 def _first_mentions(texts: pa.Array) -> pa.Array:
-    """Each text's distinct words, with a hash of the three words around their first use."""
+    """Each text's distinct words, with hashes of what comes before and after their first use."""
     words = split_words(texts, _SEPARATORS)
     spellings, numbers = _spellings(words)
     text_numbers = owners(words.bounds).astype(np.int64)
     _, firsts = np.unique(text_numbers << 32 | numbers, return_index=True)
-    padded = np.insert(words.hashes(), words.bounds, 0)
-    contexts = window_hashes(padded, 3)[firsts + text_numbers[firsts]]
-    mentions = records(word=spellings.take(numbers[firsts]), context=contexts.view(np.int64))
+    triples = window_hashes(np.insert(words.hashes(), words.bounds.repeat(2), 0), 3).view(np.int64)
+    places = firsts + 2 * text_numbers[firsts]
+    mentions = records(
+        word=spellings.take(numbers[firsts]), before=triples[places], after=triples[places + 2]
+    )
     return lists(mentions, np.searchsorted(text_numbers[firsts], np.arange(len(texts) + 1)))
 
 
 def _term_counts(sample: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Terms that lean toxic, their mentions by fold and label, and the totals of all words.
 
-    A word counts once per context, so that a passage with many copies teaches no more than one.
-    A stem is listed only if no single word gives it most of its toxic mentions.
+    Mentions with the same two words before them, or after them, count once, so that many near
+    copies teach no more than one. A stem is listed only if no one word has most of its mentions.
     """
     cells = [(fold, label) for fold in range(FOLDS) for label in (0, 1)]
     tallies = [f"count_if(fold = {fold} AND label = {label})" for fold, label in cells]
-    mentions = over_texts(_first_mentions, "array<struct<word string, context long>>")
+    mentions = over_texts(_first_mentions, "array<struct<word string, before long, after long>>")
     words = store(
         sample.select("fold", "label", mentions.alias("mentions"))
         .select("fold", "label", F.inline("mentions"))
-        .groupBy("word", "context", "label")
+        .groupBy("word", "before", "label")
+        .agg(F.min("fold").alias("fold"), F.min("after").alias("after"))
+        .groupBy("word", "after", "label")
         .agg(F.min("fold").alias("fold"))
         .groupBy("word")
         .agg(F.array(*map(F.expr, tallies)).alias("counts"), F.sum("label").alias("toxic"))
