@@ -53,13 +53,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 16_
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
         rows = rows.sort_by(order)
         sequences, offsets = place_by_sum_of_squares(rows["length"].to_pylist(), capacity)
-        numbered = pa.array(rows["sequence_id"].to_numpy() + sequences)
-        rows = rows.drop_columns("sequence_id").append_column("sequence_id", numbered)
-        return rows.append_column("offset", pa.array(offsets))
+        sequence_ids = rows["shard"].to_numpy() << 32 | sequences
+        return pa.table({"row": rows["row"], "sequence_id": sequence_ids, "offset": offsets})
 
-    dealt = stored.withColumn("sequence_id", F.shiftleft(shard, 32))
-    placed = StructType(list(dealt.schema)).add("offset", "long")
-    return dealt.groupBy("sequence_id").applyInArrow(pack_shard, placed)
+    placed = StructType().add("row", stored.schema).add("sequence_id", "long").add("offset", "long")
+    return (
+        stored.select(shard.alias("shard"), "doc_id", "piece", "length", F.struct("*").alias("row"))
+        .groupBy("shard")
+        .applyInArrow(pack_shard, placed)
+        .select("row.*", "sequence_id", "offset")
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
