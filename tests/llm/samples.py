@@ -19,8 +19,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "one",
     "Two  WORDS\n",
-    "  Ünïcode İ ﬁ no-break em\x85next\x1cfile 😀 漢字 ▁mark \x00nul",
-    "it's <|endoftext|>\n\n<|endoftext|> <s> 12345 a.b,c 'll    x　 \n y.",
+    "  Ünïcode İ ﬁ\xa0no-break\u2003em\x85next\x1cfile 😀 漢字 ▁mark \x00nul",
+    "it's <|endoftext|>\n\n<|endoftext|> <s> 12345 a.b,c 'll  \xa0 x\u3000 \n y.",
     "a" * 3000 + " " * 100 + "ab" * 700,
 ]
 

@@ -31,7 +31,7 @@ def test_odd_long_and_repeated_rows_equal_counting_all_lines(min_chars):
     long = "\n".join("menu" if n % 63 == 0 or 128 <= n < 192 else str(n) for n in range(70_000))
     rows = [(20, " MENU\r\nÉté\n\nown"), (21, "menu\nété\nAll rights\n"), (22, "Menu\nmenu\nÉté")]
     rows += [(23, "twice\nall rights"), (23, "all rights\ntwice"), (None, "twice\nAll Rights")] * 2
-    rows += [(24, long), (25, " menu"), *enumerate(ODD_TEXTS)]
+    rows += [(24, long), (25, "\xa0menu"), *enumerate(ODD_TEXTS)]
     docs = samples.with_clashing_columns(documents(*rows), "n_lines")
     cut = drop_common_lines(docs, 3, min_chars)
     found = Counter(rows_of(cut, "doc_id", "text", "n_lines", "n_dropped"))

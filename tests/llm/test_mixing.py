@@ -12,7 +12,7 @@ from tillwind.llm.corpus import read_corpus_table
 from tillwind.llm.mixing import mixed_blocks, mixed_documents, permuted, plan_mix, words_taken
 from tillwind.llm.queries import rotating_weight, source_mix
 
-SOURCES = ["big"] * 12 + ["Zed", "Zed", "é", "😀", "￿", None, None, "big"]
+SOURCES = ["big"] * 12 + ["Zed", "Zed", "é", "😀", "\uffff", None, None, "big"]
 ROWS = [
     (n, "\n".join(f"{n}.{place}" for place in range(n * 7 % 90)), SOURCES[n % 20])
     for n in range(200)
@@ -87,15 +87,14 @@ def test_shards_are_full_blocks_of_all_sources_and_hold_the_planned_words(mix):
 
 def test_the_seed_alone_decides_the_plan(mix):
     docs = documents(*reversed(ROWS)).repartition(3)
-    same, other = (
-        set(plan_mix(docs, rotating_weight(), 1, 3, 16, 50, seed).spans.collect()) for seed in (0, 1)
-    )
-    assert same == set(mix.spans.collect()) != other
+    same, other = (plan_mix(docs, rotating_weight(), 1, 3, 16, 50, seed) for seed in (0, 1))
+    assert set(same.spans.collect()) == set(mix.spans.collect()) != set(other.spans.collect())
 
 
 def test_odd_long_and_repeated_rows():
     rows = [(n, text, "odd") for n, text in enumerate(ODD_TEXTS)] + [(20, None, "wordless")]
-    rows += [(21, "word " * 200_000, "long"), (None, "a b", None), (None, "c", None), (3, "d", None)]
+    rows += [(21, "word " * 200_000, "long")]
+    rows += [(None, "a b", None), (None, "c", None), (3, "d", None)]
     docs = samples.with_clashing_columns(documents(*rows, *rows), "taken", "weight")
     mix = plan_mix(docs, rotating_weight())
     assert_targets_are_met(words_taken(mix).collect(), rows)

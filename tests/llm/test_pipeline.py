@@ -26,7 +26,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     for _, stage in corpus_pipeline.STAGES:
         results.append(store(stage(spark, results[-1] if results else rows, corpus)))
     assert all(result.dtypes == rows.dtypes for result in results[:-1])
-    judged, trimmed, distinct, mixed = (rows_of(r, "doc_id", "text", "n_chars") for r in results[:4])
+    shown = ("doc_id", "text", "n_chars")
+    judged, trimmed, distinct, mixed = (rows_of(result, *shown) for result in results[:4])
 
     assert [row[0] for row in judged if row[0] is None or row[0] > 5000] == [None, 5001, 5001]
     assert 0.8 * docs.count() < len(judged) == len(trimmed)
