@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame
 from tillwind.queries import Query, plain_sql
 from tillwind.sources.datasets import SOURCE_TABLES
 
+# Under these settings Spark plans a few thousand rows as it would a large table.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a data folder's tables as views."""
@@ -34,12 +42,23 @@ def texts_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return rows_of(frame.select(*(frame[c].cast("string") for c in columns or frame.columns)))
 
 
-def physical_plan(frame: DataFrame) -> str:
+def physical_plan(frame: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
+        frame.explain(mode)
     return printed.getvalue()
 
 
+def final_plan(frame: DataFrame) -> list[str]:
+    """The steps that a collected frame really ran, without the initial plans that were revised."""
+    steps, skipped_from = [], None
+    for text in physical_plan(frame, "simple").splitlines():
+        depth = len(text) - len(text.lstrip(" :+-"))
+        if skipped_from is None or depth < skipped_from:
+            skipped_from = depth if "Initial Plan" in text else None
+            steps.append(text)
+    return steps
+
+
 def assert_matches_sql(frame: DataFrame, query: Query, data_dir: str) -> int:
     """Check a result against the query's plain SQL, and return its number of rows."""
     expected = duck(data_dir).sql(plain_sql(query)).to_arrow_table()

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.brute_force import lowest_connected, pagerank_scores
-from tests.compare import physical_plan, rows_of
+from tests.compare import AS_IF_LARGE, physical_plan, rows_of
 from tests.samples import frame
 from tillwind.operators.changes import changes_between
 from tillwind.operators.components import connected_components
@@ -54,17 +54,18 @@ def test_components_of_a_long_shuffled_chain_a_star_and_loops():
     assert rows_of(found) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
-@pytest.mark.parametrize("small_graph_rows", [0, 100], ids=["joins", "arrays"])
-def test_pagerank_solves_its_equations(small_graph_rows):
-    nodes, edges = [1, 2, 3, 4, 5], {(1, 2): 3, (1, 3): 1, (2, 1): 2, (3, 4): 1}
+@pytest.mark.parametrize(
+    "edges",
+    [{(1, 2): 3, (1, 3): 1, (2, 1): 2, (3, 4): 1}, {(n, n % 5 + 1): 1 for n in range(1, 6)}, {}],
+    ids=["dead ends", "ring", "no edges"],
+)
+def test_pagerank_solves_its_equations(edges):
+    nodes = [1, 2, 3, 4, 5]
     scores = pagerank(
         frame("node bigint", *zip(nodes)),
         frame("source bigint, target bigint, weight bigint", *[(*e, w) for e, w in edges.items()]),
-        damping=0.3,
-        tolerance=1e-5,
-        small_graph_rows=small_graph_rows,
     )
-    assert dict(rows_of(scores)) == pytest.approx(pagerank_scores(nodes, edges, 0.3), abs=1e-5)
+    assert dict(rows_of(scores)) == pytest.approx(pagerank_scores(nodes, edges), abs=1e-11)
 
 
 def test_gaps_are_filled_and_found_as_runs():
@@ -89,14 +90,8 @@ def test_snapshots_differ_by_their_net_changes():
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_between_two_groupings(spark, how):
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
     rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
-    with default_settings(spark, as_if_large):
+    with default_settings(spark, AS_IF_LARGE):
         joined = join_summary(rows, rows.groupBy("key").count(), ["key"], how).distinct()
         assert joined.toArrow().num_rows == 60_000
         assert "skew=true" in physical_plan(joined)

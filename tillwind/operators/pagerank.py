@@ -1,62 +1,76 @@
-"""Weighted PageRank.
+"""Weighted PageRank, by joins.
 
-Both ways of solving it iterate `mass = 1 + damping * received` and scale the masses to sum to 1 at
-the end. That equals letting nodes without edges pass their score to all nodes evenly.
+It iterates `mass = 1 + damping * received` and scales the masses to sum to 1 at the end. That
+equals letting nodes without edges pass their score to all nodes evenly.
 """
 
-import math
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwind.operators.frames import materialize, stack
+from tillwind.operators.skew import join_summary
 
-SMALL_GRAPH_ROWS = 500_000
+STEPS_PER_CYCLE = 8
 
 
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    small_graph_rows: int = SMALL_GRAPH_ROWS,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """A `score` for each `node`, from edges (`source`, `target`, `weight`) between those nodes.
 
-    The scores' errors add up to about `tolerance` at most. A graph that is counted and found small
-    (12 MB by default) is iterated as arrays, since a Spark job per step would be all overhead; any
-    other is iterated with joins. Pass stored frames: they are read more than once.
+    Steps run in cycles, whose results are stored, until the last step proves that the scores'
+    errors add up to at most `tolerance`. Each cycle starts from the blend of the previous one's
+    steps that is nearest to the fixed point, which saves most of them. Pass stored frames.
     """
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
-    is_small = nodes.count() + edges.count() <= small_graph_rows
-    solve = _solve_with_arrays if is_small else _solve_with_joins
-    return solve(nodes.select("node"), edges.select("source", "target", "weight"), damping, steps)
-
-
-def _solve_with_joins(nodes: DataFrame, edges: DataFrame, damping: float, steps: int) -> DataFrame:
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = materialize(
-        edges.join(outgoing, "source").selectExpr(
-            "source AS node", "target", f"{damping}D * weight / outgoing AS share"
-        )
+    shares = join_summary(edges, outgoing, ["source"]).selectExpr(
+        "source AS node", "target", f"{damping}D * weight / outgoing AS share"
     )
-    masses = base = nodes.withColumn("mass", F.lit(1.0))
-    for _ in range(steps):
-        received = shares.join(masses, "node").selectExpr("target AS node", "share * mass AS mass")
-        summed = stack([base, received]).groupBy("node").agg(F.sum("mass").alias("mass"))
-        masses = materialize(summed)
-    all_mass = masses.agg(F.sum("mass")).scalar()
-    return masses.select("node", (F.col("mass") / all_mass).alias("score"))
-
-
-def _solve_with_arrays(nodes: DataFrame, edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    ids = np.sort(nodes.toArrow()["node"].to_numpy())
-    source, target, weight = (column.to_numpy() for column in edges.toArrow().columns)
-    source, target = ids.searchsorted(source), ids.searchsorted(target)
-    share = damping * weight / np.bincount(source, weight, len(ids))[source]
-    mass = np.ones(len(ids))
-    for _ in range(steps):
-        mass = 1.0 + np.bincount(target, share * mass[source], len(ids))
-    return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "score": mass / mass.sum()}))
+    # A link without a share carries each node's earlier masses along through the join.
+    links = materialize(stack([shares, nodes.selectExpr("node", "node AS target")]))
+
+    masses, assured_change = nodes.selectExpr("node", f"{1 / (1 - damping)}D AS m0"), np.inf
+    while True:
+        for step in range(1, STEPS_PER_CYCLE + 1):
+            masses = _step(links, masses, step)
+        masses = materialize(masses)
+        all_mass, change, products = _progress(masses)
+        if 2 * change * damping / (1 - damping) <= tolerance * all_mass:
+            return masses.select("node", (F.col(f"m{STEPS_PER_CYCLE}") / all_mass).alias("score"))
+        # Blending is given up whenever it has done worse than plain steps are certain to.
+        weights = _best_blend(products) if change <= assured_change else np.eye(len(products))[-1]
+        assured_change = min(change, assured_change) * damping**STEPS_PER_CYCLE
+        masses = masses.selectExpr("node", f"{_blend(weights)} AS m0")
+
+
+def _step(links: DataFrame, masses: DataFrame, number: int) -> DataFrame:
+    """Add the column `m<number>` to the masses after 0, 1, ... steps."""
+    earlier = (F.expr(f"max(m{n}) FILTER (WHERE share IS NULL) AS m{n}") for n in range(number))
+    received = F.expr(f"1 + ifnull(sum(share * m{number - 1}), 0) AS m{number}")
+    return links.join(masses, "node").groupBy(F.col("target").alias("node")).agg(*earlier, received)
+
+
+def _progress(masses: DataFrame) -> tuple[float, float, np.ndarray]:
+    """All mass, how much of it the last step moved, and the inner products of the steps' moves."""
+    moves = [f"(m{n + 1} - m{n})" for n in range(STEPS_PER_CYCLE)]
+    products = [f"{one} * {other}" for one in moves for other in moves]
+    terms = [f"m{STEPS_PER_CYCLE}", f"abs({moves[-1]})", *products]
+    sums = masses.selectExpr(*(f"ifnull(sum({term}), 0)" for term in terms)).first()
+    return sums[0], sums[1], np.reshape(sums[2:], (len(moves), len(moves)))
+
+
+def _best_blend(products: np.ndarray) -> np.ndarray:
+    """Weights, summing to 1, under which the moves cancel best: reduced-rank extrapolation."""
+    scale = 1 / np.sqrt(np.diag(products))
+    steadied = products * np.outer(scale, scale) + 1e-14 * np.eye(len(products))
+    weights = scale * np.linalg.solve(steadied, scale)
+    return weights / weights.sum()
+
+
+def _blend(weights: Sequence[float]) -> str:
+    """The weighted masses, as a correction to the last, since large weights would magnify noise."""
+    last = f"m{len(weights)}"
+    return " + ".join([last, *(f"{w}D * (m{n} - {last})" for n, w in enumerate(weights[:-1], 1))])
