@@ -56,7 +56,16 @@ def test_sales_forecast_ignores_later_sales(spark, small_data):
 def test_idle_days_beat_a_constant_guess_and_ignore_later_orders(spark, rough_data):
     found = forecasts.truck_idle_day_model(spark, rough_data).toPandas()
     assert found.idle_probability.between(0, 1).all()
-    assert not found.duplicated(["truck_id", "date"]).any()
+    examples = duck(rough_data).sql(
+        """WITH sold AS (SELECT DISTINCT truck_id, order_ts::DATE AS date FROM order_header),
+           spans AS (SELECT truck_id, min(date) AS since, max(date) AS until FROM sold GROUP BY 1)
+           SELECT DISTINCT spans.truck_id, date_valid_std, sold.date IS NULL
+           FROM spans JOIN truck USING (truck_id)
+           JOIN history_day ON history_day.country = iso_country_code AND city_name = primary_city
+           LEFT JOIN sold ON sold.truck_id = spans.truck_id AND sold.date = date_valid_std
+           WHERE date_valid_std BETWEEN since AND until AND date_valid_std >= '2022-02-01'"""
+    )
+    assert sorted(zip(found.truck_id, found.date, found.idle)) == sorted(examples.fetchall())
     best_constant = squared_error(found.idle.mean(), found.idle)
     assert squared_error(found.idle_probability, found.idle) < 0.95 * best_constant
 
@@ -86,6 +95,14 @@ def test_churn_ranks_leavers_above_stayers_and_ignores_later_orders(spark, rough
 
 def test_segments_are_tight_and_settled(spark, rough_data):
     found = member_segments(spark, rough_data).toPandas()
+    members = duck(rough_data).sql(
+        """SELECT customer_id, count(*), coalesce(sum(order_total), 0),
+                  (SELECT max(order_ts)::DATE FROM order_header) - max(order_ts)::DATE
+           FROM order_header SEMI JOIN customer_loyalty USING (customer_id)
+           WHERE order_ts NOTNULL GROUP BY 1"""
+    )
+    exact = zip(found.customer_id, found.orders, found.spend, found.recency_days)
+    assert sorted(exact) == sorted(members.fetchall())
     spend = found.spend.astype(float).clip(lower=0)
     points = np.column_stack([np.log(found.orders), np.log1p(spend), found.recency_days])
     points = (points - points.mean(axis=0)) / points.std(axis=0)

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwind.operators.frames import materialize, spread, stack
-from tillwind.operators.ranks import top_per_group
+from tillwind.operators.skew import join_summary
 from tillwind.plans.menu.baskets import baskets_of, co_occurrences
 from tillwind.plans.parameters import TRAINING_END
 from tillwind.sources.datasets import read_tables
@@ -24,42 +24,58 @@ def tried_items(
     return baskets_of(purchases, "customer_id").join(cards, "customer_id", "left_semi")
 
 
-def affinities(tried: DataFrame) -> DataFrame:
-    """The share (`affinity`) of the buyers of `known_item` who also bought `menu_item_id`.
+def affinities(kinds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The model, from each distinct set of `items` and its `count`. The menu bounds its size.
 
-    Rows without a known item hold plain popularity. The menu bounds the size of this model.
+    First, one row with the ascending `catalog` of bought items and their `popularity`. Second, for
+    each `item`, the share of its buyers who also bought each item of the catalog, as `affinities`.
     """
-    pairs = materialize(co_occurrences(tried.groupBy("items").count()))
-    mirrored = pairs.where("item_a < item_b").toDF("item_b", "item_a", "together")
-    buyers = F.max("together").over(Window.partitionBy("item_a"))
-    conditional = stack([pairs, mirrored]).withColumn("affinity", F.col("together") / buyers)
-    popular = pairs.where("item_a = item_b").select(
-        "item_b", (F.log1p("together") * _POPULARITY_WEIGHT).alias("affinity")
+    pairs = materialize(co_occurrences(kinds))
+    catalog = (
+        pairs.where("item_a = item_b")
+        .agg(F.sort_array(F.collect_list(F.struct("item_a", "together"))).alias("bought"))
+        .selectExpr(
+            "bought.item_a AS catalog",
+            f"transform(bought.together, n -> log1p(n) * {_POPULARITY_WEIGHT}) AS popularity",
+        )
     )
-    return stack([conditional, popular]).selectExpr(
-        "item_a AS known_item", "item_b AS menu_item_id", "affinity"
+    rows = (
+        stack([pairs, pairs.where("item_a < item_b").toDF("item_b", "item_a", "together")])
+        .groupBy(F.col("item_a").alias("item"))
+        .agg(F.expr("map_from_entries(collect_list(struct(item_b, together))) AS buyers"))
+        .withColumn("catalog", catalog.select("catalog").scalar())
     )
+    shares = "transform(catalog, other -> ifnull(try_element_at(buyers, other), 0) / buyers[item])"
+    return catalog, materialize(rows.selectExpr("item", f"{shares} AS affinities"))
 
 
 def recommend(tried: DataFrame, count: int = 5) -> DataFrame:
     """Each member's best untried items, scored by their summed affinity to the tried ones.
 
-    Every item is scored for every member. Members are partitioned before that fan-out, so scores
-    are summed and ranked where they arise and never shuffled.
+    Each distinct set of tried items is scored once, by adding up one array per item. Only its best
+    few become rows, which are joined back to the members who have that set.
     """
     tried = materialize(tried)
-    model = materialize(affinities(tried))
-    history = spread(tried, "customer_id").selectExpr(
-        "customer_id", "explode(array_append(items, NULL)) AS item"
+    kinds = tried.groupBy("items").count()
+    catalog, model = affinities(kinds)
+    scores = "aggregate(terms, popularity, (sums, term) -> zip_with(sums, term, (a, b) -> a + b))"
+    options = f"zip_with({scores}, catalog, (score, id) -> struct(-score AS loss, id))"
+    untried = f"filter({options}, option -> NOT array_contains(items, option.id))"
+    best = materialize(
+        spread(kinds, "items")
+        .withColumn("item", F.explode("items"))
+        .join(model, "item")
+        .groupBy("items")
+        .agg(F.expr("sort_array(collect_list(struct(item, affinities))).affinities AS terms"))
+        .withColumns({name: catalog.select(name).scalar() for name in catalog.columns})
+        .selectExpr("items", f"slice(sort_array({untried}), 1, {count}) AS best")
     )
-    untried = (
-        history.join(model, F.expr("item <=> known_item"))
-        .groupBy("customer_id", "menu_item_id")
-        .agg(F.expr("sum(affinity) AS score"), F.expr("bool_or(item <=> menu_item_id) AS is_tried"))
-        .where("NOT is_tried")
+    return (
+        join_summary(tried, best, ["items"])
+        .selectExpr("customer_id", "posexplode(best)")
+        .selectExpr("customer_id", "pos + 1", "col.id", "-col.loss")
+        .toDF("customer_id", "position", "menu_item_id", "score")
     )
-    best = top_per_group(untried, ["customer_id"], count, F.desc("score"), F.asc("menu_item_id"))
-    return best.select("customer_id", "position", "menu_item_id", "score")
 
 
 def menu_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
