@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.compare import duck, rows_of
+from tests.compare import duck, rows_of, texts_of
 from tests.samples import ONE_CITY, header, source
 from tillwind.plans.sales import estimates
 
@@ -75,3 +75,10 @@ def test_quantiles_are_real_totals_of_about_the_right_rank(spark, rough_data):
         for share, value in zip(estimates.QUANTILES.values(), values):
             first, last = bisect_left(totals[truck], value) + 1, bisect_right(totals[truck], value)
             assert first <= last and first - slack <= share * count <= last + slack
+
+
+def test_a_total_of_eighteen_digits_is_its_own_quantile():
+    totals = ["12345678901234.5678", "-12345678901234.5679", "9999999999.9999"]
+    headers = [header(1, truck_id=n, order_total=total) for n, total in enumerate(totals)]
+    found = estimates.order_value_quantiles(source("order_header", *headers))
+    assert texts_of(found) == [(str(n), "1", *[total] * 3) for n, total in enumerate(totals)]

@@ -72,16 +72,25 @@ def rolling_customers(sketches: DataFrame, spans: Sequence[int] = (7, 28)) -> Da
 def order_value_quantiles(headers: DataFrame) -> DataFrame:
     """The estimated median and high end of each truck's order totals.
 
-    Each estimate is one of the totals, exactly so for those of up to 15 digits.
+    Each estimate is one of the totals. The sketch holds doubles, which keep 15 digits, so a longer
+    estimate is looked up again among the few totals that are so large.
     """
-    estimates = F.percentile_approx("order_total", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    orders = headers.where("truck_id IS NOT NULL AND order_total IS NOT NULL")
+    value = F.col("order_total").cast("double")
+    sketched = orders.groupBy("truck_id").agg(
+        F.count("*").alias("orders"),
+        F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates"),
+    )
+
+    def total_behind(estimate: Column) -> Column:
+        long_total = F.min(F.when(value == estimate, F.col("order_total")))
+        return F.coalesce(long_total, F.first(estimate).cast("decimal(38,4)"))
+
+    large = orders.where(~F.col("order_total").between(-(10**10), 10**10))
     return (
-        headers.where("truck_id IS NOT NULL AND order_total IS NOT NULL")
-        .groupBy("truck_id")
-        .agg(F.count("*").alias("orders"), estimates.alias("estimates"))
-        .selectExpr(
-            "truck_id", "orders", *(f"estimates[{i}] AS {name}" for i, name in enumerate(QUANTILES))
-        )
+        sketched.join(large, "truck_id", "left")
+        .groupBy("truck_id", "orders")
+        .agg(*(total_behind(F.col("estimates")[i]).alias(name) for i, name in enumerate(QUANTILES)))
     )
 
 
