@@ -100,7 +100,8 @@ def windiest_days(spark: SparkSession, data_dir: str, count: int = 20) -> DataFr
         """SELECT country, city_name, date_valid_std, max(max_wind_speed_100m_mph) AS peak_wind_mph
            FROM {history}
            GROUP BY ALL
-           ORDER BY peak_wind_mph DESC, date_valid_std, country, city_name
+           ORDER BY peak_wind_mph DESC NULLS LAST, date_valid_std NULLS LAST, country NULLS LAST,
+                    city_name NULLS LAST
            LIMIT :count""",
         {"count": count},
         history=read_table(spark, data_dir, "history_day"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwind.functions.aggregates import mean, total
+from tillwind.operators.frames import stack
 from tillwind.plans.explore.listings import largest_orders
 from tillwind.plans.impact.city_series import CITY, city_weather, truck_cities, truck_days
 from tillwind.sources.datasets import read_table, read_tables
@@ -19,7 +20,10 @@ def member_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def receipt_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its member's language, which is null for a guest."""
     headers, cards = read_tables(spark, data_dir, "order_header", "customer_loyalty")
-    return headers.join(cards, "customer_id", "left").select("order_id", "preferred_language")
+    # Guests skip the join, whose shuffle would put them all under one null key.
+    of_members = headers.where("customer_id IS NOT NULL").join(cards, "customer_id", "left")
+    orders = stack([of_members, headers.where("customer_id IS NULL")])
+    return orders.select("order_id", "preferred_language")
 
 
 def franchisee_sales_by_spot(spark: SparkSession, data_dir: str) -> DataFrame:

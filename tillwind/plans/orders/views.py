@@ -30,11 +30,12 @@ _LINE_COLUMNS = """
     children_count, gender, marital_status, menu_item_id, menu_item_name, quantity, unit_price,
     price, order_amount, order_tax_amount, order_discount_amount, order_total"""
 
-# Orders get their truck, spot and member before they meet their lines, so the largest table is
-# shuffled once and not again by customer. Small tables join one at a time: that way Spark knows
-# each one's size and broadcasts it while it is small. The large joins come straight off shuffles,
-# which lets adaptive execution split the guests' null key or a busy card.
-_ORDERS_AND_DISHES = """
+# Orders get their truck, spot and member before they meet their lines, so a filter on any of those
+# thins them first, and the largest table is shuffled once and not again by customer. Small tables
+# join one at a time: that way Spark knows each one's size and broadcasts it while it is small.
+# Guests skip the member join, whose shuffle would put them all under one null key; a join to no
+# rows gives them its columns and is optimized away. Adaptive execution splits a busy card.
+_ORDERS = """
     owners AS (
         SELECT franchise_id, first_name AS franchisee_first_name, last_name AS franchisee_last_name
         FROM {raw_pos}.franchise
@@ -47,24 +48,33 @@ _ORDERS_AND_DISHES = """
         SELECT * EXCEPT (location_id, customer_id), location_id AS spot_key, customer_id AS card_key
         FROM {raw_pos}.order_header
     ),
-    orders AS (
+    placed AS (
         SELECT * FROM headers
         JOIN {raw_pos}.truck USING (truck_id)
         JOIN owners USING (franchise_id)
         JOIN spots USING (spot_key)
-        LEFT JOIN members USING (card_key)
     ),
-    dishes AS (SELECT * FROM {raw_pos}.order_detail JOIN {raw_pos}.menu USING (menu_item_id))"""
+    orders AS (
+        SELECT * FROM placed LEFT JOIN members USING (card_key) WHERE card_key IS NOT NULL
+        UNION ALL
+        SELECT * FROM placed LEFT JOIN (SELECT * FROM members LIMIT 0) USING (card_key)
+        WHERE card_key IS NULL
+    )"""
 
 _ORDER_LINES_QUERY = f"""
-    WITH {_ORDERS_AND_DISHES}
-    SELECT {_LINE_COLUMNS} FROM orders JOIN dishes USING (order_id)"""
+    WITH {_ORDERS}
+    SELECT {_LINE_COLUMNS}
+    FROM orders
+    JOIN {{raw_pos}}.order_detail USING (order_id)
+    JOIN {{raw_pos}}.menu USING (menu_item_id)"""
 
 # The hash in the join keeps a hot order splittable, as in `join_summary`.
 _ORDER_SALES_QUERY = f"""
-    WITH {_ORDERS_AND_DISHES},
+    WITH {_ORDERS},
     bills AS (
-        SELECT order_id AS billed, count(*) AS lines, sum(price) AS sales FROM dishes GROUP BY ALL
+        SELECT order_id AS billed, count(*) AS lines, sum(price) AS sales
+        FROM {{raw_pos}}.order_detail JOIN {{raw_pos}}.menu USING (menu_item_id)
+        GROUP BY ALL
     )
     SELECT order_id, order_ts, truck_id, primary_city, country, customer_id, lines, sales
     FROM orders JOIN bills ON order_id = billed AND xxhash64(order_id) = xxhash64(billed)"""
@@ -100,9 +110,10 @@ def publish_order_lines(warehouse: Warehouse) -> None:
 
 
 def publish_order_sales(warehouse: Warehouse) -> None:
-    """Publish the order-line model summed per order, for reports that need no single lines.
+    """Publish the order-line model summed per order, for reports on all cities.
 
-    Its totals are the same, but lines are added up before they are shuffled.
+    Its totals are the same, but lines are added up before they are shuffled. A report on one city
+    is better served by the lines themselves, of which it keeps few.
     """
     comment = "Orders with their city and member, and the number and price of their lines"
     warehouse.publish_view(ORDER_SALES, comment, _ORDER_SALES_QUERY)
@@ -137,10 +148,9 @@ def publish_loyalty_metrics(warehouse: Warehouse) -> None:
 
 
 def order_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse with the order-line and order-sales views over a data folder."""
+    """A scratch warehouse with the order-line view over a data folder."""
     warehouse = Warehouse.scratch(spark).link(data_dir, *ORDER_SOURCES)
     publish_order_lines(warehouse)
-    publish_order_sales(warehouse)
     return warehouse
 
 

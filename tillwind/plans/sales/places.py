@@ -9,7 +9,13 @@ from tillwind.functions.aggregates import total
 from tillwind.functions.dates import date_spine, month_label, month_start
 from tillwind.operators.frames import materialize, stack
 from tillwind.operators.skew import repeated_keys
-from tillwind.plans.orders.views import ORDER_SALES, order_warehouse, ordered_between
+from tillwind.plans.orders.views import (
+    ORDER_LINES,
+    ORDER_SALES,
+    order_warehouse,
+    ordered_between,
+    publish_order_sales,
+)
 from tillwind.plans.parameters import FOCUS, Focus
 from tillwind.sources.warehouse import Warehouse
 
@@ -22,10 +28,10 @@ def city_sales_by_day(
     """A city's sales on each of `days` days, in order, with 0 where nothing sold."""
     period = ordered_between(start, start + timedelta(days))
     sales = (
-        warehouse.sql(f"SELECT * FROM {warehouse.name(ORDER_SALES)} WHERE {period}")
+        warehouse.sql(f"SELECT * FROM {warehouse.name(ORDER_LINES)} WHERE {period}")
         .where((F.col("country") == country) & (F.col("primary_city") == city))
         .groupBy(F.to_date("order_ts").alias("date"))
-        .agg(F.sum("sales").alias("sales"))
+        .agg(F.sum("price").alias("sales"))
     )
     return (
         date_spine(warehouse.spark, start, days)
@@ -73,4 +79,6 @@ def daily_sales_gap_filled(spark: SparkSession, data_dir: str, focus: Focus = FO
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and orders by country, city and month, with subtotals and a grand total."""
-    return roll_up(order_warehouse(spark, data_dir).read(ORDER_SALES))
+    warehouse = order_warehouse(spark, data_dir)
+    publish_order_sales(warehouse)
+    return roll_up(warehouse.read(ORDER_SALES))

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from tillwind.functions.dates import Month
 from tillwind.functions.units import register_conversions
-from tillwind.plans.orders.views import ORDER_SOURCES, ordered_between, publish_order_sales
+from tillwind.plans.orders.views import (
+    ORDER_SOURCES,
+    ordered_between,
+    publish_order_lines,
+    publish_order_sales,
+)
 from tillwind.plans.parameters import FOCUS, Focus
 from tillwind.plans.summary.city_days import CITY_DAY
 from tillwind.plans.weather.views import weather_warehouse
@@ -39,26 +44,31 @@ ALL_CITIES = TableSpec(
     partition_by=by_month("date"),
 )
 
-
-def _weather_by_city_day(condition: str) -> str:
-    # `avg` would round once on its own; this quotient has twenty decimals to round from.
-    means = ", ".join(
+# A city-day's aggregates of its readings, for `Warehouse.qualify`. `avg` would round once on its
+# own; these quotients have twenty decimals to round from.
+WEATHER_MEASURES = [
+    "count(*) AS readings",
+    *(
         f"CAST(try_divide(CAST(sum({x}) AS decimal(22,4)), count({x})) AS decimal(38,2)) AS {name}"
         for name, x in _MEANS.items()
-    )
+    ),
+    "max(max_wind_speed_100m_mph) AS max_wind_speed_100m_mph",
+]
+
+
+def _weather_by_city_day(condition: str) -> str:
     return f"""
-        SELECT date_valid_std AS date, city_name, country_desc, count(*) AS readings, {means},
-               max(max_wind_speed_100m_mph) AS max_wind_speed_100m_mph
+        SELECT date_valid_std AS date, city_name, country_desc, {", ".join(WEATHER_MEASURES)}
         FROM {{harmonized}}.daily_weather_v
         WHERE {condition}
         GROUP BY date_valid_std, city_name, country_desc"""
 
 
-def _sales_by_city_day(condition: str) -> str:
+def _sales_by_city_day(view: str, amount: str, condition: str) -> str:
     return f"""
         SELECT to_date(order_ts) AS date, primary_city AS city_name, country AS country_desc,
-               sum(sales) AS sales
-        FROM {{harmonized}}.order_sales_v
+               sum({amount}) AS sales
+        FROM {{harmonized}}.{view}
         WHERE {condition}
         GROUP BY ALL"""
 
@@ -77,11 +87,14 @@ def publish_weather_sales(
     By default `daily_sales` counts each sale once per reading of its day, as a plain join of lines
     to readings does and as existing reports expect. `count_sales_once` gives the true sales.
     """
+    # The days say which cities' orders matter, and they are the rows of the result. As one value,
+    # of at most a month's days for each served city, Spark computes them once for both uses.
+    days = f"(SELECT collect_list(struct(*)) FROM ({_weather_by_city_day(_IN_FOCUS)}))"
     sold_in_focus = f"""country = :country AND {ordered_between(focus.month.start, focus.month.end)}
-        AND primary_city IN (SELECT city_name FROM weather)"""
+        AND array_contains({days}.city_name, primary_city)"""
     query = f"""
-        WITH weather AS ({_weather_by_city_day(_IN_FOCUS)}),
-             sales AS ({_sales_by_city_day(sold_in_focus)})
+        WITH weather AS (SELECT inline(days) FROM (SELECT {days} AS days)),
+             sales AS ({_sales_by_city_day("orders_v", "price", sold_in_focus)})
         SELECT date, city_name, country_desc,
                zeroifnull(sales) * {1 if count_sales_once else "readings"} AS daily_sales,
                {", ".join(_MEANS)}, max_wind_speed_100m_mph
@@ -101,11 +114,12 @@ def publish_weather_sales(
 
 def build_all_cities(warehouse: Warehouse, month: Month | None = None) -> Table:
     """Store every served city's days, each sale counted once: all months, or one of them anew."""
+    publish_order_sales(warehouse)
     table = warehouse.table(ALL_CITIES)
     read = month.holds("date_valid_std") if month else "date_valid_std IS NOT NULL"
     sold = ordered_between(month.start, month.end) if month else "order_ts IS NOT NULL"
     weather = warehouse.sql(_weather_by_city_day(read))
-    sales = warehouse.sql(_sales_by_city_day(sold))
+    sales = warehouse.sql(_sales_by_city_day("order_sales_v", "sales", sold))
     days = weather.join(sales, CITY_DAY, "left").withColumn("daily_sales", F.zeroifnull("sales"))
     if month:
         table.overwrite_partitions(days, [str(month.start)])
@@ -115,9 +129,9 @@ def build_all_cities(warehouse: Warehouse, month: Month | None = None) -> Table:
 
 
 def modelled_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse over a data folder, with order sales, readings and unit conversions."""
+    """A scratch warehouse over a data folder, with order lines, readings and unit conversions."""
     warehouse = weather_warehouse(spark, data_dir).link(data_dir, *ORDER_SOURCES)
-    publish_order_sales(warehouse)
+    publish_order_lines(warehouse)
     register_conversions(warehouse)
     return warehouse
 
