@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -65,19 +67,22 @@ def warehouse(folder) -> Warehouse:
 
 @pytest.fixture
 def crash(monkeypatch):
-    """`with crash(n):` expects a failure, made up here, in place of the n-th table switch."""
+    """`with crash(n):` expects a failure, made up here, in place of the n-th commit to a table.
+
+    Another class's method can be named to fail instead.
+    """
 
     @contextmanager
-    def at_switch(number: int):
-        switch, calls = Table._switch, count(1)
+    def at_call(number: int, owner: type = Table, name: str = "commit"):
+        method, calls = getattr(owner, name), count(1)
 
-        def failing(table, state):
+        def failing(*args, **options):
             if next(calls) == number:
                 raise OSError("made-up crash")
-            switch(table, state)
+            return method(*args, **options)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
-            patch.setattr(Table, "_switch", failing)
+            patch.setattr(owner, name, failing)
             yield
 
-    return at_switch
+    return at_call

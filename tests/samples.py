@@ -32,7 +32,10 @@ ONE_CITY = {
     "postal_codes": [{"postal_code": c, "country": "DE", "city_name": "Hamburg"} for c in "12"],
 }
 
-_NEVER_NULL = {"change_id", "load_id", "ingested_at", "source_table", "change_action", "is_update"}
+_NEVER_NULL = {
+    *("change_id", "load_id", "ingested_at", "source_table", "change_action", "is_update"),
+    *("arrival_id", "arrived_at", "rate_id"),
+}
 
 
 def header(order_id, order_ts="2022-02-01 12:00:00", **others) -> dict:
@@ -69,6 +72,15 @@ def change(change_id, row, hours=0.0, action="INSERT", is_update=False) -> dict:
     }
 
 
+# The first order's line is ingested an hour after it, but delivered behind much later orders.
+OVERTAKEN_DELIVERIES = [
+    [change(1, header(1), 0)],
+    [change(3, header(2), 144), change(4, line(2, "4"), 144)],
+    [change(5, header(3), 145), change(6, line(3, "6"), 145)],
+    [change(2, line(1, "7"), 1)],
+]
+
+
 def arrow_table(ddl: str, rows: list) -> pa.Table:
     """Rows as dicts, in which missing columns are null, or tuples. Text is cast to the types."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
@@ -113,7 +125,7 @@ def roughened_copy(data_dir: str, target: Path) -> str:
     for name in SOURCE_TABLES:
         table = pq.read_table(Path(data_dir, f"{name}.parquet"))
         rows = table.to_pylist()
-        if name not in ("order_changes", "stage_records"):
+        if name not in ("order_changes", "stage_records", "exchange_rates", "weather_arrivals"):
             rows += chance.sample(rows, len(rows) // 20 + 1)
         if name != "stage_records":
             rows = [{column: roughen(column, v) for column, v in row.items()} for row in rows]

@@ -6,11 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import rows_of, texts_of
+from tests.compare import physical_plan, rows_of, texts_of
 from tests.samples import FEED_START, source, write_stage
 from tillwind.plans.ingest.loader import BadRecordsError, Loader
 from tillwind.plans.ingest.members import upsert_members
-from tillwind.plans.ingest.raw_zone import load_days_strictly, load_new_files, load_raw_zone
+from tillwind.plans.ingest.raw_zone import (
+    find_rejects,
+    load_days_strictly,
+    load_new_files,
+    load_raw_zone,
+)
+from tillwind.sources.csv_records import CsvFormat
 from tillwind.sources.deliveries import Delivery
 from tillwind.sources.schemas import CUSTOMER_LOYALTY, MENU, MENU_JSON, ORDER_DETAIL
 from tillwind.sources.stage import Stage
@@ -52,7 +58,7 @@ def test_reloading_replaces_the_table_and_accounts_for_every_record(stage, stage
         report = load_raw_zone(stage, warehouse, [ORDER_DETAIL, MENU])
         assert rows_of(report) == [("menu", 0, 0, 0), ("order_detail", 2, 4, 2)]
     odd_name = LINES + "day=1/50% a+b é.csv"
-    assert rows_of(warehouse.read("raw_pos.order_detail"), "order_detail_id", "file_path") == [
+    assert rows_of(warehouse.raw_table(ORDER_DETAIL).read(), "order_detail_id", "file_path") == [
         (1, odd_name),
         (1, odd_name),
         (2, LINES + "big.csv"),
@@ -132,15 +138,69 @@ def test_files_of_a_bulk_load_are_not_new(stage, stage_dir, warehouse):
     assert rows_of(warehouse.read("raw_pos.order_detail"), "order_detail_id") == [(1,), (2,)]
 
 
-def test_a_part_that_lands_after_its_file_was_loaded_is_loaded_too(stage, stage_dir, warehouse):
-    for name, line_id in {"a.csv": 1, "a.csv.part-00001": 2}.items():
-        write_stage(stage_dir, {LINES + name: lines_file(line_id)})
-        load_new_files(stage, warehouse, [ORDER_DETAIL])
+@pytest.mark.parametrize(
+    "first_load, later_load",
+    [
+        (load_raw_zone, load_new_files),
+        (load_days_strictly, load_days_strictly),
+        (load_new_files, load_days_strictly),
+        (load_new_files, load_new_files),
+    ],
+)
+def test_a_part_that_lands_late_is_loaded_once(stage, stage_dir, warehouse, first_load, later_load):
+    write_stage(stage_dir, {LINES + "a.csv": lines_file(1)})
+    first_load(stage, warehouse, [ORDER_DETAIL])
+    write_stage(stage_dir, {LINES + "a.csv.part-00001": lines_file(2)})
+    for _ in range(2):
+        later_load(stage, warehouse, [ORDER_DETAIL])
     assert rows_of(warehouse.read("raw_pos.order_detail"), "order_detail_id") == [(1,), (2,)]
 
 
+def test_the_loader_rejects_just_what_the_report_lists(warehouse):
+    rest = "," * 9
+    menu = [f"1,{rest}", f'2,a"b{rest}', f'3,c"d{rest}', "too,few", f'4,"open{rest}']
+    menu += [f'5,"open{rest}', f'6,{rest}"[\n]"junk', '7,"few\nfields"', f'8,{rest}"[\n1,\n2]"']
+    files = {
+        "raw_pos/menu/a.csv": menu,
+        "raw_pos/menu/b.csv": [f"\ufeff1,{rest}"],
+        LINES + "a.csv": lines_file("\ufeff1", "\ufeff2", 3).split(),
+    }
+    rows = [(path, n, FEED_START, text) for path in files for n, text in enumerate(files[path], 1)]
+    records, specs = source("stage_records", *rows), [MENU, ORDER_DETAIL]
+    report = load_raw_zone(Delivery(records, specs).land(), warehouse, specs)
+    assert rows_of(report) == [("menu", 2, 2, 8), ("order_detail", 1, 1, 2)]
+    one, other = (warehouse.read(f"raw_pos.{spec.name}_rejects") for spec in specs)
+    verdict = ("file_path", "reason", "column_name", "record_text")
+    assert rows_of(one.union(other), *verdict) == rows_of(find_rejects(records), *verdict)
+
+
+@pytest.mark.parametrize("load", [load_raw_zone, load_new_files])
+def test_files_in_another_format(stage, stage_dir, warehouse, load):
+    def file(*records: str) -> str:
+        return "".join(f"{text}\r\n" for text in ("\ufeffExport", "names", *records))
+
+    notes = ["it's", '"it\'s"', r"\N", "1,5", '"a|b"']
+    files = {f"{LINES}{n}.csv": file(f"{n}||||||||{note}") for n, note in enumerate(notes)}
+    files[LINES + "0.csv.part-00001"] = "5||||||||\r\nnames\r\n"
+    files["raw_pos/menu/a.csv"] = file('1||||||||||"[\r\n1]"', "2||||||||||it's")
+    write_stage(stage_dir, files)
+    load(Stage(stage.root, CsvFormat(2, "|", "it's", "\r\n")), warehouse, [ORDER_DETAIL, MENU])
+    lines = rows_of(warehouse.read("raw_pos.order_detail"))
+    assert [row[-1] for row in lines] == [None, "it's", r"\N", "1,5", "a|b", None]
+    assert rows_of(warehouse.read("raw_pos.order_detail_rejects"), "record_text") == [("names",)]
+    assert texts_of(warehouse.read("raw_pos.menu"), MENU_JSON) == [(None,), ("[1]",)]
+
+
+def test_the_plan_does_not_name_the_staged_files():
+    rows = [(f"{LINES}Odd Name {n}", 1, FEED_START, "record") for n in range(5)]
+    records = Delivery(source("stage_records", *rows), [ORDER_DETAIL]).land().records(ORDER_DETAIL)
+    assert rows_of(records, "file_path") == [row[:1] for row in rows]
+    assert "Odd Name" not in physical_plan(records)
+
+
 def test_unpacked_files_keep_their_paths_order_and_arrival():
     paths = [LINES + name for name in ("a/plain.csv", "../../out.csv", "_hidden", "a:b.csv.gz")]
+    paths += [LINES + name for name in ("é" * 300, "~/61~", "a.csv.part-00001")]
     records = [
         (path, number, FEED_START + timedelta(seconds=number), f"record {number:02d}")
         for number in range(12, 0, -1)

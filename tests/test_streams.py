@@ -4,13 +4,24 @@ from datetime import timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of, texts_of
-from tests.samples import FEED_START, ONE_CITY, change, data_folder, header, line, reading, source
+from tests.samples import (
+    FEED_START,
+    ONE_CITY,
+    OVERTAKEN_DELIVERIES,
+    change,
+    data_folder,
+    header,
+    line,
+    reading,
+    source,
+)
 from tillwind.plans.weather.views import weather_warehouse
-from tillwind.sources.datasets import read_table
+from tillwind.session import default_settings
+from tillwind.sources.datasets import BATCH_BYTES_SETTING, read_table
 from tillwind.sources.schemas import HISTORY_DAY
-from tillwind.sources.tables import Batch, Table
 from tillwind.streaming import city_sales, members, monitoring, orders, pairing, trucks, weather
 from tillwind.streaming.consumers import MicroBatchJob
 from tillwind.streaming.feed import ChangeFeed
@@ -32,6 +43,10 @@ JOBS = {
 }
 
 
+def one_truck():
+    return source("truck", *ONE_CITY["truck"])
+
+
 def refresh_and_crash(job: MicroBatchJob) -> None:
     """Let a job apply its next batch, then die before Spark records that."""
     apply = job.apply
@@ -64,19 +79,24 @@ def deliver(feed):
 
 
 @pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
-def test_three_runs_and_a_replay_equal_one_run(spark, rough_data, feed, query):
+def test_batches_out_of_order_and_a_replay_equal_one_run(spark, rough_data, feed, query):
     job_class, lookup, start = JOBS[query]
     read = partial(read_table, spark, rough_data)
     lookups = [partial(read, lookup)] if lookup else []
-    new_job = partial(job_class, feed.stream(), *lookups, feed.folder / "job")
+    with default_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        new_job = partial(job_class, feed.stream(), *lookups, feed.folder / "job")
     if start:
         new_job().backfill(read(start))
-    cuts = [FEED_START + timedelta(hours=hours) for hours in (61.54, 138.2)]
-    for run, _ in enumerate(feed.publish_in_steps(read("order_changes"), *cuts)):
-        if run == 1 and issubclass(job_class, MicroBatchJob):
-            refresh_and_crash(new_job())
-        else:
-            new_job().refresh_now()
+    early, late = (F.col("ingested_at") < FEED_START + timedelta(hours=h) for h in (61.54, 138.2))
+    feed.publish(read("order_changes").where(~early & late).coalesce(1))
+    if issubclass(job_class, MicroBatchJob):
+        refresh_and_crash(new_job())
+    else:
+        new_job().refresh_now()
+    for part in (~late, early):
+        feed.publish(read("order_changes").where(part).coalesce(1))
+    new_job().refresh_now()
+    assert (feed.folder / "job/checkpoint/commits").children() == ["0", "1", "2"]
     assert_matches_sql(new_job().result(), query, rough_data)
 
 
@@ -98,13 +118,19 @@ def test_a_day_apart_still_pairs_although_the_clocks_change(deliver, job_class,
     assert rows_of(result, "order_id") == list(zip(expected))
 
 
-def test_old_arrivals_are_let_go_while_recent_ones_still_pair(folder):
-    arrivals = pairing.Arrivals(folder)
-    batches = [change(1, header(1)), change(2, header(2), 239), change(3, line(2, "5"), 241)]
-    for number, row in enumerate(batches):
-        sales = arrivals.completed_sales(source("order_changes", row), Batch("till", number))
-    assert rows_of(sales, "price") == [(5,)]
-    assert rows_of(Table(folder, pairing.ARRIVALS).read(), "order_id") == [(2,), (2,)]
+@pytest.mark.parametrize(
+    "job_class, column, expected",
+    [
+        (pairing.OrderLinePairs, "price", [4, 6, 7]),
+        (pairing.UnmatchedChanges, "amount", []),
+        (partial(city_sales.CitySales, trucks=one_truck), "daily_sales", [17]),
+    ],
+)
+def test_a_line_delivered_days_late_still_pairs(deliver, monkeypatch, job_class, column, expected):
+    monkeypatch.setattr(pairing, "BATCHES_PER_COMPACTION", 1)
+    for changes in OVERTAKEN_DELIVERIES:
+        result = deliver(job_class, *changes)
+    assert rows_of(result, column) == list(zip(expected))
 
 
 def test_a_late_order_joins_two_sessions(deliver):

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.samples import frame
-from tillwind.operators.merge import RepeatedKeyError, adding, delete_where, merge_into
-from tillwind.operators.upserts import UpsertTable
-from tillwind.sources.paths import Pointer, checkpoint_folder, scratch_folder
-from tillwind.sources.tables import Batch, Table, TableSpec, by_month
+from tillwind.operators.merge import RepeatedKeyError, adding, delete_where, merge_into, upsert_into
+from tillwind.sources.paths import Pointer, SharedPath, checkpoint_folder, scratch_folder
+from tillwind.sources.tables import Batch, Table, TableSpec, by_id_block, by_month
 
 DDL = "day date, amount bigint"
 SPEC = TableSpec("takings", DDL, "analytics", by_month("day"))
@@ -40,12 +39,43 @@ def test_sql_sees_appends_replacements_and_drops(spark, warehouse, table):
     assert not table.exists() and not spark.catalog.tableExists(table.catalog_name)
 
 
-def test_a_table_can_be_overwritten_from_itself_without_disturbing_readers(table):
-    before = table.read()
-    table.overwrite(before.withColumn("amount", F.col("amount") + 1))
+def test_a_table_can_be_overwritten_from_itself_and_the_old_files_are_kept(tmp_path, table):
+    table.overwrite(table.read().withColumn("amount", F.col("amount") + 1))
     assert rows_of(table.read(), "amount") == [(11,), (21,)]
-    assert rows_of(before, "amount") == [(10,), (20,)]
-    assert len(table.unused_folders()) == 2
+    assert len(list(tmp_path.glob("**/done/*/_replaced/*/*.parquet"))) == 2
+
+
+def test_sql_inserts_by_position_and_jobs_merge_with_those_rows(spark, table):
+    spark.sql(f"INSERT INTO {table.catalog_name} VALUES (DATE '{MARCH}', 30), (NULL, 40)")
+    assert rows_of(table.read([str(MARCH)])) == [(MARCH, 30)]
+    merge_into(table, frame(DDL, (MARCH, 3)), ["day"], adding("amount"))
+    expected = [(None, 40), (JANUARY, 10), (FEBRUARY, 20), (MARCH, 33)]
+    assert rows_of(table.read()) == rows_of(spark.table(table.catalog_name)) == expected
+
+    spark.sql(f"INSERT INTO {table.catalog_name} SELECT * FROM {table.catalog_name}")
+    assert table.read().count() == 8
+    table.create()
+    assert table.read().isEmpty() and spark.table(table.catalog_name).isEmpty()
+
+
+@pytest.mark.parametrize("write", [Table.insert, Table.append])
+def test_defaults_and_lengths_hold_for_sql_and_for_jobs(warehouse, write):
+    rules = {"defaults": {"amount": "7"}, "lengths": {"code": 3}}
+    table = warehouse.table(TableSpec("codes", "code string, amount bigint", "analytics", **rules))
+    table.create()
+    with pytest.raises(Exception, match="(?i)exceeds.*length"):
+        write(table, frame("code string", ("EUR",), ("EURO",)))
+    write(table, frame("code string", ("€€€",), (None,)))
+    assert rows_of(warehouse.read("analytics.codes")) == [(None, 7), ("€€€", 7)]
+
+
+@pytest.mark.parametrize("failing_rename", [1, 2, 3, 4, 5])
+def test_a_merge_that_dies_at_any_rename_adds_once(warehouse, table, crash, failing_rename):
+    merge = (frame(DDL, (FEBRUARY, 5), (MARCH, 7)), ["day"], adding("amount"), Batch("till", 0))
+    with crash(failing_rename, SharedPath, "move_to"):
+        merge_into(table, *merge)
+    merge_into(warehouse.table(SPEC), *merge)
+    assert rows_of(warehouse.read("analytics.takings"), "amount") == [(7,), (10,), (25,)]
 
 
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
@@ -104,20 +134,17 @@ def test_delete_keeps_nulls_and_removes_an_emptied_partition(table):
     assert table.partitions() == {str(JANUARY)}
 
 
-@pytest.mark.parametrize("fold_every", [1, 2, 100])
-def test_upserts_read_the_same_whenever_they_are_folded(folder, fold_every):
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(folder):
     ddl = "id bigint, note string"
-    versioned = f"{ddl}, version bigint, is_deleted boolean"
-    table = UpsertTable(folder, TableSpec("notes", ddl), "id", fold_every)
-    table.overwrite(frame(ddl, (1, "a"), (1, "b"), (2, "c"), (2, "c"), (3, "d"), (None, "e")))
-    batches = [
-        [(1, "old", 1, False), (1, "new", 2, False), (3, "d", 3, True), (9, "x", 4, True)],
-        [(4, "gone", 5, False)],
-        [(4, "gone", 6, True), (3, "back", 7, False)],
-    ]
-    for number in (0, 1, 1, 2):
-        table.upsert(frame(versioned, *batches[number]), Batch("till", number))
-    assert rows_of(table.read()) == [(None, "e"), (1, "new"), (2, "c"), (2, "c"), (3, "back")]
+    table = Table(folder, TableSpec("notes", ddl, partition_by=by_id_block("id")))
+    table.append(frame(ddl, (2, "c"), (2, "c"), (None, "e"), (2**30, "far")))
+    untouched = set(table.read().inputFiles())
+    table.append(frame(ddl, (1, "a"), (1, "b"), (3, "d")).coalesce(1))
+    for note in ("new", "replayed"):
+        upsert_into(table, frame(ddl, (1, note), (-(2**63), note)), "id", batch=Batch("till", 0))
+    notes = [note for _, note in rows_of(table.read())]
+    assert notes == ["e", "new", "new", "c", "c", "d", "far"]
+    assert untouched < set(table.read().inputFiles())
 
 
 def test_a_pointer_gives_its_latest_value(folder):

@@ -1,15 +1,15 @@
-"""Merge, upsert and delete, as joins that rewrite only the partitions they touch.
+"""Merge, upsert and delete, as joins that rewrite only the partitions or files they touch.
 
 A table that is merged or upserted must be partitioned by something that its key determines.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwind.operators.frames import cached
-from tillwind.sources.tables import Batch, Table
+from tillwind.sources.tables import ROW_FILE, Batch, Table, by_id_block
 
 
 class RepeatedKeyError(ValueError):
@@ -78,13 +78,48 @@ def _touched_partitions(table: Table, source: DataFrame, keys: Sequence[str]) ->
     return [partition.name for partition in partitions]
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Put each source row in place of all target rows with its key, however many there are."""
-    return source.unionByName(target.join(source.select(key), key, "left_anti"))
+def id_ranges(rows: DataFrame, key: str) -> tuple[list[str], str]:
+    """The id blocks that the rows' keys lie in, and a condition for their range within each.
+
+    The condition reaches the Parquet scan, and a stray id widens only the range of its own block.
+    """
+    blocks = rows.where(f"{key} IS NOT NULL").groupBy(F.expr(by_id_block(key)))
+    ranges = blocks.agg(F.min(key), F.max(key)).collect()
+    within = " OR ".join(f"({key} >= {low} AND {key} <= {high})" for _, low, high in ranges)
+    return [str(block) for block, _, _ in ranges], within or "false"
+
+
+def upsert_into(
+    table: Table,
+    source: DataFrame,
+    key: str,
+    resolve: Callable[[DataFrame], DataFrame] | None = None,
+    batch: Batch | None = None,
+) -> None:
+    """Replace all stored rows of the source's keys, unless `batch` has been applied before.
+
+    The source takes their place, or what `resolve` makes of them. The table must be partitioned by
+    the key's id block. Only files that hold one of the keys are rewritten. `source` is read several
+    times; pass a stored frame.
+    """
+    if table.has_applied(batch):
+        return
+    blocks, in_range = id_ranges(source, key)
+    keys = source.select(key)
+    nearby = table.read(blocks).where(in_range).selectExpr(key, f"{ROW_FILE} AS file")
+    files = _distinct_files(nearby.join(keys, key, "left_semi"))
+    stored = table.read_files(files)
+    new = resolve(stored.join(keys, key, "left_semi")) if resolve else source
+    rows = table.spec.conform(new).unionByName(stored.join(keys, key, "left_anti"))
+    table.commit(table.draft(rows), files, batch)
 
 
 def delete_where(table: Table, condition: Column) -> None:
     """Delete the rows for which `condition` is true. Where it is null, the row stays."""
-    if touched := table.folders_with(condition):
-        kept = table.read_folders(touched).where(~condition.eqNullSafe(True))
-        table.publish(table.draft(kept), retiring=touched)
+    table.recover()
+    if files := _distinct_files(table.read().where(condition).selectExpr(f"{ROW_FILE} AS file")):
+        table.commit(table.draft(table.read_files(files).where(~condition.eqNullSafe(True))), files)
+
+
+def _distinct_files(rows: DataFrame) -> list[str]:
+    return [row.file for row in rows.select("file").distinct().collect()]

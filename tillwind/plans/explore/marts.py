@@ -31,17 +31,20 @@ def sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and new orders booked into a ledger, whose types cut them to days and cents."""
     headers, changes = read_tables(spark, data_dir, "order_header", "order_changes")
     ledger = Warehouse.scratch(spark).table(LEDGER)
+    ledger.create()
     for orders in (headers, new_headers(changes)):
-        ledger.append(orders.select("order_id", "order_ts", "order_total").toDF(*LEDGER.columns))
-    return ledger.read()
+        orders.select("order_id", "order_ts", "order_total").write.insertInto(ledger.catalog_name)
+    return spark.table(ledger.catalog_name)
 
 
 def refund_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """A case for each refund. The table's defaults open it and stamp it with the current time."""
     cases = Warehouse.scratch(spark).table(REFUND_CASES)
-    cases.append(read_table(spark, data_dir, "order_header").where("order_total < 0"))
+    cases.create()
+    refunds = read_table(spark, data_dir, "order_header").where("order_total < 0")
+    cases.insert(refunds.select("order_id", "order_total"))
     is_overdue = F.expr("opened_at < localtimestamp() - INTERVAL 7 DAYS")
-    return cases.read().withColumn("is_overdue", is_overdue).drop("opened_at")
+    return spark.table(cases.catalog_name).withColumn("is_overdue", is_overdue).drop("opened_at")
 
 
 def truck_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:

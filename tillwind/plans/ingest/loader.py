@@ -1,32 +1,34 @@
 """Load CSV records into a typed table, setting bad ones aside and noting each file's outcome."""
 
-from collections import defaultdict
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwind.sources.csv_records import parse_records
-from tillwind.sources.stage import Stage
-from tillwind.sources.tables import Batch, Draft, Table, TableSpec
+from tillwind.sources.csv_records import CsvFormat, parse_records
+from tillwind.sources.paths import SharedPath
+from tillwind.sources.schemas import ORDER_DETAIL, ORDER_HEADER
+from tillwind.sources.stage import STORED_FILE, Stage
+from tillwind.sources.tables import Batch, Table, TableSpec, partitions_in
 from tillwind.sources.warehouse import Warehouse
 from tillwind.streaming.consumers import MicroBatchJob
+from tillwind.streaming.feed import OrderStreams
 
 QUARANTINE = TableSpec(
     "rejects",
-    "file_path string, staged_at timestamp, reason string, column_name string, record_text string",
+    """file_path string, part_no int, staged_at timestamp, reason string, column_name string,
+    record_text string""",
 )
 
 LOAD_HISTORY = TableSpec(
     "loads",
-    """file_path string, table_name string, staged_at timestamp, run_no int, status string,
-    records bigint, rows_loaded bigint, rows_rejected bigint""",
+    """file_path string, part_no int, table_name string, staged_at timestamp, run_no int,
+    status string, records bigint, rows_loaded bigint, rows_rejected bigint""",
 )
 
 # The `run_no` of loads that take all files. Runs that take only new files count from 1.
 BULK_RUN = 0
 
-_REJECTED = "rejected"
 _ONE_LOAD = "1"
 
 
@@ -37,7 +39,7 @@ class BadRecordsError(ValueError):
 class Loader:
     """Fills one raw table. Beside it stand `<table>_rejects` and `<table>_loads`."""
 
-    def __init__(self, warehouse: Warehouse, spec: TableSpec):
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, file_format: CsvFormat = CsvFormat()):
         def companion(kind: TableSpec) -> Table:
             return warehouse.table(replace(kind, zone=spec.zone, name=f"{spec.name}_{kind.name}"))
 
@@ -45,24 +47,32 @@ class Loader:
         self.table = warehouse.raw_table(spec)
         self.quarantine = companion(QUARANTINE)
         self.history = companion(LOAD_HISTORY)
+        self._file_format = file_format
+        self._streams = OrderStreams(warehouse)
 
     def reset(self) -> None:
         """Replace the three tables with empty ones."""
         for table in (self.table, self.quarantine, self.history):
             table.create()
 
-    def reload(self, stage: Stage) -> None:
-        """Start afresh and load all of the dataset's files."""
-        self.reset()
-        self.load(stage.records(self.spec))
+    def loaded_files(self) -> DataFrame:
+        return self.history.read().where("status = 'loaded'").select(STORED_FILE)
 
     def load(self, records: DataFrame, run_no: int = BULK_RUN, batch: Batch | None = None) -> None:
-        """Append the good records, repeats included, and quarantine the bad ones."""
-        loads, verdicts = self._draft(records, _ONE_LOAD, batch)
-        for draft in loads.values():
-            good = {folder: part for folder, part in draft.items() if part != _REJECTED}
-            self.table.publish(good, batch=batch)
-        self._note(verdicts, F.lit(False), run_no, batch)
+        """Append the good records, repeats included, and quarantine the bad ones.
+
+        A `batch` is loaded at most once, and its orders also go onto the streams if those are open.
+        """
+        draft = self._sort_out(records, _ONE_LOAD)
+        outcomes = self._draft_outcomes(draft, F.lit(False), run_no)
+        good, bad = (draft / f"is_good={verdict}/load={_ONE_LOAD}" for verdict in ("true", "false"))
+        feed = self._streams.current() if batch else None
+        if feed and self.spec in (ORDER_HEADER, ORDER_DETAIL):
+            inserts = {self.spec.name: self.table.read_folder(good)}
+            feed.deliver(feed.draft_inserts(inserts, batch.name))
+        self.quarantine.commit(bad, batch=batch)
+        self.table.commit(good, batch=batch)
+        self.history.commit(outcomes, batch=batch)
 
     def load_strictly(self, records: DataFrame, load_key: str = _ONE_LOAD) -> None:
         """Append each load whole, or not at all if it has a bad record.
@@ -70,48 +80,39 @@ class Loader:
         A load is the records with one value of `load_key`, a SQL expression over `staged_at`.
         Raises `BadRecordsError` if any load failed, once the clean ones are in.
         """
-        loads, verdicts = self._draft(records, load_key)
-        failed = [name for name, draft in loads.items() if _REJECTED in draft.values()]
-        for name in loads.keys() - failed:
-            self.table.publish(loads[name])
-        self._note(verdicts, F.expr(f"string({load_key})").isin(failed), BULK_RUN)
+        draft = self._sort_out(records, load_key)
+        failed = partitions_in(draft / "is_good=false", "load")
+        clean = partitions_in(draft / "is_good=true", "load") - failed
+        outcomes = self._draft_outcomes(draft, F.expr(f"string({load_key})").isin(failed), BULK_RUN)
+        for name in failed:
+            self.quarantine.commit(draft / f"is_good=false/load={name}")
+        for name in clean:
+            self.table.commit(draft / f"is_good=true/load={name}")
+        self.history.commit(outcomes)
         if failed:
-            raise BadRecordsError(
-                f"{len(failed)} of {len(loads)} loads failed; see {self.quarantine.catalog_name}"
-            )
-
-    def _draft(
-        self, records: DataFrame, load_key: str, batch: Batch | None = None
-    ) -> tuple[dict[str, Draft], DataFrame]:
-        """Each load's draft, and the verdict on each record. Bad records are quarantined.
-
-        Good and bad records are written by the same job, so the text is parsed only once.
-        """
-        destination = f"IF(reason IS NULL, {self.spec.partition}, '{_REJECTED}')"
-        written = self.table.draft_as_is(
-            parse_records(records, self.spec).selectExpr(
-                *self.spec.columns,
-                "file_path",
-                "staged_at",
-                "reason",
-                "column_name",
-                "IF(reason IS NULL, NULL, record_text) AS record_text",
-                f"concat(string({load_key}), '_', {destination}) AS part",
-            )
-        )
-        loads = defaultdict(dict)
-        for folder, part in written.items():
-            load, _, partition = part.rpartition("_")
-            loads[load][folder] = partition
-        if rejected := [folder for folder, part in written.items() if part.endswith(_REJECTED)]:
-            self.quarantine.append(self.table.read_folders(rejected, QUARANTINE), batch)
-        return loads, self.table.read_folders(written, QUARANTINE)
-
-    def _note(
-        self, verdicts: DataFrame, failed: Column, run_no: int, batch: Batch | None = None
-    ) -> None:
-        outcomes = (
-            verdicts.groupBy("file_path", failed.alias("failed"))
+            share = f"{len(failed)} of {len(failed | clean)}"
+            raise BadRecordsError(f"{share} loads failed; see {self.quarantine.catalog_name}")
+
+    def _sort_out(self, records: DataFrame, load_key: str) -> SharedPath:
+        """Draft each load's good and bad records in one job, so the text is parsed only once."""
+        draft = self.table.new_draft()
+        parse_records(records, self.spec, self._file_format).selectExpr(
+            *self.spec.columns,
+            *STORED_FILE,
+            "staged_at",
+            "reason",
+            "column_name",
+            "IF(reason IS NULL, NULL, record_text) AS record_text",
+            "reason IS NULL AS is_good",
+            f"{load_key} AS load",
+            f"IF(reason IS NULL, {self.spec.partition}, {QUARANTINE.partition}) AS part",
+        ).write.partitionBy("is_good", "load", "part").parquet(str(draft))
+        return draft
+
+    def _draft_outcomes(self, draft: SharedPath, failed: Column, run_no: int) -> SharedPath:
+        return self.history.draft(
+            self.quarantine.read_folder(draft)
+            .groupBy(*STORED_FILE, failed.alias("failed"))
             .agg(
                 F.expr("min(staged_at) AS staged_at"),
                 F.expr("count(*) AS records"),
@@ -125,19 +126,27 @@ class Loader:
                 "IF(failed, 0, records - rows_rejected) AS rows_loaded",
             )
         )
-        self.history.append(outcomes, batch)
+
+
+def reload(stage: Stage, warehouse: Warehouse, spec: TableSpec) -> Loader:
+    """Start a dataset's tables afresh and load all of its files."""
+    loader = Loader(warehouse, spec, stage.file_format)
+    loader.reset()
+    loader.load(stage.records(spec))
+    return loader
 
 
 class NewFiles(MicroBatchJob):
-    """Loads a dataset's files as they land in the stage, each path exactly once."""
+    """Loads a dataset's files as they land in the stage, each one and each part exactly once."""
 
-    def __init__(self, loader: Loader, stage: Stage, run_no: int = 1):
-        super().__init__(stage.stream(loader.spec), loader.history.folder / "_new_files")
-        self._loader = loader
+    def __init__(self, stage: Stage, warehouse: Warehouse, spec: TableSpec, run_no: int = 1):
+        self.loader = Loader(warehouse, spec, stage.file_format)
+        super().__init__(stage.stream(spec), self.loader.history.folder / "_new_files")
+        self._stage = stage
         self._run_no = run_no
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        # The checkpoint knows the files of this stream, but not those of bulk loads.
-        loaded = self._loader.history.read().where(f"run_no = {BULK_RUN} AND status = 'loaded'")
-        new_records = rows.join(loaded, "file_path", "left_anti")
-        self._loader.load(new_records, run_no=self._run_no, batch=batch)
+        # The checkpoint knows the files of this stream, but not those of other loads.
+        records = self._stage.without_headers(rows)
+        new_records = records.join(self.loader.loaded_files(), STORED_FILE, "left_anti")
+        self.loader.load(new_records, run_no=self._run_no, batch=batch)

@@ -1,48 +1,64 @@
 """Upsert delivered loyalty records into the member table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwind.operators.changes import changes_between
 from tillwind.operators.frames import materialize
-from tillwind.operators.merge import upsert
+from tillwind.operators.merge import id_ranges, upsert_into
 from tillwind.operators.skew import last_per_key
 from tillwind.plans.ingest.loader import Loader
-from tillwind.sources.csv_records import parse_records
+from tillwind.plans.ingest.raw_zone import unpack_stage
+from tillwind.sources.csv_records import CsvFormat, parse_records
 from tillwind.sources.datasets import read_table
 from tillwind.sources.schemas import CUSTOMER_LOYALTY
-from tillwind.sources.stage import belongs_to
+from tillwind.sources.stage import STORED_FILE, belongs_to
 from tillwind.sources.warehouse import Warehouse
 
 
-def upsert_members(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def upsert_members(
+    warehouse: Warehouse, records: DataFrame, file_format: CsvFormat = CsvFormat()
+) -> DataFrame:
     """Put each member's latest good record in place of their stored rows; quarantine bad records.
 
-    `records` come from `Stage.ordered_records` or a `stage_records` table. Returns the `outcome`,
-    'updated' or 'inserted', of each delivered `customer_id`.
+    `records` are as from `Stage.ordered_records`. Returns the `outcome`, 'updated' or 'inserted',
+    of each delivered `customer_id`.
     """
     loader = Loader(warehouse, CUSTOMER_LOYALTY)
-    parsed = materialize(parse_records(records, CUSTOMER_LOYALTY))
+    loader.quarantine.recover()
+    loader.table.recover()
+    parsed = materialize(parse_records(records, CUSTOMER_LOYALTY, file_format))
     rejects = parsed.where("reason IS NOT NULL")
-    loader.quarantine.append(rejects.join(loader.quarantine.read(), "file_path", "left_anti"))
+    loader.quarantine.append(rejects.join(loader.quarantine.read(), STORED_FILE, "left_anti"))
 
     usable = parsed.where("reason IS NULL AND customer_id IS NOT NULL").drop("record_text")
-    latest = last_per_key(usable, "customer_id", ["staged_at", "file_path", "record_no"])
-    touched = loader.table.partitions_of(usable)
-    stored = loader.table.read(touched)
-    members = upsert(stored, latest.select(stored.columns), "customer_id")
-    loader.table.overwrite_partitions(members, touched)
-
-    known = stored.selectExpr("customer_id", "'updated' AS outcome").distinct()
-    delivered = usable.select("customer_id").distinct()
-    return delivered.join(known, "customer_id", "left").fillna({"outcome": "inserted"})
+    blocks, in_range = id_ranges(usable, "customer_id")
+    known = loader.table.read(blocks).where(in_range).select("customer_id").distinct()
+    latest = materialize(
+        last_per_key(usable, "customer_id", ["staged_at", "file_path", "record_no"])
+        .join(known.withColumn("outcome", F.lit("updated")), "customer_id", "left")
+        .fillna({"outcome": "inserted"})
+    )
+    upsert_into(loader.table, latest, "customer_id")
+    return latest.select("customer_id", "outcome")
 
 
 def member_upsert_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole member table after the staged records are upserted, with each row's outcome."""
     warehouse = Warehouse.scratch(spark).copy_in(data_dir, "customer_loyalty")
-    records = read_table(spark, data_dir, "stage_records").where(belongs_to(CUSTOMER_LOYALTY))
-    outcomes = upsert_members(warehouse, records)
-    members = warehouse.read("raw_customer.customer_loyalty").drop("file_path")
+    records = unpack_stage(spark, data_dir, CUSTOMER_LOYALTY).records(CUSTOMER_LOYALTY)
+    # A file has one time, but the delivery dates each record. Of equal records the last matters.
+    turns = (
+        read_table(spark, data_dir, "stage_records")
+        .where(belongs_to(CUSTOMER_LOYALTY))
+        .groupBy("file_path", "record_text")
+        .agg(F.max(F.struct("staged_at", "record_no")).alias("turn"))
+    )
+    dated = records.join(turns, ["file_path", "record_text"], "left").withColumns(
+        {"staged_at": F.coalesce("turn.staged_at", "staged_at"), "record_no": turns.turn.record_no}
+    )
+    outcomes = upsert_members(warehouse, dated)
+    members = warehouse.read("raw_customer.customer_loyalty")
     return members.join(outcomes, "customer_id", "left").fillna({"outcome": "unchanged"})
 
 

@@ -4,22 +4,23 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwind.functions.aggregates import total
 from tillwind.functions.dates import utc_date
 from tillwind.operators.frames import stack
-from tillwind.plans.ingest.loader import BadRecordsError, Loader, NewFiles
+from tillwind.plans.ingest.loader import LOAD_HISTORY, BadRecordsError, Loader, NewFiles, reload
 from tillwind.plans.parameters import LOADER_STOPPED_AT
 from tillwind.session import side_by_side
 from tillwind.sources.csv_records import bad_records
 from tillwind.sources.datasets import read_table
 from tillwind.sources.deliveries import Delivery
 from tillwind.sources.schemas import ORDER_DETAIL, ORDER_HEADER, RAW_TABLES
-from tillwind.sources.stage import Stage, belongs_to
+from tillwind.sources.stage import STORED_FILE, Stage, belongs_to
 from tillwind.sources.tables import TableSpec, by_utc_day
 from tillwind.sources.warehouse import Warehouse
+from tillwind.streaming.feed import OrderStreams
 
 log = logging.getLogger(__name__)
 
@@ -33,18 +34,19 @@ def load_raw_zone(
     stage: Stage, warehouse: Warehouse, specs: Sequence[TableSpec] = RAW_TABLES
 ) -> DataFrame:
     """Replace the raw tables with the stage's good records, and account for every record."""
+    spark = warehouse.spark
+    loaders = side_by_side(spark, lambda spec: reload(stage, warehouse, spec), specs)
+    names = spark.range(1).select(F.explode(F.lit([s.name for s in specs])).alias("table_name"))
+    history = LOAD_HISTORY.scan(spark, [loader.history.location for loader in loaders])
+    return (
+        stack([names, history])
+        .groupBy("table_name")
+        .agg(F.count_distinct("file_path").alias("files"), *_row_totals())
+    )
 
-    def reload(spec: TableSpec) -> DataFrame:
-        loader = Loader(warehouse, spec)
-        loader.reload(stage)
-        return loader.history.read().agg(
-            F.lit(spec.name).alias("table_name"),
-            F.count("*").alias("files"),
-            total("rows_loaded").alias("rows_loaded"),
-            total("rows_rejected").alias("rows_rejected"),
-        )
 
-    return stack(side_by_side(warehouse.spark, reload, specs))
+def _row_totals() -> list[Column]:
+    return [total(name).alias(name) for name in ("rows_loaded", "rows_rejected")]
 
 
 def load_days_strictly(
@@ -57,14 +59,15 @@ def load_days_strictly(
     """
 
     def load_days(spec: TableSpec) -> DataFrame:
-        loader = Loader(warehouse, spec)
+        loader = Loader(warehouse, spec, stage.file_format)
         if not loader.table.exists():
             loader.reset()
+        loader.table.recover()
+        loader.history.recover()
         earlier = loader.history.read()
         # After a crash the table may hold a load that the history has not heard of.
-        loaded = stack([earlier.where("status = 'loaded'"), loader.table.read()])
-        loaded_files = loaded.select("file_path").distinct()
-        records = stage.records(spec).join(loaded_files, "file_path", "left_anti")
+        loaded = loader.loaded_files().union(loader.table.read().select(STORED_FILE)).distinct()
+        records = stage.records(spec).join(loaded, STORED_FILE, "left_anti")
         try:
             loader.load_strictly(records, load_key=by_utc_day("staged_at"))
         except BadRecordsError as error:
@@ -75,7 +78,7 @@ def load_days_strictly(
         stack(side_by_side(warehouse.spark, load_days, specs))
         .groupBy("table_name", utc_date("staged_at").alias("staged_date"))
         .agg(
-            F.count("*").alias("files"),
+            F.count_distinct("file_path").alias("files"),
             F.sum("records").alias("records"),
             F.min("status").alias("status"),
             F.sum("rows_loaded").alias("rows_loaded"),
@@ -86,15 +89,22 @@ def load_days_strictly(
 def load_new_files(
     stage: Stage, warehouse: Warehouse, specs: Sequence[TableSpec] = RAW_TABLES, run_no: int = 1
 ) -> DataFrame:
-    """Load the files that have not been loaded yet. Returns the outcome of every file so far."""
+    """Load the files that have not been loaded yet. Returns the outcome of every file so far.
 
-    def catch_up(spec: TableSpec) -> DataFrame:
-        loader = Loader(warehouse, spec)
-        NewFiles(loader, stage, run_no).refresh_now()
-        return loader.history.read()
+    New orders and lines also go onto the warehouse's streams, if those are open.
+    """
 
-    history = stack(side_by_side(warehouse.spark, catch_up, specs))
-    return history.select("file_path", "table_name", "run_no", "rows_loaded", "rows_rejected")
+    def catch_up(spec: TableSpec) -> DataFrame:
+        job = NewFiles(stage, warehouse, spec, run_no)
+        job.refresh_now()
+        return job.loader.history.read()
+
+    if OrderStreams(warehouse).current():
+        # Both order tables write to the one feed, so they take turns.
+        history = stack(map(catch_up, specs))
+    else:
+        history = stack(side_by_side(warehouse.spark, catch_up, specs))
+    return history.groupBy("file_path", "table_name", "run_no").agg(*_row_totals())
 
 
 def find_rejects(records: DataFrame) -> DataFrame:

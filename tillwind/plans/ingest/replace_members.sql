@@ -1,2 +1,2 @@
 -- uses: load_loyalty_members
-SELECT * FROM load_loyalty_members
+SELECT * EXCLUDE (file_path) FROM load_loyalty_members

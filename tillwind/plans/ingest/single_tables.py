@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwind.functions.variants import array_at, boolean_at, integer_at
-from tillwind.plans.ingest.loader import Loader
+from tillwind.plans.ingest.loader import Loader, reload
 from tillwind.plans.ingest.raw_zone import load_raw_zone, unpack_stage
 from tillwind.sources.csv_records import parse_records
 from tillwind.sources.schemas import CUSTOMER_LOYALTY, MENU, MENU_JSON, ORDER_DETAIL, ORDER_HEADER
@@ -14,9 +14,8 @@ from tillwind.sources.warehouse import Warehouse
 
 def load_dataset(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A dataset's good records as read back from their new table, with their `file_path`."""
-    loader = Loader(Warehouse.scratch(spark), spec)
-    loader.reload(unpack_stage(spark, data_dir, spec))
-    return loader.table.read()
+    loader = reload(unpack_stage(spark, data_dir, spec), Warehouse.scratch(spark), spec)
+    return loader.table.read().drop("part_no")
 
 
 def load_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +64,13 @@ def top_up_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored order lines with the staged ones loaded on top."""
     loader = Loader(Warehouse.scratch(spark).copy_in(data_dir, "order_detail"), ORDER_DETAIL)
     loader.load(unpack_stage(spark, data_dir, ORDER_DETAIL).records(ORDER_DETAIL))
-    return loader.table.read()
+    return loader.table.read().drop("part_no")
 
 
 def replace_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """What SQL sees of a copy of the member table once a reload has replaced its rows."""
     warehouse = Warehouse.scratch(spark).copy_in(data_dir, "customer_loyalty")
-    Loader(warehouse, CUSTOMER_LOYALTY).reload(unpack_stage(spark, data_dir, CUSTOMER_LOYALTY))
+    reload(unpack_stage(spark, data_dir, CUSTOMER_LOYALTY), warehouse, CUSTOMER_LOYALTY)
     return warehouse.read("raw_customer.customer_loyalty")
 
 

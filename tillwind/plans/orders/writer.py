@@ -1,19 +1,13 @@
-"""Change the order tables so that headers, lines and the change streams always end up agreeing."""
+"""Append orders so that headers, lines and the change streams always end up agreeing."""
 
-from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillwind.operators.frames import stack
-from tillwind.sources.paths import Pointer
-from tillwind.sources.schemas import ORDER_CHANGES, ORDER_DETAIL, ORDER_HEADER
-from tillwind.sources.tables import Batch, Draft, Table
+from tillwind.sources.paths import Pointer, SharedPath
+from tillwind.sources.schemas import ORDER_DETAIL, ORDER_HEADER
 from tillwind.sources.warehouse import Warehouse
-from tillwind.streaming.feed import ChangeFeed, OrderStreams
-
-_WRITER = "order_writer"
+from tillwind.streaming.feed import OrderStreams
 
 
 class Orders(NamedTuple):
@@ -21,99 +15,37 @@ class Orders(NamedTuple):
     lines: DataFrame
 
 
-class _Edit(NamedTuple):
-    table_name: str
-    draft: Draft
-    retiring: Sequence[str] = ()
-
-
 class OrderWriter:
-    """Writes to a warehouse's order tables and, while they are open, records that on its streams.
+    """Appends to a warehouse's order tables and, while they are open, to its streams.
 
-    All rows are written out of sight first, and a note is made of what is to be published. If the
-    publishing is cut short, `recover`, or the next write, finishes it.
+    All rows are drafted before any is committed, so `recover` can finish an interrupted append.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.headers = warehouse.raw_table(ORDER_HEADER)
         self.lines = warehouse.raw_table(ORDER_DETAIL)
-        self._tables = {table.spec.name: table for table in (self.headers, self.lines)}
         self._streams = OrderStreams(warehouse)
         self._unfinished = Pointer(warehouse.root / "_unfinished_write")
 
     def insert(self, orders: Orders) -> Orders:
         """Append headers and lines as one load, and return them as read back."""
         self.recover()
-        headers, lines = self.headers.draft(orders.headers), self.lines.draft(orders.lines)
-        written = Orders(self.headers.read_folders(headers), self.lines.read_folders(lines))
-        # Lines go first: no model shows them until their header is there.
-        self._commit(
-            [_Edit(ORDER_DETAIL.name, lines), _Edit(ORDER_HEADER.name, headers)],
-            _as_changes(self.headers, written.headers, "INSERT"),
-            _as_changes(self.lines, written.lines, "INSERT"),
-        )
-        return written
-
-    def update(self, table: Table, condition: Column, values: Mapping[str, Column]) -> None:
-        """Set columns in the rows of `headers` or `lines` for which `condition` is true."""
-        touched, matching, others = self._split(table, condition)
-        updated = table.draft(matching.withColumns(dict(values)))
-        self._commit(
-            [_Edit(table.spec.name, table.draft(others) | updated, touched)],
-            _as_changes(table, matching, "DELETE", is_update=True),
-            _as_changes(table, table.read_folders(updated), "INSERT", is_update=True),
-        )
-
-    def delete(self, table: Table, condition: Column) -> None:
-        """Delete the rows of `headers` or `lines` for which `condition` is true."""
-        touched, matching, others = self._split(table, condition)
-        edit = _Edit(table.spec.name, table.draft(others), touched)
-        self._commit([edit], _as_changes(table, matching, "DELETE"))
-
-    def recover(self) -> None:
-        """Finish the write that was cut short, if there is one."""
-        if write := self._unfinished.get():
-            for name, draft, retiring in write["edits"]:
-                self._tables[name].publish(draft, retiring, Batch(_WRITER, write["number"]))
-            if write["delivery"] and (feed := self._streams.current()):
-                feed.deliver(write["delivery"])
-            self._unfinished.set(None)
-
-    def _split(self, table: Table, condition: Column) -> tuple[list[str], DataFrame, DataFrame]:
-        """The folders with a matching row, their matching rows and their other rows."""
-        self.recover()
-        touched = table.folders_with(condition)
-        rows = table.read_folders(touched)
-        return touched, rows.where(condition), rows.where(~condition.eqNullSafe(True))
-
-    def _commit(self, edits: list[_Edit], *changes: DataFrame) -> None:
+        tables = (self.headers, self.lines)
+        drafts = [table.draft(rows) for table, rows in zip(tables, orders)]
+        files = [draft.files_in(*draft.children()) for draft in drafts]
+        added = {table.spec.name: table.read_folder(draft) for table, draft in zip(tables, drafts)}
         feed = self._streams.current()
-        self._unfinished.set(
-            {
-                "number": 1 + max(table.last_applied(_WRITER) for table in self._tables.values()),
-                "edits": edits,
-                "delivery": feed.draft(_as_next_load(feed, changes)) if feed else None,
-            }
-        )
+        self._unfinished.set([*map(str, drafts), feed.draft_inserts(added) if feed else None])
         self.recover()
+        return Orders(*(table.read_files(names) for table, names in zip(tables, files)))
 
-
-def _as_changes(table: Table, rows: DataFrame, action: str, is_update: bool = False) -> DataFrame:
-    return rows.selectExpr(
-        "*",
-        f"'{table.spec.name}' AS source_table",
-        f"'{action}' AS change_action",
-        f"{is_update} AS is_update",
-    )
-
-
-def _as_next_load(feed: ChangeFeed, changes: Sequence[DataFrame]) -> DataFrame:
-    """Number changes, in the order given, above all that the feed has. The ids leave gaps."""
-    last_change, last_load = feed.last_ids()
-    return stack([ORDER_CHANGES.empty(feed.spark), *changes]).withColumns(
-        {
-            "change_id": F.monotonically_increasing_id() + (last_change + 1),
-            "load_id": F.lit(last_load + 1),
-            "ingested_at": F.current_timestamp(),
-        }
-    )
+    def recover(self) -> None:
+        """Finish the append that was cut short, if there is one."""
+        if unfinished := self._unfinished.get():
+            headers, lines, changes = unfinished
+            # Lines go first: no model shows them until their header is there.
+            for table, draft in ((self.lines, lines), (self.headers, headers)):
+                table.commit(SharedPath.of(table.spark, draft))
+            if changes and (feed := self._streams.current()):
+                feed.deliver(changes)
+            self._unfinished.set(None)

@@ -19,6 +19,7 @@ FOCUS = Focus("Germany", "Hamburg", Month(2022, 2))
 # Fixed clocks make a run repeatable. Jobs that are given None use the current time.
 BACKFILL_CLOCK = datetime(2022, 3, 7)
 REFRESH_CLOCK = datetime(2022, 3, 14)
+LATE_WEATHER_CLOCK = datetime(2022, 3, 18)
 
 # Where the jobs that work through a recorded stage or feed in several runs make their breaks.
 LOADER_STOPPED_AT = datetime(2022, 3, 9, tzinfo=timezone.utc)

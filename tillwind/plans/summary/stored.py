@@ -30,6 +30,7 @@ SUMMARY = TableSpec(
     zone="harmonized",
     partition_by=by_month("date"),
     defaults={"last_updated": "localtimestamp()", "sales_remainder": "0"},
+    hidden=["sales_remainder"],
 )
 
 
@@ -53,7 +54,7 @@ def backfill(warehouse: Warehouse, focus: Focus = FOCUS, clock: datetime | None
     days = warehouse.read(publish_weather_sales(warehouse, focus))
     table = warehouse.table(SUMMARY)
     table.create()
-    table.append(_stamped(days, clock))
+    table.insert(_stamped(days, clock))
 
 
 def add_sales(
@@ -64,7 +65,7 @@ def add_sales(
     if not table.exists():
         raise NotSetUpError(f"{table.catalog_name} has been dropped or was never backfilled")
     source = days.withColumns({name: F.expr(sql) for name, sql in _rounded("daily_sales").items()})
-    exact_total = """(target.daily_sales + target.sales_remainder
+    exact_total = """(target.daily_sales + ifnull(target.sales_remainder, 0.0)
         + source.daily_sales + source.sales_remainder)"""
     merge_into(table, _stamped(source, clock), CITY_DAY, _rounded(exact_total), batch)
 

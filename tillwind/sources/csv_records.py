@@ -1,21 +1,20 @@
 r"""Type and validate CSV records against a table's declared schema, with Spark SQL expressions.
 
-The format: no header, commas, optional double quotes with inner quotes doubled, spaces kept. An
-unquoted empty field or \N is null and "" is empty text.
+A field may be in double quotes, with inner quotes doubled, and spaces are kept. An unquoted field
+that is empty or the null marker is null, and "" is empty text. `CsvFormat` has the other choices.
 
 Spark's CSV reader is too forgiving to tell good records from bad: it repairs stray quotes, takes
 `1e3` and `1,20` for money, reads a quoted "\N" as null and cannot name the column at fault.
 """
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from tillwind.sources.schemas import DAY_PATTERN, TIME_PATTERN
 from tillwind.sources.tables import TableSpec
 
-# Quantifiers are possessive so that a very long field cannot overflow the matcher's stack.
-FIELD_PATTERN = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\n]*+)'
-RECORD_PATTERN = f"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+"
-
 # How a value of each type must be written. The cast then judges its range.
 _NOTATION = {
     "bigint": "-?[0-9]+",
@@ -25,17 +24,58 @@ _NOTATION = {
     "timestamp_ntz": f"{DAY_PATTERN} {TIME_PATTERN}",
 }
 
-# Most records have no quotes and only need splitting. Wrong quoting gives null. Unquoting in one
-# loop rather than column by column keeps the generated code small enough for the JVM to compile.
-_FIELDS = rf"""
-    transform(
-        CASE WHEN NOT contains(record_text, '"') THEN split(record_text, ',')
-             WHEN record_text RLIKE r'\A{RECORD_PATTERN}\z'
-             THEN regexp_extract_all(record_text || ',', r'({FIELD_PATTERN}),')
-        END,
-        f -> CASE WHEN startswith(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"')
-                  WHEN f NOT IN ('', r'\N') THEN f
-             END)"""
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How the files of a stage are written. `header_lines` are skipped at each file's start."""
+
+    header_lines: int = 0
+    delimiter: str = ","
+    null_marker: str = r"\N"
+    line_end: str = "\n"
+
+    def __post_init__(self):
+        if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
+            raise ValueError("the delimiter must be one character, and no quote or line break")
+        if self.line_end not in ("\n", "\r\n", "\r") or self.header_lines < 0:
+            raise ValueError("lines end in LF, CRLF or CR, and header_lines cannot be negative")
+
+    @property
+    def field_pattern(self) -> str:
+        # Quantifiers are possessive so that a very long field cannot overflow the matcher's stack.
+        ends = literal_pattern(self.delimiter + self.line_end)
+        return rf'(?:"[^"]*+(?:""[^"]*+)*+"|[^"{ends}]*+)'
+
+
+def literal_pattern(text: str) -> str:
+    """A pattern for just this text, which is safe inside a SQL string and a character class."""
+    return "".join(rf"\x{{{ord(character):x}}}" for character in text)
+
+
+def _sql_text(text: str) -> str:
+    return f"string(X'{text.encode().hex()}')"
+
+
+def _fields(file_format: CsvFormat) -> str:
+    """The unquoted fields of `record_text`, or null if its quoting is wrong.
+
+    Most records have no quotes and only need splitting, which is quickest with the delimiter as its
+    own pattern. Unquoting in one loop rather than column by column keeps the generated code small
+    enough for the JVM to compile.
+    """
+    field, delimiter = file_format.field_pattern, file_format.delimiter
+    between = literal_pattern(delimiter)
+    return rf"""
+        transform(
+            CASE WHEN NOT contains(record_text, '"')
+                 THEN split(record_text, {_sql_text(re.escape(delimiter))})
+                 WHEN record_text RLIKE r'\A{field}(?:{between}{field})*+\z'
+                 THEN regexp_extract_all(
+                     record_text || {_sql_text(delimiter)}, r'({field}){between}')
+            END,
+            f -> CASE WHEN startswith(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"')
+                      WHEN f NOT IN ('', {_sql_text(file_format.null_marker)}) THEN f
+                 END)"""
 
 
 def _typed(text: str, kind: str) -> str:
@@ -55,12 +95,16 @@ def _typed(text: str, kind: str) -> str:
 def _misfit(column: str, spec: TableSpec) -> str:
     """The condition that a field holds something, but nothing its column accepts."""
     fits = [f"{column} IS NOT NULL", spec.checks.get(column, "true")]
+    if column in spec.lengths:
+        fits.append(f"length({column}) <= {spec.lengths[column]}")
     if spec.types[column] == "double":
         fits.append(f"abs({column}) < double('infinity')")
     return f"text_{column} IS NOT NULL AND NOT ({' AND '.join(fits)})"
 
 
-def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
+def parse_records(
+    records: DataFrame, spec: TableSpec, file_format: CsvFormat = CsvFormat()
+) -> DataFrame:
     """Add to each row the typed fields of its `record_text`, by position, and a verdict.
 
     `reason` is null for a good record, 'malformed' for wrong quoting or a wrong number of fields,
@@ -72,10 +116,10 @@ def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     first_misfit = " ".join(
         f"WHEN {_misfit(c, spec)} THEN '{c}'"
         for c, kind in spec.types.items()
-        if kind != "string" or c in spec.checks
+        if kind != "string" or c in spec.checks or c in spec.lengths
     )
     return (
-        records.selectExpr("*", f"{_FIELDS} AS fields")
+        records.selectExpr("*", f"{_fields(file_format)} AS fields")
         .selectExpr(*kept, f"NOT array_size(fields) <=> {len(texts)} AS malformed", *texts)
         .selectExpr("*", *values)
         .selectExpr("*", f"CASE WHEN malformed THEN NULL {first_misfit} END AS column_name")

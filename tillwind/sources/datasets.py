@@ -3,9 +3,14 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillwind.sources import schemas
 
+# How many bytes of files a stream takes at once. A larger backlog becomes several micro-batches.
+BATCH_BYTES_SETTING = "spark.tillwind.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 64 << 30
+
 SOURCE_TABLES = {
     "order_header": schemas.ORDER_HEADER,
     "order_detail": schemas.ORDER_DETAIL,
@@ -20,6 +25,8 @@ SOURCE_TABLES = {
     "postal_codes": schemas.POSTAL_CODES,
     "order_changes": schemas.ORDER_CHANGES,
     "stage_records": schemas.STAGE_RECORDS,
+    "weather_arrivals": schemas.WEATHER_ARRIVALS,
+    "exchange_rates": schemas.EXCHANGE_RATES,
 }
 
 
@@ -33,8 +40,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file however old, in micro-batches of a bounded size."""
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    # By default Spark would pass over a file that is dated a week before the newest one.
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a source table as a stream: the files it has now, then each one that is added."""
     # Spark streams from a single file only if its path is written as a pattern.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SOURCE_TABLES[name].ddl).parquet(pattern)
+    return file_stream(spark).schema(SOURCE_TABLES[name].ddl).parquet(pattern)

@@ -1,6 +1,5 @@
 """Lay out a delivery that is packed into a `stage_records` table as the files of a stage."""
 
-import re
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -8,24 +7,14 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwind.sources.paths import SharedPath, scratch_folder
-from tillwind.sources.stage import Stage, prefix_of
+from tillwind.sources.stage import BYTE_ORDER_MARK, Stage, prefix_of, stored_path
 from tillwind.sources.tables import TableSpec
 
 RECORDS_PER_PART = 250_000
 
-# Other paths could lead out of the stage, be hidden from Spark or be taken for compressed files.
-_PLAIN_PATH = re.compile(r"(?:[a-z0-9][\w-]{0,99}/)+[a-z0-9][\w-]{0,99}\.csv", re.ASCII)
-
 _FILE_ID = "xxhash64(file_path) AS file"
 
 
-def _stored_path(file_path: str, file_id: int) -> str:
-    if _PLAIN_PATH.fullmatch(file_path):
-        return file_path
-    zone, table, _ = file_path.split("/", 2)
-    return f"{zone}/{table}/file{file_id}.txt"
-
-
 class Delivery:
     """The files of some datasets, on their way into a new stage.
 
@@ -42,11 +31,9 @@ class Delivery:
         )
         self._unpacked = _write_parts(parts)
         self._waiting = _list_parts(parts)
-        stored = {_stored_path(part.file_path, part.file): part.file_path for part in self._waiting}
-        renamed = {name: file_path for name, file_path in stored.items() if name != file_path}
         root = scratch_folder(records.sparkSession)
         root.make_folder()
-        self.stage = Stage(root, renamed)
+        self.stage = Stage(root)
 
     def land(self, before: datetime | None = None) -> Stage:
         """Let the files arrive that were staged before an instant, or all that are left."""
@@ -57,18 +44,23 @@ class Delivery:
             folder = self._unpacked / f"file={file}/part={part}"
             (written,) = (folder / name for name in folder.children())
             written.set_modified(millis)
-            suffix = f".part-{part:05d}" if part else ""
-            written.move_to(self.stage.root / (_stored_path(file_path, file) + suffix))
+            written.move_to(self.stage.root / stored_path(file_path, part))
         return self.stage
 
 
 def _write_parts(parts: DataFrame) -> SharedPath:
-    """Write each part's records, in order, as the one file of a folder `file=<id>/part=<n>`."""
+    """Write each part's records, in order, as the one file of a folder `file=<id>/part=<n>`.
+
+    Text that itself starts like a byte-order mark gets one in front, so that it is read back whole.
+    """
     folder = scratch_folder(parts.sparkSession)
+    text = F.col("record_text")
+    is_first = F.row_number().over(Window.partitionBy("file", "part").orderBy("record_no")) == 1
+    mark = F.when(is_first & text.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
     (
-        parts.repartition("file", "part")
+        parts.select("file", "part", "record_no", F.concat_ws("", mark, text).alias("line"))
         .sortWithinPartitions("file", "part", "record_no")
-        .select("file", "part", "record_text")
+        .drop("record_no")
         .write.partitionBy("file", "part")
         .option("maxRecordsPerFile", 0)
         .text(str(folder), compression="none", lineSep="\n")

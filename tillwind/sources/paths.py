@@ -1,6 +1,6 @@
 """Paths on storage that the whole cluster shares, reached through Hadoop's FileSystem API.
 
-There is deliberately no way to delete here: jobs only ever add files.
+There is deliberately no way to delete here: jobs only ever add and rename files.
 """
 
 from __future__ import annotations
@@ -69,6 +69,10 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files_in(self, *folders: str) -> list[str]:
+        """What these subfolders hold, as paths from here."""
+        return [f"{folder}/{name}" for folder in folders for name in (self / folder).children()]
+
     def last_number(self, prefix: str = "") -> int:
         """The highest of the children numbered 1, 2, 3, ..., or 0; found without listing them."""
 
@@ -97,8 +101,7 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create the file; it must not exist yet."""
-        stream = self._fs.create(self._path, False)
+        stream = self._fs.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
@@ -107,10 +110,7 @@ class SharedPath:
 
 @dataclass(frozen=True)
 class Pointer:
-    """A small JSON value that changes in one step, kept as numbered files of which the last counts.
-
-    It says which folders are current, so that a job can write new ones at leisure and then switch.
-    """
+    """A small JSON value that changes in one step, kept as numbered files; the last counts."""
 
     folder: SharedPath
 

@@ -12,7 +12,7 @@ COUNTRY = TableSpec(
     """country_id bigint, country string, iso_currency string, iso_country string,
     city_id bigint, city string, city_population string""",
     zone="raw_pos",
-    checks={"iso_currency": "length(iso_currency) <= 3", "iso_country": "length(iso_country) <= 2"},
+    lengths={"iso_currency": 3, "iso_country": 2},
 )
 
 FRANCHISE = TableSpec(
@@ -62,8 +62,8 @@ ORDER_HEADER = TableSpec(
     checks={
         "shift_start_time": rf"shift_start_time RLIKE r'\A{TIME_PATTERN}\z'",
         "shift_end_time": rf"shift_end_time RLIKE r'\A{TIME_PATTERN}\z'",
-        "order_currency": "length(order_currency) <= 3",
     },
+    lengths={"order_currency": 3},
 )
 
 ORDER_DETAIL = TableSpec(
@@ -105,6 +105,16 @@ HISTORY_DAY = TableSpec(
     zone="weather",
 )
 
+# The vendor's rows with the time at which each was delivered, on the same clock as the changes.
+WEATHER_ARRIVALS = TableSpec(
+    "weather_arrivals", f"arrival_id bigint, arrived_at timestamp, {HISTORY_DAY.ddl}"
+)
+
+# Quotes are numbered in the order of their publication.
+EXCHANGE_RATES = TableSpec(
+    "exchange_rates", "rate_id bigint, currency string, rate_date date, usd_per_unit decimal(12,6)"
+)
+
 POSTAL_CODES = TableSpec(
     "postal_codes", "postal_code string, country string, city_name string", zone="weather"
 )

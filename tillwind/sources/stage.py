@@ -1,24 +1,41 @@
 """The stage: a folder where CSV files land, each dataset under `<zone>/<table>/`.
 
 A file is known by its path within the stage and arrives at its modification time. A large file may
-come cut at record ends into `NAME`, `NAME.part-00001`, `NAME.part-00002`, ..., which count as the
-one file `NAME`.
+come cut at record ends into `NAME`, `NAME.part-00001`, `NAME.part-00002`, ..., which are reported
+as the one file `NAME` but may arrive and be loaded apart. A leading byte-order mark is not text.
 """
 
-from collections.abc import Mapping
+import re
+from textwrap import wrap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwind.sources.csv_records import FIELD_PATTERN, RECORD_PATTERN
+from tillwind.sources.csv_records import CsvFormat, literal_pattern
+from tillwind.sources.datasets import file_stream
 from tillwind.sources.paths import SharedPath
 from tillwind.sources.tables import TableSpec
 
+BYTE_ORDER_MARK = "\ufeff"
+
+# What tells one physical file from another.
+STORED_FILE = ["file_path", "part_no"]
+
 _NO_RECORDS = TableSpec(
     "records",
-    "file_path string, staged_at timestamp, record_text string, file_split struct<start:bigint>",
+    "file_path string, part_no int, split_start bigint, staged_at timestamp, record_text string",
 )
 
+# Other paths could lead out of the stage, be hidden from Spark or be taken for compressed files.
+_PLAIN_PATH = re.compile(r"(?:[a-z0-9][\w=-]{0,99}/)+[a-z0-9][\w-]{0,99}\.csv", re.ASCII)
+
+_PART = "[.]part-([0-9]{1,9})$"
+_TRUE_PATH = """
+    CASE WHEN endswith(path, '~') AND path RLIKE '^[^/]+/[^/]+/~/[0-9a-f/]+~$'
+         THEN string(unhex(replace(split_part(path, '~', 2), '/', '')))
+         ELSE path
+    END"""
+
 
 def prefix_of(spec: TableSpec) -> str:
     """Where a dataset's files lie in a stage."""
@@ -30,74 +47,107 @@ def belongs_to(spec: TableSpec) -> Column:
     return F.col("file_path").startswith(prefix_of(spec))
 
 
+def stored_path(file_path: str, part_no: int = 0) -> str:
+    """Where to put a file so that a stage reports it by this path. Odd paths are spelled in hex."""
+    if not _PLAIN_PATH.fullmatch(file_path):
+        zone, table, _ = file_path.split("/", 2)
+        file_path = "/".join([zone, table, "~", *wrap(file_path.encode().hex(), 200)]) + "~"
+    return f"{file_path}.part-{part_no:05d}" if part_no else file_path
+
+
 def _spans_lines(spec: TableSpec) -> bool:
     """Only JSON fields may hold line breaks. Other datasets are read in splits, in parallel."""
     return "variant" in spec.types.values()
 
 
-def _next_record_pattern(spec: TableSpec) -> str:
-    """Matches a file's next record. A stray quote spoils only the lines up to a whole one."""
-    end = r"(?:\n|\z)"
-    whole = f"{FIELD_PATTERN}(?:,{FIELD_PATTERN}){{{len(spec.columns) - 1}}}{end}"
-    spoiled = rf"[^\n]*+(?:\n(?!{whole}|\z)[^\n]*+)*+"
-    return rf"(?!\z)({RECORD_PATTERN}|{spoiled}){end}"
+def _next_record_pattern(spec: TableSpec, file_format: CsvFormat) -> str:
+    """Matches a file's next record.
 
-
-def _text_options(spec: TableSpec) -> dict:
-    return {"recursiveFileLookup": True, "wholetext": _spans_lines(spec), "lineSep": "\n"}
+    A spoiled record ends with its line, unless a field that began with a quote is still open. Even
+    then it ends before a line that is a whole record or starts with an id.
+    """
+    field = file_format.field_pattern
+    between, line_end = map(literal_pattern, (file_format.delimiter, file_format.line_end))
+    end = rf"(?:{line_end}|\z)"
+    whole = f"{field}(?:{between}{field}){{{len(spec.columns) - 1}}}(?={end})"
+    goes_on = rf"{line_end}(?!{whole}|-?[0-9]+{between}|\z)"
+    quoted = rf'"(?:[^"{line_end}]++|""|{goes_on}|(?!{line_end})[^"])*+'
+    loose = rf"(?:{quoted})?+(?:[^{between}{line_end}]++|(?!{line_end})[^{between}])*+"
+    return rf"(?!\z)({whole}|{loose}(?:{between}{loose})*+){end}"
 
 
 class Stage:
-    """Reads staged files as records: `file_path`, `staged_at`, `record_text` and `file_split`.
+    """Reads staged files as records: `file_path`, `part_no`, `staged_at` and `record_text`."""
 
-    `true_paths` gives the paths by which to report files that had to be stored under another.
-    """
-
-    def __init__(self, root: SharedPath, true_paths: Mapping[str, str] | None = None):
+    def __init__(self, root: SharedPath, file_format: CsvFormat = CsvFormat()):
         if not root.exists():
             # Taking a mistyped folder for an empty stage would let a reload empty the tables.
             raise FileNotFoundError(f"there is no stage at {root}")
         self.spark = root.spark
         self.root = root
-        self._true_paths = dict(true_paths or {})
+        self.file_format = file_format
 
     def records(self, spec: TableSpec) -> DataFrame:
         """The records of all of a dataset's files."""
-        folder = self.root / prefix_of(spec)
-        if not folder.exists():
-            return _NO_RECORDS.empty(self.spark)
-        return self._as_records(self.spark.read.text(str(folder), **_text_options(spec)), spec)
+        return self.without_headers(self._lines(spec))
 
     def ordered_records(self, spec: TableSpec) -> DataFrame:
         """`records` with a `record_no` that sorts each file's records in their written order."""
-        position = F.struct("file_split", F.monotonically_increasing_id().alias("row"))
-        return self.records(spec).withColumn("record_no", position)
+        position = F.struct("part_no", "split_start", F.monotonically_increasing_id().alias("row"))
+        return self.without_headers(self._lines(spec).withColumn("record_no", position))
 
     def stream(self, spec: TableSpec) -> DataFrame:
-        """`records` as a stream of the files that land."""
-        # By default Spark would pass over a file that is dated a week before the newest one.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        """The files that land, as a stream. Pass each micro-batch through `without_headers`."""
         # As a pattern, the folder need not exist yet.
         pattern = str(self.root / spec.zone / f"{{{spec.name}}}")
-        return self._as_records(reader.text(pattern, **_text_options(spec)), spec)
+        return self._as_records(file_stream(self.spark).text(pattern, **self._options(spec)), spec)
+
+    def without_headers(self, lines: DataFrame) -> DataFrame:
+        """Drop each file's header lines. If the format has any, this shuffles by file split."""
+        if not self.file_format.header_lines:
+            return lines
+        in_split = Window.partitionBy(*STORED_FILE, "split_start").orderBy("row")
+        return (
+            lines.withColumn("row", F.monotonically_increasing_id())
+            .withColumn("row", F.row_number().over(in_split))
+            .where(f"part_no > 0 OR split_start > 0 OR row > {self.file_format.header_lines}")
+            .drop("row")
+        )
+
+    def _options(self, spec: TableSpec) -> dict:
+        line_end = self.file_format.line_end
+        return {"recursiveFileLookup": True, "wholetext": _spans_lines(spec), "lineSep": line_end}
+
+    def _lines(self, spec: TableSpec) -> DataFrame:
+        folder = self.root / prefix_of(spec)
+        if not folder.exists():
+            return _NO_RECORDS.empty(self.spark)
+        return self._as_records(self.spark.read.text(str(folder), **self._options(spec)), spec)
 
     def _as_records(self, text: DataFrame, spec: TableSpec) -> DataFrame:
         record = F.col("value")
         if _spans_lines(spec):
-            record = F.explode(F.regexp_extract_all(record, F.lit(_next_record_pattern(spec))))
+            # Spark drops the mark by itself only when it reads line by line.
+            unmarked = F.regexp_replace(record, rf"\A{BYTE_ORDER_MARK}", "")
+            pattern = _next_record_pattern(spec, self.file_format)
+            record = F.explode(F.regexp_extract_all(unmarked, F.lit(pattern)))
         root = self.root.url_encoded + "/"
-        records = (
+        return (
             text.select(record.alias("record_text"), "_metadata.*", F.lit(root).alias("root"))
             .selectExpr("*", "substr(file_path, instr(file_path, root) + length(root)) AS url")
             .selectExpr(
-                "*", "IF(contains(url, '%'), url_decode(replace(url, '+', '%2B')), url) AS path"
+                "*", "IF(contains(url, '%'), url_decode(replace(url, '+', '%2B')), url) AS name"
+            )
+            .selectExpr(
+                "*",
+                f"IF(contains(name, '.part-'), regexp_replace(name, '{_PART}', ''), name) AS path",
+                f"IF(contains(name, '.part-'), regexp_extract(name, '{_PART}'), '') AS part",
             )
             .selectExpr(
-                """IF(contains(path, '.part-'), regexp_replace(path, '[.]part-[0-9]+$', ''), path)
-                AS file_path""",
+                f"{_TRUE_PATH} AS file_path",
+                "IF(part = '', 0, int(part)) AS part_no",
+                "file_block_start AS split_start",
                 "file_modification_time AS staged_at",
                 "record_text",
-                "struct(file_name, file_block_start) AS file_split",
             )
         )
-        return records.replace(self._true_paths, subset=["file_path"])

@@ -1,23 +1,29 @@
-"""Typed Parquet tables that are changed by write-then-publish.
+"""Typed Parquet tables, and the replay-safe step by which jobs change them.
 
-Plain Parquet has no MERGE or DELETE, and overwriting a folder in place loses rows if the job dies.
-So Spark writes every change to a new folder, and the table's pointer then switches to it. Readers
-see all of a change or none, and a micro-batch that is delivered twice is recognised by its number.
-A table has one writer at a time.
+A table is one Parquet folder, which SQL reads and inserts into like any other. But plain Parquet
+has no MERGE or DELETE, and a micro-batch may come twice. So a job has Spark write its change
+beside the table, and commits it by renames that the next writer finishes after a crash. A table has
+one writer at a time, and a reader may meet a change that is half made.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwind.sources.paths import Pointer, SharedPath, unique_name
+from tillwind.sources.paths import SharedPath, unique_name
+
+# A stored row's file, as `Table.read_files` and `Table.commit` name it.
+ROW_FILE = "url_decode(regexp_extract(input_file_name(), '((?:part=[^/]+/)?[^/]+)$'))"
 
 ID_BLOCK_WIDTH = 2**24
 ID_BLOCKS = 64
@@ -42,8 +48,9 @@ def by_id_block(column: str) -> str:
 class TableSpec:
     """What a table holds. All expressions are Spark SQL.
 
-    `checks` are conditions that a loaded value must meet beyond fitting its type; `defaults` fill
-    the columns that a write omits.
+    No write may exceed the `lengths` of text columns, and `defaults` fill the columns that a write
+    omits. `checks` are further conditions on values that are loaded from files. `hidden` columns
+    are the jobs' own bookkeeping: SQL does not see them, and leaves them null.
     """
 
     name: str
@@ -52,6 +59,8 @@ class TableSpec:
     partition_by: str = "'all'"
     checks: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
+    lengths: Mapping[str, int] = field(default_factory=dict)
+    hidden: Collection[str] = ()
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -66,190 +75,213 @@ class TableSpec:
         """The expression that names a row's partition."""
         return f"coalesce(CAST({self.partition_by} AS string), 'none')"
 
+    @property
+    def declaration(self) -> str:
+        """The columns as CREATE TABLE takes them."""
+        kinds = self.types | {name: f"varchar({limit})" for name, limit in self.lengths.items()}
+        return ", ".join(
+            f"{c} {kind} DEFAULT {self.defaults[c]}" if c in self.defaults else f"{c} {kind}"
+            for c, kind in kinds.items()
+            if c not in self.hidden
+        )
+
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Pick the table's columns by name and cast them to its types."""
+        """Pick the table's columns by name and cast them to its types. Overlong text fails."""
         given = set(rows.columns)
         omitted = {name: value for name, value in self.defaults.items() if name not in given}
-        return rows.selectExpr(
-            *(f"CAST({omitted.get(c, c)} AS {kind}) AS {c}" for c, kind in self.types.items())
-        )
+        values = {c: f"CAST({omitted.get(c, c)} AS {kind})" for c, kind in self.types.items()}
+        for c, limit in self.lengths.items():
+            refusal = f"raise_error('{self.name}.{c} exceeds its length of {limit}')"
+            values[c] = f"IF(length({values[c]}) > {limit}, {refusal}, {values[c]})"
+        return rows.selectExpr(*(f"{value} AS {c}" for c, value in values.items()))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop the joins and unions that use it."""
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {c}" for c, kind in self.types.items())
         return spark.sql(f"SELECT {nulls} WHERE false")
 
-    def scan(self, spark: SparkSession, paths: Collection[str], **options: str) -> DataFrame:
+    def scan(self, spark: SparkSession, paths: Collection[SharedPath]) -> DataFrame:
         """These columns of the Parquet files under `paths`, of which there may be none."""
         if not paths:
             return self.empty(spark)
-        return spark.read.schema(self.ddl).options(**options).parquet(*paths)
+        return spark.read.schema(self.ddl).parquet(*map(str, paths), recursiveFileLookup=True)
 
 
 class Batch(NamedTuple):
-    """Identifies one unit of work. A writer's numbers only go up."""
+    """Identifies one unit of work, such as a micro-batch of a stream."""
 
     writer: str
     number: int
 
+    @property
+    def name(self) -> str:
+        return f"{hashlib.sha256(self.writer.encode()).hexdigest()[:16]}-{self.number}"
+
 
-# The folders that one write filled, each with the name of its partition.
-Draft = dict[str, str]
+def partitions_in(folder: SharedPath, column: str = "part") -> set[str]:
+    """The values of a partition column that have a subfolder."""
+    prefix = f"{column}="
+    return {unquote(name[len(prefix) :]) for name in folder.children() if name.startswith(prefix)}
 
 
 class Table:
-    """The table `spec`, stored under `parent`, and known to SQL as `catalog_name` if it has one."""
+    """The table `spec`, stored under `parent`, and known to SQL as `catalog_name` if it has one.
+
+    Jobs put each partition's rows in a subfolder of `location`. SQL inserts put theirs beside those
+    folders, and the next rewrite of any partition sorts them in. Replaced files are kept in `done`.
+    """
 
     def __init__(self, parent: SharedPath, spec: TableSpec, catalog_name: str | None = None):
         self.spark = parent.spark
-        self.folder = parent / spec.name
         self.spec = spec
         self.catalog_name = catalog_name
-        self._pointer = Pointer(self.folder / "_published")
+        self.folder = parent / spec.name
+        self.location = self.folder / "rows"
+        self._pending = self.folder / "pending"
+        self._done = self.folder / "done"
 
     def exists(self) -> bool:
-        return self._pointer.get() is not None
+        return self.location.exists()
 
     def create(self) -> None:
         """Start empty, in place of whatever rows and columns the table had."""
-        self._show_in_catalog(None)
-        self._switch({"folders": {}, "applied": {}})
+        self.drop()
+        self.location.make_folder()
+        self.register()
 
     def drop(self) -> None:
-        """Withdraw the table, if there is one. Its files stay; see `unused_folders`."""
+        """Withdraw the table, if there is one."""
+        self.recover()
+        if self.catalog_name:
+            unlink_table(self.spark, self.catalog_name)
         if self.exists():
-            self._switch(None)
+            self.location.move_to(self._done / unique_name() / "_replaced")
 
     def register(self) -> None:
-        """Show the table, if there is one, in this session's catalog."""
-        if state := self._pointer.get():
-            self._show_in_catalog(state)
+        """Have this session's catalog show the table, if there is one, as it is now."""
+        if not (self.catalog_name and self.exists()):
+            return
+        if self.spark.catalog.tableExists(self.catalog_name):
+            self.spark.catalog.refreshTable(self.catalog_name)
+        else:
+            statement = f"""CREATE TABLE {self.catalog_name} ({self.spec.declaration})
+                USING parquet OPTIONS (recursiveFileLookup true) LOCATION :location"""
+            self.spark.sql(statement, {"location": str(self.location)})
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some partitions of it, as published now; later changes do not show."""
-        return self.read_folders(self._folders(partitions))
+        """The rows that the table, or some partitions, have now. Valid until they are replaced."""
+        if partitions is None:
+            return self.read_folder(self.location)
+        folders, inserted = self._entries(partitions)
+        rows = self.read_files(folders + inserted)
+        return rows.where(F.expr(self.spec.partition).isin(*partitions)) if inserted else rows
+
+    def read_files(self, names: Iterable[str]) -> DataFrame:
+        return self.spec.scan(self.spark, [self.location / name for name in names])
 
-    def read_folders(self, folders: Iterable[str], spec: TableSpec | None = None) -> DataFrame:
-        """The rows of some folders, published or not, with the table's columns or `spec`'s."""
-        return (spec or self.spec).scan(self.spark, [str(self.folder / f) for f in folders])
+    def read_folder(self, folder: SharedPath) -> DataFrame:
+        """The rows of a draft, or of any other folder that has the table's columns."""
+        return self.spec.scan(self.spark, [folder] if folder.exists() else [])
 
     def partitions(self) -> set[str]:
-        return set(self._state()["folders"].values())
+        names = partitions_in(self.location)
+        return {name for name in names if (self.location / f"part={name}").children()}
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` belong to."""
         return [row[0] for row in rows.selectExpr(self.spec.partition).distinct().collect()]
 
-    def folders_with(self, condition: Column) -> list[str]:
-        """The published folders that hold a row for which `condition` is true."""
-        folder = "regexp_extract(input_file_name(), '([^/]+/[^/]+)/[^/]+$')"
-        found = self.read().where(condition).selectExpr(folder).distinct()
-        return [unquote(row[0]) for row in found.collect()]
-
-    def unused_folders(self) -> list[str]:
-        """Retired and never-published folders, which may go once no job reads or writes them."""
-        written = {folder for name in self.folder.children() for folder in self._list_draft(name)}
-        return [str(self.folder / folder) for folder in sorted(written - set(self._folders()))]
-
-    def last_applied(self, writer: str) -> int:
-        """The number of the writer's last batch, or -1."""
-        return self._state()["applied"].get(writer, -1)
-
     def has_applied(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.last_applied(batch.writer)
+        """Whether a batch has been committed. Only the table's writer may ask."""
+        self.recover()
+        return batch is not None and (self._done / batch.name).exists()
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> Draft:
-        """Add rows, unless `batch` has been applied before. Returns the folders that it added."""
-        if self.has_applied(batch):
-            return {}
-        draft = self.draft(rows)
-        self.publish(draft, batch=batch)
-        return draft
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows by a plain SQL insert, in which Spark applies the defaults and lengths."""
+        columns = ", ".join(rows.columns)
+        self.spark.sql(f"INSERT INTO {self.catalog_name} ({columns}) TABLE {{rows}}", rows=rows)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows, unless `batch` has been applied before."""
+        if not self.has_applied(batch):
+            self.commit(self.draft(rows), batch=batch)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows, unless `batch` has been applied before. `rows` may read the table."""
         if not self.has_applied(batch):
-            self.publish(self.draft(rows), self._folders(), batch)
+            self.commit(self.draft(rows), self.location.children(), batch)
 
     def overwrite_partitions(
         self, rows: DataFrame, partitions: Collection[str], batch: Batch | None = None
     ) -> None:
-        """Like `overwrite`, but only `partitions` give way; other files are not touched."""
-        if not self.has_applied(batch):
-            in_few_files = self._placed(rows).hint("rebalance", "part")
-            self.publish(self.draft_as_is(in_few_files), self._folders(partitions), batch)
-
-    def drop_partitions(self, partitions: Collection[str]) -> None:
-        if partitions:
-            self.publish({}, self._folders(partitions))
+        """Like `overwrite`, but only the rows of `partitions` give way."""
+        if self.has_applied(batch):
+            return
+        folders, inserted = self._entries(partitions)
+        if inserted:
+            others = self.read_files(inserted).where(~F.expr(self.spec.partition).isin(*partitions))
+            rows = self.spec.conform(rows).union(others)
+        self.commit(self.draft(rows, in_few_files=True), folders + inserted, batch)
 
     def compact(self, partitions: Collection[str]) -> None:
-        """Put the many small folders that appends leave in a partition into one."""
+        """Put the many small files that appends leave in a partition into few."""
+        self.recover()
         self.overwrite_partitions(self.read(partitions), partitions)
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write rows where readers do not see them yet."""
-        return self.draft_as_is(self._placed(rows))
+    def new_draft(self) -> SharedPath:
+        return self.folder / "drafts" / unique_name()
 
-    def draft_as_is(self, rows: DataFrame) -> Draft:
-        """`draft` for rows that bring their own `part`, and maybe columns that readers ignore."""
-        name = unique_name()
-        rows.write.partitionBy("part").parquet(str(self.folder / name))
-        return self._list_draft(name)
+    def draft(self, rows: DataFrame, in_few_files: bool = False) -> SharedPath:
+        """Write rows where readers do not see them yet."""
+        placed = self.spec.conform(rows).selectExpr("*", f"{self.spec.partition} AS part")
+        if in_few_files:
+            placed = placed.hint("rebalance", "part")
+        draft = self.new_draft()
+        placed.write.partitionBy("part").parquet(str(draft))
+        return draft
 
-    def publish(
-        self, draft: Draft, retiring: Iterable[str] = (), batch: Batch | None = None
+    def commit(
+        self, draft: SharedPath, replacing: Iterable[str] = (), batch: Batch | None = None
     ) -> None:
-        """In one step add a draft, retire the folders that it replaces and record the batch."""
-        if self.has_applied(batch):
-            return
-        state = self._state()
-        for folder in retiring:
-            del state["folders"][folder]
-        state["folders"].update(draft)
-        if batch:
-            state["applied"][batch.writer] = batch.number
-        self._switch(state)
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return self.spec.conform(rows).selectExpr("*", f"{self.spec.partition} AS part")
-
-    def _list_draft(self, name: str) -> Draft:
-        children = (self.folder / name).children()
-        return {f"{name}/{child}": unquote(child.removeprefix("part=")) for child in children}
-
-    def _state(self) -> dict:
-        return self._pointer.get() or {"folders": {}, "applied": {}}
-
-    def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        published = self._state()["folders"].items()
-        return [folder for folder, part in published if partitions is None or part in partitions]
-
-    def _switch(self, state: dict | None) -> None:
-        self._pointer.set(state)
-        self._show_in_catalog(state)
-
-    def _show_in_catalog(self, state: dict | None) -> None:
-        if self.catalog_name is None:
+        """Put a draft in place of some files or folders, unless it or `batch` is committed already.
+
+        One rename decides the change; `recover` carries it out.
+        """
+        if self.has_applied(batch) or not draft.exists():
             return
-        if state is None:
-            unlink_table(self.spark, self.catalog_name)
+        if not self.exists():
+            self.create()
+        note = {"name": batch.name if batch else unique_name(), "replacing": list(replacing)}
+        (draft / "_note").write_text(json.dumps(note))
+        draft.move_to(self._pending)
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish the change that has been decided, if there is one."""
+        if not self._pending.exists():
             return
-        folders = list(state["folders"]) or ["empty"]
-        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        link_table(self.catalog_name, self.spec, self.folder / pattern)
+        note = json.loads((self._pending / "_note").read_text())
+        for name in note["replacing"]:
+            if not (kept := self._pending / "_replaced" / name).exists():
+                (self.location / name).move_to(kept)
+        for folder in self._pending.children():
+            is_new = not (self.location / folder).exists()
+            for name in [folder] if is_new else self._pending.files_in(folder):
+                (self._pending / name).move_to(self.location / name)
+        self.register()
+        self._pending.move_to(self._done / note["name"])
+
+    def _entries(self, partitions: Collection[str]) -> tuple[list[str], list[str]]:
+        """The folders of these partitions, and the files of SQL inserts."""
+        names, wanted = self.location.children(), {f"part={name}" for name in partitions}
+        inserted = [name for name in names if not name.startswith("part=")]
+        return [name for name in names if unquote(name) in wanted], inserted
 
 
 def link_table(name: str, spec: TableSpec, location: SharedPath) -> None:
     """Point the catalog table `name` at Parquet files. It is external, so it never owns them."""
-    columns = ", ".join(
-        f"{c} {kind} DEFAULT {spec.defaults[c]}" if c in spec.defaults else f"{c} {kind}"
-        for c, kind in spec.types.items()
-    )
-    if location.spark.catalog.tableExists(name):
-        statement = f"ALTER TABLE {name} SET LOCATION :location"
-    else:
-        statement = f"CREATE TABLE {name} ({columns}) USING parquet LOCATION :location"
+    unlink_table(location.spark, name)
+    statement = f"CREATE TABLE {name} ({spec.ddl}) USING parquet LOCATION :location"
     location.spark.sql(statement, {"location": str(location)})
 
 

@@ -39,6 +39,7 @@ class Warehouse:
         self.spark = root.spark
         self.root = root
         self.prefix = prefix
+        self._copies: set[str] = set()
         for zone in ZONES:
             statement = f"CREATE SCHEMA IF NOT EXISTS {prefix}{zone} LOCATION :folder"
             self.sql(statement, folder=str(root / zone))
@@ -65,14 +66,17 @@ class Warehouse:
         return Table(self.root / spec.zone, spec, self.name(f"{spec.zone}.{spec.name}"))
 
     def raw_table(self, spec: TableSpec) -> Table:
-        """A stored source table. Its extra `file_path` names the staged file a row came from."""
-        ddl = f"{spec.ddl}, file_path string"
-        return self.table(replace(spec, ddl=ddl, defaults={"file_path": "NULL"}))
+        """A stored source table. Hidden columns name the staged file and part a row came from."""
+        origin = {"file_path": "NULL", "part_no": "NULL"}
+        ddl = f"{spec.ddl}, file_path string, part_no int"
+        lengths = {} if spec.name in self._copies else spec.lengths
+        return self.table(replace(spec, ddl=ddl, defaults=origin, hidden=origin, lengths=lengths))
 
     def copy_in(self, data_dir: str, *names: str) -> Warehouse:
-        """Store writable copies of tables of a data folder."""
+        """Store writable copies of tables of a data folder. As there, text has no length limit."""
 
         def copy(name: str) -> None:
+            self._copies.add(SOURCE_TABLES[name].name)
             self.raw_table(SOURCE_TABLES[name]).overwrite(read_table(self.spark, data_dir, name))
 
         side_by_side(self.spark, copy, names)
@@ -85,13 +89,18 @@ class Warehouse:
     def refresh(self, *specs: TableSpec) -> None:
         """Catch up with what other sessions have written to these source tables."""
         for table in map(self.raw_table, specs):
-            table.register()
-            self.spark.catalog.refreshTable(table.catalog_name)
+            if table.exists():
+                table.register()
+            else:
+                self.spark.catalog.refreshTable(table.catalog_name)
+
+    def qualify(self, sql: str) -> str:
+        """Put the catalog's names in place of zones that are written as `{raw_pos}`."""
+        return sql.format(**{zone: self.prefix + zone for zone in ZONES})
 
     def sql(self, statement: str, **args: object) -> DataFrame:
-        """Run SQL in which zones are written as `{raw_pos}` and values as `:name`."""
-        zones = {zone: self.prefix + zone for zone in ZONES}
-        return self.spark.sql(statement.format(**zones), args or None)
+        """Run SQL in which zones are written as for `qualify`, and values as `:name`."""
+        return self.spark.sql(self.qualify(statement), args or None)
 
     def publish_view(self, name: str, comment: str, query: str, **args: object) -> None:
         """Create or replace a commented view; `query` and `args` are as for `sql`."""

@@ -37,16 +37,17 @@ class CitySales(MicroBatchJob):
     """Adds up the lines of new orders. Days never close: a late order adds to its old day."""
 
     def __init__(self, changes: DataFrame, trucks: Callable[[], DataFrame], folder: SharedPath):
-        super().__init__(changes.select(PAIRING_COLUMNS), folder)
+        changes = changes.select(PAIRING_COLUMNS)
+        super().__init__(changes, folder)
         self._trucks = trucks
-        self._arrivals = Arrivals(folder)
+        self._arrivals = Arrivals(changes, folder)
         self.table = Table(folder, CITY_SALES)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        sales = self._arrivals.completed_sales(rows, batch)
-        added = sum_by_city_day(sales, self._trucks(), lines="1", daily_sales="price")
-        rules = adding("lines", "daily_sales")
-        merge_into(self.table, added.where(IS_KNOWN_CITY_DAY), CITY_DAY, rules, batch)
+        with self._arrivals.admitting(rows, batch) as nearby:
+            added = sum_by_city_day(nearby.sales(), self._trucks(), lines="1", daily_sales="price")
+            rules = adding("lines", "daily_sales")
+            merge_into(self.table, added.where(IS_KNOWN_CITY_DAY), CITY_DAY, rules, batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -1,17 +1,19 @@
-"""The change streams of the order tables, carried by one append-only folder of Parquet files."""
+"""Feeds: append-only folders of Parquet files, such as the change streams of the order tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import replace
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwind.operators.frames import stack
+from tillwind.sources.datasets import file_stream
 from tillwind.sources.paths import Pointer, SharedPath, unique_name
 from tillwind.sources.schemas import ORDER_CHANGES
-from tillwind.sources.warehouse import Warehouse
+from tillwind.sources.tables import TableSpec
+from tillwind.sources.warehouse import NotSetUpError, Warehouse
 from tillwind.streaming.consumers import running_under
 
 IS_HEADER = "source_table = 'order_header'"
@@ -19,8 +21,6 @@ IS_LINE = "source_table = 'order_detail'"
 # The second half of an update is an INSERT too, but not a new row.
 IS_NEW = "change_action = 'INSERT' AND NOT is_update"
 
-_DELIVERED = replace(ORDER_CHANGES, ddl=f"{ORDER_CHANGES.ddl}, delivery bigint")
-
 
 def new_headers(changes: DataFrame) -> DataFrame:
     return changes.where(f"{IS_HEADER} AND {IS_NEW}")
@@ -30,12 +30,17 @@ def new_lines(changes: DataFrame) -> DataFrame:
     return changes.where(f"{IS_LINE} AND {IS_NEW}")
 
 
-class ChangeFeed:
-    """Changes arrive in deliveries numbered 1, 2, 3, ..., each of which appears all at once."""
+class Feed:
+    """Rows arrive in deliveries numbered 1, 2, 3, ..., each of which appears all at once.
 
-    def __init__(self, folder: SharedPath):
+    `clock` names the column that says when a row was recorded. A feed has one writer at a time.
+    """
+
+    def __init__(self, folder: SharedPath, spec: TableSpec, clock: str):
         self.spark = folder.spark
         self.folder = folder
+        self._spec = spec
+        self._clock = clock
         self._drafts = folder / "drafts"
         self._deliveries = folder / "deliveries"
         self._deliveries.make_folder()
@@ -43,52 +48,84 @@ class ChangeFeed:
     def last_delivery(self) -> int:
         return self._deliveries.last_number("delivery=")
 
-    def last_ids(self) -> tuple[int, int]:
-        """The highest `change_id` and `load_id` of the latest delivery that has any, or zeros."""
-        for number in range(self.last_delivery(), 0, -1):
-            ids = self.read(after=number - 1).agg(F.max("change_id"), F.max("load_id")).first()
-            if ids[0] is not None:
-                return tuple(ids)
-        return 0, 0
+    def publish(self, rows: DataFrame) -> None:
+        """Add rows, if there are any, as the next delivery."""
+        self.deliver(self.draft(rows))
 
-    def publish(self, changes: DataFrame) -> None:
-        """Add rows shaped like `order_changes` as the next delivery."""
-        self.deliver(self.draft(changes))
+    def publish_in_steps(self, rows: DataFrame, *breaks: datetime) -> Iterator[None]:
+        """Work through recorded rows, publishing those up to the next break at each step.
 
-    def publish_in_steps(self, changes: DataFrame, *breaks: datetime) -> Iterator[None]:
-        """Work through recorded changes, publishing those up to the next break at each step.
-
-        The last step publishes the rest. The changes are read once, however many steps there are.
+        The last step publishes the rest. The rows are read once, however many steps there are.
         """
-        name = unique_name()
-        breaks_passed = sum(((F.col("ingested_at") >= at).cast("int") for at in breaks), F.lit(0))
-        steps = ORDER_CHANGES.conform(changes).withColumn("step", breaks_passed)
-        steps.write.partitionBy("step").parquet(str(self._drafts / name))
+        breaks_passed = sum(((F.col(self._clock) >= at).cast("int") for at in breaks), F.lit(0))
+        name = self._write(rows, breaks_passed)
         for step in range(len(breaks) + 1):
-            self.deliver(f"{name}/step={step}")
+            self.deliver(name, step)
             yield
 
-    def draft(self, changes: DataFrame) -> str:
-        """Write changes where no consumer sees them yet. Returns a name for `deliver`."""
-        name = unique_name()
-        ORDER_CHANGES.conform(changes).write.parquet(str(self._drafts / name))
+    def draft(self, rows: DataFrame, name: str | None = None) -> str:
+        """Write rows where no consumer sees them yet, and return a name for `deliver`.
+
+        Nothing is written under a name that has been used before.
+        """
+        name = name or unique_name()
+        if not (self._drafts / name).exists():
+            (self._drafts / self._write(rows, F.lit(0))).move_to(self._drafts / name)
         return name
 
-    def deliver(self, draft: str) -> None:
+    def deliver(self, draft: str, step: int = 0) -> None:
         """Make a draft the next delivery, unless it has become one already."""
-        if (self._drafts / draft).exists():
-            (self._drafts / draft).move_to(self._delivery(self.last_delivery() + 1))
+        if (rows := self._drafts / draft / f"step={step}").exists():
+            rows.move_to(self._deliveries / f"delivery={self.last_delivery() + 1}")
+
+    def files(self, after: int = 0, until: int | None = None) -> list[str]:
+        """The files of a range of deliveries, named as in the stream's `file` column."""
+        numbers = range(after + 1, (self.last_delivery() if until is None else until) + 1)
+        return self._deliveries.files_in(*(f"delivery={number}" for number in numbers))
 
-    def read(self, after: int = 0) -> DataFrame:
-        """The changes of the deliveries after this one. Reading consumes nothing."""
-        paths = [str(self._delivery(n)) for n in range(after + 1, self.last_delivery() + 1)]
-        return _DELIVERED.scan(self.spark, paths, basePath=str(self._deliveries))
+    def read(self, files: Iterable[str] | None = None) -> DataFrame:
+        """The rows of some files, or of all. Reading consumes nothing."""
+        paths = [self._deliveries] if files is None else [self._deliveries / f for f in files]
+        return self._spec.scan(self.spark, paths)
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(_DELIVERED.ddl).parquet(str(self._deliveries))
+        """The rows as they arrive, each with its `delivery` and `file`."""
+        reader = file_stream(self.spark).schema(f"{self._spec.ddl}, delivery bigint")
+        file = "concat('delivery=', delivery, '/', _metadata.file_name) AS file"
+        return reader.parquet(str(self._deliveries)).selectExpr("*", file)
 
-    def _delivery(self, number: int) -> SharedPath:
-        return self._deliveries / f"delivery={number}"
+    def _write(self, rows: DataFrame, step: Column) -> str:
+        name = unique_name()
+        steps = self._spec.conform(rows).withColumn("step", step)
+        steps.write.partitionBy("step").parquet(str(self._drafts / name))
+        return name
+
+
+class ChangeFeed(Feed):
+    """Carries the changes to both order tables, as rows shaped like `order_changes`."""
+
+    def __init__(self, folder: SharedPath):
+        super().__init__(folder, ORDER_CHANGES, "ingested_at")
+
+    def draft_inserts(self, added: Mapping[str, DataFrame], name: str | None = None) -> str:
+        """`draft` the rows added to each order table as the next load. Change ids leave gaps."""
+        last_change, last_load = self._last_ids()
+        inserts = (rows.withColumn("source_table", F.lit(table)) for table, rows in added.items())
+        changes = stack([ORDER_CHANGES.empty(self.spark), *inserts]).withColumns(
+            {
+                "change_id": F.monotonically_increasing_id() + (last_change + 1),
+                "load_id": F.lit(last_load + 1),
+                "ingested_at": F.current_timestamp(),
+                "change_action": F.lit("INSERT"),
+                "is_update": F.lit(False),
+            }
+        )
+        return self.draft(changes, name)
+
+    def _last_ids(self) -> tuple[int, int]:
+        """The highest `change_id` and `load_id` of the latest delivery, or zeros."""
+        latest = self.read(self.files(after=self.last_delivery() - 1))
+        return latest.selectExpr("ifnull(max(change_id), 0)", "ifnull(max(load_id), 0)").first()
 
 
 class OrderStreams:
@@ -102,6 +139,12 @@ class OrderStreams:
         name = self._pointer.get()
         return ChangeFeed(self._folder / name) if name else None
 
+    def required(self) -> ChangeFeed:
+        """The current feed, for jobs that cannot do without one."""
+        if feed := self.current():
+            return feed
+        raise NotSetUpError(f"no order streams are open in {self._folder}")
+
     def open(self) -> ChangeFeed:
         """Start both streams, empty, in place of any earlier ones."""
         self.drop()

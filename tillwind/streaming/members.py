@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwind.functions.aggregates import distinct_ascending
-from tillwind.operators.merge import adding, merge
-from tillwind.operators.upserts import UpsertTable
+from tillwind.operators.frames import cached, materialize
+from tillwind.operators.merge import adding, id_ranges, merge, upsert_into
 from tillwind.sources.datasets import read_table, stream_table
 from tillwind.sources.paths import SharedPath, scratch_folder
-from tillwind.sources.tables import Batch, TableSpec
+from tillwind.sources.tables import Batch, Table, TableSpec, by_id_block
 from tillwind.streaming.consumers import MicroBatchJob
 from tillwind.streaming.feed import new_headers
 
@@ -19,6 +19,7 @@ MEMBER_METRICS = TableSpec(
     "member_metrics",
     """customer_id bigint, orders bigint, total_sales decimal(38,4), last_order_ts timestamp_ntz,
     visited_location_ids_array array<double>""",
+    partition_by=by_id_block("customer_id"),
 )
 
 _COMBINE = {
@@ -36,31 +37,33 @@ class MemberMetrics(MicroBatchJob):
         columns = ["customer_id", "order_ts", "order_total", "location_id"]
         super().__init__(new_headers(changes).select(columns), folder)
         self._cards = cards
-        self.table = UpsertTable(folder, MEMBER_METRICS, "customer_id")
+        self.table = Table(folder, MEMBER_METRICS)
 
     def backfill(self, headers: DataFrame) -> None:
-        self.table.overwrite(self._metrics(headers))
+        self.table.overwrite(_metrics(headers, self._cards()))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        touched = self.table.read().join(rows, "customer_id", "left_semi")
-        updated = merge(touched, self._metrics(rows), ["customer_id"], _COMBINE)
-        self.table.upsert(updated.withColumn("version", F.lit(batch.number)), batch)
+        with cached(rows):
+            _, in_range = id_ranges(rows, "customer_id")
+            added = materialize(_metrics(rows, self._cards().where(in_range)))
+        combine = partial(merge, source=added, keys=["customer_id"], on_match=_COMBINE)
+        upsert_into(self.table, added, "customer_id", combine, batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _metrics(self, headers: DataFrame) -> DataFrame:
-        members = self._cards().select("customer_id").distinct()
-        return (
-            headers.groupBy("customer_id")
-            .agg(
-                F.count("*").alias("orders"),
-                F.sum("order_total").alias("total_sales"),
-                F.max("order_ts").alias("last_order_ts"),
-                distinct_ascending("location_id").alias("visited_location_ids_array"),
-            )
-            .join(members, "customer_id")
+
+def _metrics(headers: DataFrame, cards: DataFrame) -> DataFrame:
+    return (
+        headers.groupBy("customer_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("order_total").alias("total_sales"),
+            F.max("order_ts").alias("last_order_ts"),
+            distinct_ascending("location_id").alias("visited_location_ids_array"),
         )
+        .join(cards.select("customer_id").distinct(), "customer_id")
+    )
 
 
 def stream_loyalty_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,10 @@ SCHEDULED_RUNS = TableSpec(
     partition_by=by_utc_day("run_at"),
 )
 
-UNSETTLED_CHANGES = TableSpec(
-    "unsettled_changes", "tick timestamp, order_id bigint, is_header boolean, is_new boolean"
+TICKED_CHANGES = TableSpec(
+    "ticked_changes",
+    "tick timestamp, order_id bigint, is_header boolean, is_new boolean",
+    partition_by=by_utc_day("tick"),
 )
 
 
@@ -61,8 +63,7 @@ class ScheduledRuns(MicroBatchJob):
     """Logs what a five-minute schedule, in the feed's own time, takes in at each run.
 
     A tick runs only if a header change is pending, and then takes the pending changes of both
-    tables. Lines still waiting for such a tick are carried into the next micro-batch, and so are
-    the changes of the latest run, since more may belong to it.
+    tables. Each micro-batch works out anew the runs from its earliest change on.
     """
 
     def __init__(self, changes: DataFrame, folder: SharedPath):
@@ -74,15 +75,24 @@ class ScheduledRuns(MicroBatchJob):
             f"{IS_NEW} AS is_new",
         )
         super().__init__(ticked, folder)
-        self._unsettled = Table(folder, UNSETTLED_CHANGES)
+        self._changes = Table(folder, TICKED_CHANGES)
         self.table = Table(folder, SCHEDULED_RUNS)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        pending = rows.unionByName(self._unsettled.read())
+        draft = self._changes.draft(rows)
+        earliest = self._changes.read_folder(draft).agg(F.min("tick")).scalar()
+        untouched = self.table.read().where(F.col("run_at") < earliest)
+        (settled,) = untouched.agg(F.unix_seconds(F.max("run_at"))).first()
+        self._changes.commit(draft, batch=batch)
+
+        pending = self._changes.read() if settled is None else self._changes_after(settled)
         assigned = pending.join(materialize(_run_of_each_tick(pending)), "tick")
         runs = _intake(assigned.where("run_at IS NOT NULL"))
         merge_into(self.table, runs, ["run_at"], batch=batch)
-        self._unsettled.overwrite(assigned.where("runs_from_here <= 1"), batch)
+
+    def _changes_after(self, second: int) -> DataFrame:
+        days = [day for day in self._changes.partitions() if int(day) >= second // 86400]
+        return self._changes.read(days).where(f"tick > timestamp_seconds({second})")
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -95,11 +105,7 @@ def _run_of_each_tick(changes: DataFrame) -> DataFrame:
     return (
         changes.groupBy("tick")
         .agg(F.bool_or("is_header").alias("runs"))
-        .select(
-            "tick",
-            F.min(running_tick).over(from_here).alias("run_at"),
-            F.count(running_tick).over(from_here).alias("runs_from_here"),
-        )
+        .select("tick", F.min(running_tick).over(from_here).alias("run_at"))
     )
 
 

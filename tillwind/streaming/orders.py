@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwind.operators.skew import first_per_key
-from tillwind.operators.upserts import UpsertTable
+from tillwind.operators.frames import cached, materialize
+from tillwind.operators.merge import id_ranges, upsert_into
+from tillwind.operators.skew import first_per_key, last_per_key
 from tillwind.plans.parameters import SUSPENDED_AT
 from tillwind.sources.datasets import read_table, stream_table
 from tillwind.sources.paths import SharedPath, scratch_folder
@@ -22,10 +23,12 @@ FIRST_ARRIVALS = TableSpec(
     partition_by=by_id_block("order_id"),
 )
 
+# A deleted line leaves a marked row, so that an older change cannot bring it back by coming late.
 LINE_REPLICA = TableSpec(
     "order_line_replica",
-    f"{ORDER_DETAIL.ddl}, last_change_id bigint",
-    defaults={"last_change_id": "NULL"},
+    f"{ORDER_DETAIL.ddl}, last_change_id bigint, is_deleted boolean",
+    partition_by=by_id_block("order_detail_id"),
+    defaults={"last_change_id": "NULL", "is_deleted": "false"},
 )
 
 
@@ -49,7 +52,8 @@ class FirstArrivals(MicroBatchJob):
     """Passes on each order once, although tills send some again.
 
     A resend may come at any time, so the table itself is the memory of what has been seen; state
-    would have to grow without end or forget.
+    would have to grow without end or forget. Rows are only appended, unless a resend was delivered
+    ahead of its original, which then takes its place.
     """
 
     def __init__(self, changes: DataFrame, folder: SharedPath):
@@ -58,11 +62,15 @@ class FirstArrivals(MicroBatchJob):
         self.table = Table(folder, FIRST_ARRIVALS)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        reach = (f"collect_set({FIRST_ARRIVALS.partition})", "min(order_id)", "max(order_id)")
-        blocks, lowest, highest = rows.selectExpr(*reach).first()
-        seen = self.table.read(blocks).where(F.col("order_id").between(lowest, highest))
-        first = first_per_key(rows, "order_id", ["ingested_at", "change_id"])
-        self.table.append(first.join(seen, "order_id", "left_anti"), batch)
+        came_before = F.expr(
+            """seen.order_id = new.order_id
+            AND (seen.ingested_at, seen.change_id) <= (new.ingested_at, new.change_id)"""
+        )
+        with cached(first_per_key(rows, "order_id", ["ingested_at", "change_id"])) as first:
+            blocks, in_range = id_ranges(first, "order_id")
+            seen = self.table.read(blocks).where(in_range).alias("seen")
+            unseen = materialize(first.alias("new").join(seen, came_before, "left_anti"))
+        upsert_into(self.table, unseen, "order_id", batch=batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -75,20 +83,24 @@ class LineReplica(MicroBatchJob):
         versions = changes.where(f"{IS_LINE} AND order_detail_id IS NOT NULL").selectExpr(
             *ORDER_DETAIL.columns,
             "change_id AS last_change_id",
-            "change_id AS version",
             "change_action = 'DELETE' AS is_deleted",
         )
         super().__init__(versions, folder)
-        self.table = UpsertTable(folder, LINE_REPLICA, "order_detail_id")
+        self.table = Table(folder, LINE_REPLICA)
 
     def backfill(self, lines: DataFrame) -> None:
         self.table.overwrite(lines)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.upsert(rows, batch)
+        changes = materialize(rows)
+
+        def latest(stored: DataFrame) -> DataFrame:
+            return last_per_key(stored.unionByName(changes), "order_detail_id", ["last_change_id"])
+
+        upsert_into(self.table, changes, "order_detail_id", latest, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().where("NOT is_deleted").drop("is_deleted")
 
 
 def stream_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:

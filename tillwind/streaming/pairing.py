@@ -1,28 +1,32 @@
-"""Match new order headers with their new lines, which may arrive up to a day apart.
+"""Match new order headers with their new lines, which may be ingested up to a day apart.
 
 Time here is the feed's `ingested_at`, never `order_ts`, so an order counts however old it is.
+
+Spark's stream-stream join would need a watermark, and would lose whatever is delivered behind it.
+So waiting rows are kept in a table by day, and each micro-batch is joined to the days within its
+reach. Changes may then come in any order, and adaptive execution can split a hot order.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwind.operators.frames import stack
+from tillwind.operators.merge import id_ranges
 from tillwind.sources.datasets import stream_table
 from tillwind.sources.paths import SharedPath, scratch_folder
-from tillwind.sources.tables import Batch, Table, TableSpec, by_utc_day
-from tillwind.streaming.consumers import Landing, MicroBatchJob
+from tillwind.sources.tables import Batch, Table, TableSpec, by_utc_day, partitions_in
+from tillwind.streaming.consumers import MicroBatchJob
 from tillwind.streaming.feed import IS_HEADER, IS_LINE, IS_NEW, new_headers, new_lines
 
 # An INTERVAL literal would stretch and shrink with daylight saving in the session's zone.
 MAX_GAP = "make_interval(0, 0, 0, 0, 24)"
-# How far out of commit order the feed may deliver.
-FEED_DISORDER = "24 hours"
-SALTS = 4
-ARRIVAL_DAYS_KEPT = 4
+BATCHES_PER_COMPACTION = 100
 
-# What `Arrivals` needs of a change. Spark cannot prune columns inside a micro-batch.
+# What pairing needs of a change. Spark cannot prune columns inside a micro-batch.
 PAIRING_COLUMNS = [
     "source_table",
     "change_action",
@@ -34,11 +38,11 @@ PAIRING_COLUMNS = [
     "price",
 ]
 
-ARRIVALS = TableSpec(
-    "arrivals",
-    """source_table string, ingested_at timestamp, order_id bigint, truck_id bigint,
-    order_ts timestamp_ntz, price decimal(38,4), batch_no bigint""",
-    partition_by=by_utc_day("ingested_at"),
+PAIRS = TableSpec(
+    "order_line_pairs",
+    """header_change_id bigint, line_change_id bigint, order_id bigint, truck_id bigint,
+    order_ts timestamp_ntz, order_detail_id bigint, menu_item_id bigint, quantity bigint,
+    price decimal(38,4), matched_at timestamp""",
 )
 
 UNMATCHED = TableSpec(
@@ -48,95 +52,94 @@ UNMATCHED = TableSpec(
     partition_by=by_utc_day("ingested_at"),
 )
 
-
-def pair(headers: DataFrame, lines: DataFrame, *keys: str) -> DataFrame:
-    """Join, as `header` and `line`, the rows of an order that arrived at most a day apart."""
-    conditions = [f"header.{key} = line.{key}" for key in ("order_id", *keys)] + [
-        f"line.ingested_at >= header.ingested_at - {MAX_GAP}",
-        f"line.ingested_at <= header.ingested_at + {MAX_GAP}",
-    ]
-    return headers.alias("header").join(lines.alias("line"), F.expr(" AND ".join(conditions)))
-
-
-def paired_sales(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """What each pair sold, where and when, and the instant at which it was complete."""
-    return pair(headers, lines).selectExpr(
-        "header.truck_id",
-        "header.order_ts",
-        "line.price",
-        "greatest(header.ingested_at, line.ingested_at) AS matched_at",
-    )
+_SAME_ORDER = "header.order_id = line.order_id"
+_SAME_ORDER_WITHIN_A_DAY = f"""{_SAME_ORDER}
+    AND line.ingested_at >= header.ingested_at - {MAX_GAP}
+    AND line.ingested_at <= header.ingested_at + {MAX_GAP}"""
 
 
-class OrderLinePairs(Landing):
-    """Joins the header stream to the line stream and appends the pairs to a table.
+def paired_sales(
+    headers: DataFrame, lines: DataFrame, *more: str, within_a_day: bool = True
+) -> DataFrame:
+    """What each pair sold, where and when, and the instant at which it was complete.
 
-    Waiting rows are Spark's join state, which watermarks keep to two days. Adaptive execution does
-    not reach into state, so an order's lines are spread over `salts` partitions, each of which gets
-    a copy of the header. Like the number of partitions, `salts` is fixed by the first run.
+    `more` are further expressions over `header.` and `line.`.
     """
-
-    def __init__(self, changes: DataFrame, folder: SharedPath, salts: int = SALTS):
-        shared = ("change_id", "ingested_at", "order_id")
-        headers = new_headers(changes).selectExpr(
-            *shared, "truck_id", "order_ts", f"explode(sequence(0, {salts - 1})) AS salt"
-        )
-        line_columns = ("order_detail_id", "menu_item_id", "quantity", "price")
-        lines = new_lines(changes).selectExpr(
-            *shared, *line_columns, f"pmod(hash(change_id), {salts}) AS salt"
-        )
-        pairs = pair(
-            headers.withWatermark("ingested_at", FEED_DISORDER),
-            lines.withWatermark("ingested_at", FEED_DISORDER),
-            "salt",
-        ).selectExpr(
-            "header.change_id AS header_change_id",
-            "line.change_id AS line_change_id",
-            "header.order_id",
-            "truck_id",
-            "order_ts",
-            *line_columns,
-            "greatest(header.ingested_at, line.ingested_at) AS matched_at",
-        )
-        super().__init__(pairs, folder)
+    is_pair = F.expr(_SAME_ORDER_WITHIN_A_DAY if within_a_day else _SAME_ORDER)
+    pairs = headers.alias("header").join(lines.alias("line"), is_pair)
+    matched_at = "greatest(header.ingested_at, line.ingested_at) AS matched_at"
+    return pairs.selectExpr("header.truck_id", "header.order_ts", "line.price", matched_at, *more)
 
 
 class Nearby(NamedTuple):
-    """The UTC days within reach of a micro-batch, and what arrived on them in earlier batches."""
+    """A micro-batch, and what earlier batches brought on the UTC `days` within its reach."""
 
-    days: set[str]
+    new: DataFrame
     earlier: DataFrame
+    days: set[str]
+    within_a_day: bool
+
+    def sales(self, *more: str) -> DataFrame:
+        """The `paired_sales` that this batch completes. Each pair comes in exactly one batch."""
+        sides = [(self.new, self.earlier.union(self.new)), (self.earlier, self.new)]
+        return stack(
+            paired_sales(new_headers(one), new_lines(other), *more, within_a_day=self.within_a_day)
+            for one, other in sides
+        )
 
 
 class Arrivals:
-    """Remembers the last days' new headers and lines, for jobs that pair inside a micro-batch.
+    """Keeps the changes of a stream, which must have the `PAIRING_COLUMNS`, for later batches.
 
-    Such a job sees the raw changes as well as the pairs, so it can log what it consumed and report
-    what is still waiting. Its joins are batch joins, in which Spark splits a hot order by itself.
+    Without `within_a_day`, headers and lines pair however far apart they were ingested, and earlier
+    rows are looked up by their range of order ids instead of by day.
     """
 
-    def __init__(self, folder: SharedPath):
-        self._table = Table(folder, ARRIVALS)
-
-    def admit(self, new_rows: DataFrame, batch: Batch) -> Nearby:
-        """Store a batch's new headers and lines, and look up those that they could match."""
-        draft = self._table.draft(new_rows.withColumn("batch_no", F.lit(batch.number)))
-        days = {str(int(day) + shift) for day in draft.values() for shift in (-1, 0, 1)}
-        earlier = self._table.read(days).where(f"batch_no < {batch.number}")
-        self._table.publish(draft, batch=batch)
-        if draft:
-            oldest = min(map(int, draft.values())) - ARRIVAL_DAYS_KEPT
-            self._table.drop_partitions([d for d in self._table.partitions() if int(d) < oldest])
-        return Nearby(days, earlier)
-
-    def completed_sales(self, changes: DataFrame, batch: Batch) -> DataFrame:
-        """The `paired_sales` that this batch completes. Each pair comes in exactly one batch."""
-        new_rows = changes.where(IS_NEW)
-        earlier = self.admit(new_rows, batch).earlier
-        all_lines = stack([earlier, new_rows]).where(IS_LINE)
-        return paired_sales(new_rows.where(IS_HEADER), all_lines).union(
-            paired_sales(earlier.where(IS_HEADER), new_rows.where(IS_LINE))
-        )
+    def __init__(self, changes: DataFrame, folder: SharedPath, within_a_day: bool = True):
+        ddl = ", ".join(map(" ".join, [*changes.dtypes, ("batch_no", "bigint")]))
+        self._table = Table(folder, TableSpec("arrivals", ddl, None, by_utc_day("ingested_at")))
+        self._within_a_day = within_a_day
+
+    @contextmanager
+    def admitting(self, rows: DataFrame, batch: Batch) -> Iterator[Nearby]:
+        """Read a batch once, lend it out with its possible counterparts, and then keep it."""
+        table = self._table
+        table.recover()
+        draft = table.draft(rows.withColumn("batch_no", F.lit(batch.number)))
+        new = table.read_folder(draft)
+        days = {str(int(day) + shift) for day in partitions_in(draft) for shift in (-1, 0, 1)}
+        if self._within_a_day:
+            others = table.read(days)
+        else:
+            _, in_range = id_ranges(new, "order_id")
+            others = table.read().where(in_range)
+        yield Nearby(new, others.where(f"batch_no < {batch.number}"), days, self._within_a_day)
+        table.commit(draft, batch=batch)
+        if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
+            table.compact(days)
+
+
+class OrderLinePairs(MicroBatchJob):
+    """Joins the header stream to the line stream and appends the pairs to a table."""
+
+    def __init__(self, changes: DataFrame, folder: SharedPath):
+        columns = ["change_id", *PAIRING_COLUMNS, "order_detail_id", "menu_item_id", "quantity"]
+        both_streams = new_headers(changes).union(new_lines(changes)).select(columns)
+        super().__init__(both_streams, folder)
+        self._arrivals = Arrivals(both_streams, folder)
+        self.table = Table(folder, PAIRS)
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        with self._arrivals.admitting(rows, batch) as nearby:
+            pairs = nearby.sales(
+                "header.change_id AS header_change_id",
+                "line.change_id AS line_change_id",
+                *(f"line.{c}" for c in ("order_id", "order_detail_id", "menu_item_id", "quantity")),
+            )
+            self.table.append(pairs, batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
 class UnmatchedChanges(MicroBatchJob):
@@ -147,33 +150,33 @@ class UnmatchedChanges(MicroBatchJob):
             "change_id", *PAIRING_COLUMNS, f"IF({IS_HEADER}, order_total, price) AS amount"
         )
         super().__init__(new_rows, folder)
-        self._arrivals = Arrivals(folder)
+        self._arrivals = Arrivals(new_rows, folder)
         self.table = Table(folder, UNMATCHED)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        days, earlier = self._arrivals.admit(rows, batch)
-        # Arrivals of one day leave no gap that is out of their reach, so their first and last
-        # stand for them all, and even the largest order has a row per day here.
-        reach = (
-            stack([earlier, rows])
-            .groupBy("order_id", "source_table", F.expr(by_utc_day("ingested_at")))
-            .agg(
-                F.expr(f"min(ingested_at) - {MAX_GAP} AS opens"),
-                F.expr(f"max(ingested_at) + {MAX_GAP} AS closes"),
-            )
-        )
-        is_counterpart = F.expr(
-            """waiting.order_id = other.order_id AND waiting.source_table <> other.source_table
-            AND ingested_at BETWEEN opens AND closes"""
-        )
-        waiting = stack([self.table.read(days), rows]).alias("waiting")
-        unmatched = waiting.join(reach.alias("other"), is_counterpart, "left_anti")
-        self.table.overwrite_partitions(unmatched, days, batch)
+        with self._arrivals.admitting(rows, batch) as nearby:
+            waiting = stack([self.table.read(nearby.days), nearby.new])
+            unmatched = _without_counterpart(waiting, nearby.earlier.union(nearby.new))
+            self.table.overwrite_partitions(unmatched, nearby.days, batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
+def _without_counterpart(waiting: DataFrame, arrivals: DataFrame) -> DataFrame:
+    # Arrivals of one day leave no gap that is out of their reach, so their first and last stand
+    # for them all, and even the largest order has a row per day here.
+    reach = arrivals.groupBy("order_id", "source_table", F.expr(by_utc_day("ingested_at"))).agg(
+        F.expr(f"min(ingested_at) - {MAX_GAP} AS opens"),
+        F.expr(f"max(ingested_at) + {MAX_GAP} AS closes"),
+    )
+    is_counterpart = F.expr(
+        """waiting.order_id = other.order_id AND waiting.source_table <> other.source_table
+        AND ingested_at BETWEEN opens AND closes"""
+    )
+    return waiting.alias("waiting").join(reach.alias("other"), is_counterpart, "left_anti")
+
+
 def stream_order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a new header and a new line of its order that arrived within a day."""
     job = OrderLinePairs(stream_table(spark, data_dir, "order_changes"), scratch_folder(spark))

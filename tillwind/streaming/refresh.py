@@ -3,6 +3,7 @@
 from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwind.operators.frames import stack
 from tillwind.plans.parameters import DAILY_REFRESHES, REFRESHED_AT
 from tillwind.sources.datasets import read_table
-from tillwind.sources.paths import scratch_folder
+from tillwind.sources.paths import Pointer, scratch_folder
 from tillwind.sources.tables import Batch, Table, TableSpec, by_utc_day
 from tillwind.streaming.consumers import MicroBatchJob
 from tillwind.streaming.feed import IS_HEADER, IS_LINE, ChangeFeed
@@ -38,40 +39,44 @@ NEW_SALES = TableSpec(
 class SalesRefresh(MicroBatchJob):
     """Pairs a feed's new headers and lines. Its state lies with the feed, under `name`."""
 
-    def __init__(self, feed: ChangeFeed, name: str):
+    def __init__(self, feed: ChangeFeed, name: str, within_a_day: bool = True):
         folder = feed.folder / name
-        super().__init__(feed.stream().select("delivery", *PAIRING_COLUMNS), folder)
+        changes = feed.stream().select("delivery", "file", *PAIRING_COLUMNS)
+        super().__init__(changes, folder)
         self.feed = feed
-        self._arrivals = Arrivals(folder)
+        self._arrivals = Arrivals(changes, folder, within_a_day)
         self._log = Table(folder, RUN_LOG)
+        # The last delivery that a run has reached, and the files up to it that none has taken.
+        self._position = Pointer(folder / "position")
 
     @abstractmethod
     def consume(self, sales: DataFrame, batch: Batch) -> int:
-        """Take in the `paired_sales` of one run. Returns how many lines had to be skipped."""
+        """Take in the sales of one run. Returns how many lines had to be skipped."""
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         started_at = datetime.now(timezone.utc)
-        try:
-            skipped = self.consume(self._arrivals.completed_sales(rows, batch), batch)
-        except Exception as error:
-            self._log.append(_log_entry(rows, batch, started_at, state="failed", error=str(error)))
-            raise
-        entry = _log_entry(rows, batch, started_at, state="succeeded", lines_skipped=skipped)
-        self._log.append(entry.where("last_delivery IS NOT NULL"), batch)
+        with self._arrivals.admitting(rows, batch) as nearby:
+            entry = partial(_log_entry, nearby.new, batch, started_at)
+            try:
+                skipped = self.consume(nearby.sales(), batch)
+            except Exception as error:
+                self._log.append(entry(state="failed", error=str(error)))
+                raise
+            self._log.append(entry(state="succeeded", lines_skipped=skipped), batch)
+            self._advance(nearby.new)
         if (batch.number + 1) % _RUNS_PER_COMPACTION == 0:
             self._log.compact(sorted(self._log.partitions(), key=int)[-2:])
 
-    def position(self) -> int:
-        """The last delivery that a successful run consumed, or 0."""
-        for day in sorted(self._log.partitions(), key=int, reverse=True):
-            done = self._log.read([day]).where("state = 'succeeded'")
-            if delivery := done.agg(F.max("last_delivery")).first()[0]:
-                return delivery
-        return 0
+    def _advance(self, taken: DataFrame) -> None:
+        reached, left = self._position.get() or (0, [])
+        latest, files = taken.agg(F.max("delivery"), F.collect_set("file")).first()
+        latest = max(reached, latest or 0)
+        self._position.set([latest, sorted({*left, *self.feed.files(reached, latest)} - {*files})])
 
     def pending(self) -> DataFrame:
-        """The changes that have arrived since the last successful run. Asking consumes nothing."""
-        return self.feed.read(after=self.position())
+        """The changes that no successful run has taken. Asking consumes nothing."""
+        reached, left = self._position.get() or (0, [])
+        return self.feed.read(left + self.feed.files(after=reached))
 
     def has_pending(self) -> bool:
         return not self.pending().isEmpty()
@@ -92,6 +97,13 @@ class SalesRefresh(MicroBatchJob):
         return recent.orderBy(F.desc("started_at")).limit(count)
 
 
+def has_data(pending: DataFrame) -> DataFrame:
+    """For each `stream_name`, whether it `has_data`. Each search stops at its first change."""
+    streams = {"order_header_stream": IS_HEADER, "order_detail_stream": IS_LINE}
+    found = [(name, not pending.where(is_own).isEmpty()) for name, is_own in streams.items()]
+    return pending.sparkSession.createDataFrame(found, "stream_name string, has_data boolean")
+
+
 def _log_entry(rows: DataFrame, batch: Batch, started_at: datetime, **facts: object) -> DataFrame:
     facts |= {"started_at": started_at, "completed_at": datetime.now(timezone.utc)}
     return rows.selectExpr(
@@ -139,8 +151,7 @@ def scheduled_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streams_with_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stream has anything pending, which is what decides if a refresh is worth it."""
-    backlog = NewSales(feed_of(spark, data_dir)).backlog()
-    return backlog.selectExpr("stream_name", "records > 0 AS has_data")
+    return has_data(read_table(spark, data_dir, "order_changes"))
 
 
 def stream_backlog(

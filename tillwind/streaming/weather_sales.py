@@ -15,7 +15,7 @@ from tillwind.plans.summary.weather_sales import focus_weather, modelled_warehou
 from tillwind.plans.weather.views import refresh_lookups
 from tillwind.sources.datasets import read_table
 from tillwind.sources.tables import Batch
-from tillwind.sources.warehouse import NotSetUpError, Warehouse
+from tillwind.sources.warehouse import Warehouse
 from tillwind.streaming.feed import OrderStreams
 from tillwind.streaming.refresh import SalesRefresh
 
@@ -25,14 +25,17 @@ class SummaryRefresh(SalesRefresh):
 
     It differs from the backfill on purpose. A new line needs only a known truck to count, any month
     is taken, and a day without new sales is left alone. Lines on a day that has no weather yet are
-    skipped, which the run log shows and the next backfill makes good.
+    skipped for good, which the run log shows. `LateWeatherRefresh` waits for the weather instead.
     """
 
-    def __init__(self, warehouse: Warehouse, focus: Focus = FOCUS, clock: datetime | None = None):
-        feed = OrderStreams(warehouse).current()
-        if feed is None:
-            raise NotSetUpError(f"no order streams are open in {warehouse.root}")
-        super().__init__(feed, "summary_refresh")
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        focus: Focus = FOCUS,
+        clock: datetime | None = None,
+        within_a_day: bool = True,
+    ):
+        super().__init__(OrderStreams(warehouse).required(), "summary_refresh", within_a_day)
         self._warehouse = warehouse
         self._focus = focus
         self._clock = clock
@@ -41,6 +44,8 @@ class SummaryRefresh(SalesRefresh):
         warehouse, focus = self._warehouse, self._focus
         refresh_lookups(warehouse)
         trucks = warehouse.read("raw_pos.truck").where(F.col("country") == focus.country)
+        # Spark moves this below the pairing, so other countries' orders never meet their lines.
+        sales = sales.join(trucks, "truck_id", "left_semi")
         with cached(sum_by_city_day(sales, trucks, lines="1", sales="price")) as new_sales:
             start, end = new_sales.selectExpr("min(date)", "max(date) + 1").first()
             weather = focus_weather(warehouse, focus, start, end)
