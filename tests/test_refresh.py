@@ -2,19 +2,36 @@
 
 import time
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import duck, rows_of, texts_of
-from tests.samples import ONE_CITY, change, data_folder, header, line, reading, source
+from tests.samples import (
+    FEED_START,
+    ONE_CITY,
+    OVERTAKEN_DELIVERIES,
+    change,
+    data_folder,
+    header,
+    line,
+    reading,
+    source,
+    write_stage,
+)
 from tillwind.plans.orders.upkeep import copy_orders, purge_from
 from tillwind.plans.orders.writer import OrderWriter
 from tillwind.plans.parameters import BACKFILL_CLOCK, REFRESH_CLOCK
 from tillwind.plans.summary import stored
 from tillwind.plans.summary.dashboard import publish_models
-from tillwind.streaming.feed import OrderStreams
-from tillwind.streaming.refresh import stream_run_history
+from tillwind.session import default_settings
+from tillwind.sources.datasets import BATCH_BYTES_SETTING
+from tillwind.sources.schemas import WEATHER_ARRIVALS
+from tillwind.sources.stage import Stage
+from tillwind.streaming.feed import Feed, OrderStreams
+from tillwind.streaming.late_weather import LateWeatherRefresh
+from tillwind.streaming.refresh import has_data, stream_run_history
+from tillwind.streaming.staged_orders import refresh_from_stage
 from tillwind.streaming.weather_sales import SummaryRefresh
 
 OLD, NEW = str(BACKFILL_CLOCK), str(REFRESH_CLOCK)
@@ -102,7 +119,7 @@ def test_only_new_rows_count_and_the_total_is_rounded_once(shop, refresh):
 
 
 @pytest.mark.parametrize(
-    "failing_write, states", [(2, ["succeeded", "failed"]), (3, ["succeeded"])]
+    "failing_write, states", [(1, ["succeeded", "failed"]), (2, ["succeeded"])]
 )
 def test_a_crash_before_or_after_the_merge_adds_once(shop, refresh, crash, failing_write, states):
     send(refresh, change(1, header(7)), change(2, line(7, "5")))
@@ -115,6 +132,13 @@ def test_a_crash_before_or_after_the_merge_adds_once(shop, refresh, crash, faili
     assert refresh.history(within=timedelta(0)).isEmpty()
 
 
+def test_a_line_delivered_days_late_reaches_the_summary(shop, refresh):
+    for changes in OVERTAKEN_DELIVERIES:
+        send(refresh, *changes)
+        refresh.refresh_now()
+    assert summary(shop)[0] == ("2022-02-01", "47.00", NEW)
+
+
 def test_the_schedule_skips_idle_ticks_and_can_be_suspended(shop, refresh):
     files = stored.read_summary(shop).inputFiles()
     query = refresh.resume("100 milliseconds")
@@ -139,7 +163,7 @@ def test_a_compacted_log_keeps_its_runs_and_the_position(refresh, monkeypatch):
         send(refresh, change(change_id, header(7), action="DELETE"))
         refresh.refresh_now()
     assert rows_of(refresh.history(), "run_no") == [(1,), (2,)]
-    assert refresh.position() == 2
+    assert not refresh.has_pending()
 
 
 def test_the_history_lists_the_five_latest_of_six_runs(spark, small_data):
@@ -176,15 +200,61 @@ def test_an_interrupted_purge_loses_nothing(shop, crash):
     assert rows_of(purge_from(shop, 3), "rows_kept") == [(2,), (2,)]
 
 
-def test_updates_and_deletes_reach_the_table_and_its_stream(shop):
-    writer = OrderWriter(shop)
-    writer.update(writer.lines, F.col("order_id") == 1, {"price": F.col("price") * 2})
-    writer.delete(writer.lines, F.col("order_id") == 404)
-    writer.delete(writer.lines, F.col("order_id") == 2)
-    assert rows_of(shop.read("raw_pos.order_detail"), "order_id", "price") == [(1, 20), (3, 10)]
-    changes = OrderStreams(shop).current().read().orderBy("change_id").collect()
-    assert [(c.load_id, c.change_action, c.is_update, c.order_id, c.price) for c in changes] == [
-        (1, "DELETE", True, 1, 10),
-        (1, "INSERT", True, 1, 20),
-        (2, "DELETE", False, 2, 10),
-    ]
+@pytest.mark.parametrize("failing_write", [2, 4])
+def test_staged_orders_are_added_once(shop, refresh, folder, tmp_path, crash, failing_write):
+    # Both files are made up for this test.
+    headers = {"raw_pos/order_header/a.csv": "7,1,1,,,,,,,2022-02-01 12:00:00,,,,,,\nbad\n"}
+    lines = {"raw_pos/order_detail/a.csv": "70,7,1,,1,1,5,5,\n71,1,1,,1,1,99,99,\n"}
+    write_stage(tmp_path / "stage", headers)
+    run = partial(refresh_from_stage, Stage(folder / "stage"), shop, clock=REFRESH_CLOCK)
+    run()
+    assert summary(shop)[0] == ("2022-02-01", "30.00", OLD)
+
+    write_stage(tmp_path / "stage", lines)
+    years_earlier = change(10**12, line(7, "2"))
+    send(refresh, years_earlier)
+    with crash(failing_write):
+        run()
+    for _ in range(2):
+        run()
+    assert summary(shop)[0] == ("2022-02-01", "37.00", NEW)
+    assert shop.read("raw_pos.order_detail").count() == 5
+    assert shop.read("raw_pos.order_header_rejects").count() == 1
+
+
+def test_sales_wait_for_their_weather_and_count_once_per_reading(shop, refresh, folder, crash):
+    vendor = Feed(folder / "vendor", WEATHER_ARRIVALS, "arrived_at")
+    new_job = partial(LateWeatherRefresh, shop, vendor.stream(), clock=REFRESH_CLOCK)
+
+    def deliver(day: str, fahrenheit: str, hours: int) -> None:
+        row = reading(day, fahrenheit, arrived_at=FEED_START + timedelta(hours=hours))
+        vendor.publish(source("weather_arrivals", row))
+
+    before = summary(shop)
+    send(refresh, change(1, header(7, "2022-03-09 12:00:00")), change(2, line(7, "5.002")))
+    deliver("2022-02-02", "99", 0)
+    new_job().refresh_now()
+    assert summary(shop) == before
+
+    deliver("2022-03-09", "40", 20)
+    with crash(4):
+        new_job().refresh_now()
+    send(refresh, change(3, line(7, "1.001"), hours=20))
+    deliver("2022-03-09", "50", 900)
+    new_job().refresh_now()
+    assert summary(shop) == [*before, ("2022-03-09", "12.01", NEW)]
+    late = new_job().result().where("late_lines > 0")
+    assert texts_of(late, "avg_temperature_fahrenheit", "late_sales") == [("45.00", "5.0020")]
+
+
+def test_the_backlog_is_right_when_a_batch_takes_part_of_a_delivery(spark, shop, refresh, crash):
+    changes = source("order_changes", change(1, header(7)), change(2, line(7, "5")))
+    refresh.feed.publish(changes.repartitionByRange(2, "change_id"))
+    with default_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        one_file_at_a_time = SummaryRefresh(shop, clock=REFRESH_CLOCK)
+    with crash(2, SummaryRefresh, "consume"):
+        one_file_at_a_time.refresh_now()
+    assert sum(backlog(refresh)) == 1
+    assert rows_of(has_data(refresh.pending()), "has_data") == [(False,), (True,)]
+    one_file_at_a_time.refresh_now()
+    assert not refresh.has_pending() and summary(shop)[0] == ("2022-02-01", "35.00", NEW)

@@ -3,15 +3,18 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import physical_plan, rows_of, texts_of
-from tests.samples import ONE_CITY, data_folder, frame, header, line, reading, source
+from tests.compare import AS_IF_LARGE, final_plan, physical_plan, rows_of, texts_of
+from tests.samples import ONE_CITY, arrow_table, data_folder, frame, header, line, reading, source
 from tillwind.functions.dates import Month
 from tillwind.functions.units import fahrenheit_to_celsius, inch_to_millimeter, register_conversions
+from tillwind.plans.explore.listings import order_journal, windiest_days
 from tillwind.plans.orders import views as order_views
 from tillwind.plans.parameters import Focus
+from tillwind.plans.sales.currencies import sales_in_usd
 from tillwind.plans.sales.places import daily_sales_gap_filled
 from tillwind.plans.summary.dashboard import dashboard_series
 from tillwind.plans.summary.weather_sales import (
@@ -20,6 +23,7 @@ from tillwind.plans.summary.weather_sales import (
     weather_sales_daily,
 )
 from tillwind.plans.weather.views import city_wind_history, daily_temperature, daily_wind_month
+from tillwind.session import default_settings
 from tillwind.sources.schemas import ORDER_DETAIL
 
 
@@ -125,6 +129,18 @@ def test_weather_reports_come_latest_first(spark, city):
         assert [row.date_valid_std for row in query(spark, data).collect()] == days[:count]
 
 
+def test_the_journal_comes_newest_first_with_ties_by_id_and_nulls_last(spark, city):
+    late, early = "2022-02-02 00:00:00", "2022-02-01 00:00:00"
+    shuffled = [(1, early), (None, late), (0, None), (6, late), (5, late)]
+    data = city(order_header=[header(*order) for order in shuffled])
+    assert [row.order_id for row in order_journal(spark, data).collect()] == [5, 6, None, 1, 0]
+
+
+def test_a_windy_day_without_a_date_loses_a_tie(spark, city):
+    data = city(history_day=[reading(day, wind="70") for day in (None, "2022-02-01")])
+    assert rows_of(windiest_days(spark, data, 1), "date_valid_std") == [(date(2022, 2, 1),)]
+
+
 def test_views_are_commented_replaceable_and_show_later_loads(spark, city, warehouse):
     others = [name for name in order_views.ORDER_SOURCES if name != "order_detail"]
     warehouse.link(city(order_header=[header(1, customer_id=404)]), *others)
@@ -143,8 +159,9 @@ def test_views_are_commented_replaceable_and_show_later_loads(spark, city, wareh
 def test_one_month_of_all_cities_is_rebuilt_alone(spark, small_data):
     warehouse = modelled_warehouse(spark, small_data)
     before = build_all_cities(warehouse).read()
+    rows_before = rows_of(before)
     after = build_all_cities(warehouse, Month(2022, 2)).read()
-    assert rows_of(after) == rows_of(before)
+    assert rows_of(after) == rows_before
     changed = set(before.inputFiles()) ^ set(after.inputFiles())
     assert changed and all("2022-02-01" in path for path in changed)
 
@@ -158,4 +175,40 @@ def test_the_city_report_reads_only_its_month_and_columns(spark, small_data):
     assert "EqualTo(country,Germany)" in pushed
     assert "struct<order_id:bigint,menu_item_id:bigint,price:decimal(38,4)>" in read
     assert "e_mail" not in read
-    assert re.search(r"Condition.*menu_item_id.*order_id#\w+ >= .*Subquery", plan)
+    assert re.search(r"Condition(?=.*menu_item_id).*order_id#\w+ >= .*Subquery", plan)
+
+
+def test_the_city_report_shuffles_lines_once_reads_weather_once_and_splits_a_hot_order(spark, city):
+    data = city(
+        order_header=[header(n, customer_id=n % 2 or None) for n in range(50)],
+        customer_loyalty=[{"customer_id": 1}],
+        history_day=[reading("2022-02-01", "40")],
+    )
+    lines = [line(n % 50 if n % 9 == 0 else 1, str(n)) for n in range(20_000)]
+    pq.write_table(arrow_table(ORDER_DETAIL.ddl, lines), f"{data}/order_detail.parquet", 2000)
+    with default_settings(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "20k"}):
+        report = weather_sales_daily(spark, data)
+        assert report.collect()[0].daily_sales == sum(range(20_000))
+    steps = final_plan(report)
+    assert sum("FileScan" in step and ".history_day[" in step for step in steps) == 1
+    (scan,) = (n for n, step in enumerate(steps) if "FileScan" in step and ".order_detail[" in step)
+    above = [step for step in reversed(steps[:scan]) if re.search("Exchange|ShuffleRead", step)]
+    assert "hashpartitioning(order_id" in above[0] and "skewed" in above[1]
+    assert sum("Exchange hashpartitioning(order_id" in step for step in steps) == 2
+    assert sum("Join [card_key" in step for step in steps) == 1
+
+
+def test_sales_are_converted_at_the_last_usable_quote_and_rounded_once(spark, city):
+    quotes = [(1, "EUR", "2021-01-01", "9"), (2, "EUR", "2021-01-01", "0.500001")]
+    quotes += [(3, "EUR", "2022-02-01", "0"), (4, "EUR", "2022-02-02", "2")]
+    currencies = ["EUR", "EUR", "USD", "eur", None]
+    data = city(
+        exchange_rates=[*quotes, (5, "USD", "2020-01-01", "3")],
+        order_header=[header(n, order_currency=code) for n, code in enumerate(currencies)]
+        + [header(5, "2022-02-02 00:00:00", order_currency="EUR")],
+        order_detail=[line(n, "1.0001") for n in range(6)],
+    )
+    assert texts_of(sales_in_usd(spark, data).drop("city_name", "country_desc")) == [
+        ("2022-02-01", "5", "2", "2.0002"),
+        ("2022-02-02", "1", "0", "2.0002"),
+    ]

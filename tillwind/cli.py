@@ -20,12 +20,16 @@ from tillwind.plans.summary.weather_sales import build_all_cities
 from tillwind.plans.weather.views import VENDOR_SOURCES
 from tillwind.queries import all_queries
 from tillwind.session import build_session
+from tillwind.sources.csv_records import CsvFormat
+from tillwind.sources.datasets import stream_table
 from tillwind.sources.paths import SharedPath
 from tillwind.sources.schemas import CUSTOMER_LOYALTY, RAW_TABLES
 from tillwind.sources.stage import Stage
 from tillwind.sources.warehouse import NotSetUpError, Warehouse
 from tillwind.streaming.consumers import REFRESH_INTERVAL
 from tillwind.streaming.feed import OrderStreams
+from tillwind.streaming.late_weather import LateWeatherRefresh
+from tillwind.streaming.staged_orders import refresh_from_stage
 from tillwind.streaming.weather_sales import SummaryRefresh
 
 Args = argparse.Namespace
@@ -36,12 +40,18 @@ _LOADS = {
     "new": raw_zone.load_new_files,
 }
 
+_LINE_ENDS = {"lf": "\n", "crlf": "\r\n", "cr": "\r"}
+
 _OPTIONS = {
     "name": {"help": "a query, as shown by `list`"},
     "--data": {"required": True, "help": "folder of <table>.parquet source tables"},
     "--stage": {"required": True, "help": "folder of staged CSV files"},
+    "--header-lines": {"type": int, "default": CsvFormat.header_lines},
+    "--delimiter": {"default": CsvFormat.delimiter},
+    "--null-marker": {"default": CsvFormat.null_marker},
+    "--line-end": {"choices": list(_LINE_ENDS), "default": "lf"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
-    "--weather": {"required": True, "help": "folder of the weather vendor's two tables"},
+    "--weather": {"required": True, "help": "folder of the weather vendor's tables"},
     "--changes": {"required": True, "help": "Parquet files shaped like order_changes"},
     "--prefix": {"default": "", "help": "put before the zones' names in the catalog"},
     "--mode": {
@@ -75,6 +85,11 @@ def _path(args: Args, path: str) -> SharedPath:
     return SharedPath.of(_session(args), path)
 
 
+def _stage(args: Args) -> Stage:
+    choices = (args.header_lines, args.delimiter, args.null_marker, _LINE_ENDS[args.line_end])
+    return Stage(_path(args, args.stage), CsvFormat(*choices))
+
+
 def _focus(args: Args) -> Focus:
     return Focus(args.country, args.city, args.month)
 
@@ -109,19 +124,20 @@ def _run(args: Args) -> DataFrame:
 
 def _ingest(args: Args) -> DataFrame:
     """Load a stage into the raw zones."""
-    return _LOADS[args.mode](Stage(_path(args, args.stage)), _warehouse(args))
+    return _LOADS[args.mode](_stage(args), _warehouse(args))
 
 
 def _upsert_members(args: Args) -> DataFrame:
     """Upsert a stage's loyalty records into the member table."""
-    records = Stage(_path(args, args.stage)).ordered_records(CUSTOMER_LOYALTY)
-    return upsert_members(_warehouse(args), records).groupBy("outcome").count()
+    stage = _stage(args)
+    records = stage.ordered_records(CUSTOMER_LOYALTY)
+    return upsert_members(_warehouse(args), records, stage.file_format).groupBy("outcome").count()
 
 
 def _flow(args: Args) -> DataFrame:
     """Go from staged files to raw tables, views, the summary and the chart's series."""
     warehouse = _warehouse(args).link(args.weather, *VENDOR_SOURCES)
-    stage = Stage(_path(args, args.stage))
+    stage = _stage(args)
     OrderStreams(warehouse).open()
     return dashboard.run_batch_flow(stage, warehouse, _focus(args), args.clock)
 
@@ -163,6 +179,22 @@ def _refresh(args: Args) -> DataFrame:
     return stored.latest_updates(stored.read_summary(warehouse))
 
 
+def _refresh_from_stage(args: Args) -> DataFrame:
+    """Load the stage's new order files and merge their sales into the summary."""
+    warehouse = _modelled(args)
+    refresh_from_stage(_stage(args), warehouse, _focus(args), args.clock)
+    return stored.latest_updates(stored.read_summary(warehouse))
+
+
+def _refresh_with_arrivals(args: Args) -> DataFrame:
+    """Instead of `refresh`: let sales wait for their day's rows in `weather_arrivals`."""
+    warehouse = _modelled(args)
+    arrivals = stream_table(warehouse.spark, args.weather, "weather_arrivals")
+    refresh = LateWeatherRefresh(warehouse, arrivals, _focus(args), args.clock)
+    refresh.refresh_now()
+    return stored.latest_updates(refresh.result())
+
+
 def _schedule(args: Args) -> None:
     """Refresh the summary at intervals. Ctrl-C suspends it; running this again resumes."""
     with SummaryRefresh(_modelled(args), _focus(args)).scheduled(args.every) as schedule:
@@ -189,20 +221,23 @@ def _purge(args: Args) -> DataFrame:
 
 
 _WAREHOUSE = ("--warehouse", "--prefix")
+_STAGE = ("--stage", "--header-lines", "--delimiter", "--null-marker", "--line-end")
 _MODELS = (*_WAREHOUSE, "--weather", "--country", "--city", "--month")
 
 _COMMANDS: dict[str, tuple[Callable[[Args], DataFrame | None], Sequence[str]]] = {
     "list": (_list, ()),
     "run": (_run, ("name", "--data")),
-    "ingest": (_ingest, (*_WAREHOUSE, "--stage", "--mode")),
-    "upsert-members": (_upsert_members, (*_WAREHOUSE, "--stage")),
-    "flow": (_flow, (*_MODELS, "--stage", "--clock")),
+    "ingest": (_ingest, (*_WAREHOUSE, *_STAGE, "--mode")),
+    "upsert-members": (_upsert_members, (*_WAREHOUSE, *_STAGE)),
+    "flow": (_flow, (*_MODELS, *_STAGE, "--clock")),
     "backfill": (_backfill, (*_MODELS, "--clock")),
     "all-cities": (_all_cities, (*_WAREHOUSE, "--weather", "--only-month")),
     "publish-changes": (_publish_changes, (*_WAREHOUSE, "--changes")),
     "copy-orders": (_copy_orders, (*_WAREHOUSE, "--count", "--offset", "--clock")),
     "backlog": (_backlog, _WAREHOUSE),
     "refresh": (_refresh, (*_MODELS, "--clock")),
+    "refresh-from-stage": (_refresh_from_stage, (*_MODELS, *_STAGE, "--clock")),
+    "refresh-with-arrivals": (_refresh_with_arrivals, (*_MODELS, "--clock")),
     "schedule": (_schedule, (*_MODELS, "--every")),
     "history": (_history, _WAREHOUSE),
     "series": (_series, _WAREHOUSE),
