@@ -35,9 +35,10 @@ from tillwind.llm.training import FOLDS, Calibration, labelled_sample, smoothed_
 
 # A word's terms are its starts of these lengths. A term that ends in a space is the whole word.
 TERM_LENGTHS = (3, 4, 5, 6, 7, 64)
-PRIOR_MENTIONS = 2.0
-MIN_LOG_ODDS = 1.0
-WORD_COST = 0.05
+PRIOR_MENTIONS = 1.0
+MIN_LOG_ODDS = 1.5
+# Minus the log-odds of any other word, if one word in fifty of a toxic passage is in the lexicon.
+WORD_COST = 0.02
 
 _SEPARATORS = byte_set(byte for byte in range(128) if not chr(byte).isalnum())
 _VERDICT = "score double, passages array<struct<start int, end int, score double, p_value double>>"
