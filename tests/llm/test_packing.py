@@ -25,7 +25,8 @@ from tillwind.llm.packing import (
 from tillwind.llm.queries import PACKING_TOKENIZER, packed_documents
 
 FRAGMENTS = st.sampled_from(
-    [*" \n\t.,'7é", *"\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000", "  ", "the", "s", "<|endoftext|>"]
+    [*" \n\t.,'7é", *"\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000", "  "]
+    + ["the", "s", "<|endoftext|>"]
 )
 
 

@@ -27,7 +27,7 @@ from tillwind.llm.frames import (
 from tillwind.operators.frames import spread
 from tillwind.sources.paths import unique_name
 
-_SHUFFLE_ROUNDS = 48
+_SHUFFLE_STEPS = 48
 _TICKETS_AT_ONCE = 4096
 
 
@@ -130,7 +130,7 @@ def permuted(index: Column, size: Column, *key: Column | str) -> Column:
         swaps = F.xxhash64(step_key, F.greatest(place, partner)) < 0
         return F.when(swaps, partner).otherwise(place)
 
-    steps = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
+    steps = F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS))
     return F.aggregate(steps, index.cast("long"), swap_or_not)
 
 

@@ -84,7 +84,7 @@ def _to_every(rows: DataFrame, name: str, count: int) -> DataFrame:
 
 
 def _refine(unread: DataFrame, queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """Read exact vectors by falling bound, in growing rounds, while any could beat the kth."""
+    """Read exact vectors by falling bound, in growing batches, while any could beat the kth."""
     best = unread.sparkSession.createDataFrame([], "query_id long, vec_id long, score long")
     by_bound = Window.partitionBy("query_id").orderBy(F.desc("upper"), "vec_id")
     score = "aggregate(zip_with(query, vector, (a, b) -> ifnull(a * b, 0)), 0L, (a, b) -> a + b)"
