@@ -6,8 +6,9 @@ mostly share one, so few probes are shuffled. A window whose probe is in no othe
 The other probes are extended to twice their length, and so on, until no candidate is left: each
 has dropped out, or its probe has grown into the window itself and is confirmed.
 
-After the first level only the passages that still hold candidates are carried on. Longer repeats
-need no further level, since they are made of confirmed windows.
+After the first level only the passages that still hold candidates are carried on, and whole copies
+among them are confirmed at once. Repeats longer than a window need no further level, since they are
+made of confirmed windows.
 """
 
 from dataclasses import dataclass
@@ -29,11 +30,11 @@ from tillwind.llm.arrays import (
     window_hashes,
 )
 from tillwind.llm.frames import look_up, over_texts, row_key, store, whole_text, with_fields
-from tillwind.operators.frames import spread
+from tillwind.operators.frames import spread, stack
 from tillwind.operators.skew import join_summary
 from tillwind.sources.paths import unique_name
 
-_PROBES = "array<struct<start int, hash long, check long>>"
+_PROBES = "array<struct<start int, hash long, check int>>"
 _PASSAGES = "array<struct<start int, n_words int, text string>>"
 _STEP_BYTES = 2 << 20
 
@@ -43,7 +44,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, first_level: int
 
     Adds `n_words`, as counted before, and `n_removed`. Words are runs of anything but ASCII white
     space, and go with the white space that follows them. Windows are judged on the input and
-    compared by 128-bit hashes. `first_level` is the first probes' length; it changes only the cost.
+    compared by 96-bit hashes. `first_level` is the first probes' length; it changes only the cost.
 
     A null text comes back empty. Repeats within one text, or among rows of the same id, stay. A row
     with a null id neither loses words nor makes another row lose any.
@@ -71,16 +72,26 @@ def _repeated_passages(docs: DataFrame, window: int, first_level: int) -> DataFr
     passages = docs.where("doc_id IS NOT NULL").select(
         row_key().alias("key"), F.lit(0).alias("first_word"), whole_text().alias("text")
     )
-    lengths = (min(first_level, window),)
+    lengths, copies = (min(first_level, window),), []
     while True:
         level = _Level(window, lengths)
         passages = store(_surviving_passages(passages, level))
         if level.is_last or passages.isEmpty():
-            return passages
+            return stack([*copies, passages])
+        if not copies:
+            marked = _mark_copies(passages)
+            copies, passages = [marked.where("is_copy")], marked.where("NOT is_copy")
         passages = spread(passages)
         lengths += (min(2 * lengths[-1], window),)
 
 
+def _mark_copies(passages: DataFrame) -> DataFrame:
+    """Add `is_copy`: whether a document of smaller id has the very same passage."""
+    earliest = passages.groupBy(F.md5("text")).agg(F.min("key.id"))
+    marked = look_up(passages.withColumn("md5", F.md5("text")), F.col("md5"), earliest, "earliest")
+    return store(marked.selectExpr(*passages.columns, "key.id > earliest AS is_copy"))
+
+
 @dataclass(frozen=True)
 class _Level:
     """One level of the search. `lengths` are those of the probes so far, this level's last."""
@@ -97,9 +108,9 @@ class _Level:
         words = split_words(texts)
         hashes = words.hashes()
         starts = np.flatnonzero(np.bincount(self._probe_of_each_window(words, hashes)[1]))
-        checks = np.zeros(len(starts), np.int64)
+        checks = np.zeros(len(starts), np.int32)
         if self.is_last:
-            checks = window_hashes(words.hashes(seed=1), self.window)[starts].view(np.int64)
+            checks = window_hashes(words.hashes(seed=1), self.window)[starts].astype(np.int32)
         found = records(
             start=_within_text(starts, words),
             hash=window_hashes(hashes, self.lengths[-1])[starts].view(np.int64),
