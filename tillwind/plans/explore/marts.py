@@ -65,7 +65,7 @@ def lines_without_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A working copy of the order lines with refunds deleted. Lines without a price stay."""
     lines = Warehouse.scratch(spark).copy_in(data_dir, "order_detail").raw_table(ORDER_DETAIL)
     delete_where(lines, F.col("price") < 0)
-    return lines.read().drop("file_path")
+    return spark.table(lines.catalog_name)
 
 
 def brand_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
