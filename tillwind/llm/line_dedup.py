@@ -80,8 +80,9 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     flags = f"flatten(transform({words}, word -> transform(sequence(0, 63), n -> getbit(word, n))))"
     kept = F.zip_with(_lines(), F.expr(flags), lambda line, flag: F.when(~flag.eqNullSafe(0), line))
     dropped = f"aggregate(map_values({name}), 0L, (total, bits) -> total + bit_count(~bits))"
+    # Bitmaps grow with the corpus and are far larger in memory than on disk: never broadcast them.
     return (
-        look_up(docs, row_key(), bitmaps, name)
+        look_up(docs, row_key(), bitmaps.hint("merge"), name)
         .withColumns(
             {
                 "n_lines": F.size(_lines()).cast("long"),
