@@ -6,8 +6,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,6 @@ from tillwind.llm.arrays import (
     covered_by,
     flat_bytes,
     flat_code_points,
-    lists,
     owners,
     records,
     split_words,
@@ -27,8 +24,7 @@ from tillwind.llm.arrays import (
     window_hashes,
 )
 from tillwind.llm.frames import over_texts, with_fields
-from tillwind.llm.training import Calibration, labelled_sample
-from tillwind.operators.frames import cached
+from tillwind.llm.training import Calibration, labelled_sample, logistic
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -40,23 +36,23 @@ CHAR_GRAMS = (1, 3)
 BUCKET_BITS = 17
 
 _SYMBOL_BYTES = byte_set(SYMBOLS.encode())
-_TRAINING_ROWS_PER_TASK = 1000
+_SHARD_BYTES = 5 << 20
+_TEXTS_AT_ONCE = 100
 _MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long,
     n_repeat_words long, quality double"""
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Logistic regression on hashed n-grams. Untrained, it gives every text one half."""
+    """A weight for each bucket of n-grams, then the intercept. Untrained, all texts get a half."""
 
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(1 << BUCKET_BITS))
-    intercept: float = 0.0
+    weights: np.ndarray = field(default_factory=lambda: np.zeros((1 << BUCKET_BITS) + 1))
     calibration: Calibration = Calibration()
 
     def margins(self, texts: pa.Array, words: Words, word_hashes: np.ndarray) -> np.ndarray:
         text_numbers, buckets, values = _features(texts, words, word_hashes)
         terms = values * self.weights[buckets]
-        return np.bincount(text_numbers, terms, len(texts)) + self.intercept
+        return np.bincount(text_numbers, terms, len(texts)) + self.weights[-1]
 
 
 def fit_quality_model(
@@ -65,20 +61,31 @@ def fit_quality_model(
     """Learn `labels.quality` (1: good) from at most `max_rows` documents.
 
     Four fifths of them fit the weights, with an L2 `penalty`, and the rest calibrate the result.
-    Without both labels to learn from, the model gives every text the same probability.
+    Tasks fit shards of the sample apart and their weights are averaged (Zinkevich et al., 2010), so
+    fitting is one pass. Without both labels, the model gives every text the same probability.
     """
     sample = labelled_sample(docs, labels, "quality", max_rows)
     fitting = sample.where("fold > 0")
-    class_sizes = [row["count"] for row in fitting.groupBy("label").count().collect()]
-    if len(class_sizes) < 2:
+    totals = ("min(label) < max(label)", "sum(octet_length(text))", "count(*)")
+    has_both_labels, text_bytes, all_rows = fitting.selectExpr(*totals).first()
+    if not has_both_labels:
         return _calibrated(QualityModel(), sample)
 
-    tasks = 1 + sum(class_sizes) // _TRAINING_ROWS_PER_TASK
-    vectors = over_texts(_sparse_vectors, VectorUDT()).alias("features")
-    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
-    with cached(fitting.repartition(tasks).select("label", vectors)) as examples:
-        fitted = regression.fit(examples)
-    model = QualityModel(fitted.coefficients.toArray(), fitted.intercept)
+    def fit_shard(rows: pa.Table) -> pa.Table:
+        weights = _logistic_regression(rows.sort_by("label").sort_by("text"), penalty)
+        (used,) = weights.nonzero()
+        return pa.table({"bucket": used, "weight": weights[used] * len(rows) / all_rows})
+
+    averaged = (
+        fitting.withColumn("shard", F.pmod(F.xxhash64("text"), 1 + text_bytes // _SHARD_BYTES))
+        .groupBy("shard")
+        .applyInArrow(fit_shard, "bucket long, weight double")
+        .groupBy("bucket")
+        .agg(F.sum("weight").alias("weight"))
+        .toArrow()
+    )
+    model = QualityModel()
+    model.weights[averaged["bucket"].to_numpy()] = averaged["weight"].to_numpy()
     return _calibrated(model, sample.where("fold = 0"))
 
 
@@ -114,7 +121,7 @@ def _calibrated(model: QualityModel, held_out: DataFrame) -> QualityModel:
 
     scored = held_out.select(over_texts(margins, "double").alias("margin"), "label").toArrow()
     calibration = Calibration.fit(scored["margin"].to_numpy(), scored["label"].to_numpy())
-    return QualityModel(model.weights, model.intercept, calibration)
+    return QualityModel(model.weights, calibration)
 
 
 def _features(
@@ -139,16 +146,28 @@ def _features(
     return text_numbers, buckets, np.sqrt(counts / np.bincount(text_numbers, counts)[text_numbers])
 
 
-def _sparse_vectors(texts: pa.Array) -> pa.Array:
-    words = split_words(texts)
-    text_numbers, buckets, values = _features(texts, words, words.hashes())
-    bounds = np.searchsorted(text_numbers, np.arange(len(texts) + 1))
-    return records(
-        type=np.zeros(len(texts), np.int8),
-        size=np.full(len(texts), 1 << BUCKET_BITS, np.int32),
-        indices=lists(buckets.astype(np.int32), bounds),
-        values=lists(values, bounds),
-    )
+def _logistic_regression(rows: pa.Table, penalty: float) -> np.ndarray:
+    """The weights, by stochastic dual coordinate ascent (Shalev-Shwartz and Zhang, 2013)."""
+    examples = []
+    for batch in rows.to_batches(_TEXTS_AT_ONCE):
+        words = split_words(batch["text"])
+        text_numbers, buckets, values = _features(batch["text"], words, words.hashes())
+        cuts = np.searchsorted(text_numbers, np.arange(1, len(batch)))
+        examples += zip(np.split(buckets, cuts), np.split(values, cuts), batch["label"].to_pylist())
+
+    count, gain = len(examples), 1 / (penalty * len(examples))
+    weights, duals = QualityModel().weights, np.zeros(count)
+    # With the intercept, an example bends the loss by at most one half. Each `count * caution`
+    # steps then bring the fit closer to the best one by a factor of e.
+    caution = 1 + gain / 2
+    for pick in np.random.default_rng(0).integers(count, size=int(8 * count * caution)):
+        buckets, values, label = examples[pick]
+        margin = weights[buckets] @ values + weights[-1]
+        change = (label - logistic(margin) - duals[pick]) / caution
+        duals[pick] += change
+        weights[buckets] += gain * change * values
+        weights[-1] += gain * change
+    return weights
 
 
 def _measure(model: QualityModel, texts: pa.Array) -> pa.Array:

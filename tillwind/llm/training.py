@@ -48,7 +48,7 @@ class Calibration:
     offset: float = 0.0
 
     def __call__(self, scores: np.ndarray) -> np.ndarray:
-        return _logistic(self.slope * scores + self.offset)
+        return logistic(self.slope * scores + self.offset)
 
     @classmethod
     def fit(cls, scores: np.ndarray, labels: np.ndarray) -> "Calibration":
@@ -61,7 +61,7 @@ class Calibration:
         step = np.linalg.inv(inputs.T @ inputs / 4 + pull * np.eye(2))
         curve = plain
         for _ in range(1000):
-            errors = _logistic(inputs @ curve) - targets
+            errors = logistic(inputs @ curve) - targets
             curve = curve - step @ (errors @ inputs + pull * (curve - plain))
         if curve[0] < 0:
             share = smoothed_share(labels)
@@ -69,5 +69,5 @@ class Calibration:
         return cls(*map(float, curve))
 
 
-def _logistic(margins: np.ndarray) -> np.ndarray:
+def logistic(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
