@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from tillwind.llm.arrays import flat_bytes
 from tillwind.operators.frames import materialize
@@ -17,6 +16,8 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _STORING = {
+    # Each task holds several copies of a batch outside the heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -38,22 +39,18 @@ def row_key() -> Column:
 
 
 def over_texts(
-    function: Callable[..., pa.Array],
-    returns: DataType | str,
-    *more: Column | str,
-    step_bytes: int = 1 << 20,
+    function: Callable[..., pa.Array], returns: str, *more: Column | str, step_bytes: int = 1 << 20
 ) -> Column:
     """Apply a function of Arrow arrays to the `text` column and any more.
 
-    It is given about `step_bytes` of text at a time, or one longer text, which bounds its memory.
+    It is given whole texts until they reach `step_bytes`, which bounds its memory.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             bounds, start = flat_bytes(batch.field(0))[1], 0
             while start < len(batch):
-                beyond = np.searchsorted(bounds, bounds[start] + step_bytes, "right")
-                end = max(start + 1, beyond - 1)
+                end = np.searchsorted(bounds, bounds[start] + step_bytes)
                 yield function(*batch[start:end].flatten())
                 start = end
 
