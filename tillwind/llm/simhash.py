@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwind.llm.frames import look_up, over_texts, row_key, store
 from tillwind.operators.components import connected_components
-from tillwind.operators.frames import spread
+from tillwind.operators.frames import spread, stack
 from tillwind.sources.paths import unique_name
 
 HASH_SEED = 42
@@ -60,7 +60,7 @@ def drop_near_duplicates(
     return distinct.join(leaders.select(F.col("leader").alias(key)).distinct(), key).drop(key)
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def spanning_links(fingerprints: DataFrame, max_distance: int, passes: int = 2) -> DataFrame:
     """Pairs `a`, `b` of distinct fingerprints that connect what all pairs in the distance do.
 
     Of those whose half-radius ball holds a variant, the least is its hub. The hub is near enough to
@@ -68,6 +68,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
     An odd distance needs one side to go a bit further. One of two fingerprints has most of their
     differing bits set, so only variants that clear bits are needed there: a quarter, at distance 3.
+
+    The variants are shuffled in several `passes`, so that only a share is on disk at any time.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
@@ -84,15 +86,19 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
             .selectExpr("fingerprint ^ mask AS variant", "fingerprint")
         )
 
-    hubs = flipped(ball).groupBy("variant").agg(F.min("fingerprint").alias("hub"))
-    return (
-        flipped(ball + rim)
-        .join(hubs, "variant")
-        .where("fingerprint <> hub")
-        .selectExpr("least(fingerprint, hub) AS a", "greatest(fingerprint, hub) AS b")
-        .distinct()
-        .where(f"bit_count(a ^ b) <= {max_distance}")
-    )
+    def links(number: int) -> DataFrame:
+        is_due = f"pmod(variant, {passes}) = {number}"
+        hubs = flipped(ball).where(is_due).groupBy("variant").agg(F.min("fingerprint").alias("hub"))
+        return store(
+            flipped(ball + rim)
+            .where(is_due)
+            .join(hubs, "variant")
+            .where("fingerprint <> hub")
+            .selectExpr("least(fingerprint, hub) AS a", "greatest(fingerprint, hub) AS b")
+            .distinct()
+        )
+
+    return stack(map(links, range(passes))).distinct().where(f"bit_count(a ^ b) <= {max_distance}")
 
 
 def _masks(bits: int) -> list[int]:
@@ -109,7 +115,7 @@ def _group_leaders(
     rows = store(hashed.select(row_key().alias("key"), "fingerprint"))
     least_key = F.expr("min_by(key, struct(key.id IS NULL, key))").alias("key")
     distinct = store(rows.groupBy("fingerprint").agg(least_key))
-    roots = connected_components(store(spanning_links(distinct, max_distance)))
+    roots = connected_components(spanning_links(distinct, max_distance))
     rooted = look_up(distinct, F.col("fingerprint"), roots, "root")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     led = look_up(rooted, F.col("root"), rooted.groupBy("root").agg(least_key), "leader")
