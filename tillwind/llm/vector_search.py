@@ -10,7 +10,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwind.llm.frames import look_up, store
@@ -84,28 +84,30 @@ def _to_every(rows: DataFrame, name: str, count: int) -> DataFrame:
 
 
 def _refine(unread: DataFrame, queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """Read exact vectors by falling bound, in growing batches, while any could beat the kth."""
+    """Read exact vectors by falling bound, in growing batches, while any could beat the kth.
+
+    What two batches leave are near ties, of which one query may have very many. The last batch
+    takes them all without ranking them, so that they never meet in one task.
+    """
     best = unread.sparkSession.createDataFrame([], "query_id long, vec_id long, score long")
-    by_bound = Window.partitionBy("query_id").orderBy(F.desc("upper"), "vec_id")
+    pair, by_bound = ["query_id", "vec_id"], [F.desc("upper"), F.col("vec_id")]
     score = "aggregate(zip_with(query, vector, (a, b) -> ifnull(a * b, 0)), 0L, (a, b) -> a + b)"
-    reads = 8 * k
-    while True:
-        ranked = unread.withColumn("place", F.row_number().over(by_bound))
-        due = look_up(ranked.where(f"place <= {reads}"), F.col("query_id"), queries, "query")
-        exact = look_up(due, F.col("vec_id"), vectors, "vector")
-        known = best.select("query_id", "vec_id", "score").union(
-            exact.selectExpr("query_id", "vec_id", score)
-        )
+    for reads in (8 * k, 32 * k, None):
+        due = top_per_group(unread, ["query_id"], reads, *by_bound) if reads else unread
+        asked = look_up(due, F.col("query_id"), queries, "query")
+        exact = look_up(asked, F.col("vec_id"), vectors, "vector").selectExpr(*pair, score)
+        known = best.select(*pair, "score").union(exact)
         best = store(top_per_group(known, ["query_id"], k, F.desc("score"), F.col("vec_id")))
         kth = best.where(f"position = {k}").selectExpr("query_id", "struct(score, vec_id)")
         unread = store(
-            look_up(ranked.where(f"place > {reads}"), F.col("query_id"), kth, "kth")
+            look_up(unread, F.col("query_id"), kth, "kth")
             .where("upper > kth.score OR (upper = kth.score AND vec_id < kth.vec_id)")
-            .select("query_id", "vec_id", "upper")
+            .select(*pair, "upper")
+            .join(due.select(pair), pair, "anti")
         )
         if unread.isEmpty():
-            return best.selectExpr("query_id", "position AS rank", "vec_id", "score")
-        reads *= 4
+            break
+    return best.selectExpr("query_id", "position AS rank", "vec_id", "score")
 
 
 def _matrix(vectors: pa.ChunkedArray, min_width: int = 1) -> np.ndarray:
