@@ -2,12 +2,16 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.compare import rows_of
 from tests.llm import samples
 from tests.samples import frame
 from tillwind.llm.chats import ChatTemplate, format_chats
 from tillwind.llm.corpus import read_corpus_table
 from tillwind.llm.queries import maximal_chats
+from tillwind.session import default_settings
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -35,12 +39,24 @@ def test_random_trees_of_chats_equal_comparing_all_pairs_however_they_are_cut():
     chats = {n: chance.choices(turns, k=chance.randint(1, 5)) for n in range(200)}
     expected = compare_all_chats(chats)
     assert rows_of(format_chats(logged(chats)), "conv_id", "text") == expected
-    joined, parts = {}, format_chats(logged(chats), part_turns=8)
+    joined, parts = {}, format_chats(logged(chats), part_turns=2)
     for conv_id, _, text in rows_of(parts, "conv_id", "part", "text"):
         joined[conv_id] = joined.get(conv_id, "") + text
     assert list(joined.items()) == expected and len(expected) < 100
 
 
+@pytest.mark.parametrize("numbers", [[None] * 250, [7] * 250, range(0, 250 * 10**9, 10**9)])
+def test_parts_go_by_the_count_of_turns_whatever_their_numbers(spark, numbers):
+    long_chat = [(1, number, "user", f"turn {at}") for at, number in enumerate(numbers)]
+    copy = [(2, *turn) for _, *turn in long_chat]
+    turns, template = frame(TURNS, *long_chat * 2, *copy), ChatTemplate("", ":", ";")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = rows_of(format_chats(turns, template, 100), "conv_id", "part", "n_turns", "text")
+    assert [part[:3] for part in parts] == [(1, 0, 100), (1, 1, 100), (1, 2, 50)]
+    in_order = frame(TURNS, *long_chat).orderBy("turn", F.xxhash64("role", "text")).collect()
+    assert "".join(part[3] for part in parts) == "".join(f"user:{row.text};" for row in in_order)
+
+
 def test_spans_cover_the_trained_turns_whatever_the_texts_hold():
     chat = [("system", "😀"), ("bot", "é [end]"), ("user", "bot: hi"), ("bot", "x" * 2_000_000)]
     (row,) = format_chats(logged({1: chat}), ChatTemplate("", ": ", "[end]", "bot")).collect()

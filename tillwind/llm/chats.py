@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwind.llm.frames import store, whole_text, with_sum_before
+from tillwind.llm.frames import look_up, store, whole_text, with_sum_before
 
 # Turns that share a number go in this order; other roles follow.
 ROLE_ORDER = ("system", "user", "assistant")
@@ -56,17 +56,25 @@ def format_chats(
     trained span has the `start` and `end` in code points (from 0, the end excluded) of a trained
     turn's text and closing marker.
 
-    Every `part_turns` turn numbers begin a new part, so that no row or task holds an endless
-    conversation. Repeated rows count once. Turns without a number come first, and different turns
-    of one number go by `ROLE_ORDER`, then by hash. A null role is "unknown", a null text is empty,
-    and the turns without a conversation id form one conversation.
+    Every `part_turns` turns begin a new part, however they are numbered, so that no row or task
+    holds an endless conversation. Repeated rows count once. Turns without a number come first, and
+    different turns of one number go by `ROLE_ORDER`, then by hash. A null role is "unknown", a null
+    text is empty, and the turns without a conversation id form one conversation.
     """
-    rows = _hashed_turns(turns, part_turns)
-    kept = rows.join(_maximal_parts(rows), "part", "semi")
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
+    rows = _hashed_turns(turns)
+    terms = _rolling_terms(rows, part_turns)
+    # Only the turns beyond a first part are looked up, and most logs have few or none.
+    turn = F.struct("conv_id", "place")
+    later_turns = store(terms.where("number > 0").select(turn.alias("turn"), "number"))
     in_order = F.sort_array(F.collect_set(F.struct("place", "role", "text")))
+    # Grouping first lets each task drop its repeated rows before they are shuffled.
     return (
-        kept.groupBy("part")
+        look_up(rows, turn, later_turns, "number")
+        .groupBy(F.expr("struct(conv_id, ifnull(number, 0L) AS number) AS part"))
         .agg(in_order.alias("turns"))
+        .join(_maximal_parts(terms), "part", "semi")
         .select(
             "part.conv_id",
             F.col("part.number").alias("part"),
@@ -77,8 +85,8 @@ def format_chats(
     )
 
 
-def _hashed_turns(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Each turn's `part`, `role`, `text`, and `place`: its sort key, which ends in two hashes."""
+def _hashed_turns(turns: DataFrame) -> DataFrame:
+    """Each turn's `conv_id`, `role`, `text`, and `place`: a sort key that ends in two hashes."""
     role_rank = F.array_position(F.lit(list(reversed(ROLE_ORDER))), F.col("role"))
     filled = turns.select(
         "conv_id",
@@ -92,31 +100,41 @@ def _hashed_turns(turns: DataFrame, part_turns: int) -> DataFrame:
         F.xxhash64("role", "text").alias("hash"),
         F.xxhash64(F.lit(1), "role", "text").alias("check"),
     )
-    part = F.expr(f"struct(conv_id, greatest(turn, 0) div {part_turns} AS number)")
-    return filled.select(part.alias("part"), place.alias("place"), "role", "text")
+    return filled.select("conv_id", place.alias("place"), "role", "text")
 
 
-def _maximal_parts(rows: DataFrame) -> DataFrame:
-    """The parts of the conversations whose rolling hash is that of no proper prefix.
-
-    The rolling hash adds up 96-bit hashes of each turn's position, role and text.
-    """
-    digests = store(rows.select("part.*", "place").distinct())
-    in_order = ("conv_id", F.col("number"), [F.col("place")])
-    term = "CAST(xxhash64(position, place.hash) AS decimal(20)) * 4294967296"
-    terms = store(
-        with_sum_before(digests, "position", F.lit(1), *in_order).withColumn(
-            "term", F.expr(f"{term} + hash(position, place.check)")
+def _rolling_terms(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Each distinct turn's part `number` and `term`: a 96-bit hash of position, role and text."""
+    # Ranges of the whole sort key split even a conversation whose turns all have one number.
+    ranged = store(
+        rows.select("conv_id", "place")
+        .distinct()
+        .repartitionByRange("conv_id", "place")
+        .withColumn("range", F.spark_partition_id())
+    )
+    in_order = ("conv_id", F.col("range"), [F.col("place")])
+    high_bits = "CAST(xxhash64(position, place.hash) AS decimal(20)) * 4294967296"
+    return store(
+        with_sum_before(ranged, "position", F.lit(1), *in_order).selectExpr(
+            "conv_id",
+            "place",
+            f"position div {part_turns} AS number",
+            f"{high_bits} + hash(position, place.check) AS term",
         )
     )
+
+
+def _maximal_parts(terms: DataFrame) -> DataFrame:
+    """The parts of the conversations whose rolling hash, a sum of terms, is no proper prefix's."""
+    in_order = ("conv_id", F.col("number"), [F.col("place")])
     proper_prefixes = with_sum_before(terms, "rolled", F.col("term"), *in_order).select("rolled")
-    first = "min_by(struct(conv_id, numbers), struct(conv_id IS NULL, conv_id))"
+    first = "min_by(struct(conv_id, last_part), struct(conv_id IS NULL, conv_id))"
     return store(
         terms.groupBy("conv_id")
-        .agg(F.sum("term").alias("rolled"), F.collect_set("number").alias("numbers"))
+        .agg(F.sum("term").alias("rolled"), F.max("number").alias("last_part"))
         .groupBy("rolled")
         .agg(F.expr(first).alias("first"))
         .join(proper_prefixes.distinct(), "rolled", "anti")
-        .selectExpr("first.conv_id", "explode(first.numbers) AS number")
+        .selectExpr("first.conv_id", "explode(sequence(0L, first.last_part)) AS number")
         .selectExpr("struct(conv_id, number) AS part")
     )
