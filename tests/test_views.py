@@ -196,6 +196,9 @@ def test_the_city_report_shuffles_lines_once_reads_weather_once_and_splits_a_hot
     assert "hashpartitioning(order_id" in above[0] and "skewed" in above[1]
     assert sum("Exchange hashpartitioning(order_id" in step for step in steps) == 2
     assert sum("Join [card_key" in step for step in steps) == 1
+    by_card = [step for step in steps if "Exchange hashpartitioning(card_key" in step]
+    assert by_card and all("lane" in step for step in by_card)
+    assert sum(".order_header[" in step and "truck_id" in step for step in steps) == 1
 
 
 def test_sales_are_converted_at_the_last_usable_quote_and_rounded_once(spark, city):

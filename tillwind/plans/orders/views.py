@@ -33,9 +33,7 @@ _LINE_COLUMNS = """
 # Orders get their truck, spot and member before they meet their lines, so a filter on any of those
 # thins them first, and the largest table is shuffled once and not again by customer. Small tables
 # join one at a time: that way Spark knows each one's size and broadcasts it while it is small.
-# Guests skip the member join, whose shuffle would put them all under one null key; a join to no
-# rows gives them its columns and is optimized away. Adaptive execution splits a busy card.
-_ORDERS = """
+_PLACED_ORDERS = """
     owners AS (
         SELECT franchise_id, first_name AS franchisee_first_name, last_name AS franchisee_last_name
         FROM {raw_pos}.franchise
@@ -53,7 +51,11 @@ _ORDERS = """
         JOIN {raw_pos}.truck USING (truck_id)
         JOIN owners USING (franchise_id)
         JOIN spots USING (spot_key)
-    ),
+    )"""
+
+# Guests skip the member join, whose shuffle would put them all under one null key; a join to no
+# rows gives them its columns and is optimized away. Adaptive execution splits a busy card.
+_ORDERS = f"""{_PLACED_ORDERS},
     orders AS (
         SELECT * FROM placed LEFT JOIN members USING (card_key) WHERE card_key IS NOT NULL
         UNION ALL
@@ -68,6 +70,16 @@ _ORDER_LINES_QUERY = f"""
     JOIN {{raw_pos}}.order_detail USING (order_id)
     JOIN {{raw_pos}}.menu USING (menu_item_id)"""
 
+# The model's lines as a narrow subquery, for reports that keep few orders. Setting their guests
+# apart would cost a second scan of the headers, so `lane` spreads them over the member join.
+LINE_SALES = f"""(
+    WITH {_PLACED_ORDERS}
+    SELECT order_id, order_ts, primary_city, country, price
+    FROM (SELECT *, ifnull(card_key, order_id) AS lane FROM placed)
+    LEFT JOIN (SELECT card_key, card_key AS lane FROM members) USING (card_key, lane)
+    JOIN {{raw_pos}}.order_detail USING (order_id)
+    JOIN {{raw_pos}}.menu USING (menu_item_id))"""
+
 # The hash in the join keeps a hot order splittable, as in `join_summary`.
 _ORDER_SALES_QUERY = f"""
     WITH {_ORDERS},

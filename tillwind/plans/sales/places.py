@@ -10,9 +10,9 @@ from tillwind.functions.dates import date_spine, month_label, month_start
 from tillwind.operators.frames import materialize, stack
 from tillwind.operators.skew import repeated_keys
 from tillwind.plans.orders.views import (
-    ORDER_LINES,
+    LINE_SALES,
     ORDER_SALES,
-    order_warehouse,
+    ORDER_SOURCES,
     ordered_between,
     publish_order_sales,
 )
@@ -28,7 +28,7 @@ def city_sales_by_day(
     """A city's sales on each of `days` days, in order, with 0 where nothing sold."""
     period = ordered_between(start, start + timedelta(days))
     sales = (
-        warehouse.sql(f"SELECT * FROM {warehouse.name(ORDER_LINES)} WHERE {period}")
+        warehouse.sql(f"SELECT * FROM {LINE_SALES} WHERE {period}")
         .where((F.col("country") == country) & (F.col("primary_city") == city))
         .groupBy(F.to_date("order_ts").alias("date"))
         .agg(F.sum("price").alias("sales"))
@@ -74,11 +74,12 @@ def daily_sales_gap_filled(spark: SparkSession, data_dir: str, focus: Focus = FO
     """One city's sales on every day of a month, with 0 where nothing sold."""
     country, city, month = focus
     days = (month.end - month.start).days
-    return city_sales_by_day(order_warehouse(spark, data_dir), country, city, month.start, days)
+    warehouse = Warehouse.scratch(spark).link(data_dir, *ORDER_SOURCES)
+    return city_sales_by_day(warehouse, country, city, month.start, days)
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and orders by country, city and month, with subtotals and a grand total."""
-    warehouse = order_warehouse(spark, data_dir)
+    warehouse = Warehouse.scratch(spark).link(data_dir, *ORDER_SOURCES)
     publish_order_sales(warehouse)
     return roll_up(warehouse.read(ORDER_SALES))

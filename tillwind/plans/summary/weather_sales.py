@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tillwind.functions.dates import Month
 from tillwind.functions.units import register_conversions
 from tillwind.plans.orders.views import (
+    LINE_SALES,
+    ORDER_SALES,
     ORDER_SOURCES,
     ordered_between,
-    publish_order_lines,
     publish_order_sales,
 )
 from tillwind.plans.parameters import FOCUS, Focus
@@ -64,11 +65,11 @@ def _weather_by_city_day(condition: str) -> str:
         GROUP BY date_valid_std, city_name, country_desc"""
 
 
-def _sales_by_city_day(view: str, amount: str, condition: str) -> str:
+def _sales_by_city_day(source: str, amount: str, condition: str) -> str:
     return f"""
         SELECT to_date(order_ts) AS date, primary_city AS city_name, country AS country_desc,
                sum({amount}) AS sales
-        FROM {{harmonized}}.{view}
+        FROM {source}
         WHERE {condition}
         GROUP BY ALL"""
 
@@ -94,7 +95,7 @@ def publish_weather_sales(
         AND array_contains({days}.city_name, primary_city)"""
     query = f"""
         WITH weather AS (SELECT inline(days) FROM (SELECT {days} AS days)),
-             sales AS ({_sales_by_city_day("orders_v", "price", sold_in_focus)})
+             sales AS ({_sales_by_city_day(LINE_SALES, "price", sold_in_focus)})
         SELECT date, city_name, country_desc,
                zeroifnull(sales) * {1 if count_sales_once else "readings"} AS daily_sales,
                {", ".join(_MEANS)}, max_wind_speed_100m_mph
@@ -119,7 +120,7 @@ def build_all_cities(warehouse: Warehouse, month: Month | None = None) -> Table:
     read = month.holds("date_valid_std") if month else "date_valid_std IS NOT NULL"
     sold = ordered_between(month.start, month.end) if month else "order_ts IS NOT NULL"
     weather = warehouse.sql(_weather_by_city_day(read))
-    sales = warehouse.sql(_sales_by_city_day("order_sales_v", "sales", sold))
+    sales = warehouse.sql(_sales_by_city_day(warehouse.name(ORDER_SALES), "sales", sold))
     days = weather.join(sales, CITY_DAY, "left").withColumn("daily_sales", F.zeroifnull("sales"))
     if month:
         table.overwrite_partitions(days, [str(month.start)])
@@ -129,9 +130,8 @@ def build_all_cities(warehouse: Warehouse, month: Month | None = None) -> Table:
 
 
 def modelled_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse over a data folder, with order lines, readings and unit conversions."""
+    """A scratch warehouse over a data folder, with its orders, readings and unit conversions."""
     warehouse = weather_warehouse(spark, data_dir).link(data_dir, *ORDER_SOURCES)
-    publish_order_lines(warehouse)
     register_conversions(warehouse)
     return warehouse
 
