@@ -65,6 +65,12 @@ def test_capped_targets_are_met_to_the_word(mix):
     assert any(row.target == 3 * row.source_size for row in found)
 
 
+def test_thousands_of_small_sources_beside_a_hot_one_meet_their_targets():
+    rows = [(n, "w " * (n % 11), f"host {n}" if n % 3 else "hot") for n in range(6000)]
+    found = words_taken(plan_mix(documents(*rows), rotating_weight()))
+    assert_targets_are_met(found.collect(), rows)
+
+
 def test_shards_are_full_blocks_of_all_sources_and_hold_the_planned_words(mix):
     docs = documents(*ROWS)
     blocks = {

@@ -10,6 +10,7 @@ The plan is made from word counts alone; texts move only when it is carried out.
 from hashes of a seed, so reruns agree. Everything here is built-in Spark SQL.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,6 +80,12 @@ def plan_mix(
     return Mix(sizes, targets, spans)
 
 
+def weights_by_name(weights: Mapping[str, float]) -> Column:
+    """A `weight` for `plan_mix` that leaves out the sources it does not name, and the null one."""
+    entries = (F.lit(x) for source, weight in weights.items() for x in (source, float(weight)))
+    return F.try_element_at(F.create_map(*entries).cast("map<string, double>"), F.col("source"))
+
+
 def words_taken(mix: Mix) -> DataFrame:
     """Each document's `doc_id`, `size`, `source_size`, `target`, `taken` words and `source`."""
     sources = mix.targets.selectExpr("struct(source)", "struct(source_size, target)")
@@ -154,9 +161,11 @@ def _targets(sizes: DataFrame, weight: Column, share: float, max_epochs: int) ->
         .withColumn("cap", F.expr(f"IF(weight > 0, {max_epochs} * source_size, 0)"))
     )
     everywhere = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide("cap", "weight"), "source_rank")
+    full_at = F.try_divide("cap", "weight")
+    filling = Window.orderBy(full_at, "source_rank")
     left = share * F.sum("source_size").over(everywhere) - sum_before(F.col("cap"), filling)
-    open_weight = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
+    # Spark would add up a frame of following rows anew for each row, so this sum runs backwards.
+    open_weight = F.sum("weight").over(Window.orderBy(full_at.desc(), F.desc("source_rank")))
     target = F.least("cap", F.col("weight") * F.max("level").over(everywhere))
     return sources.withColumn("level", F.try_divide(left, open_weight)).select(
         "source", "source_size", target.alias("target")
