@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept. Its result is written as Parquet under
 `spark.checkpoint.dir` and read again, so a failure repeats at most the work of one stage.
@@ -7,16 +7,23 @@ Null texts are empty and go at the first stage. Null ids, languages and sources
 extra columns until the last stage. An empty table stays empty.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwind.llm.corpus import read_corpus_table
+from tillwind.llm.corpus import read_corpus_table, tokenizer_path
 from tillwind.llm.frames import store
 from tillwind.llm.line_dedup import drop_common_lines
 from tillwind.llm.mixing import mixed_documents, plan_mix
+from tillwind.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tillwind.llm.quality import fit_quality_model, judge_quality
-from tillwind.llm.queries import packing_layout, rotating_weight
+from tillwind.llm.queries import PACKING_TOKENIZER, packing_layout, rotating_weight
 from tillwind.llm.simhash import drop_near_duplicates
+from tillwind.session import build_session
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +66,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder."""
+    """Apply all stages to the `documents` of a data folder. Gives where each piece is placed."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """As `run`, but the token ids are carried through packing, to give the sequences themselves."""
+    mixed = _apply(spark, sf_dir, STAGES[:-1])
+    return assemble_sequences(pack_pieces(cut_pieces(mixed, tokenizer_path(PACKING_TOKENIZER))))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("--data", required=True, help="folder of documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences, as Parquet")
+    parser.add_argument("--master", help="default: the one given to spark-submit")
+    args = parser.parse_args(argv)
+    training_sequences(build_session(args.master), args.data).write.parquet(args.output)
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = store(stage(spark, docs, sf_dir))
     return docs
 
@@ -80,3 +106,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
