@@ -48,7 +48,11 @@ def test_later_stages_take_odd_rows_and_all_take_none(spark, small_data):
         assert stage(spark, documents(), small_data).collect() == []
 
 
-def test_a_run_ends_in_packed_sequences(spark, small_data):
+def test_a_run_ends_in_packed_sequences(spark, small_data, tmp_path):
     sequences = corpus_pipeline.run(spark, small_data).groupBy("sequence_id").sum("length")
     tokens = [total for _, total in sequences.collect()]
     assert max(tokens) == 2048 and sum(tokens) > 0.95 * 2048 * len(tokens)
+
+    corpus_pipeline.main(["--data", small_data, "--output", str(tmp_path / "sequences")])
+    written = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    assert sorted(len(row.ids) // 4 for row in written) == sorted(tokens)
