@@ -34,8 +34,11 @@ def whole_text() -> Column:
 
 
 def row_key() -> Column:
-    """Tells documents apart even if their ids are null or repeated. Equal rows share a key."""
-    return F.struct("doc_id", F.hash(whole_text())).cast("struct<id long, version int>")
+    """Tells documents apart even if their ids are null or repeated. Equal rows share a key.
+
+    The text's hash has 64 bits, because 32 would collide among 100,000 rows that lack an id.
+    """
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<id long, version long>")
 
 
 def over_texts(

@@ -142,8 +142,8 @@ def permuted(index: Column, size: Column, *key: Column | str) -> Column:
 
 
 def _document() -> Column:
-    key = F.struct("doc_id", F.hash(whole_text()), "source")
-    return key.cast("struct<id long, version int, source string>")
+    key = F.struct("doc_id", F.xxhash64(whole_text()), "source")
+    return key.cast("struct<id long, version long, source string>")
 
 
 def _targets(sizes: DataFrame, weight: Column, share: float, max_epochs: int) -> DataFrame:
