@@ -6,16 +6,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tests.compare import physical_plan, rows_of
 from tests.llm import samples
 from tests.llm.samples import ODD_TEXTS, documents, numbered, prose
 from tillwind.llm import token_counts
 from tillwind.llm.corpus import tokenizer_path
-from tillwind.llm.queries import COUNTING_TOKENIZER, document_token_counts
+from tillwind.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, document_token_counts
 from tillwind.llm.token_counts import PrefixCounter, total_tokens, with_prefix_tokens
 
 FRAGMENTS = st.sampled_from([" ", "  ", "the", "ing", "tion", "a", "=", "-", ".", "\r", "é", "▁"])
+# What a byte-level tokenizer splits in one way when a text ends there, and in another when not.
+UNSETTLED = st.sampled_from(["'", "l", "'ll", "'re", "'s", "\n", "\xa0", "<|", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +36,18 @@ def counter(model) -> PrefixCounter:
     return PrefixCounter(Path(model).read_bytes())
 
 
+@pytest.fixture(scope="module")
+def byte_counter() -> token_counts.BytePrefixCounter:
+    definition = Path(tokenizer_path(PACKING_TOKENIZER)).read_text(encoding="utf-8")
+    return token_counts.BytePrefixCounter(definition)
+
+
+@pytest.fixture(scope="module")
+def byte_tokens():
+    library = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    return lambda text: len(library.encode(text, add_special_tokens=False))
+
+
 def encode_every_prefix(library, text: str) -> list[int]:
     return [len(library.encode(text[:end])) for end in range(len(text) + 1)]
 
@@ -44,6 +59,27 @@ def test_every_prefix_has_the_count_of_encoding_it(counter, library, texts):
     assert counter.count(pa.array(texts)).to_pylist() == expected
 
 
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(FRAGMENTS | UNSETTLED | st.text(max_size=3)).map("".join), min_size=1))
+def test_every_prefix_has_its_byte_level_count(byte_counter, byte_tokens, texts):
+    expected = [[byte_tokens(text[:end]) for end in range(len(text) + 1)] for text in texts]
+    assert byte_counter.count(pa.array(texts)).to_pylist() == expected
+
+
+def test_odd_rows_are_cut_to_a_budget_of_byte_level_tokens(byte_tokens):
+    texts, model = [*ODD_TEXTS, prose(1, 50_000)], tokenizer_path(PACKING_TOKENIZER)
+    counted = with_prefix_tokens(numbered(texts), model).withColumn("whole", total_tokens())
+    cut = token_counts.truncate(counted, 9).withColumn("left", total_tokens()).collect()
+    assert [row.whole for row in cut] == [byte_tokens(text or "") for text in texts]
+    assert all(row.left == byte_tokens(row.text or "") <= 9 for row in cut)
+    assert with_prefix_tokens(documents(), model).collect() == []
+
+
+def test_a_tokenizer_file_that_is_not_byte_level_is_refused():
+    with pytest.raises(ValueError, match="byte-level"):
+        with_prefix_tokens(documents(), tokenizer_path("word_bpe_49k.json"))
+
+
 def test_odd_long_and_repeated_rows(model, library):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 600_000)]), (3, "one"), (None, "no id")]
     docs = samples.with_clashing_columns(documents(*rows), "prefix_tokens")

@@ -75,7 +75,7 @@ def _dedupe_documents(docs: DataFrame, args: Args) -> DataFrame:
 
 
 def _count_tokens(docs: DataFrame, args: Args) -> DataFrame:
-    """Add the SentencePiece token count of each text and of all its prefixes."""
+    """Add the token count of each text and of all its prefixes."""
     counted = with_prefix_tokens(docs, args.tokenizer)
     if args.budget is not None:
         counted = truncate(counted, args.budget)

@@ -42,13 +42,9 @@ class Encoder:
         """The ids of all texts, and their bounds."""
         if self._token_bytes is None:
             return self._encode_whole(texts)
-        data, edges = flat_bytes(texts)
-        is_cut = _safe_cuts(data)
-        is_cut[edges] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = cut_bytes(data, cuts).dictionary_encode()
+        chunks, bounds = cut_chunks(texts)
         ids = self._ids_of(chunks.dictionary).take(chunks.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, edges)]
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
 
     def _forget(self) -> None:
         self._chunks = pa.array([], pa.large_binary())
@@ -79,6 +75,20 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))
 
 
+def is_plain_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer is byte-level byte-pair encoding that may be given `cut_chunks`."""
+    return _token_bytes(definition) is not None
+
+
+def cut_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts in chunks that a byte-level tokenizer encodes apart, and their bounds."""
+    data, edges = flat_bytes(texts)
+    is_cut = _safe_cuts(data)
+    is_cut[edges] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, edges)
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each place between bytes, whether the byte-level pattern is certain to split there."""
     padded = np.concatenate([np.zeros(2, np.uint8), data])

@@ -7,8 +7,12 @@ the prefix before it, and the count there is that prefix's count plus one.
 With the counts stored, questions of truncation and budget are array lookups in plain SQL.
 """
 
-from collections.abc import Callable
-from functools import lru_cache
+import json
+import re
+from collections import deque
+from collections.abc import Callable, Collection, Iterable, Iterator
+from functools import cache, lru_cache
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tillwind.llm.arrays import bounds_of, cut_bytes, flat_bytes, flat_code_points, lists
+from tillwind.llm.encoding import cut_chunks, is_plain_byte_level
 from tillwind.llm.frames import over_texts
 
 _SPACE_MARK = "▁"
@@ -28,11 +34,14 @@ _REMEMBERED_PAIRS = 400_000
 def with_prefix_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Add `prefix_tokens`, whose element `n` is the token count of the first `n` code points.
 
-    The counts are those that a SentencePiece byte-pair model gives for each prefix on its own,
-    without begin or end tokens. A null or empty text gets `[0]`. Each row is counted by itself, so
-    null and repeated ids do not matter. Nothing is shuffled.
+    The counts are those that a byte-pair model gives for each prefix on its own, without begin or
+    end tokens. The model is SentencePiece's, or a byte-level one of `tokenizers` if its name ends
+    in `.json`. A null or empty text gets `[0]`. Each row is counted by itself, so null and repeated
+    ids do not matter. Nothing is shuffled.
     """
-    counter = PrefixCounter(Path(model_path).read_bytes())
+    path = Path(model_path)
+    model = path.read_bytes()
+    counter = BytePrefixCounter(model.decode()) if path.suffix == ".json" else PrefixCounter(model)
     counts = over_texts(counter.count, "array<int>", step_bytes=4 << 20)
     return docs.withColumn("prefix_tokens", counts)
 
@@ -74,7 +83,6 @@ class PrefixCounter:
             for number, piece, special in zip(ids, library.id_to_piece(ids), kinds)
             if not any(special)
         }
-        self._longest = max(map(len, self._ids))
 
         pairs = {pair for piece in self._ids for pair in zip(piece, piece[1:])}
         points = np.array([[ord(left), ord(right)] for left, right in pairs])
@@ -84,7 +92,7 @@ class PrefixCounter:
         self._joinable = np.zeros((len(alphabet) + 1,) * 2, bool)
         self._joinable[tuple(self._letters[points].T)] = True
 
-        self._may_follow = self._pair_test(library)
+        self._recurrence = _Recurrence(self._ids, self._pair_test(library))
         probe = "  Unbelievably ﬁne,\t２ 😀 tokenizations \n"
         expected = [len(library.encode(probe[:end])) for end in range(len(probe) + 1)]
         if self.count(pa.array([probe]))[0].as_py() != expected:
@@ -120,7 +128,9 @@ class PrefixCounter:
         opens[opens] = opens_segment
         segments = cut_bytes(data, np.flatnonzero(np.append(opens, True))).dictionary_encode()
         order = pc.sort_indices(segments.dictionary).to_numpy()
-        steps = self._steps(segments.dictionary.take(order).cast(pa.large_string()))
+        distinct = segments.dictionary.take(order).cast(pa.large_string())
+        solved = np.array(self._recurrence.steps(distinct.to_numpy(zero_copy_only=False)), np.int32)
+        steps = lists(solved, bounds_of(pc.utf8_length(distinct).to_numpy()))
         steps = steps.take(np.argsort(order)[segments.indices.to_numpy()]).flatten().to_numpy()
 
         counts = np.cumsum(steps, dtype=np.int32)
@@ -129,11 +139,93 @@ class PrefixCounter:
         counts[firsts] = 0
         return lists(counts, bounds)
 
-    def _steps(self, segments: pa.Array) -> pa.ListArray:
+
+class BytePrefixCounter:
+    """The recurrence for a byte-level `tokenizers` file, which splits texts into words first.
+
+    A prefix has the words of the whole text, unless it ends within an added token or within a
+    word's first two characters: white space then joins that before it, and half a contraction falls
+    apart. Only such a prefix has its last words split anew.
+    """
+
+    def __init__(self, definition: str):
+        self._definition = definition
+        parsed = json.loads(definition)
+        model = parsed["model"]
+        if not is_plain_byte_level(parsed) or model.get("ignore_merges") or model.get("dropout"):
+            raise ValueError("need a byte-level byte-pair model with no normalization")
+        library = Tokenizer.from_str(definition)
+        self._split, tokenize = library.pre_tokenizer.pre_tokenize_str, library.model.tokenize
+        added = sorted((token["content"] for token in parsed["added_tokens"]), key=len)
+        self._stretch_ends = re.compile("|".join([*map(re.escape, reversed(added)), r"\Z"]))
+
+        @lru_cache(_REMEMBERED_PAIRS)
+        def may_follow(left: str, right: str) -> bool:
+            return tokenize(left + right)[-1].value == right
+
+        self._recurrence = _Recurrence(model["vocab"], may_follow)
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self._definition,)
+
+    def count(self, texts: pa.Array) -> pa.ListArray:
+        """The counts of each text's prefixes. Each distinct chunk of the batch is solved once."""
+        chunks, _ = cut_chunks(texts)
+        distinct = chunks.dictionary.cast(pa.large_string()).to_pylist()
+        total = cache(self._total)
+        solved = [np.diff(np.int32(self._counts(chunk, total))) for chunk in distinct]
+        steps = pa.array(solved, pa.list_(pa.int32())).take(chunks.indices).flatten().to_numpy()
+
+        starts = bounds_of(pc.utf8_length(texts).to_numpy())
+        bounds = starts + np.arange(len(starts))
+        counts = np.cumsum(np.insert(steps, starts[:-1], 0), dtype=np.int32)
+        return lists(counts - np.repeat(counts[bounds[:-1]], np.diff(bounds)), bounds)
+
+    def _counts(self, chunk: str, total: Callable[[str], int]) -> list[int]:
+        counts, so_far = [0], 0
+        recent_words: deque[tuple[int, int]] = deque(maxlen=3)
+        for start, end, word in self._words(chunk):
+            recent_words.append((start, so_far))
+            settled_chars, settled_tokens = recent_words[0]
+            by_byte, size = list(accumulate(self._steps(word), initial=so_far)), 0
+            for stop in range(start + 1, end + 1):
+                size += len(chunk[stop - 1].encode())
+                if word is None or stop - start <= 2:
+                    counts.append(settled_tokens + total(chunk[settled_chars:stop]))
+                else:
+                    counts.append(by_byte[size])
+            so_far = by_byte[-1]
+        return counts
+
+    def _total(self, text: str) -> int:
+        return sum(sum(self._steps(word)) for _, _, word in self._words(text))
+
+    def _steps(self, word: str | None) -> list[int]:
+        return [1] if word is None else self._recurrence.steps([word])
+
+    def _words(self, text: str) -> Iterator[tuple[int, int, str | None]]:
+        """Each word's start, end and bytes as the vocabulary spells them; None if it is added."""
+        begin = 0
+        for added in self._stretch_ends.finditer(text):
+            for word, (start, end) in self._split(text[begin : added.start()]):
+                yield begin + start, begin + end, word
+            if added[0]:
+                yield *added.span(), None
+            begin = added.end()
+
+
+class _Recurrence:
+    """Counts over a vocabulary of `pieces`, given a test of whether two may be neighbours."""
+
+    def __init__(self, pieces: Collection[str], may_follow: Callable[[str, str], bool]):
+        self._pieces, self._may_follow = pieces, may_follow
+        self._longest = max(map(len, pieces))
+
+    def steps(self, segments: Iterable[str]) -> list[int]:
         """How much each character adds to the count. Sorted segments share their common starts."""
-        pieces, longest, may_follow = self._ids, self._longest, self._may_follow
+        pieces, longest, may_follow = self._pieces, self._longest, self._may_follow
         last_pieces, counts, steps, all_steps, previous = [""], [0], [], [], ""
-        for segment in segments.to_numpy(zero_copy_only=False):
+        for segment in segments:
             shared = 0
             for ours, theirs in zip(segment, previous):
                 if ours != theirs:
@@ -154,4 +246,4 @@ class PrefixCounter:
                 last_pieces.append(piece)
             all_steps += steps
             previous = segment
-        return lists(np.array(all_steps, np.int32), bounds_of(pc.utf8_length(segments).to_numpy()))
+        return all_steps
