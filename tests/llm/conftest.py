@@ -1,8 +1,16 @@
 import pytest
 
 from tests.llm.samples import roughened_corpus
+from tillwind.session import default_settings
 
 
 @pytest.fixture(scope="session")
 def corpus(sample_data, tmp_path_factory) -> str:
     return roughened_corpus(sample_data, tmp_path_factory.mktemp("corpus"))
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Fails a job that broadcasts far more than the 10 MB up to which Spark means to."""
+    with default_settings(spark, {"spark.sql.maxBroadcastTableSize": "24m"}):
+        yield

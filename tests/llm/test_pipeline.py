@@ -48,6 +48,12 @@ def test_later_stages_take_odd_rows_and_all_take_none(spark, small_data):
         assert stage(spark, documents(), small_data).collect() == []
 
 
+def test_near_copies_are_dropped_without_a_large_broadcast(spark, small_data, small_broadcasts):
+    docs = store(spark.range(12_000).selectExpr("id AS doc_id", "'text ' || id % 10000 AS text"))
+    kept = corpus_pipeline.dedupe_near_copies(spark, docs, small_data)
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(10_000)]
+
+
 def test_a_run_ends_in_packed_sequences(spark, small_data, tmp_path):
     sequences = corpus_pipeline.run(spark, small_data).groupBy("sequence_id").sum("length")
     tokens = [total for _, total in sequences.collect()]

@@ -5,6 +5,7 @@ emits its variants within half that distance, and a shuffle on the variants brin
 together without missing any.
 """
 
+import math
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwind.llm.frames import look_up, over_texts, row_key, store
 from tillwind.operators.components import connected_components
-from tillwind.operators.frames import spread, stack
+from tillwind.operators.frames import stack
 from tillwind.sources.paths import unique_name
 
 HASH_SEED = 42
@@ -24,6 +25,7 @@ HASH_SEED = 42
 MAX_DISTANCE = 5
 
 _SHINGLES_AT_ONCE = 60_000
+_HUBS_PER_TASK = 200_000
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -70,29 +72,35 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, passes: int = 2)
     differing bits set, so only variants that clear bits are needed there: a quarter, at distance 3.
 
     The variants are shuffled in several `passes`, so that only a share is on disk at any time.
+    Spark takes them to be as small as their fingerprints and would broadcast them, so they are
+    joined in partitions that are sized by a count of `fingerprints`; pass a stored frame.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     half, is_odd = divmod(max_distance, 2)
-    sources = spread(fingerprints.select("fingerprint"), "fingerprint")
     ball = [mask for bits in range(half + 1) for mask in _masks(bits)]
     rim = _masks(half + 1) if is_odd else []
+    partitions = max(
+        int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        math.ceil(fingerprints.count() * len(ball) / passes / _HUBS_PER_TASK),
+    )
+    sources = fingerprints.select("fingerprint").repartition(partitions, "fingerprint")
 
-    def flipped(masks: list[int]) -> DataFrame:
+    def flipped(masks: list[int], number: int) -> DataFrame:
         listed = F.from_json(F.lit(str(masks)), "array<long>")
         return (
             sources.withColumn("mask", F.explode(listed))
             .where(f"bit_count(mask) <= {half} OR fingerprint & mask = mask")
             .selectExpr("fingerprint ^ mask AS variant", "fingerprint")
+            .where(f"pmod(variant, {passes}) = {number}")
+            .repartition(partitions, "variant")
         )
 
     def links(number: int) -> DataFrame:
-        is_due = f"pmod(variant, {passes}) = {number}"
-        hubs = flipped(ball).where(is_due).groupBy("variant").agg(F.min("fingerprint").alias("hub"))
+        hubs = flipped(ball, number).groupBy("variant").agg(F.min("fingerprint").alias("hub"))
         return store(
-            flipped(ball + rim)
-            .where(is_due)
-            .join(hubs, "variant")
+            flipped(ball + rim, number)
+            .join(hubs.hint("shuffle_hash"), "variant")
             .where("fingerprint <> hub")
             .selectExpr("least(fingerprint, hub) AS a", "greatest(fingerprint, hub) AS b")
             .distinct()
