@@ -1,14 +1,16 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
 import xxhash
 
 from tests.brute_force import lowest_connected
-from tests.compare import rows_of
+from tests.compare import physical_plan, rows_of
 from tests.llm import samples
 from tests.llm.samples import ODD_TEXTS, documents, numbered, prose, words_of
 from tests.samples import frame
+from tillwind.llm import simhash
 from tillwind.llm.corpus import read_corpus_table
 from tillwind.llm.queries import near_duplicate_documents
 from tillwind.llm.simhash import (
@@ -57,6 +59,22 @@ def test_a_hundred_thousand_copies_form_one_group(spark):
     assert rows_of(near_duplicate_groups(copies).groupBy("component_id").count()) == [(0, 100_000)]
 
 
+def test_many_texts_are_grouped_without_a_large_broadcast(spark, tmp_path, small_broadcasts):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "'text ' || id % 10000 AS text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    groups = near_duplicate_documents(spark, str(tmp_path))
+    assert rows_of(groups, "doc_id", "component_id") == [(n, n % 10_000) for n in range(12_000)]
+
+
+def test_the_variants_take_more_tasks_as_the_fingerprints_grow(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(simhash, "store", lambda rows: plans.append(physical_plan(rows)) or rows)
+    for size in (200_000, 2_000_000):
+        spanning_links(spark.range(size).toDF("fingerprint"), 3, passes=1)
+    tasks = [set(re.findall(r"hashpartitioning\(variant#\w+, (\d+)\)", plan)) for plan in plans]
+    assert tasks == [{"65"}, {"650"}]
+
+
 def test_odd_and_repeated_rows_form_groups_of_which_one_row_stays():
     text, other = prose(1, 2000), prose(2, 50)
     rows = [(7, text), (5, text.upper().replace("É", "é")), (9, text + " more"), (None, text)]
