@@ -16,12 +16,15 @@ from tillwind.plans.ingest.raw_zone import (
     load_new_files,
     load_raw_zone,
 )
+from tillwind.session import default_settings
 from tillwind.sources.csv_records import CsvFormat
 from tillwind.sources.deliveries import Delivery
+from tillwind.sources.paths import SharedPath
 from tillwind.sources.schemas import CUSTOMER_LOYALTY, MENU, MENU_JSON, ORDER_DETAIL
 from tillwind.sources.stage import Stage
 
 LINES = "raw_pos/order_detail/"
+ONE_READER = {"spark.sql.files.minPartitionNum": "1"}
 
 
 def lines_file(*ids: object) -> str:
@@ -92,6 +95,24 @@ def test_a_failed_day_is_loaded_once_its_file_is_mended(stage, stage_dir, wareho
     assert rows_of(warehouse.read("raw_pos.order_detail"), "order_detail_id") == [(1,), (2,), (3,)]
 
 
+@pytest.mark.parametrize("failing_rename", [None, 5, 11, 12])
+def test_days_that_one_task_reads_are_all_loaded_once(
+    spark, stage, stage_dir, warehouse, crash, failing_rename
+):
+    loader = Loader(warehouse, ORDER_DETAIL)
+    loader.reset()
+    for day, line_id in enumerate([1, "x", 2, "y", 3], 1):
+        write_stage(stage_dir, {f"{LINES}{day}.csv": lines_file(line_id)})
+        os.utime(stage_dir / LINES / f"{day}.csv", (day * 86400, day * 86400))
+    with default_settings(spark, ONE_READER):
+        if failing_rename:
+            with crash(failing_rename, SharedPath, "move_to"):
+                load_days_strictly(stage, warehouse, [ORDER_DETAIL])
+        load_days_strictly(stage, warehouse, [ORDER_DETAIL])
+    assert rows_of(warehouse.read("raw_pos.order_detail"), "order_detail_id") == [(1,), (2,), (3,)]
+    assert {text[0] for (text,) in rows_of(loader.quarantine.read(), "record_text")} == {"x", "y"}
+
+
 def test_a_strict_load_is_not_repeated_after_a_crash(stage, stage_dir, warehouse, crash):
     Loader(warehouse, ORDER_DETAIL).reset()
     write_stage(stage_dir, {LINES + "a.csv": lines_file(1)})

@@ -265,12 +265,24 @@ class Table:
             if not (kept := self._pending / "_replaced" / name).exists():
                 (self.location / name).move_to(kept)
         for folder in self._pending.children():
-            is_new = not (self.location / folder).exists()
-            for name in [folder] if is_new else self._pending.files_in(folder):
-                (self._pending / name).move_to(self.location / name)
+            self._move_in(folder, note["name"])
         self.register()
         self._pending.move_to(self._done / note["name"])
 
+    def _move_in(self, folder: str, change: str) -> None:
+        """Add the pending files of one partition to those that it has.
+
+        Drafts that one job wrote share their file names, so a name that is taken gets the change's
+        name in front.
+        """
+        source, target = self._pending / folder, self.location / folder
+        if not target.exists():
+            source.move_to(target)
+            return
+        for name in source.children():
+            free_name = f"{change}-{name}" if (target / name).exists() else name
+            (source / name).move_to(target / free_name)
+
     def _entries(self, partitions: Collection[str]) -> tuple[list[str], list[str]]:
         """The folders of these partitions, and the files of SQL inserts."""
         names, wanted = self.location.children(), {f"part={name}" for name in partitions}
