@@ -1,17 +1,18 @@
 """The staged files here, the broken records included, are made up for the tests."""
 
 import os
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from tests.compare import physical_plan, rows_of, texts_of
-from tests.samples import FEED_START, source, write_stage
+from tests.samples import FEED_START, data_folder, source, write_stage
 from tillwind.plans.ingest.loader import BadRecordsError, Loader
 from tillwind.plans.ingest.members import upsert_members
 from tillwind.plans.ingest.raw_zone import (
     find_rejects,
+    ingest_all_or_nothing,
     load_days_strictly,
     load_new_files,
     load_raw_zone,
@@ -113,6 +114,22 @@ def test_days_that_one_task_reads_are_all_loaded_once(
     assert {text[0] for (text,) in rows_of(loader.quarantine.read(), "record_text")} == {"x", "y"}
 
 
+def test_each_delivered_day_is_reported_as_a_load_of_its_own(spark, tmp_path):
+    records = [
+        (f"{LINES}{day}.csv", number, FEED_START + timedelta(days=day), text)
+        for day, ids in enumerate([(1, 1), (2, "x"), (3,), ("y",)])
+        for number, text in enumerate(lines_file(*ids).split(), 1)
+    ]
+    with default_settings(spark, ONE_READER):
+        loads = ingest_all_or_nothing(spark, data_folder(tmp_path, stage_records=records))
+    assert rows_of(loads) == [
+        ("order_detail", date(2022, 3, 7), 1, 2, "loaded", 2),
+        ("order_detail", date(2022, 3, 8), 1, 2, "failed", 0),
+        ("order_detail", date(2022, 3, 9), 1, 1, "loaded", 1),
+        ("order_detail", date(2022, 3, 10), 1, 1, "failed", 0),
+    ]
+
+
 def test_a_strict_load_is_not_repeated_after_a_crash(stage, stage_dir, warehouse, crash):
     Loader(warehouse, ORDER_DETAIL).reset()
     write_stage(stage_dir, {LINES + "a.csv": lines_file(1)})
