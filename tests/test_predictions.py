@@ -1,16 +1,20 @@
 """Models are judged on days that they have not seen, and must not learn from those."""
 
+import random
+import re
 from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import duck, rows_of
+from tests.compare import duck, physical_plan, rows_of
 from tests.samples import ONE_CITY, data_folder, frame, header, line, reading
+from tillwind.operators.frames import materialize
 from tillwind.plans.impact import forecasts
 from tillwind.plans.impact.city_series import CITY, city_daily_series
 from tillwind.plans.loyalty.models import member_churn_model, member_segments, predict_churn
+from tillwind.plans.menu import recommendations
 from tillwind.plans.menu.recommendations import menu_recommendations, recommend
 from tillwind.queries import plain_sql
 from tillwind.sources.datasets import read_tables
@@ -146,6 +150,29 @@ def test_unrelated_items_fill_up_the_list_and_no_more_than_exist():
     assert found == [(1, 2), (2, 3), (3, 4)]
 
 
+def test_affinities_are_not_gathered_for_each_set_of_items(monkeypatch):
+    plans = []
+
+    def watched(rows):
+        plans.append(physical_plan(rows, "simple"))
+        return materialize(rows)
+
+    monkeypatch.setattr(recommendations, "materialize", watched)
+    tried = frame("customer_id bigint, items array<bigint>", (1, [1]), (2, [1, 2]))
+    assert rows_of(recommend(tried), "customer_id", "menu_item_id") == [(1, 2)]
+    assert plans and not any(re.search(r"keys=\[items#.*collect_list", plan) for plan in plans)
+
+
+def test_a_menu_scored_in_stretches_gives_the_same_recommendations(monkeypatch):
+    chance = random.Random(1)
+    baskets = [sorted(chance.sample(range(11), chance.randint(1, 11))) for _ in range(60)]
+    tried = frame("customer_id bigint, items array<bigint>", *enumerate(baskets))
+    at_once = rows_of(recommend(tried))
+    assert len(at_once) == sum(min(5, 11 - len(basket)) for basket in baskets)
+    monkeypatch.setattr(recommendations, "_AFFINITIES_AT_ONCE", 4 * 11)
+    assert rows_of(recommend(tried)) == at_once
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_too_little_to_learn_from(spark, tmp_path, model):
     assert model(spark, data_folder(tmp_path)).collect() == []

@@ -1,8 +1,9 @@
 """Recommend menu items by what else the buyers of a member's items have bought."""
 
+from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwind.operators.frames import materialize, spread, stack
@@ -13,6 +14,8 @@ from tillwind.sources.datasets import read_tables
 
 # Small enough that popularity only orders the items that a member's own history says nothing about.
 _POPULARITY_WEIGHT = 1e-6
+# 8 MB, which is the whole model of a menu of 1,000 items.
+_AFFINITIES_AT_ONCE = 1_000_000
 
 
 def tried_items(
@@ -52,24 +55,25 @@ def affinities(kinds: DataFrame) -> tuple[DataFrame, DataFrame]:
 def recommend(tried: DataFrame, count: int = 5) -> DataFrame:
     """Each member's best untried items, scored by their summed affinity to the tried ones.
 
-    Each distinct set of tried items is scored once, by adding up one array per item. Only its best
-    few become rows, which are joined back to the members who have that set.
+    Each distinct set of tried items is scored once, within its own row, by adding up one array per
+    item. Only its best few become rows, which are joined back to the members who have that set.
+    The model goes to the tasks, so no affinities are shuffled or sorted along with the sets. That
+    of a large menu goes in several passes, each for one stretch of the catalog.
     """
     tried = materialize(tried)
-    kinds = tried.groupBy("items").count()
+    kinds = materialize(tried.groupBy("items").count())
     catalog, model = affinities(kinds)
-    scores = "aggregate(terms, popularity, (sums, term) -> zip_with(sums, term, (a, b) -> a + b))"
+    add_item = "(sums, item) -> zip_with(sums, affinities[item], (a, b) -> a + b)"
+    scores = f"aggregate(items, popularity, {add_item})"
     options = f"zip_with({scores}, catalog, (score, id) -> struct(-score AS loss, id))"
     untried = f"filter({options}, option -> NOT array_contains(items, option.id))"
-    best = materialize(
-        spread(kinds, "items")
-        .withColumn("item", F.explode("items"))
-        .join(model, "item")
-        .groupBy("items")
-        .agg(F.expr("sort_array(collect_list(struct(item, affinities))).affinities AS terms"))
-        .withColumns({name: catalog.select(name).scalar() for name in catalog.columns})
-        .selectExpr("items", f"slice(sort_array({untried}), 1, {count}) AS best")
-    )
+    best = kinds.selectExpr("items", "array() AS best")
+    for stretch in _stretches(catalog, model):
+        best = materialize(
+            spread(best, "items")
+            .withColumns(stretch)
+            .selectExpr("items", f"slice(sort_array(concat(best, {untried})), 1, {count}) AS best")
+        )
     return (
         join_summary(tried, best, ["items"])
         .selectExpr("customer_id", "posexplode(best)")
@@ -78,6 +82,21 @@ def recommend(tried: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def _stretches(catalog: DataFrame, model: DataFrame) -> Iterator[dict[str, Column]]:
+    """The model in parts of bounded size, as constant columns.
+
+    Each has a stretch of the `catalog`, its `popularity`, and every item's `affinities` to it.
+    """
+    size = max(model.count(), 1)
+    width = max(_AFFINITIES_AT_ONCE // size, 1)
+    for start in range(1, size + 1, width):
+        entry = F.struct("item", F.slice("affinities", start, width))
+        yield {
+            **{c: catalog.select(F.slice(c, start, width)).scalar() for c in catalog.columns},
+            "affinities": model.agg(F.map_from_entries(F.collect_list(entry))).scalar(),
+        }
+
+
 def menu_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five menu items for each member that they had not tried by the end of the training period."""
     sources = ("customer_loyalty", "order_header", "order_detail", "menu")
