@@ -66,6 +66,14 @@ def test_many_texts_are_grouped_without_a_large_broadcast(spark, tmp_path, small
     assert rows_of(groups, "doc_id", "component_id") == [(n, n % 10_000) for n in range(12_000)]
 
 
+def test_a_file_of_long_texts_is_grouped_within_the_default_heap(spark, tmp_path):
+    text = "repeat('x', 200000) || id % 4000 AS text"
+    docs = spark.range(4096, numPartitions=1).selectExpr("id AS doc_id", text)
+    docs.write.parquet(str(tmp_path / "documents.parquet"), compression="zstd")
+    groups = near_duplicate_documents(spark, str(tmp_path))
+    assert rows_of(groups, "doc_id", "component_id") == [(n, n % 4000) for n in range(4096)]
+
+
 def test_the_variants_take_more_tasks_as_the_fingerprints_grow(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(simhash, "store", lambda rows: plans.append(physical_plan(rows)) or rows)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillwind.llm.frames import look_up, over_texts, row_key, store
 from tillwind.operators.components import connected_components
 from tillwind.operators.frames import stack
+from tillwind.session import default_settings
 from tillwind.sources.paths import unique_name
 
 HASH_SEED = 42
@@ -26,6 +27,8 @@ MAX_DISTANCE = 5
 
 _SHINGLES_AT_ONCE = 60_000
 _HUBS_PER_TASK = 200_000
+# Each task would otherwise hold 4,096 whole texts on the heap, however long they are.
+_FEW_TEXTS_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "128"}
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -120,7 +123,8 @@ def _group_leaders(
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's key and fingerprint, and each distinct fingerprint's leader: a row's key."""
     hashed = with_fingerprints(docs, shingle_words)
-    rows = store(hashed.select(row_key().alias("key"), "fingerprint"))
+    with default_settings(docs.sparkSession, _FEW_TEXTS_AT_ONCE):
+        rows = store(hashed.select(row_key().alias("key"), "fingerprint"))
     least_key = F.expr("min_by(key, struct(key.id IS NULL, key))").alias("key")
     distinct = store(rows.groupBy("fingerprint").agg(least_key))
     roots = connected_components(spanning_links(distinct, max_distance))
